@@ -79,3 +79,17 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
 def struct_of(fields: Iterable[str], field_type: str = "string") -> str:
     """The SQL type of an object whose fields all have one type."""
     return f"struct<{', '.join(f'`{name}`: {field_type}' for name in fields)}>"
+
+
+def compact_json(text: Column | str, path: str = "$") -> Column:
+    """The object or list at a path of valid JSON text, without spaces and with its order kept."""
+    return F.get_json_object(text, path)
+
+
+def unescape_wide_characters(json_text: Column) -> Column:
+    """Spell out the characters beyond U+FFFF, the only ones that `compact_json` leaves escaped.
+
+    Printing a variant does that but is ten times slower, so only the texts concerned take that way.
+    """
+    reprinted = F.when(json_text.contains("\\uD"), F.to_json(F.try_parse_json(json_text)))
+    return F.coalesce(reprinted, json_text)

@@ -50,3 +50,13 @@ def whole_won(price: Column | str) -> Column:
 def direction_of(change: Column) -> Column:
     """The direction code of a price change, null if the change is unknown."""
     return F.when(change < 0, FELL).when(change > 0, ROSE).when(change == 0, LEVEL)
+
+
+def clip(value: Column, limit: float) -> Column:
+    """The value held between -`limit` and `limit`. Null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+
+def middle(first: Column, second: Column, third: Column) -> Column:
+    """The median of three non-null values."""
+    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))

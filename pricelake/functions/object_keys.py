@@ -56,6 +56,6 @@ def key_day_number() -> Column:
     The region feed writes its days as eight digits, the others as real YYYY-MM-DD dates.
     """
     digits = key_part(r"^raw/[^/]*/dt=([0-9]{8})/")
-    date = F.date_format(iso_date(key_part(r"^raw/[^/]*/dt=([^/]*)/")), "yyyyMMdd")
+    date = F.replace(iso_date(key_part(r"^raw/[^/]*/dt=([^/]*)/")).cast("string"), F.lit("-"))
     is_region_feed = F.col("object_key").startswith(f"raw/{REGION_FEED}/")
     return F.when(is_region_feed, digits).otherwise(date).cast("int")

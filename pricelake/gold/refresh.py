@@ -3,14 +3,16 @@
 import functools
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.gold import snapshots, statistics
 from pricelake.gold.checks import mart_checks
 from pricelake.lake import Lake
 from pricelake.quality.checks import count_violations
+from pricelake.schemas import BY_MONTH
 from pricelake.session import run_concurrently
+from pricelake.sources.parquet import day_partition, in_partitions
 
 # Gives the cleaned table or dimension of a name, as it stands at the time of the call.
 TableReader = Callable[[str], DataFrame]
@@ -64,16 +66,11 @@ def refresh_marts(lake: Lake, read: TableReader | None = None) -> DataFrame:
     return sizes.join(violations, "mart", "left").fillna(0, "violation_count")
 
 
-def in_months(months: Iterable[tuple[int, int]]) -> Column:
-    """Whether a row is filed under one of the (year, month) pairs; prunes partitions."""
-    return (F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months])
-
-
 def update_daily_mart(lake: Lake, name: str, loaded_days: Iterable[int]) -> None:
     """Recompute the months of a month-partitioned mart that hold one of the loaded days.
 
     Year and month are part of these marts' keys, so a month depends on its own prices alone.
     """
-    months = {(dt // 10000, dt // 100 % 100) for dt in loaded_days}
-    rows = MARTS[name](lambda table: lake.read(table).where(in_months(months)))
+    months = {day_partition(dt)[:2] for dt in loaded_days}
+    rows = MARTS[name](lambda table: lake.read(table).where(in_partitions(BY_MONTH, months)))
     lake.table(name).replace_partitions(stamped(rows), rebuilt=months)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.domain import ECO_FEED
+from pricelake.operators.frames import distinct_values
 from pricelake.operators.ranking import first_per_key
 from pricelake.schemas import FETCH_OUTCOMES
 from pricelake.sources.parquet import ParquetTable
@@ -136,14 +137,22 @@ def fetch_and_store(
     transport: Transport,
     policy: RetryPolicy | None = None,
     max_concurrent: int = 3,
-) -> DataFrame:
-    """Fetch what the log has no final outcome for, and return the requests' outcomes from the log.
+) -> None:
+    """Fetch the requests that the log has no final outcome for, and add their outcomes to it.
 
     Later steps read the log and never call the provider. A rerun only repeats the failed requests.
     """
-    settled = log.read().where(F.col("outcome") != FAILED).select(*_REQUEST_KEY)
-    pending = requests.join(settled, _REQUEST_KEY, "left_anti")
-    log.append(fetch_requests(pending, transport, policy or RetryPolicy(), max_concurrent))
-    outcomes = log.read().join(requests.select(*_REQUEST_KEY), _REQUEST_KEY, "left_semi")
-    final_first = [F.col("outcome") == FAILED, F.desc("fetched_at")]
-    return first_per_key(outcomes, _REQUEST_KEY, final_first).select(*FETCH_OUTCOMES.names)
+    logged = log.read_if_present()
+    if logged is not None:
+        of_these_runs = F.col("run_date").isin(distinct_values(requests, "run_date"))
+        settled = logged.where(of_these_runs & (F.col("outcome") != FAILED))
+        requests = requests.join(settled, _REQUEST_KEY, "left_anti")
+    log.append(fetch_requests(requests, transport, policy or RetryPolicy(), max_concurrent))
+
+
+def current_outcomes(logged: DataFrame) -> DataFrame:
+    """One row per request of a log: its final outcome, of which there is one at most, or else its
+    last failure. Only failures are shuffled, and they have no body."""
+    settled = logged.where(F.col("outcome") != FAILED)
+    failures = logged.where(F.col("outcome") == FAILED).join(settled, _REQUEST_KEY, "left_anti")
+    return settled.unionByName(first_per_key(failures, _REQUEST_KEY, [F.desc("fetched_at")]))

@@ -19,19 +19,27 @@ from pricelake.domain import (
     REGION_FEED,
     RETAIL,
 )
-from pricelake.functions.documents import DOCUMENT, Json
+from pricelake.functions.documents import (
+    DOCUMENT,
+    compact_json,
+    struct_of,
+    unescape_wide_characters,
+)
 from pricelake.functions.object_keys import object_key
 from pricelake.functions.text import blank_to_null, null_to_blank, strip
 from pricelake.ingest.planning import LEAF_CODES
 from pricelake.ingest.validation import accepted_responses
 from pricelake.operators.frames import union_batches
 from pricelake.operators.ranking import first_per_key
-from pricelake.sources.raw_store import RawStore
+from pricelake.sources.documents import DocumentSink
 
 REGION_TAG = "_country_code"
 
 _ECHO = DOCUMENT["condition"][0]
 
+# The fields that date an element of the market feed.
+_MARKET_DATE = ("yyyy", "regday")
+
 # The echoed parameters that key a document of the eco feed.
 _ECO_CODES = {
     "category_cd": "p_itemcategorycode",
@@ -42,9 +50,11 @@ _ECO_CODES = {
 
 
 def _documents(responses: DataFrame, key: Column, payload: Column) -> DataFrame:
-    landed_at = F.col("fetched_at").alias("landed_at")
-    return responses.select(
-        key.alias("object_key"), landed_at, "response_id", payload.alias("payload")
+    return responses.withColumn("payload", payload).select(
+        key.alias("object_key"),
+        F.col("fetched_at").alias("landed_at"),
+        "response_id",
+        unescape_wide_characters(F.col("payload")).alias("payload"),
     )
 
 
@@ -75,7 +85,15 @@ def category_documents(responses: DataFrame) -> DataFrame:
         category_cd=F.when(is_backfill, category).otherwise(blank_to_null(category)),
     )
     keyable = accepted_responses(responses, CATEGORY_FEED).where(can_be_keyed)
-    return _documents(keyable, key, DOCUMENT.text())
+    return _documents(keyable, key, compact_json("body"))
+
+
+def _body_with_field(name: str, value: Column) -> Column:
+    """The parsed body, which has other fields, with this one as its last."""
+    others = F.map_filter(DOCUMENT.read("map<string, variant>"), lambda field, _: field != name)
+    body = F.when(DOCUMENT[name].exists(), F.to_json(others)).otherwise(compact_json("body"))
+    field = F.to_json(F.create_map(F.lit(name), value))
+    return F.concat(F.regexp_replace(body, r"\}\z", ","), F.substr(field, F.lit(2)))
 
 
 def region_documents(responses: DataFrame) -> DataFrame:
@@ -90,10 +108,8 @@ def region_documents(responses: DataFrame) -> DataFrame:
         product_cls_cd=F.lit(RETAIL),
         country_cd=_requested("country_cd"),
     )
-    fields = F.map_filter(DOCUMENT.read("map<string, variant>"), lambda name, _: name != REGION_TAG)
-    tag = F.create_map(F.lit(REGION_TAG), F.col("request.country_cd").cast("variant"))
     dated = accepted_responses(responses, REGION_FEED).where(day.isNotNull())
-    return _documents(dated, key, F.to_json(F.map_concat(fields, tag)))
+    return _documents(dated, key, _body_with_field(REGION_TAG, F.col("request.country_cd")))
 
 
 def split_by_day(responses: DataFrame) -> DataFrame:
@@ -104,11 +120,15 @@ def split_by_day(responses: DataFrame) -> DataFrame:
     """
 
     def with_day(element: Column, position: Column) -> Column:
-        year, month_day = (blank_to_null(Json(element)[name].text()) for name in ("yyyy", "regday"))
+        year, month_day = (blank_to_null(element["date"][name]) for name in _MARKET_DATE)
         day = F.concat(year, F.lit("-"), F.replace(month_day, F.lit("/"), F.lit("-")))
-        return F.struct(day.alias("day"), position, Json(element).text().alias("json"))
+        return F.struct(day.alias("day"), position, element["json"].alias("json"))
 
-    elements = F.transform(DOCUMENT["data"]["item"].one_or_many("variant"), with_day)
+    items, items_text = DOCUMENT["data"]["item"], compact_json("body", "$.data.item")
+    texts = F.when(items.is_object(), F.array(items_text))
+    texts = texts.otherwise(F.from_json(items_text, "array<string>"))
+    dates = items.one_or_many(struct_of(_MARKET_DATE))
+    elements = F.transform(F.arrays_zip(dates.alias("date"), texts.alias("json")), with_day)
     in_day_order = F.sort_array(F.filter(elements, lambda element: element["day"].isNotNull()))
     ordered, ends = F.col("ordered"), F.col("ends")
 
@@ -153,8 +173,8 @@ def eco_documents(responses: DataFrame) -> DataFrame:
     """The eco feed's documents. Successive runs echo the same survey day; the last run's stays."""
     keyed = keyed_eco_responses(responses).where(F.col("object_key").isNotNull())
     last_first = [F.desc("run_date"), F.desc("fetched_at"), F.desc("response_id")]
-    last = first_per_key(keyed.withColumn("payload", DOCUMENT.text()), ["object_key"], last_first)
-    return _documents(last, F.col("object_key"), F.col("payload"))
+    last = first_per_key(keyed, ["object_key"], last_first)
+    return _documents(last, F.col("object_key"), compact_json("body"))
 
 
 _DOCUMENT_MAKERS = {
@@ -165,7 +185,7 @@ _DOCUMENT_MAKERS = {
 }
 
 
-def land_responses(store: RawStore, responses: DataFrame, feeds: Iterable[str] = FEEDS) -> None:
+def land_responses(store: DocumentSink, responses: DataFrame, feeds: Iterable[str] = FEEDS) -> None:
     """Validate the feeds' responses and land their documents. A rejected one lands nothing."""
     store.land(union_batches(_DOCUMENT_MAKERS[feed](responses) for feed in feeds))
 
@@ -176,8 +196,7 @@ def landing_audit(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     A key that is not in `stored` is new exactly once, in the first run that brings it. That needs
     only counts per key, and no ordering of the responses within a key.
     """
-    each_once = F.count_distinct("response_id").alias("responses")
-    per_key = incoming.groupBy("object_key", "run_date").agg(each_once)
+    per_key = incoming.groupBy("object_key", "run_date").agg(F.count("*").alias("responses"))
     first_run = F.min("run_date").over(Window.partitionBy("object_key"))
     known = stored.select("object_key").distinct().withColumn("known", F.lit(True))
     has_key = F.col("object_key").isNotNull()

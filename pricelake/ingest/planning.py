@@ -59,8 +59,10 @@ def distinct_leaves(product_tree: DataFrame, grades: str = "retail_codes") -> Da
 
 def for_each_city(rows: DataFrame, region_names: DataFrame, cities: Iterable[str]) -> DataFrame:
     """Repeat the rows for every `country_cd` that goes by one of the city names."""
-    named = rows.withColumn("country_nm", F.explode(F.lit(sorted(set(cities)))))
-    return named.join(region_names, "country_nm").drop("country_nm")
+    names = sorted(set(cities))
+    codes = region_names.where(F.col("country_nm").isin(names))
+    named = rows.withColumn("country_nm", F.explode(F.lit(names)))
+    return named.join(codes, "country_nm").drop("country_nm")
 
 
 def request_targets(
@@ -83,7 +85,10 @@ def request_targets(
 
 
 def feed_schedule(runs: DataFrame) -> DataFrame:
-    """The feeds that are due on each `run_date`, with the days they ask for. Eco is weekly."""
+    """The feeds that are due on each `run_date`, with the days they ask for. Eco is weekly.
+
+    With at most four rows per calendar day, the result is safe to broadcast.
+    """
     due = [
         F.struct(
             F.lit(feed).alias("feed"),
@@ -93,7 +98,8 @@ def feed_schedule(runs: DataFrame) -> DataFrame:
         for feed, (first, last) in FETCH_LAGS.items()
     ]
     schedule = runs.select("run_date").distinct().select("run_date", F.inline(F.array(*due)))
-    return schedule.where((F.col("feed") != ECO_FEED) | (F.weekday("run_date") == _MONDAY))
+    is_due = (F.col("feed") != ECO_FEED) | (F.weekday("run_date") == _MONDAY)
+    return F.broadcast(schedule.where(is_due))
 
 
 def backfill_ranges(runs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricelake.domain import BACKFILL, CATEGORY_FEED, ECO_FEED, MARKET_FEED, REGION_FEED, SCHEDULED
 from pricelake.functions.documents import DOCUMENT, struct_of, with_document
 from pricelake.ingest import planning
+from pricelake.ingest.fetching import current_outcomes
 from pricelake.ingest.landing import REGION_TAG, keyed_eco_responses, land_responses, landing_audit
 from pricelake.ingest.recordings import replay_fetches
 from pricelake.ingest.validation import judge_responses
@@ -72,7 +73,8 @@ def flatten_product_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each request under the retry policy, given the provider's recorded answers."""
     log = Lake.scratch(spark).table("fetch_outcomes")
-    return replay_fetches(log, _responses(spark, data_dir)).select(
+    replay_fetches(log, _responses(spark, data_dir))
+    return current_outcomes(log.read()).select(
         "request_id", "feed", "outcome", "attempts", "response_id", "http_status", "body"
     )
 

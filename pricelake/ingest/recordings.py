@@ -25,7 +25,7 @@ def recorded_requests(responses: DataFrame, most_tries: int) -> DataFrame:
 
 def replay_fetches(
     log: ParquetTable, responses: DataFrame, policy: RetryPolicy | None = None
-) -> DataFrame:
+) -> None:
     """Fetch every recorded request with its recorded answers playing the provider.
 
     No provider needs sparing, so the default policy does not wait and every core fetches.
@@ -40,4 +40,4 @@ def replay_fetches(
 
     requests = recorded_requests(responses, policy.most_tries)
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    return fetch_and_store(log, requests, play_back, policy, max_concurrent=cores)
+    fetch_and_store(log, requests, play_back, policy, max_concurrent=cores)

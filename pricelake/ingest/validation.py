@@ -62,5 +62,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 
 def accepted_responses(responses: DataFrame, feed: str) -> DataFrame:
-    """The feed's accepted responses, with their bodies parsed."""
-    return judge_responses(responses.where(F.col("feed") == feed)).where("accepted")
+    """The feed's accepted responses, with their bodies parsed.
+
+    Copies of a response are collapsed first, within each task, so that they are parsed only once.
+    """
+    each_once = responses.where(F.col("feed") == feed).distinct()
+    return judge_responses(each_once).where("accepted")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.domain import FELL, LEVEL, ROSE
-from pricelake.models.evaluation import clip, mean_errors
-from pricelake.operators.frames import not_null
+from pricelake.functions.numbers import clip
+from pricelake.models.evaluation import mean_errors
+from pricelake.operators.frames import join_groups, not_null
 from pricelake.sources.scratch import materialize
 from pricelake.trends.series import REGION_SERIES
 
@@ -56,7 +57,7 @@ def _with_features(cases: DataFrame) -> DataFrame:
     product = ["dt", "product_no"]
     product_wide = described.groupBy(product).agg(*[F.avg(n).alias(f"all_{n}") for n in history])
     features = [F.zeroifnull(column) for name in history for column in (name, f"all_{name}")]
-    return described.join(product_wide, product).select(
+    return join_groups(described, product_wide, product).select(
         "dt", "country_cd", "product_no", "actual_tp", F.array(*features).alias("features")
     )
 

@@ -11,11 +11,6 @@ from pricelake.sources.parquet import literal_table
 log = logging.getLogger(__name__)
 
 
-def clip(value: Column, limit: float) -> Column:
-    """The value held between -`limit` and `limit`, so that a slipped digit cannot sway a fit."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
-
-
 def log_error(estimate: str, actual: str = "actual_price") -> Column:
     """The absolute log ratio of two prices: roughly the relative error, but alike both ways."""
     return F.abs(F.log(estimate) - F.log(actual))

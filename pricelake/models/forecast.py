@@ -10,19 +10,19 @@ import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.models.evaluation import clip, log_error, mean_errors
-from pricelake.operators.frames import priced
+from pricelake.functions.numbers import clip, middle
+from pricelake.models.evaluation import log_error, mean_errors
+from pricelake.operators.frames import join_groups, not_null, priced
 from pricelake.sources.scratch import materialize
 from pricelake.trends.series import REGION_SERIES, region_day_prices
 
-HORIZON_DAYS = 7
+_WEEK_DAYS = 7
 
-# The past weeks that describe a series, and how many earlier forecast dates the model learns from.
-_LOOKBACK = [f"week_{age}" for age in range(4)]
-_TRAINING_ORIGINS = 5
+# The column with the median log price of each past week, by how many weeks back it lies.
+_PAST_WEEKS = {back: f"back_{back}" for back in (1, 2, 3, 4)}
 
 # Larger log differences are taken for slipped digits rather than for price moves.
 _MAX_MOVE = 0.25
@@ -33,66 +33,90 @@ _RIDGE = 1e-4
 def holdout_cutoff(market_prices: DataFrame) -> datetime.date | None:
     """The last day to learn from if the newest week is kept for testing; None without prices."""
     newest = priced(market_prices, *REGION_SERIES).agg(F.max("res_dt")).first()[0]
-    return newest and newest - datetime.timedelta(HORIZON_DAYS)
-
-
-def _series_at_origins(day_prices: DataFrame, cutoff: Column) -> DataFrame:
-    """Each series as it stood at the cutoff and at weekly steps before, with the week that came."""
-    origins = [F.date_sub(cutoff, HORIZON_DAYS * step) for step in range(_TRAINING_ORIGINS + 1)]
-    age, log_price = F.datediff("origin", "res_dt"), F.log("price")
-
-    def median_at_ages(youngest: int, oldest: int) -> Column:
-        return F.median(F.when(age.between(youngest, oldest), log_price))
-
-    next_week = F.when(age.between(-HORIZON_DAYS, -1), F.struct("res_dt", "price"))
-    series = (
-        day_prices.withColumn("origin", F.explode(F.array(*origins)))
-        .where(age >= -HORIZON_DAYS)
-        .where((age < 7 * len(_LOOKBACK)) | (F.col("origin") == cutoff))
-        .groupBy(*REGION_SERIES, "origin")
-        .agg(
-            F.max_by("price", F.when(age >= 0, F.col("res_dt"))).alias("last_price"),
-            median_at_ages(0, 13).alias("usual"),
-            *[median_at_ages(7 * i, 7 * i + 6).alias(week) for i, week in enumerate(_LOOKBACK)],
-            F.collect_list(next_week).alias("next_week"),
-        )
-        .where(F.col("last_price").isNotNull())
+    return newest and newest - datetime.timedelta(_WEEK_DAYS)
+
+
+def _series_weeks(market_prices: DataFrame, cutoff: datetime.date | None) -> DataFrame:
+    """One row per series and `week`, counted so that week 0 starts the day after the cutoff.
+
+    Every series gets a week 0, priced or not, so that later days have no say even in which series
+    make up a product's average.
+    """
+    days = region_day_prices(market_prices)
+    week = F.floor((F.datediff("res_dt", F.lit(cutoff)) - 1) / _WEEK_DAYS)
+    is_own_week = F.col("week") == week
+    return (
+        days.where(week <= 0)
+        .repartition(*REGION_SERIES)
+        .withColumn("week", F.explode(F.array_distinct(F.array(week, F.lit(0)))))
+        .withColumn("day", F.when(is_own_week, F.struct("res_dt", "price")))
+        .groupBy(*REGION_SERIES, "week")
+        .agg(F.collect_list("day").alias("days"))
     )
-    last, usual = F.log("last_price"), F.col("usual")
-    anchor = F.when(F.abs(last - usual) > _MAX_MOVE, usual).otherwise(last)
-    return series.withColumn("anchor", anchor).withColumns(
-        {week: clip(F.col(week) - F.col("anchor"), _MAX_MOVE) for week in _LOOKBACK}
+
+
+def _with_past(weeks: DataFrame) -> DataFrame:
+    """Add what was known before each week: the last price, and the past weeks against `anchor`.
+
+    The anchor is the log of the last price, unless that is far from the series' usual price.
+    """
+    by_week = Window.partitionBy(*REGION_SERIES).orderBy("week")
+    prices = F.sort_array("days.price")
+    median = F.log(F.get(prices, ((F.size(prices) - 1) / 2).cast("int")))
+    earlier = by_week.rangeBetween(Window.unboundedPreceding, -1)
+    past = {
+        name: F.max(median).over(by_week.rangeBetween(-back, -back))
+        for back, name in _PAST_WEEKS.items()
+    }
+    last = F.log("last_price")
+    usual = middle(last, F.coalesce("back_1", last), F.coalesce("back_2", "back_1", last))
+    return (
+        weeks.withColumns({"last_price": F.last(F.array_max("days")["price"]).over(earlier), **past})
+        .where(not_null("last_price"))
+        .withColumn("anchor", F.when(F.abs(last - usual) > _MAX_MOVE, usual).otherwise(last))
+        .withColumns({name: clip(F.col(name) - F.col("anchor"), _MAX_MOVE) for name in past})
+        .withColumn("days", F.map_from_entries("days"))
     )
 
 
-def _cases(series: DataFrame) -> DataFrame:
-    """One row per series, origin and day to forecast, with its `features`."""
-    product = ["product_no", "origin"]
-    product_wide = series.groupBy(product).agg(*[F.avg(w).alias(f"all_{w}") for w in _LOOKBACK])
-    shapes = [F.zeroifnull(f"all_{week}") for week in _LOOKBACK]
-    shapes += [F.coalesce(week, f"all_{week}", F.lit(0.0)) for week in _LOOKBACK]
-    ahead = F.datediff("res_dt", "origin") / HORIZON_DAYS
+def _cases(weeks: DataFrame, cutoff: datetime.date | None, every_day: bool) -> DataFrame:
+    """One row per series and day, with its price if it has one, and its `features`."""
+    product, past = ["product_no", "week"], _PAST_WEEKS.values()
+    product_wide = weeks.groupBy(product).agg(*[F.avg(name).alias(f"all_{name}") for name in past])
+    shapes = [F.zeroifnull(f"all_{name}") for name in past]
+    shapes += [F.coalesce(name, f"all_{name}", F.lit(0.0)) for name in past]
+
+    before_week = F.date_add(F.lit(cutoff), (F.col("week") * _WEEK_DAYS).cast("int"))
+    whole_week = F.sequence(before_week + 1, before_week + _WEEK_DAYS)
+    dates = F.when(F.lit(every_day) & (F.col("week") == 0), whole_week)
+    ahead = F.datediff("res_dt", before_week) / _WEEK_DAYS
     return (
-        series.join(product_wide, product)
-        .select("*", F.inline("next_week"))
+        join_groups(weeks, product_wide, product)
+        .withColumn("res_dt", F.explode(F.coalesce(dates, F.map_keys("days"))))
+        .withColumn("price", F.try_element_at("days", "res_dt"))
         .withColumn("features", array_to_vector(F.array(*shapes, *[s * ahead for s in shapes])))
     )
 
 
-def forecast_after(market_prices: DataFrame, cutoff: datetime.date | None) -> DataFrame:
-    """Learn from the days up to the cutoff, and forecast the surveyed days of the week after it."""
-    cutoff_day = F.lit(cutoff).cast("date")
-    series = materialize(_series_at_origins(region_day_prices(market_prices), cutoff_day), "series")
-    cases = _cases(series)
-    training = cases.where(F.col("origin") < cutoff_day).select(
+def forecast_after(
+    market_prices: DataFrame, cutoff: datetime.date | None, every_day: bool = False
+) -> DataFrame:
+    """Learn from the days up to the cutoff, and forecast the week after it.
+
+    By default only the days that turned out to have a price are returned, to measure the error.
+    With `every_day`, all seven are, which is how to forecast from the newest day.
+    """
+    weeks = materialize(_with_past(_series_weeks(market_prices, cutoff)), "series-weeks")
+    cases = _cases(weeks, cutoff, every_day)
+    training = cases.where("week < 0").select(
         "features", clip(F.log("price") - F.col("anchor"), _MAX_MOVE).alias("label")
     )
-    wanted = cases.where(F.col("origin") == cutoff_day)
-    if not training.agg(F.stddev("label")).first()[0]:
-        predicted = wanted.withColumn("prediction", F.lit(0.0))
-    else:
+    wanted = cases.where("week = 0")
+    if training.agg(F.stddev("label")).first()[0]:
         regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
         predicted = regression.fit(training).transform(wanted)
+    else:
+        predicted = wanted.withColumn("prediction", F.lit(0.0))
     forecast = F.exp(F.col("anchor") + clip(F.col("prediction"), _MAX_MOVE))
     return predicted.select(
         *REGION_SERIES,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.components import component_roots
-from pricelake.operators.frames import union_batches
+from pricelake.operators.frames import join_groups, union_batches
 from pricelake.sources.scratch import materialize
 
 
@@ -23,14 +23,15 @@ def item_groups(price_tables: Iterable[DataFrame]) -> DataFrame:
     named = union_batches(table.select("item_cd", "item_nm") for table in price_tables)
     pairs = materialize(named.where("item_cd != '' AND item_nm != ''").distinct(), "item-names")
     smallest = pairs.groupBy("item_nm").agg(F.min("item_cd").alias("smallest_cd"))
-    roots = component_roots(pairs.join(smallest, "item_nm").select("item_cd", "smallest_cd"))
+    links = join_groups(pairs, smallest, ["item_nm"]).select("item_cd", "smallest_cd")
+    roots = component_roots(links)
     sizes = roots.groupBy(F.col("root").alias("group_cd")).agg(F.count("*").alias("others"))
     return (
         pairs.groupBy("item_cd")
         .agg(F.count("*").alias("name_count"))
         .join(roots.withColumnRenamed("node", "item_cd"), "item_cd", "left")
         .withColumn("group_cd", F.coalesce("root", "item_cd"))
-        .join(sizes, "group_cd", "left")
+        .transform(join_groups, sizes, ["group_cd"], "left")
         .withColumn("group_size", 1 + F.zeroifnull("others"))
         .select("item_cd", "name_count", "group_cd", "group_size")
     )

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import week_start
-from pricelake.models.evaluation import clip, log_error, mean_errors
-from pricelake.operators.frames import not_null
+from pricelake.functions.numbers import clip, middle
+from pricelake.models.evaluation import log_error, mean_errors
+from pricelake.operators.frames import join_groups, not_null
 from pricelake.sources.scratch import materialize
 from pricelake.trends.series import SHELF_SERIES
 
@@ -51,40 +52,30 @@ def _product_levels(cells: DataFrame) -> DataFrame:
     )
 
 
-def _middle(first: Column, second: Column, third: Column) -> Column:
-    return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
-
-
 def estimate_blank_prices(
     market_prices: DataFrame, hidden_days: tuple[int, ...] = HOLDOUT_DAYS
 ) -> DataFrame:
     """An estimate for each blank or hidden cell whose product has any known price."""
     cells = _cells(market_prices, hidden_days)
-    levelled = cells.join(materialize(_product_levels(cells), "levels"), _PRODUCT_WEEK)
+    levelled = join_groups(cells, materialize(_product_levels(cells), "levels"), _PRODUCT_WEEK)
     levelled = levelled.withColumn("offset", clip(F.col("seen") - F.col("level"), _MAX_DEVIATION))
     shops = levelled.groupBy(_SHOP).agg(F.zeroifnull(F.avg("offset")).alias("shop_offset"))
 
     shelf = Window.partitionBy(*SHELF_SERIES)
-    shelf_offset = F.coalesce(F.avg("offset").over(shelf), "shop_offset")
-    fitted = F.col("fitted")
-    estimate = _middle(F.coalesce("before", fitted), F.coalesce("after", fitted), fitted)
-    return (
-        levelled.join(shops, _SHOP)
-        .withColumns(
-            {
-                "before": F.last("seen", ignorenulls=True).over(shelf.orderBy("res_dt")),
-                "after": F.last("seen", ignorenulls=True).over(shelf.orderBy(F.desc("res_dt"))),
-                "fitted": F.col("level") + shelf_offset,
-            }
-        )
-        .where(F.isnull("seen"))
-        .select(
-            "res_dt",
-            *SHELF_SERIES,
-            "actual_price",
-            F.exp("overall").alias("baseline_price"),
-            F.exp(estimate).alias("estimated_price"),
-        )
+    along_shelf = {
+        "before": F.last("seen", ignorenulls=True).over(shelf.orderBy("res_dt")),
+        "after": F.last("seen", ignorenulls=True).over(shelf.orderBy(F.desc("res_dt"))),
+        "shelf_offset": F.avg("offset").over(shelf),
+    }
+    blanks = levelled.withColumns(along_shelf).where(F.isnull("seen"))
+    fitted = F.col("level") + F.coalesce("shelf_offset", "shop_offset")
+    estimate = middle(F.coalesce("before", fitted), F.coalesce("after", fitted), fitted)
+    return join_groups(blanks, shops, _SHOP).select(
+        "res_dt",
+        *SHELF_SERIES,
+        "actual_price",
+        F.exp("overall").alias("baseline_price"),
+        F.exp(estimate).alias("estimated_price"),
     )
 
 

@@ -14,7 +14,7 @@ vector, which is two joins and two groupings of the sparse table; the vectors st
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricelake.operators.frames import priced
+from pricelake.operators.frames import join_groups, priced
 from pricelake.sources.scratch import materialize
 from pricelake.trends.series import REGION_SERIES
 
@@ -29,7 +29,7 @@ def _starting_state(pairs: DataFrame) -> DataFrame:
         F.avg("log_price").alias("product_mean"), F.count("*").alias("region_count")
     )
     return (
-        pairs.join(products, "product_no")
+        join_groups(pairs, products, ["product_no"])
         .groupBy("country_cd")
         .agg(
             F.count("*").alias("product_count"),
@@ -51,7 +51,9 @@ def _multiply(state: DataFrame, pairs: DataFrame) -> tuple[DataFrame, dict[str,
         pairs.join(state, "country_cd").groupBy("product_no").agg(F.avg(scaled).alias("mean"))
     )
     pulls = (
-        pairs.join(product_means, "product_no").groupBy("country_cd").agg(F.sum("mean").alias("pull"))
+        join_groups(pairs, product_means, ["product_no"])
+        .groupBy("country_cd")
+        .agg(F.sum("mean").alias("pull"))
     )
     a_scaled = (1 + F.col("product_count")) * scaled - F.col("pull")
     measures = Observation()

@@ -8,6 +8,7 @@ labels along the links would need one pass per link of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.frames import join_groups
 from pricelake.sources.scratch import materialize
 
 
@@ -18,7 +19,7 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node to the smallest neighbour of its parent, if that is smaller still."""
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select(
+    return join_groups(links, above, ["parent"], "left").select(
         "node", F.coalesce("smallest", "parent").alias("parent")
     )
 
@@ -26,7 +27,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node with its smallest parent only, and hand its other parents to that one."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(_smallest_parents(links), "node")
+    moved = join_groups(links, _smallest_parents(links), ["node"])
     return moved.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 

@@ -56,6 +56,12 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
+def replace_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What a day-partitioned table would hold after a load, without writing anything."""
+    kept = existing.where(~F.col("dt").isin(distinct_values(incoming, "dt")))
+    return kept.unionByName(incoming)
+
+
 def at_maximum(rows: DataFrame, column: str) -> DataFrame:
     """The rows that share the column's largest value.
 
@@ -65,11 +71,18 @@ def at_maximum(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) == rows.select(F.max(column)).scalar())
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a null key matches a null key, as it does when grouping."""
-    renamed = {key: f"_right_{key}" for key in keys}
+def join_groups(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give rows the figures of their group. A null key matches a null key, as it does in grouping.
+
+    Use this in place of a window over a group that may be large. A plain join would not do: it
+    reuses the partitioning of the aggregation, and Spark then leaves a hot key in one task. The
+    null-safe keys get a shuffle of their own, which adaptive execution is free to split.
+    """
+    renamed = {key: f"_group_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches).drop(*renamed.values())
+    return rows.join(per_group.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def decode_codes(

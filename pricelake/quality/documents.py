@@ -58,32 +58,31 @@ def price_text_outcomes(source: DocumentSource) -> DataFrame:
 def market_load_accounts(source: DocumentSource, product_dim: DataFrame) -> DataFrame:
     """Per raw day, the way from files and elements to the number of cleaned rows.
 
-    All elements of a document share its product, so they are counted within their document and
-    only one narrow row per document meets the product list.
+    All elements of a document share its product, so they are counted within their document, and
+    only one row per day and product meets the product list.
     """
-    objects, quotes = F.col("objects"), F.col("elements") - F.col("summaries")
+    objects = F.col("objects")
     summaries = F.filter(objects, lambda element: is_summary(element["countyname"]))
-    per_document = (
+    counts = {
+        "file_count": F.count("*"),
+        "skipped_files": F.count_if(objects.isNull()),
+        "element_count": F.zeroifnull(F.sum(F.array_size(objects))),
+        "summary_count": F.zeroifnull(F.sum(F.array_size(summaries))),
+    }
+    per_product = (
         with_document(path_columns(source.scan(MARKET_FEED), MARKET_FEED), "payload")
         .withColumn("objects", F.array_compact(market_elements("countyname")))
-        .select(
-            date_of(F.col("raw_dt")).alias("raw_day"),
-            *PRODUCT_CODES,
-            objects.isNull().alias("skipped"),
-            F.zeroifnull(F.array_size(objects)).alias("elements"),
-            F.zeroifnull(F.array_size(summaries)).alias("summaries"),
-        )
+        .groupBy("raw_dt", *PRODUCT_CODES)
+        .agg(*[count.alias(name) for name, count in counts.items()])
     )
     listings = restore_zeros(product_dim).groupBy(*PRODUCT_CODES).agg(F.count("*").alias("matches"))
+    quotes = F.col("element_count") - F.col("summary_count")
     rows_per_quote = F.coalesce("matches", F.lit(1))
     return (
-        per_document.join(listings, list(PRODUCT_CODES), "left")
-        .groupBy("raw_day")
+        per_product.join(listings, list(PRODUCT_CODES), "left")
+        .groupBy(date_of(F.col("raw_dt")).alias("raw_day"))
         .agg(
-            F.count("*").alias("file_count"),
-            F.count_if("skipped").alias("skipped_files"),
-            F.sum("elements").alias("element_count"),
-            F.sum("summaries").alias("summary_count"),
+            *[F.sum(name).alias(name) for name in counts],
             F.sum(F.when(F.isnull("matches"), quotes).otherwise(0)).alias("unmatched_count"),
             F.sum(quotes * (rows_per_quote - 1)).alias("extra_count"),
             F.sum(quotes * rows_per_quote).alias("silver_count"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelake.domain import MAJOR_CITIES
 from pricelake.gold.snapshots import attach_coordinates
 from pricelake.operators.cleaning import round_measures
-from pricelake.operators.frames import join_null_safe, not_null
+from pricelake.operators.frames import join_groups, not_null
 from pricelake.reports.channels import channel_bargains
 from pricelake.reports.filters import PRODUCT, DayFilter, filter_prices, pool_days
 from pricelake.sources.parquet import literal_table
@@ -76,15 +76,12 @@ def bargains_by_region(gaps: DataFrame, region_stats: DataFrame, k: int = 3) ->
     best = channel_bargains(gaps, k).select("cheaper_channel", "ranking", *PRODUCT)
     bargains = best.collect()
     prices = item_region_prices(region_stats, [(row.item_nm, row.kind_nm) for row in bargains])
-    return join_null_safe(literal_table(gaps.sparkSession, bargains, best.schema), prices, PRODUCT)
+    ranked = join_groups(prices, literal_table(gaps.sparkSession, bargains, best.schema), PRODUCT)
+    return ranked.select("cheaper_channel", "ranking", *prices.columns)
 
 
 def price_bands(prices: DataFrame, by: tuple[str, ...] = PRODUCT) -> DataFrame:
-    """Add a colour `band` and a marker `radius` from where `avg_price` lies within its group.
-
-    The extremes are joined back rather than taken in a window, which would put a product that is
-    sold everywhere into one task.
-    """
+    """Add a colour `band` and a marker `radius` from where `avg_price` lies within its group."""
     price, low, high = F.col("avg_price"), F.col("low"), F.col("high")
     extremes = prices.groupBy(*by).agg(F.min(price).alias("low"), F.max(price).alias("high"))
     share = F.when(high > low, (price - low) / (high - low)).otherwise(0.0)
@@ -95,7 +92,7 @@ def price_bands(prices: DataFrame, by: tuple[str, ...] = PRODUCT) -> DataFrame:
         .otherwise("red")
     )
     radius = _BASE_RADIUS + F.when(high > 0, _RADIUS_GROWTH * price / high).otherwise(0.0)
-    return join_null_safe(prices, extremes, by).select(
+    return join_groups(prices, extremes, by).select(
         *prices.columns, band.alias("band"), radius.alias("radius")
     )
 

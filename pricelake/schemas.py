@@ -128,6 +128,7 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "raw_dt": (_INT, "Day in the key of the document, as yyyymmdd"),
     "file_name": (_TEXT, "Name of the file"),
     # Monitoring
+    "fetch_day": (_DATE, "UTC day of the calls"),
     "hour_start": (_TIME, "Start of the UTC hour"),
     "call_count": (_LONG, "Calls to the provider"),
     "retry_count": (_LONG, "Calls that repeated an earlier one"),
@@ -135,7 +136,6 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "client_error_count": (_LONG, "Answers with a status from 400 to 499"),
     "server_error_count": (_LONG, "Answers with a status of 500 or more"),
     "avg_elapsed_ms": (_DOUBLE, "Mean response time in milliseconds"),
-    "batch_id": (_LONG, "Number of the stream's batch"),
     "mart": (_TEXT, "Name of the mart"),
     "check_name": (_TEXT, "Name of the data test"),
     "violations": (_LONG, "Number of rows that violate the test"),
@@ -188,7 +188,7 @@ FETCH_OUTCOMES = schema_of("""
 """)
 FEED_HEALTH = schema_of("""
     feed hour_start call_count retry_count timeout_count client_error_count server_error_count
-    avg_elapsed_ms
+    avg_elapsed_ms fetch_day
 """)
 RAW_DOCUMENTS = schema_of("object_key landed_at payload")
 
@@ -251,7 +251,7 @@ CLUSTER_PROFILES = schema_of("cluster_id week_start log_deviation")
 TABLES: dict[str, TableSpec] = {
     "feed_responses": TableSpec("collection/feed_responses", FEED_RESPONSES, ("run_date",)),
     "fetch_outcomes": TableSpec("collection/fetch_outcomes", FETCH_OUTCOMES, ("run_date",)),
-    "feed_health": TableSpec("collection/feed_health", FEED_HEALTH),
+    "feed_health": TableSpec("collection/feed_health", FEED_HEALTH, ("fetch_day",)),
     "market_prices": TableSpec("silver/market_prices", MARKET_PRICES, BY_DAY),
     # The raw days of the market feed that hold prices of another day, with that day.
     "market_spillover": TableSpec("silver/market_spillover", schema_of("raw_dt dt")),

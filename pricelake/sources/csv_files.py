@@ -16,6 +16,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file whose values may span lines cannot be split when it is read, so files are kept small.
+_ROWS_PER_FILE = 250_000
+
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder with declared types, so that codes keep their leading zeros.
@@ -29,14 +32,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, replacing the earlier export.
-
-    Files whose values may span lines cannot be split when read, so they are kept evenly sized.
-    """
+    """Write a folder of CSV files, each with a header, replacing the earlier export."""
     columns = [
         blank_to_null(field.name).alias(field.name)
         if isinstance(field.dataType, StringType)
         else F.col(field.name)
         for field in rows.schema
     ]
-    rows.select(columns).hint("rebalance").write.options(**_DIALECT).csv(path, mode="overwrite")
+    writer = rows.select(columns).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite")

@@ -35,6 +35,13 @@ class DocumentSource(Protocol):
         """The feed's largest day number. Raises `NoRawDayError` if it has none."""
 
 
+class DocumentSink(Protocol):
+    """Somewhere raw documents can land: the raw store or a folder tree."""
+
+    def land(self, documents: DataFrame) -> object:
+        """Store each `payload` under its `object_key`, replacing that key's document only."""
+
+
 def day_range(first: datetime.date, last: datetime.date) -> list[datetime.date]:
     """Every day from `first` to `last`, both included."""
     return [first + datetime.timedelta(offset) for offset in range((last - first).days + 1)]

@@ -1,18 +1,19 @@
 """Parquet tables with a declared schema and partition-wise replacement."""
 
+import datetime
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelake.schemas import RAW_DOCUMENTS, TABLES
 
-Partition = tuple[int | str, ...]
+Partition = tuple[int | str | datetime.date | None, ...]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +38,12 @@ def day_partition(dt: int) -> Partition:
     return dt // 10000, dt // 100 % 100, dt
 
 
+def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
+    """Whether a row lies in one of the partitions. As a filter, it skips all other folders."""
+    paths = ["/".join(str(value) for value in each if value is not None) for each in partitions]
+    return F.concat_ws("/", *columns).isin(paths)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder. Every way of writing it can be repeated, except `append`."""
@@ -62,14 +69,13 @@ class ParquetTable:
         rows = self.read_if_present()
         return literal_table(self.spark, [], self.schema) if rows is None else rows
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows to the table."""
-        self._writer(self._arrange(rows)).mode("append").parquet(self.path)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        writer = self._writer(self._arrange(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(self._arrange(rows), "overwrite", "static")
+
+    def append(self, rows: DataFrame) -> list[Partition]:
+        """Add the rows to the table, and list the partitions that got any."""
+        return self._write_and_list(rows, "append")
 
     def replace_partitions(
         self, rows: DataFrame, rebuilt: Iterable[Partition] = ()
@@ -79,25 +85,31 @@ class ParquetTable:
         `rebuilt` names partitions whose whole new content the rows are known to be. Those that
         turn out to have no rows are replaced as well, by an empty file.
         """
-        seen = Observation()
-        partitions = F.collect_set(F.struct(*self.partitions)).alias("partitions")
-        writer = self._writer(self._arrange(rows).observe(seen, partitions))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        written = sorted(tuple(partition) for partition in seen.get["partitions"])
+        written = self._write_and_list(rows, "overwrite")
         for partition in set(rebuilt).difference(written):
-            self._write_empty(partition)
+            folder = self._partition_folder(partition)
+            if folder.read_if_present() is not None:
+                folder.overwrite(literal_table(self.spark, [], folder.schema))
         return written
 
-    def _write_empty(self, partition: Partition) -> None:
-        folders = [f"{name}={value}" for name, value in zip(self.partitions, partition, strict=True)]
-        nothing = literal_table(self.spark, [], self.schema).drop(*self.partitions)
-        nothing.write.mode("overwrite").parquet("/".join([self.path, *folders]))
+    def _partition_folder(self, partition: Partition) -> "ParquetTable":
+        steps = [f"{name}={value}" for name, value in zip(self.partitions, partition, strict=True)]
+        in_files = StructType([field for field in self.schema if field.name not in self.partitions])
+        return replace(self, path="/".join([self.path, *steps]), schema=in_files, partitions=())
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return rows.selectExpr(*self.schema.names).hint("rebalance", *self.partitions)
+        declared = rows.selectExpr(*self.schema.names)
+        return declared.hint("rebalance", *self.partitions) if self.partitions else declared
+
+    def _write_and_list(self, rows: DataFrame, mode: str) -> list[Partition]:
+        seen = Observation()
+        partitions = F.sort_array(F.collect_set(F.struct(*self.partitions))).alias("partitions")
+        self._write(self._arrange(rows).observe(seen, partitions), mode, "dynamic")
+        return [tuple(partition) for partition in seen.get["partitions"]]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
-        return rows.write.partitionBy(*self.partitions)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partitions).parquet(self.path)

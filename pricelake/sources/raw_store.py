@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.object_keys import key_day_number, key_feed
-from pricelake.operators.frames import cached, distinct_values
+from pricelake.operators.frames import cached
 from pricelake.operators.ranking import first_per_key
 from pricelake.schemas import schema_of
 from pricelake.sources.documents import Days, largest_day, on_days, without_strays
-from pricelake.sources.parquet import ParquetTable
+from pricelake.sources.parquet import ParquetTable, in_partitions
 
 _CONTENT = "object_key landed_at response_id payload"
 _PARTITIONS = ("feed", "raw_dt")
@@ -44,21 +44,24 @@ class RawStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = ParquetTable(spark, path, schema_of(f"{_CONTENT} feed raw_dt"), _PARTITIONS)
 
-    def land(self, documents: DataFrame) -> None:
-        """Store documents, each replacing the earlier one of its key and no other.
+    def land(self, documents: DataFrame) -> list[int]:
+        """Store documents, each replacing the earlier one of its key, and list their raw days.
 
         Versions that are no newer than the stored one are left out, so landing the same documents
-        again, or in another order, ends with the same store.
+        again adds nothing, and the order of landings does not change what is read.
         """
-        incoming = newest_versions(as_versions(documents)).withColumns(
+        incoming = as_versions(documents).withColumns(
             {"feed": key_feed(), "raw_dt": key_day_number()}
         )
         stored = self._table.read_if_present()
         if stored is None:
-            self._table.append(incoming)
-            return
-        with cached(incoming):
-            self._table.append(_newer_than(incoming, stored))
+            partitions = self._table.append(incoming)
+        else:
+            with cached(incoming):
+                partitions = incoming.select(*_PARTITIONS).distinct().collect()
+                known = stored.where(in_partitions(_PARTITIONS, partitions))
+                self._table.append(_newer_than(incoming, known))
+        return sorted({raw_dt for _, raw_dt in partitions if raw_dt is not None})
 
     def versions(self, feed: str) -> DataFrame:
         """Every version of every key below the feed's folder, replaced ones included."""
@@ -82,10 +85,7 @@ class RawStore:
 
 
 def _newer_than(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming versions that beat the stored ones. Reads only the keys of their raw days."""
-    folder = F.concat_ws("/", *_PARTITIONS)
-    known = stored.where(folder.isin(distinct_values(incoming, folder))).select(
-        F.col("object_key").alias("known_key"), _version().alias("known_version")
-    )
+    """The incoming versions that beat all stored ones of their key. No stored payload is read."""
+    known = stored.select(F.col("object_key").alias("known_key"), _version().alias("known_version"))
     outdated = (F.col("object_key") == F.col("known_key")) & (_version() <= F.col("known_version"))
     return incoming.join(known, outdated, "left_anti")

@@ -1,18 +1,21 @@
-"""Running a stream batch by batch, and carrying a table from one batch to the next."""
+"""Running a stream batch by batch, and remembering things from one batch to the next.
+
+Without a watermark Spark's state store could never let go of anything. The jobs keep what they
+must remember in Parquet tables instead, of which a batch reads only the part that it touches.
+"""
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.lake import Lake
-from pricelake.sources.parquet import ParquetTable
+from pricelake.sources.parquet import ParquetTable, in_partitions
 from pricelake.sources.scratch import scratch_path
 
-_REPLAY_ROWS_PER_FILE = 250_000
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -25,38 +28,38 @@ class StreamJob:
     def folder(self) -> str:
         return f"{self.lake.root}/streams/{self.name}"
 
-    def table(self, name: str, schema: StructType, *partitions: str) -> ParquetTable:
-        """A table that only this stream uses."""
-        return ParquetTable(self.lake.spark, f"{self.folder}/{name}", schema, partitions)
-
     def state_after(self, batch_id: int, schema: StructType) -> ParquetTable:
         """The table that a batch leaves for the next one; empty before the first batch.
 
         Batches take turns with two folders. A batch never writes the one that it reads, so when
         it is replayed after a stop it starts from the same state.
         """
-        return self.table(f"state-{batch_id % 2}", schema)
-
-    def drain(
-        self,
-        stream: DataFrame,
-        apply_batch: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
-    ) -> None:
+        return self._table(f"state-{batch_id % 2}", schema)
+
+    def accumulate(self, rows: DataFrame, batch_id: int, *periods: str) -> DataFrame:
+        """Keep a batch's rows, and return the rows of all batches in the periods that it touches.
+
+        Each batch has folders of its own, so a replayed batch replaces its rows and doubles none.
+        """
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        kept = self._table("batches", numbered.schema, *periods, "batch_id")
+        touched = [partition[:-1] for partition in kept.replace_partitions(numbered)]
+        return kept.read().where(in_partitions(periods, touched)).drop("batch_id")
+
+    def drain(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Apply every batch that has arrived since the checkpoint, and then stop."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
+    def _table(self, name: str, schema: StructType, *partitions: str) -> ParquetTable:
+        return ParquetTable(self.lake.spark, f"{self.folder}/{name}", schema, partitions)
 
-def replay(history: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a table as a stream, for catching a streaming job up on the past.
 
-    The rows are dealt evenly over the batches, in no particular order.
-    """
+def replay(history: DataFrame, batches: int = 3) -> DataFrame:
+    """All rows of a table as a stream of about so many batches, to catch a job up on the past."""
     spark = history.sparkSession
-    files_per_batch = max(1, math.ceil(history.count() / (batches * _REPLAY_ROWS_PER_FILE)))
     path = scratch_path(spark, "replay")
-    history.repartition(batches * files_per_batch).write.parquet(path)
-    reader = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    history.write.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(path)
+    files = len(spark.read.schema(history.schema).parquet(path).inputFiles())
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
+    return reader.schema(history.schema).parquet(path)

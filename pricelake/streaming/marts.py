@@ -1,19 +1,22 @@
 """Keeping figures current as shelf prices and responses arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import direction_of
-from pricelake.gold.refresh import in_months, stamped
+from pricelake.gold.refresh import stamped
 from pricelake.gold.statistics import CHANNEL_DAILY_KEY, channel_prices, record_count
 from pricelake.lake import Lake
-from pricelake.schemas import LATEST_QUOTES, schema_of
+from pricelake.schemas import BY_MONTH, LATEST_QUOTES
 from pricelake.streaming.batches import StreamJob
 from pricelake.trends.series import SHELF_SERIES, shelf_day_prices
 
-_MARKET_TOTALS = schema_of(
-    f"{' '.join(CHANNEL_DAILY_KEY)} market_nm price_sum min_price max_price record_count batch_id"
-)
+# The columns that each job needs from its stream.
+CHANNEL_INPUT = (*(c for c in CHANNEL_DAILY_KEY if c != "channel_type"), "market_nm", "price")
+BOARD_INPUT = (*SHELF_SERIES, "res_dt", "price")
+HEALTH_INPUT = ("response_id", "feed", "fetched_at", "attempt", "http_status", "elapsed_ms")
+
+_HOUR_SECONDS, _DAY_SECONDS = 3600, 86400
 
 
 def _market_totals(market_prices: DataFrame) -> DataFrame:
@@ -42,21 +45,16 @@ def _channel_daily(market_totals: DataFrame) -> DataFrame:
 def follow_channel_daily(lake: Lake, market_prices: DataFrame) -> None:
     """Bring the daily channel mart up to date with a stream of shelf prices.
 
-    An exact count of markets needs every market's name, and late prices mean that no day is ever
-    closed, which is too much for a state store. Each batch therefore stores its totals per market
-    under its own number, and the months that it touches are added up again from those totals.
+    An exact count of markets needs their names, so each batch is reduced to totals per market.
+    The months that it touches are then added up again from the totals of all batches.
     """
     job = StreamJob(lake, "channel-daily")
-    totals = job.table("market-totals", _MARKET_TOTALS, "year", "month", "batch_id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        of_batch = _market_totals(batch).withColumn("batch_id", F.lit(batch_id))
-        months = [(year, month) for year, month, _ in totals.replace_partitions(of_batch)]
-        if months:
-            mart = _channel_daily(totals.read().where(in_months(months)))
-            lake.table("mart_channel_daily").replace_partitions(stamped(mart))
+        totals = job.accumulate(_market_totals(batch), batch_id, *BY_MONTH)
+        lake.table("mart_channel_daily").replace_partitions(stamped(_channel_daily(totals)))
 
-    job.drain(market_prices, apply_batch)
+    job.drain(market_prices.select(*CHANNEL_INPUT), apply_batch)
 
 
 def update_board(board: DataFrame, market_prices: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def update_board(board: DataFrame, market_prices: DataFrame) -> DataFrame:
     )
     newest_first = Window.partitionBy(*SHELF_SERIES).orderBy(F.desc("res_dt"))
     return (
-        shelf_day_prices(on_board.unionByName(market_prices.select(on_board.columns)))
+        shelf_day_prices(on_board.unionByName(market_prices.select(*BOARD_INPUT)))
         .select(
             *SHELF_SERIES,
             F.col("res_dt").alias("last_dt"),
@@ -93,40 +91,46 @@ def follow_latest_quotes(lake: Lake, market_prices: DataFrame) -> None:
         board.overwrite(update_board(job.state_after(batch_id - 1, LATEST_QUOTES).read(), batch))
         lake.table("latest_quotes").overwrite(board.read())
 
-    job.drain(market_prices.select(*SHELF_SERIES, "res_dt", "price"), apply_batch)
+    job.drain(market_prices.select(*BOARD_INPUT), apply_batch)
+
+
+def _utc_day(time: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _DAY_SECONDS))
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Calls, retries, timeouts, errors and response time per feed and UTC hour.
 
-    Works on a table as on a stream. A response that was logged twice counts once.
+    A response that was logged twice counts once.
     """
     status = F.col("http_status")
-    measures = {
-        "call_count": F.count("*"),
-        "retry_count": F.count_if(F.col("attempt") > 1),
-        "timeout_count": F.count_if(status.isNull()),
-        "client_error_count": F.count_if(status.between(400, 499)),
-        "server_error_count": F.count_if(status >= 500),
-        "avg_elapsed_ms": F.avg("elapsed_ms"),
-    }
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / _HOUR_SECONDS) * _HOUR_SECONDS)
     return (
-        responses.select("response_id", "feed", "fetched_at", "attempt", status, "elapsed_ms")
-        .dropDuplicates(["response_id"])
-        .groupBy("feed", F.window("fetched_at", "1 hour"))
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select("feed", F.col("window.start").alias("hour_start"), *measures)
+        responses.select(*HEALTH_INPUT)
+        .distinct()
+        .groupBy("feed", hour.alias("hour_start"))
+        .agg(
+            F.count("*").alias("call_count"),
+            F.count_if(F.col("attempt") > 1).alias("retry_count"),
+            F.count_if(status.isNull()).alias("timeout_count"),
+            F.count_if(status.between(400, 499)).alias("client_error_count"),
+            F.count_if(status >= 500).alias("server_error_count"),
+            F.avg("elapsed_ms").alias("avg_elapsed_ms"),
+        )
     )
 
 
 def follow_feed_health(lake: Lake, responses: DataFrame) -> None:
     """Bring the lake's `feed_health` up to date with a stream of responses.
 
-    The state store holds one id per response. The result has only a row per feed and hour, so
-    every batch writes all of it.
+    Copies of a response share its fetch day, so recounting the days of a batch finds them all.
     """
-    StreamJob(lake, "feed-health").drain(
-        hourly_health(responses),
-        lambda hours, _: lake.table("feed_health").overwrite(hours),
-        output_mode="complete",
-    )
+    job = StreamJob(lake, "feed-health")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        calls = batch.withColumn("fetch_day", _utc_day("fetched_at"))
+        hours = hourly_health(job.accumulate(calls, batch_id, "fetch_day"))
+        by_day = hours.withColumn("fetch_day", _utc_day("hour_start"))
+        lake.table("feed_health").replace_partitions(by_day)
+
+    job.drain(responses.select(*HEALTH_INPUT), apply_batch)

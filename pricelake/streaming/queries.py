@@ -45,20 +45,23 @@ def stream_market_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily channel mart, kept current as shelf prices arrive, late ones included."""
+    prices = read_table(spark, data_dir, "market_prices").select(*marts.CHANNEL_INPUT)
     lake = Lake.scratch(spark)
-    marts.follow_channel_daily(lake, replay(read_table(spark, data_dir, "market_prices")))
+    marts.follow_channel_daily(lake, replay(prices))
     return lake.read("mart_channel_daily").drop("created_at")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each market's newest price for each product, and its last move."""
+    prices = read_table(spark, data_dir, "market_prices").select(*marts.BOARD_INPUT)
     lake = Lake.scratch(spark)
-    marts.follow_latest_quotes(lake, replay(read_table(spark, data_dir, "market_prices")))
+    marts.follow_latest_quotes(lake, replay(prices))
     return lake.read("latest_quotes")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collectors hour by hour: calls, retries, timeouts, errors and response time per feed."""
+    calls = read_table(spark, data_dir, "feed_responses").select(*marts.HEALTH_INPUT)
     lake = Lake.scratch(spark)
-    marts.follow_feed_health(lake, replay(read_table(spark, data_dir, "feed_responses")))
-    return lake.read("feed_health")
+    marts.follow_feed_health(lake, replay(calls))
+    return lake.read("feed_health").drop("fetch_day")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelake.domain import CATEGORY_FEED, MARKET_FEED, REGION_FEED
 from pricelake.ingest.landing import market_documents
 from pricelake.lake import Lake
-from pricelake.operators.frames import cached, distinct_values
+from pricelake.operators.frames import cached
 from pricelake.schemas import schema_of
 from pricelake.silver.category import clean_category_prices
 from pricelake.silver.market import clean_market_prices, filed_quotes
@@ -27,9 +27,7 @@ Claim = tuple[int, str, int]
 
 def _land(lake: Lake, documents: DataFrame, feed: str) -> list[int]:
     """Land a batch's documents of one feed, and list the raw days that they belong to."""
-    batch = DocumentTable(documents)
-    lake.raw.land(batch.of_feed(feed))
-    return distinct_values(batch.scan(feed), "raw_dt")
+    return lake.raw.land(DocumentTable(documents).of_feed(feed))
 
 
 def follow_category_documents(

@@ -59,12 +59,15 @@ def most_quoted_items(market_prices: DataFrame, min_share: float = 0.001) -> Dat
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (min_share / 4))
     most_above_half_share = math.ceil(2 / min_share)
-    sketch = F.expr(f"approx_top_k_accumulate(item_cd, {tracked})")
+    summary = F.expr(f"approx_top_k_accumulate(item_cd, {tracked}) AS sketch"), record_count()
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_above_half_share})"
+    items = market_prices.where(not_null("item_cd"))
+    # Spark cannot combine no sketches at all, which is what a table without rows would give.
+    empty_sketch = items.limit(0).agg(*summary)
     return (
-        market_prices.where(not_null("item_cd"))
-        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .agg(sketch.alias("sketch"), record_count())
+        items.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"))
+        .agg(*summary)
+        .unionByName(empty_sketch, allowMissingColumns=True)
         .agg(F.expr(top).alias("top"), F.sum("record_count").alias("total_records"))
         .select(F.inline("top").alias("item_cd", "record_count"), "total_records")
         .where(F.col("record_count") >= 0.75 * min_share * F.col("total_records"))

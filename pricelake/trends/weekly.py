@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import week_start
-from pricelake.operators.frames import not_null, priced
-from pricelake.operators.medians import weighted_median
-from pricelake.sources.scratch import materialize
+from pricelake.operators.frames import join_groups, not_null, priced
+from pricelake.operators.medians import median_and_mad
 from pricelake.trends.series import SHELF_SERIES
 
 _HIERARCHY = ("category_cd", "item_cd", "kind_cd")
@@ -78,20 +77,15 @@ def weekly_outliers(
     """Shelf prices far from their product's median of the week.
 
     A price is flagged if it is off by more than `mad_factor` median absolute deviations, and by
-    more than `min_share` of the median, which spares products whose prices hardly vary. Both
-    medians are exact, and are taken from counts of the distinct prices.
+    more than `min_share` of the median, which spares products whose prices hardly vary.
     """
     group = ["product_no", "week_start"]
     quotes = market_prices.where(not_null("price", "res_dt", "product_no"))
     quotes = quotes.withColumn("week_start", week_start("res_dt"))
-    counts = materialize(quotes.groupBy(*group, "price").count(), "price-counts")
-
-    median, deviation = F.col("median_price"), F.abs(F.col("price") - F.col("median_price"))
-    medians = weighted_median(counts, group, "price", "count", "median_price")
-    deviations = counts.join(medians, group).withColumn("deviation", deviation)
-    spreads = weighted_median(deviations, [*group, "median_price"], "deviation", "count", "mad")
+    median = F.col("median")
+    deviation = F.abs(F.col("price") - median)
     return (
-        quotes.join(spreads, group)
+        join_groups(quotes, median_and_mad(quotes, group, "price"), group)
         .where((deviation > mad_factor * F.col("mad")) & (deviation > min_share * median))
-        .select("res_dt", *SHELF_SERIES, "price", "median_price", "mad")
+        .select("res_dt", *SHELF_SERIES, "price", median.alias("median_price"), "mad")
     )
