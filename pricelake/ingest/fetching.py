@@ -53,9 +53,10 @@ Transport = Callable[[Mapping[str, Any], int], Reply | None]
 
 
 @dataclass(frozen=True)
-class RetryPolicy:
-    """How often to try a request, and how long to wait before the second try; waits then double."""
+class FetchPolicy:
+    """The limits on calling the provider. The wait before a second try doubles for each later one."""
 
+    max_concurrent: int = 3
     max_tries: int = 4
     max_tries_by_feed: Mapping[str, int] = field(default_factory=lambda: {ECO_FEED: 3})
     first_wait_seconds: float = 1.0
@@ -89,7 +90,7 @@ def _outcome_of(reply: Reply) -> str:
     return FAILED
 
 
-def _fetch(request: dict[str, Any], transport: Transport, policy: RetryPolicy) -> dict[str, Any]:
+def _fetch(request: dict[str, Any], transport: Transport, policy: FetchPolicy) -> dict[str, Any]:
     last, outcome, attempts = Reply(None), FAILED, 0
     while outcome == FAILED and attempts < policy.tries_for(request["feed"]):
         if attempts and policy.first_wait_seconds:
@@ -111,9 +112,7 @@ def _fetch(request: dict[str, Any], transport: Transport, policy: RetryPolicy) -
     }
 
 
-def fetch_requests(
-    requests: DataFrame, transport: Transport, policy: RetryPolicy, max_concurrent: int
-) -> DataFrame:
+def fetch_requests(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
     """One outcome per request. Every evaluation of the result calls the provider again.
 
     A task fetches one request at a time, so the number of partitions caps the open requests.
@@ -127,16 +126,12 @@ def fetch_requests(
                 outcomes = [_fetch(request, transport, policy) for request in part]
                 yield pa.RecordBatch.from_pylist(outcomes, outcome_schema)
 
-    spread = requests.repartition(max_concurrent, "request_id")
+    spread = requests.repartition(policy.max_concurrent, "request_id")
     return spread.mapInArrow(fetch_partition, FETCH_OUTCOMES)
 
 
 def fetch_and_store(
-    log: ParquetTable,
-    requests: DataFrame,
-    transport: Transport,
-    policy: RetryPolicy | None = None,
-    max_concurrent: int = 3,
+    log: ParquetTable, requests: DataFrame, transport: Transport, policy: FetchPolicy | None = None
 ) -> None:
     """Fetch the requests that the log has no final outcome for, and add their outcomes to it.
 
@@ -147,7 +142,7 @@ def fetch_and_store(
         of_these_runs = F.col("run_date").isin(distinct_values(requests, "run_date"))
         settled = logged.where(of_these_runs & (F.col("outcome") != FAILED))
         requests = requests.join(settled, _REQUEST_KEY, "left_anti")
-    log.append(fetch_requests(requests, transport, policy or RetryPolicy(), max_concurrent))
+    log.append(fetch_requests(requests, transport, policy or FetchPolicy()))
 
 
 def current_outcomes(logged: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.ingest.fetching import Reply, RetryPolicy, fetch_and_store
+from pricelake.ingest.fetching import Reply, FetchPolicy, fetch_and_store
 from pricelake.operators.ranking import ascending, top_per_group
 from pricelake.sources.parquet import ParquetTable
 
@@ -24,13 +24,14 @@ def recorded_requests(responses: DataFrame, most_tries: int) -> DataFrame:
 
 
 def replay_fetches(
-    log: ParquetTable, responses: DataFrame, policy: RetryPolicy | None = None
+    log: ParquetTable, responses: DataFrame, policy: FetchPolicy | None = None
 ) -> None:
     """Fetch every recorded request with its recorded answers playing the provider.
 
     No provider needs sparing, so the default policy does not wait and every core fetches.
     """
-    policy = policy or RetryPolicy(first_wait_seconds=0)
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    policy = policy or FetchPolicy(max_concurrent=cores, first_wait_seconds=0)
 
     def play_back(request, try_number):
         if try_number > len(request["answers"]):
@@ -38,6 +39,4 @@ def replay_fetches(
         answer = request["answers"][try_number - 1]
         return Reply(*(answer[name] for name in Reply._fields))
 
-    requests = recorded_requests(responses, policy.most_tries)
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    fetch_and_store(log, requests, play_back, policy, max_concurrent=cores)
+    fetch_and_store(log, recorded_requests(responses, policy.most_tries), play_back, policy)

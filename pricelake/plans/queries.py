@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.gold.refresh import build_marts, update_daily_mart
+from pricelake.ingest.landing import land_responses
+from pricelake.ingest.recordings import replay_fetches
 from pricelake.lake import Lake
 from pricelake.plans.runs import run_day, run_region_feed
 from pricelake.reports.channels import compare_channels
@@ -25,6 +27,14 @@ def daily_run(
     return report.select("table_name", "row_count")
 
 
+def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every recorded request and land what came of it; one row per stored document."""
+    lake = Lake.scratch(spark)
+    replay_fetches(lake.table("fetch_outcomes"), read_table(spark, data_dir, "feed_responses"))
+    land_responses(lake.raw, lake.read("fetch_outcomes"))
+    return lake.raw.read().select("object_key", "feed", "response_id")
+
+
 def region_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the region feed and clean its newest day; totals per branch, snapshot and region."""
     lake = Lake.scratch(spark).adopt(data_dir, "raw_documents", "region_prices", "product_dim")

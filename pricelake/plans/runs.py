@@ -5,40 +5,100 @@ a run that stopped anywhere is recovered by running it again.
 """
 
 import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.domain import CATEGORY_FEED, FEEDS, MARKET_FEED, REGION_FEED, SCHEDULED
+from pricelake.domain import (
+    BACKFILL,
+    CATEGORY_FEED,
+    MAJOR_CITIES,
+    MARKET_FEED,
+    REGION_FEED,
+    SCHEDULED,
+)
 from pricelake.gold.refresh import refresh_marts
+from pricelake.ingest import planning
+from pricelake.ingest.fetching import FetchPolicy, Transport, fetch_and_store
 from pricelake.ingest.landing import land_responses
-from pricelake.ingest.planning import CLEAN_LAGS
 from pricelake.lake import Lake
 from pricelake.operators.frames import union_batches
+from pricelake.schemas import schema_of
 from pricelake.session import run_concurrently
 from pricelake.silver.category import load_category_days
 from pricelake.silver.market import load_market_days
 from pricelake.silver.region import load_latest_snapshot
+from pricelake.sources.documents import Days, day_range
+from pricelake.sources.parquet import literal_table
 
-LOADED_TABLES = ("category_prices", "market_prices", "region_prices")
+# The table that each feed is cleaned into. The eco feed is only collected.
+LOADED_TABLES = {
+    CATEGORY_FEED: "category_prices",
+    MARKET_FEED: "market_prices",
+    REGION_FEED: "region_prices",
+}
 
 
-def run_region_feed(lake: Lake, responses: DataFrame) -> dict[str, int]:
-    """Land the region feed's responses, then clean its newest raw day; each branch's `dt`."""
+def _of_run(responses: DataFrame, run_date: datetime.date, run_mode: str) -> DataFrame:
+    return responses.where((F.col("run_date") == run_date) & (F.col("run_mode") == run_mode))
+
+
+def _requests(lake: Lake, schedule: DataFrame, run_mode: str, cities: Iterable[str]) -> DataFrame:
+    dimensions = map(lake.read, ("code_names", "region_names", "product_tree"))
+    grid = planning.request_grid(schedule, planning.request_targets(*dimensions, cities))
+    return planning.as_requests(grid, run_mode)
+
+
+def fetch_day(
+    lake: Lake,
+    run_date: datetime.date,
+    transport: Transport,
+    policy: FetchPolicy | None = None,
+    cities: Iterable[str] = MAJOR_CITIES,
+) -> None:
+    """Plan a date's scheduled requests and fetch them into the lake, ready for `run_day`."""
+    runs = literal_table(lake.spark, [(run_date,)], schema_of("run_date"))
+    requests = _requests(lake, planning.feed_schedule(runs), SCHEDULED, cities)
+    fetch_and_store(lake.table("fetch_outcomes"), requests, transport, policy)
+
+
+def clean_feed(lake: Lake, feed: str, days: Days = None) -> None:
+    """Clean stored raw days of a feed, by default all. The region feed cleans its newest."""
+    if feed == CATEGORY_FEED:
+        load_category_days(lake, lake.raw, lake.read("code_names"), lake.read("region_names"), days)
+    elif feed == MARKET_FEED:
+        load_market_days(lake, lake.raw, lake.read("region_names"), lake.read("product_dim"), days)
+    elif feed == REGION_FEED:
+        load_latest_snapshot(lake, lake.raw, lake.read("product_dim"))
+    else:
+        raise ValueError(f"Feed {feed} has no cleaning job")
+
+
+def run_region_feed(lake: Lake, responses: DataFrame) -> None:
+    """Land the region feed's responses, and only then clean its newest raw day."""
     land_responses(lake.raw, responses, [REGION_FEED])
-    return load_latest_snapshot(lake, lake.raw, lake.read("product_dim"))
+    clean_feed(lake, REGION_FEED)
 
 
-def clean_due_days(lake: Lake, run_date: datetime.date) -> None:
-    """Clean the raw day of each feed that is due on the run date. The feeds are independent."""
-    codes, regions, products = map(lake.read, ("code_names", "region_names", "product_dim"))
-    due = {feed: run_date - datetime.timedelta(lag) for feed, lag in CLEAN_LAGS.items()}
-    loads = [
-        lambda: load_category_days(lake, lake.raw, codes, regions, due[CATEGORY_FEED]),
-        lambda: load_market_days(lake, lake.raw, regions, products, due[MARKET_FEED]),
-        lambda: load_latest_snapshot(lake, lake.raw, products),
-    ]
-    run_concurrently(lake.spark, lambda load: load(), loads)
+def run_backfill(
+    lake: Lake,
+    run_date: datetime.date,
+    feed: str,
+    days: tuple[datetime.date, datetime.date],
+    transport: Transport,
+    policy: FetchPolicy | None = None,
+    cities: Iterable[str] = MAJOR_CITIES,
+) -> None:
+    """Fetch, land and clean the days from a first to a last of the category or market feed."""
+    if feed not in (CATEGORY_FEED, MARKET_FEED):
+        raise ValueError(f"Feed {feed} only answers with its newest prices")
+    columns = schema_of("run_date feed start_day end_day")
+    ranges = literal_table(lake.spark, [(run_date, feed, *days)], columns)
+    requests = _requests(lake, planning.backfill_schedule(ranges), BACKFILL, cities)
+    fetch_and_store(lake.table("fetch_outcomes"), requests, transport, policy)
+    land_responses(lake.raw, _of_run(lake.read("fetch_outcomes"), run_date, BACKFILL), [feed])
+    clean_feed(lake, feed, day_range(*days))
 
 
 def run_day(
@@ -46,13 +106,13 @@ def run_day(
 ) -> DataFrame:
     """Land a date's scheduled responses, clean the due days, and rebuild and test the marts.
 
-    The responses are by default those that fetching stored in the lake. Returns the size of each
+    The responses are by default those that `fetch_day` stored in the lake. Returns the size of each
     table that the run maintains, and for the marts their violations of the data tests.
     """
     lake = Lake(spark, root)
     responses = lake.read("fetch_outcomes") if responses is None else responses
-    of_this_run = (F.col("run_date") == run_date) & (F.col("run_mode") == SCHEDULED)
-    land_responses(lake.raw, responses.where(of_this_run), FEEDS)
-    clean_due_days(lake, run_date)
+    land_responses(lake.raw, _of_run(responses, run_date, SCHEDULED))
+    due = {feed: run_date - datetime.timedelta(lag) for feed, lag in planning.CLEAN_LAGS.items()}
+    run_concurrently(spark, lambda feed: clean_feed(lake, feed, due.get(feed)), LOADED_TABLES)
     marts = refresh_marts(lake).withColumnRenamed("mart", "table_name")
-    return union_batches([lake.row_counts(LOADED_TABLES), marts])
+    return union_batches([lake.row_counts(LOADED_TABLES.values()), marts])

@@ -1,7 +1,14 @@
 """The results of the end-to-end jobs in DuckDB SQL, for the tests to compare with."""
 
 from pricelake.gold.sql import MART_REGION_DAILY, MART_SIZES
-from pricelake.ingest.sql import category_documents, market_documents, region_documents, store_after
+from pricelake.ingest.sql import (
+    FETCH_WITH_RETRIES,
+    category_documents,
+    eco_responses,
+    market_documents,
+    region_documents,
+    store_after,
+)
 from pricelake.reports.sql import CHANNEL_COMPARISON
 from pricelake.silver.sql import (
     SILVER_MARKET_PRICES,
@@ -44,6 +51,23 @@ DAILY_RUN = _over(
     ),
 )
 
+INGEST_ALL_FEEDS = _over(
+    f"""
+    SELECT object_key, split_part(object_key, '/', 2) AS feed, response_id FROM (
+        ({category_documents("true")}) UNION ALL ({region_documents("true")})
+        UNION ALL ({market_documents("true")})
+        UNION ALL SELECT object_key, last(response_id ORDER BY run_date, fetched_at, response_id), NULL
+        FROM ({eco_responses("true")}) WHERE object_key IS NOT NULL GROUP BY object_key
+    )
+    """,
+    feed_responses=f"""
+    SELECT o.*, r.fetched_at, f.run_mode, f.run_date, f.request
+    FROM ({FETCH_WITH_RETRIES}) o JOIN feed_responses r USING (response_id)
+    JOIN feed_responses f ON f.request_id = o.request_id
+    QUALIFY row_number() OVER (PARTITION BY o.request_id ORDER BY f.attempt, f.response_id) = 1
+    """,
+)
+
 _BRANCHES = replace_days(
     "(SELECT 'main' AS branch, * FROM region_prices)",
     region_rows(store_after(region_documents("true"))),

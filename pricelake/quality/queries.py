@@ -5,7 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.domain import MARKET_FEED
-from pricelake.quality import documents, tables
+from pricelake.ingest.queries import plan_feed_requests
+from pricelake.quality import collection, documents, tables
 from pricelake.schemas import CLEANED_TABLES
 from pricelake.silver.market import clean_market_prices
 from pricelake.sources.documents import exported_documents
@@ -81,3 +82,14 @@ def find_missing_documents(
     dimensions = read_tables(spark, data_dir, "product_tree", "region_names")
     source = exported_documents(spark, data_dir)
     return documents.missing_market_ranges(source, *dimensions, first_day, last_day)
+
+
+def find_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled requests that never got an accepted response, and why."""
+    responses = read_table(spark, data_dir, "feed_responses")
+    return collection.unanswered_requests(plan_feed_requests(spark, data_dir), responses)
+
+
+def find_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions that went missing from a snapshot, and so from the marts built on it."""
+    return collection.snapshot_gaps(read_table(spark, data_dir, "region_prices"))

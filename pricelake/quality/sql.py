@@ -2,7 +2,7 @@
 
 from pricelake.functions.sql import CODES, lenient_price, strict_price, strip
 from pricelake.gold.sql import MOVE_SIZE
-from pricelake.ingest.sql import MARKET_TARGETS
+from pricelake.ingest.sql import CLASSIFY_RESPONSES, MARKET_TARGETS, PLAN_FEED_REQUESTS
 from pricelake.silver.sql import PADDED_PRODUCTS, SILVER_MARKET_PRICES, market_files, market_objects
 
 FIND_DUPLICATE_QUOTES = f"""
@@ -144,3 +144,25 @@ FROM (
     FROM missing
 ) GROUP BY country_cd, category_cd, item_cd, kind_cd, rank_cd, run
 """
+
+_REQUEST_KEY = "struct_pack(run_date, feed, country_cd, category_cd, item_cd, kind_cd, rank_cd)"
+
+FIND_UNANSWERED_REQUESTS = f"""
+WITH verdicts AS (
+    SELECT {_REQUEST_KEY} AS asked, * FROM (
+        SELECT *, request.* FROM feed_responses NATURAL JOIN ({CLASSIFY_RESPONSES})
+    ) WHERE run_mode = 'scheduled'
+)
+SELECT plan.* EXCLUDE planned,
+       coalesce(last(reason ORDER BY fetched_at, response_id), 'not_asked') AS reason
+FROM (SELECT *, {_REQUEST_KEY} AS planned FROM ({PLAN_FEED_REQUESTS})) plan
+LEFT JOIN verdicts ON planned IS NOT DISTINCT FROM asked
+GROUP BY ALL HAVING count(*) FILTER (accepted) = 0
+"""
+
+FIND_SNAPSHOT_GAPS = """
+SELECT snapshot.dt, country_cd, max(seen.dt) AS last_seen_dt
+FROM (SELECT DISTINCT dt FROM region_prices) snapshot
+JOIN (SELECT DISTINCT dt, country_cd FROM region_prices) seen ON seen.dt <= snapshot.dt
+WHERE country_cd IS NOT NULL GROUP BY ALL HAVING last_seen_dt < snapshot.dt
+"""

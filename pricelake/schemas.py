@@ -112,6 +112,8 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "feed": (_TEXT, "Name of the feed"),
     "run_mode": (_TEXT, "How the run was started: scheduled or backfill"),
     "run_date": (_DATE, "Day of the collection run"),
+    "start_day": (_DATE, "First day asked for"),
+    "end_day": (_DATE, "Last day asked for"),
     "request_id": (_LONG, "Identifier shared by the attempts of one request"),
     "request": (_REQUEST, "Parameters sent to the provider"),
     "response_id": (_LONG, "Identifier of one answer of the provider"),

@@ -137,3 +137,15 @@ def follow_region_documents(lake: Lake, documents: DataFrame, product_dim: DataF
         job.state_after(batch_id, _CLAIMS).overwrite(literal_table(lake.spark, after, _CLAIMS))
 
     job.drain(documents, apply_batch)
+
+
+def refresh_silver(lake: Lake) -> None:
+    """Clean whatever has landed in the lake's raw store since the last call, and then stop."""
+    codes, regions, products = map(lake.read, ("code_names", "region_names", "product_dim"))
+    followers = {
+        CATEGORY_FEED: lambda stream: follow_category_documents(lake, stream, codes, regions),
+        MARKET_FEED: lambda stream: follow_market_documents(lake, stream, regions, products),
+        REGION_FEED: lambda stream: follow_region_documents(lake, stream, products),
+    }
+    collected = [feed for feed in followers if not lake.raw.versions(feed).isEmpty()]
+    run_concurrently(lake.spark, lambda feed: followers[feed](lake.raw.stream(feed)), collected)
