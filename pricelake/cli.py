@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.domain import FEEDS
 from pricelake.gold.refresh import refresh_marts
 from pricelake.lake import Lake
 from pricelake.plans.runs import LOADED_TABLES, clean_feed, run_day
@@ -87,9 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("export", help="folder with one NAME.parquet per table")
     query.add_argument("--output", help="new folder to write the result to, in place of showing it")
 
-    adopt = command("adopt", _adopt, "bring the tables of an export into a lake")
+    adopt = command("adopt", _adopt, "bring tables or raw feeds of an export into a lake")
     adopt.add_argument("export", help="folder with one NAME.parquet per table")
-    adopt.add_argument("tables", nargs="*", default=["raw_documents", *CLEANED_TABLES, *DIMENSIONS])
+    adopt.add_argument("tables", nargs="*", default=[*FEEDS, *CLEANED_TABLES, *DIMENSIONS])
 
     daily = command("run-day", _run_day, "land, clean and rebuild the marts for one date")
     daily.add_argument("date", type=date)

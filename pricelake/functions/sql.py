@@ -30,7 +30,8 @@ def pad(code: str) -> str:
 
 def number(text: str) -> str:
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    wellformed = f"regexp_full_match({text}, '{_NUMBER}')"
+    return f"CASE WHEN {wellformed} AND isfinite({value}) THEN {value} END"
 
 
 def strict_price(text: str) -> str:
@@ -67,4 +68,5 @@ def json_string(path: str) -> str:
 def json_elements(path: str, lone_object: bool = False) -> str:
     """The elements of the list at a path of the JSON column `doc`."""
     lone = f"WHEN 'OBJECT' THEN [json_extract(doc, '{path}')]" if lone_object else ""
-    return f"CASE json_type(doc, '{path}') WHEN 'ARRAY' THEN json_extract(doc, '{path}[*]') {lone} END"
+    listed = f"WHEN 'ARRAY' THEN json_extract(doc, '{path}[*]')"
+    return f"CASE json_type(doc, '{path}') {listed} {lone} END"

@@ -10,9 +10,8 @@ from pricelake.gold import snapshots, statistics
 from pricelake.gold.checks import mart_checks
 from pricelake.lake import Lake
 from pricelake.quality.checks import count_violations
-from pricelake.schemas import BY_MONTH
 from pricelake.session import run_concurrently
-from pricelake.sources.parquet import day_partition, in_partitions
+from pricelake.sources.parquet import day_partition
 
 # Gives the cleaned table or dimension of a name, as it stands at the time of the call.
 TableReader = Callable[[str], DataFrame]
@@ -72,5 +71,5 @@ def update_daily_mart(lake: Lake, name: str, loaded_days: Iterable[int]) -> None
     Year and month are part of these marts' keys, so a month depends on its own prices alone.
     """
     months = {day_partition(dt)[:2] for dt in loaded_days}
-    rows = MARTS[name](lambda table: lake.read(table).where(in_partitions(BY_MONTH, months)))
+    rows = MARTS[name](lambda table: lake.table(table).read_partitions(months))
     lake.table(name).replace_partitions(stamped(rows), rebuilt=months)

@@ -66,7 +66,7 @@ def region_daily_stats(market_prices: DataFrame) -> DataFrame:
 
 
 def eco_price_stats(eco_prices: DataFrame) -> DataFrame:
-    """Price statistics of certified items per day and kind of outlet, all kinds and units pooled."""
+    """Price statistics of certified items per day and kind of outlet, kinds and units pooled."""
     key = ("res_dt", "item_cd", "item_nm", "market_category", "year", "month")
     priced = tag_market_category(eco_prices.where(not_null("price")))
     return priced.groupBy(*key).agg(record_count(), *price_measures())

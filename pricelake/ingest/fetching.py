@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.domain import ECO_FEED
-from pricelake.operators.frames import distinct_values
 from pricelake.operators.ranking import first_per_key
 from pricelake.schemas import FETCH_OUTCOMES
 from pricelake.sources.parquet import ParquetTable
@@ -54,7 +53,7 @@ Transport = Callable[[Mapping[str, Any], int], Reply | None]
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """The limits on calling the provider. The wait before a second try doubles for each later one."""
+    """The limits on calling the provider. The wait between tries doubles each time."""
 
     max_concurrent: int = 3
     max_tries: int = 4
@@ -137,17 +136,18 @@ def fetch_and_store(
 
     Later steps read the log and never call the provider. A rerun only repeats the failed requests.
     """
-    logged = log.read_if_present()
-    if logged is not None:
-        of_these_runs = F.col("run_date").isin(distinct_values(requests, "run_date"))
-        settled = logged.where(of_these_runs & (F.col("outcome") != FAILED))
+    if log.exists():
+        logged = log.read_partitions(requests.select("run_date").distinct().collect())
+        settled = logged.where(F.col("outcome") != FAILED)
         requests = requests.join(settled, _REQUEST_KEY, "left_anti")
     log.append(fetch_requests(requests, transport, policy or FetchPolicy()))
 
 
 def current_outcomes(logged: DataFrame) -> DataFrame:
-    """One row per request of a log: its final outcome, of which there is one at most, or else its
-    last failure. Only failures are shuffled, and they have no body."""
+    """One row per request of a log: its one final outcome, or else its last failure.
+
+    Only the failures need ranking, and they have no body to shuffle.
+    """
     settled = logged.where(F.col("outcome") != FAILED)
     failures = logged.where(F.col("outcome") == FAILED).join(settled, _REQUEST_KEY, "left_anti")
     return settled.unionByName(first_per_key(failures, _REQUEST_KEY, [F.desc("fetched_at")]))

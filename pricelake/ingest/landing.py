@@ -29,8 +29,8 @@ from pricelake.functions.object_keys import object_key
 from pricelake.functions.text import blank_to_null, null_to_blank, strip
 from pricelake.ingest.planning import LEAF_CODES
 from pricelake.ingest.validation import accepted_responses
-from pricelake.operators.frames import union_batches
 from pricelake.operators.ranking import first_per_key
+from pricelake.session import run_concurrently
 from pricelake.sources.documents import DocumentSink
 
 REGION_TAG = "_country_code"
@@ -177,7 +177,7 @@ def eco_documents(responses: DataFrame) -> DataFrame:
     return _documents(last, F.col("object_key"), compact_json("body"))
 
 
-_DOCUMENT_MAKERS = {
+_DOCUMENTS_OF = {
     CATEGORY_FEED: category_documents,
     REGION_FEED: region_documents,
     ECO_FEED: eco_documents,
@@ -187,7 +187,9 @@ _DOCUMENT_MAKERS = {
 
 def land_responses(store: DocumentSink, responses: DataFrame, feeds: Iterable[str] = FEEDS) -> None:
     """Validate the feeds' responses and land their documents. A rejected one lands nothing."""
-    store.land(union_batches(_DOCUMENT_MAKERS[feed](responses) for feed in feeds))
+    run_concurrently(
+        responses.sparkSession, lambda feed: store.land(feed, _DOCUMENTS_OF[feed](responses)), feeds
+    )
 
 
 def landing_audit(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def _collect(responses: DataFrame, feed: str) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Land a backfill over the stored documents and return them all, marking keys that `existed`."""
+    """Land a backfill over the stored documents and return them all; some keys `existed`."""
     before = exported_documents(spark, data_dir).of_feed(feed)
     store = Lake.scratch(spark).raw
-    store.land(before)
+    store.land(feed, before)
     land_responses(store, _responses(spark, data_dir, BACKFILL), [feed])
     known = before.select("object_key", F.lit(True).alias("existed"))
     return store.read(feed).join(known, "object_key", "left").fillna(False, "existed")
@@ -141,7 +141,7 @@ def collect_eco_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the eco feed over the stored documents; count each run's new and overwritten ones."""
     responses = _responses(spark, data_dir)
     store = Lake.scratch(spark).raw
-    store.land(exported_documents(spark, data_dir).of_feed(ECO_FEED))
+    store.land(ECO_FEED, read_table(spark, data_dir, "raw_documents"))
     audit = landing_audit(keyed_eco_responses(responses), store.versions(ECO_FEED))
     audit_before_landing = materialize(audit, "landing-audit")
     land_responses(store, responses, [ECO_FEED])

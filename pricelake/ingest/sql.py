@@ -31,7 +31,8 @@ def category_documents(condition: str) -> str:
     """The documents that the chosen responses of the category feed land."""
     return f"""
     WITH echoed AS (
-        SELECT *, {strip(_echoed("p_regday"))} AS day, {strip(_echoed("p_product_cls_code"))} AS cls,
+        SELECT *, {strip(_echoed("p_regday"))} AS day,
+               {strip(_echoed("p_product_cls_code"))} AS cls,
                {strip(_echoed("p_country_code"))} AS country,
                {strip(_echoed("p_category_code"))} AS category
         FROM {_taken("api-1", condition)}
@@ -59,8 +60,8 @@ def region_documents(condition: str) -> str:
     return f"""
     SELECT 'raw/api-10/dt=' || replace({json_string("$.condition[0][0]")}, '-', '')
            || '/product_cls=01' || {_folder("country", "request.country_cd")} || '/data.json'
-           AS object_key,
-           response_id, json_merge_patch(doc, json_object('_country_code', request.country_cd)) AS doc
+           AS object_key, response_id,
+           json_merge_patch(doc, json_object('_country_code', request.country_cd)) AS doc
     FROM {_taken("api-10", condition)}
     WHERE json_array_length(doc, '$.price') > 0 AND object_key IS NOT NULL
     {_LATEST_WINS}
@@ -80,8 +81,8 @@ def market_documents(condition: str) -> str:
     ), arrays AS (
         SELECT 'raw/api-17/dt=' || (e ->> 'yyyy') || '-' || replace(e ->> 'regday', '/', '-')
                || '/product_cls=01' || {_folder("country", "request.country_cd")}
-               || {_folder("category", "request.category_cd")} || {_folder("item", "request.item_cd")}
-               || {_folder("kind", "request.kind_cd")}
+               || {_folder("category", "request.category_cd")}
+               || {_folder("item", "request.item_cd")} || {_folder("kind", "request.kind_cd")}
                || {_folder("product_rank", "request.rank_cd")} || '/data.json' AS object_key,
                response_id, fetched_at, to_json(list(e ORDER BY place)) AS doc
         FROM elements WHERE (e ->> 'yyyy') <> '' AND (e ->> 'regday') <> '' GROUP BY ALL
@@ -188,13 +189,14 @@ SELECT request_id, feed, outcome, try::INT AS attempts, response_id, http_status
        CASE WHEN answered THEN body END AS body
 FROM tries WHERE try <= CASE WHEN feed = 'api-13' THEN 3 ELSE 4 END
 WINDOW of_request AS (PARTITION BY request_id)
-QUALIFY try = coalesce(min(try) FILTER (outcome <> 'failed') OVER of_request, max(try) OVER of_request)
+QUALIFY try = coalesce(min(try) FILTER (outcome <> 'failed') OVER of_request,
+                       max(try) OVER of_request)
 """
 
 CLASSIFY_RESPONSES = f"""
 SELECT response_id, feed,
-       reason IN ('ok', 'no_data') OR (reason = 'other_list' AND run_mode <> 'backfill') AS accepted,
-       reason
+       reason IN ('ok', 'no_data') OR (reason = 'other_list' AND run_mode <> 'backfill')
+       AS accepted, reason
 FROM (
     SELECT *, json_type(doc, '$.data') AS shape, CASE
         WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
@@ -237,8 +239,8 @@ FROM ({market_documents("run_mode = 'scheduled'")}), json_each(doc) e
 
 BACKFILL_MARKET_FEED = f"""
 SELECT object_key,
-       CASE WHEN doc IS NULL THEN 'kept' WHEN payload IS NULL THEN 'new' ELSE 'replaced' END AS status,
-       response_id, json_array_length(doc)::INT AS element_count
+       CASE WHEN doc IS NULL THEN 'kept' WHEN payload IS NULL THEN 'new' ELSE 'replaced' END
+       AS status, response_id, json_array_length(doc)::INT AS element_count
 FROM raw_documents FULL JOIN ({market_documents("run_mode = 'backfill'")}) USING (object_key)
 WHERE prefix(object_key, 'raw/api-17/')
 """
@@ -251,9 +253,9 @@ FROM (
     SELECT run_date, CASE
         WHEN object_key IS NULL THEN 'rejected'
         WHEN object_key IN (SELECT object_key FROM raw_documents) THEN 'overwrite'
-        WHEN row_number() OVER (PARTITION BY object_key ORDER BY run_date, fetched_at, response_id) > 1
-            THEN 'overwrite'
+        WHEN row_number() OVER of_key > 1 THEN 'overwrite'
         ELSE 'new' END AS fate
     FROM ({eco_responses("true")})
+    WINDOW of_key AS (PARTITION BY object_key ORDER BY run_date, fetched_at, response_id)
 ) GROUP BY run_date
 """

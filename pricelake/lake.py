@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.domain import FEEDS
 from pricelake.operators.frames import stack_labelled
 from pricelake.schemas import CLEANED_TABLES, TABLES
 from pricelake.session import run_concurrently
@@ -12,7 +13,7 @@ from pricelake.sources.catalog import create_namespace, register_table
 from pricelake.sources.csv_files import read_csv_table
 from pricelake.sources.parquet import ParquetTable, read_table
 from pricelake.sources.raw_store import RawStore
-from pricelake.sources.scratch import scratch_path
+from pricelake.sources.scratch import materialize, scratch_path
 
 
 @dataclass(frozen=True)
@@ -48,23 +49,25 @@ class Lake:
     def adopt(self, data_dir: str, *names: str) -> "Lake":
         """Bring tables of an export into the lake's layout, and return the lake.
 
-        `raw_documents` lands in the raw store; any other table replaces the lake's own.
+        A table replaces the lake's own. The name of a feed stands for that feed's raw documents.
         """
 
         def copy(name: str) -> None:
-            rows = read_table(self.spark, data_dir, name)
-            if name == "raw_documents":
-                self.raw.land(rows)
+            if name in FEEDS:
+                self.raw.land(name, read_table(self.spark, data_dir, "raw_documents"))
             else:
-                self.table(name).overwrite(rows)
+                self.table(name).overwrite(read_table(self.spark, data_dir, name))
 
         run_concurrently(self.spark, copy, names)
         return self
 
     def load_csv(self, name: str, path: str) -> None:
-        """Replace a hand-kept dimension with the rows of a CSV file or folder."""
+        """Replace a hand-kept dimension with the rows of a CSV file or folder.
+
+        The file is read in full first, so a faulty one leaves the stored dimension as it was.
+        """
         table = self.table(name)
-        table.overwrite(read_csv_table(self.spark, path, table.schema))
+        table.overwrite(materialize(read_csv_table(self.spark, path, table.schema), name))
 
     def register(self, namespace: str, names: tuple[str, ...] = CLEANED_TABLES) -> None:
         """Make tables queryable in SQL as NAMESPACE.NAME."""

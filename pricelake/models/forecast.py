@@ -64,6 +64,7 @@ def _with_past(weeks: DataFrame) -> DataFrame:
     prices = F.sort_array("days.price")
     median = F.log(F.get(prices, ((F.size(prices) - 1) / 2).cast("int")))
     earlier = by_week.rangeBetween(Window.unboundedPreceding, -1)
+    last_price = F.last(F.array_max("days")["price"]).over(earlier)
     past = {
         name: F.max(median).over(by_week.rangeBetween(-back, -back))
         for back, name in _PAST_WEEKS.items()
@@ -71,7 +72,7 @@ def _with_past(weeks: DataFrame) -> DataFrame:
     last = F.log("last_price")
     usual = middle(last, F.coalesce("back_1", last), F.coalesce("back_2", "back_1", last))
     return (
-        weeks.withColumns({"last_price": F.last(F.array_max("days")["price"]).over(earlier), **past})
+        weeks.withColumns({"last_price": last_price, **past})
         .where(not_null("last_price"))
         .withColumn("anchor", F.when(F.abs(last - usual) > _MAX_MOVE, usual).otherwise(last))
         .withColumns({name: clip(F.col(name) - F.col("anchor"), _MAX_MOVE) for name in past})

@@ -52,12 +52,16 @@ def cluster_products(market_prices: DataFrame, k: int = 6, restarts: int = 3) ->
     profiles = deviations.withColumn(
         "profile", F.transform(calendar, lambda week: F.zeroifnull(F.try_element_at("weeks", week)))
     )
-    members = _assign(profiles, k, restarts) if weeks else profiles.withColumn("cluster_id", F.lit(0))
+    if weeks:
+        members = _assign(profiles, k, restarts)
+    else:
+        members = profiles.withColumn("cluster_id", F.lit(0))
 
     weekly_means = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(weeks))])
     means = members.groupBy("cluster_id").agg(weekly_means.cast("array<double>").alias("mean"))
     squares = F.zip_with("profile", "mean", lambda value, mean: (value - mean) * (value - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    by_week = F.inline(F.arrays_zip(calendar, "mean")).alias("week_start", "log_deviation")
     return PricePatterns(
         members=members.join(F.broadcast(means), "cluster_id").select(
             "product_no",
@@ -65,7 +69,5 @@ def cluster_products(market_prices: DataFrame, k: int = 6, restarts: int = 3) ->
             "cluster_id",
             distance.alias("distance"),
         ),
-        mean_profiles=means.select(
-            "cluster_id", F.inline(F.arrays_zip(calendar, "mean")).alias("week_start", "log_deviation")
-        ),
+        mean_profiles=means.select("cluster_id", by_week),
     )

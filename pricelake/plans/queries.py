@@ -5,24 +5,25 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.domain import FEEDS, REGION_FEED
 from pricelake.gold.refresh import build_marts, update_daily_mart
 from pricelake.ingest.landing import land_responses
 from pricelake.ingest.recordings import replay_fetches
 from pricelake.lake import Lake
+from pricelake.operators.frames import stack_labelled
 from pricelake.plans.runs import run_day, run_region_feed
 from pricelake.reports.channels import compare_channels
 from pricelake.schemas import CLEANED_TABLES
 from pricelake.silver.queries import load_exported_market_days
 from pricelake.sources.parquet import read_table
 
-_DAILY_DIMENSIONS = ("code_names", "region_names", "product_dim", "region_coords", "product_seasons")
-
 
 def daily_run(
     spark: SparkSession, data_dir: str, run_date: datetime.date = datetime.date(2026, 1, 13)
 ) -> DataFrame:
     """One whole daily run, from responses to marts; the final size of each table it maintains."""
-    lake = Lake.scratch(spark).adopt(data_dir, "raw_documents", *CLEANED_TABLES, *_DAILY_DIMENSIONS)
+    dimensions = ("code_names", "region_names", "product_dim", "region_coords", "product_seasons")
+    lake = Lake.scratch(spark).adopt(data_dir, *FEEDS, *CLEANED_TABLES, *dimensions)
     report = run_day(spark, lake.root, run_date, read_table(spark, data_dir, "feed_responses"))
     return report.select("table_name", "row_count")
 
@@ -32,12 +33,13 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     replay_fetches(lake.table("fetch_outcomes"), read_table(spark, data_dir, "feed_responses"))
     land_responses(lake.raw, lake.read("fetch_outcomes"))
-    return lake.raw.read().select("object_key", "feed", "response_id")
+    stored = stack_labelled({feed: lake.raw.read(feed) for feed in FEEDS}, "feed")
+    return stored.select("object_key", "feed", "response_id")
 
 
 def region_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the region feed and clean its newest day; totals per branch, snapshot and region."""
-    lake = Lake.scratch(spark).adopt(data_dir, "raw_documents", "region_prices", "product_dim")
+    lake = Lake.scratch(spark).adopt(data_dir, REGION_FEED, "region_prices", "product_dim")
     run_region_feed(lake, read_table(spark, data_dir, "feed_responses"))
     return (
         lake.read("region_branches")

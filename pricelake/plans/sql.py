@@ -21,9 +21,9 @@ from pricelake.silver.sql import (
 
 def _over(query: str, **tables: str) -> str:
     """A query with some of its tables replaced by other rows."""
-    replacements = ", ".join(f"new_{name} AS MATERIALIZED ({rows})" for name, rows in tables.items())
+    computed = ", ".join(f"new_{name} AS MATERIALIZED ({rows})" for name, rows in tables.items())
     renames = ", ".join(f"{name} AS (FROM new_{name})" for name in tables)
-    return f"WITH {replacements} SELECT * FROM (WITH {renames} SELECT * FROM ({query}))"
+    return f"WITH {computed} SELECT * FROM (WITH {renames} SELECT * FROM ({query}))"
 
 
 def _raw_day(landed: str, day: str) -> str:
@@ -56,7 +56,8 @@ INGEST_ALL_FEEDS = _over(
     SELECT object_key, split_part(object_key, '/', 2) AS feed, response_id FROM (
         ({category_documents("true")}) UNION ALL ({region_documents("true")})
         UNION ALL ({market_documents("true")})
-        UNION ALL SELECT object_key, last(response_id ORDER BY run_date, fetched_at, response_id), NULL
+        UNION ALL
+        SELECT object_key, last(response_id ORDER BY run_date, fetched_at, response_id), NULL
         FROM ({eco_responses("true")}) WHERE object_key IS NOT NULL GROUP BY object_key
     )
     """,

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.frames import not_null, stack_labelled
+from pricelake.operators.frames import not_null, stack_labelled, union_batches
 
 # The violating rows of each check, by table name and check name.
 Checks = Mapping[str, Mapping[str, DataFrame]]
@@ -42,10 +42,13 @@ def check_not_empty(rows: DataFrame) -> DataFrame:
 
 def count_violations(checks: Checks, label: str = "table_name") -> DataFrame:
     """One row per check with its number of `violations`. A failed check stops no other."""
-
-    def counted(of_table: Mapping[str, DataFrame]) -> DataFrame:
-        counts = {name: rows.selectExpr("count(*) AS violations") for name, rows in of_table.items()}
-        return stack_labelled(counts, "check_name")
-
-    results = stack_labelled({table: counted(of_table) for table, of_table in checks.items()}, label)
-    return results.withColumn("passed", F.col("violations") == 0)
+    counts = union_batches(
+        rows.agg(
+            F.lit(table).alias(label),
+            F.lit(name).alias("check_name"),
+            F.count("*").alias("violations"),
+        )
+        for table, of_table in checks.items()
+        for name, rows in of_table.items()
+    )
+    return counts.withColumn("passed", F.col("violations") == 0)

@@ -19,7 +19,7 @@ from pricelake.sources.documents import DocumentSource, day_range, path_columns
 
 
 def store_inventory(documents: DataFrame) -> DataFrame:
-    """Files, bytes, stray files and broken documents per feed and day folder, as keys spell them."""
+    """Files, bytes, strays and broken documents per feed and day folder, as keys spell them."""
     is_stray = ~F.col("object_key").endswith(".json")
     is_readable = DOCUMENT.is_object() | DOCUMENT.is_list()
     return (
@@ -115,12 +115,12 @@ def missing_market_ranges(
     gaps = F.zip_with(
         F.array_prepend(days, first_day - one_day),
         F.array_append(days, last_day + one_day),
-        lambda before, after: F.struct((before + 1).alias("start_day"), (after - 1).alias("end_day")),
+        lambda before, after: F.struct(before + 1, after - 1),
     )
     return (
         expected.withColumn("series", series_key)
         .join(present, "series", "left")
-        .select(*codes, F.inline(gaps))
+        .select(*codes, F.inline(gaps).alias("start_day", "end_day"))
         .withColumn("day_count", F.datediff("end_day", "start_day") + 1)
         .where("day_count > 0")
     )

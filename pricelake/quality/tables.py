@@ -118,11 +118,12 @@ def published_against_shelf(category_prices: DataFrame, market_prices: DataFrame
         .agg(F.avg("base_pr").alias("published_price"))
     )
     nationwide = F.lit(NATIONWIDE_CODE)
+    scopes = F.array(nationwide, F.nullif("country_cd", nationwide))
     shelf = (
         market_prices.where(not_null("price"))
         .groupBy(key)
         .agg(F.sum("price").alias("total"), F.count("*").alias("records"))
-        .withColumn("country_cd", F.explode(F.array(nationwide, F.nullif("country_cd", nationwide))))
+        .withColumn("country_cd", F.explode(scopes))
         .groupBy(key)
         .agg(F.sum("total").alias("total"), F.sum("records").alias("records"))
     )

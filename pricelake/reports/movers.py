@@ -31,14 +31,18 @@ def movers_of_region(
     else:
         movers = filter_prices(movers, region=region)
     prices = ("base_dt", "base_pr", "prev_1d_dt", "prev_1d_pr", "prev_1d_dir_pct")
-    return movers.select("direction", "country_cd", "ranking", *PRODUCT, "product_cls_unit", *prices)
+    product = (*PRODUCT, "product_cls_unit")
+    return movers.select("direction", "country_cd", "ranking", *product, *prices)
 
 
 def best_seasonal_prices(snapshot: DataFrame, product_seasons: DataFrame) -> DataFrame:
-    """For each product in season: its price over the regions, where it is cheapest, and the
-    ratio to a year ago over the regions that had a price then."""
+    """For each product in season, its price over the regions and where it is cheapest.
+
+    `year_ratio` compares with a year ago over the regions that had a price then.
+    """
     price, year_ago = F.col("base_pr"), F.col("prev_1y_pr")
-    in_season = product_seasons.where(not_null("season")).withColumnRenamed("month", "present_month")
+    in_season = product_seasons.where(not_null("season"))
+    in_season = in_season.withColumnRenamed("month", "present_month")
     comparable = year_ago > 0
     return (
         with_present_month(snapshot.where((price > 0) & not_null("country_cd")))

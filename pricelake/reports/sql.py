@@ -105,7 +105,8 @@ WITH prices AS (
     SELECT item_nm, kind_nm, country_nm, {whole_won("avg_price")} AS price,
            min(price) OVER product AS low, max(price) OVER product AS high,
            if(high = low, 0, (price - low) / (high - low)) AS x
-    FROM ({REGION_STATS}) WHERE item_nm IS NOT NULL WINDOW product AS (PARTITION BY item_nm, kind_nm)
+    FROM ({REGION_STATS}) WHERE item_nm IS NOT NULL
+    WINDOW product AS (PARTITION BY item_nm, kind_nm)
 )
 SELECT DISTINCT item_nm, kind_nm, country_nm, latitude, longitude, price AS avg_price,
        CASE WHEN x < 0.33 THEN 'green' WHEN x < 0.67 THEN 'orange' ELSE 'red' END AS band,

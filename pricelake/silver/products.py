@@ -58,6 +58,7 @@ def enrich_by_product_key(rows: DataFrame, product_dim: DataFrame) -> DataFrame:
 
 def enrich_by_product_no(rows: DataFrame, product_dim: DataFrame, branch: str) -> DataFrame:
     """Add `item_cd` and `kind_cd` by product number to the rows of one branch; null elsewhere."""
-    codes = prepare_products(product_dim).selectExpr("product_no AS listed_no", "item_cd", "kind_cd")
+    products = prepare_products(product_dim)
+    codes = products.selectExpr("product_no AS listed_no", "item_cd", "kind_cd")
     matches = (rows["product_no"] == codes["listed_no"]) & (rows["branch"] == branch)
     return rows.join(codes, matches, "left").drop("listed_no")

@@ -59,7 +59,7 @@ def market_rows(store: str = "raw_documents") -> str:
     return rf"""
     WITH quotes AS (
         SELECT *, coalesce(e ->> 'yyyy', '2025') AS y, {strip("e ->> 'regday'")} AS md,
-               CASE WHEN y ~ '\d{{4}}' AND md ~ '\d\d?/\d\d?'
+               CASE WHEN regexp_full_match(y, '\d{{4}}') AND regexp_full_match(md, '\d\d?/\d\d?')
                     THEN try_strptime(y || '/' || md, '%Y/%m/%d')::DATE END AS res_dt,
                {day_number("coalesce(res_dt, raw_day)")} AS dt
         FROM {market_objects(store)} WHERE coalesce(e ->> 'countyname', '') NOT IN ('평균', '평년')
@@ -85,9 +85,8 @@ def category_rows(store: str = "raw_documents") -> str:
 
     periods = ("base", "prev_1d", "prev_1w", "prev_2w", "prev_1m", "prev_1y")
     pairs = [pair(n, f"{period}_dt", f"{period}_pr") for n, period in enumerate(periods, 1)]
-    items = _objects(
-        _dated_documents(store, "api-1", "data.json"), json_elements("$.data.item", lone_object=True)
-    )
+    documents = _dated_documents(store, "api-1", "data.json")
+    items = _objects(documents, json_elements("$.data.item", lone_object=True))
     return f"""
     WITH items AS (
         SELECT e, raw_day AS res_dt, {day_number("raw_day")} AS dt,
@@ -121,7 +120,8 @@ def region_rows(store: str = "raw_documents", every_day: bool = False) -> str:
 
     return rf"""
     WITH dated AS (
-        SELECT *, TRY_CAST(regexp_extract(object_key, '^raw/api-10/dt=(\d{{8}})/', 1) AS INT) AS raw_dt
+        SELECT *, TRY_CAST(regexp_extract(object_key, '^raw/api-10/dt=(\d{{8}})/', 1) AS INT)
+               AS raw_dt
         FROM {store} WHERE raw_dt IS NOT NULL
     ), documents AS (
         SELECT raw_dt, TRY_CAST(payload AS JSON) AS doc FROM dated
@@ -131,7 +131,8 @@ def region_rows(store: str = "raw_documents", every_day: bool = False) -> str:
         SELECT *, {value("product_cls_code")} AS product_cls_cd,
                {value("category_code")} AS category_cd, {value("productName")} AS name,
                {iso_date(value("lastest_day"))} AS res_dt, {value("productno")} AS digits,
-               CASE WHEN trim(digits) ~ '[+-]?\d+' THEN TRY_CAST(digits AS BIGINT) END AS product_no,
+               CASE WHEN regexp_full_match(trim(digits), '[+-]?\d+')
+                    THEN TRY_CAST(digits AS BIGINT) END AS product_no,
                CASE WHEN category_cd IN ('100', '200', '300', '400', '600') THEN 'main'
                     WHEN category_cd = '500' THEN 'livestock'
                     WHEN category_cd = '800' THEN 'grocery' END AS branch
@@ -144,7 +145,8 @@ def region_rows(store: str = "raw_documents", every_day: bool = False) -> str:
         SELECT 'main' AS branch, product_no, item_cd, kind_cd FROM ({PREPARE_PRODUCT_DIM})
     )
     SELECT branch, product_no, product_cls_cd, {value("product_cls_name")} AS product_cls_nm,
-           {value("unit")} AS product_cls_unit, category_cd, {value("category_name")} AS category_nm,
+           {value("unit")} AS product_cls_unit, category_cd,
+           {value("category_name")} AS category_nm,
            item_cd, string_split(name, '/')[1] AS item_nm, kind_cd,
            CASE WHEN contains(name, '/') THEN substr(name, strpos(name, '/') + 1) END AS kind_nm,
            {pair(1, "base")}, {pair(2, "prev_1d")}, {value("direction")} AS direction_tp,

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.domain import MAJOR_CITIES
 from pricelake.operators.frames import union_batches
+from pricelake.sources.folders import path_exists
 
 REGION_CODE_SET = "region"
 
@@ -17,12 +17,9 @@ def read_code_map(spark: SparkSession, path: str, names: Iterable[str] | None =
 
     A missing map raises `FileNotFoundError`, and a file that is no JSON object fails the job.
     """
-    try:
-        files = spark.read.text(path, wholetext=True)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"There is no code map at {path}") from error
-        raise
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"There is no code map at {path}")
+    files = spark.read.text(path, wholetext=True)
     entries = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
     codes = files.select(F.explode(entries).alias("code", "code_nm"))
     return codes if names is None else codes.where(F.col("code_nm").isin(*names))

@@ -1,5 +1,6 @@
 """Raw documents as real files, one per key, for exchange with tools that expect a folder tree."""
 
+import datetime
 import os
 import re
 import uuid
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelake.domain import REGION_FEED
 from pricelake.schemas import schema_of
 from pricelake.sources.documents import Days, DocumentTable, NoRawDayError, day_numbers
+from pricelake.sources.folders import list_names
 from pricelake.sources.parquet import literal_table
 from pricelake.sources.raw_store import as_versions, newest_versions
 
@@ -27,6 +29,17 @@ def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def _day_number(feed: str, folder: str) -> int | None:
+    """The day that a folder's name spells in its feed's format, if it spells one."""
+    if feed == REGION_FEED:
+        return int(folder[3:]) if re.fullmatch(r"dt=[0-9]{8}", folder) else None
+    try:
+        day = datetime.date.fromisoformat(folder.removeprefix("dt="))
+    except ValueError:
+        return None
+    return day_numbers(day)[0] if folder == f"dt={day}" else None
+
+
 @dataclass(frozen=True)
 class DocumentTree:
     """The files ROOT/raw/FEED/dt=DAY/..., whose folder depth varies from feed to feed."""
@@ -52,7 +65,7 @@ class DocumentTree:
             raise NoRawDayError(feed)
         return max(folders)
 
-    def land(self, documents: DataFrame) -> int:
+    def land(self, feed: str, documents: DataFrame) -> int:
         """Write each key's newest document to its file, and count the keys refused as unsafe.
 
         Executors write the files. Each is written under a hidden name and then renamed, so that
@@ -74,18 +87,13 @@ class DocumentTree:
                     file.write(payload.encode())
                 filesystem.move(draft, target)
 
-        newest = newest_versions(as_versions(documents))
+        newest = newest_versions(DocumentTable(as_versions(documents)).of_feed(feed))
         checked = newest.select("object_key", "payload", F.col("object_key").rlike(_UNSAFE_KEY))
         checked.foreachPartition(write_files)
         return refused.value
 
     def _day_folders(self, feed: str) -> dict[int, str]:
         """The feed's day folders by day number, found without listing the files in them."""
-        filesystem, root = open_filesystem(self.root)
-        entries = filesystem.get_file_info(fs.FileSelector(f"{root}/raw/{feed}", True))
-        name = r"dt=[0-9]{8}" if feed == REGION_FEED else r"dt=[0-9]{4}-[0-9]{2}-[0-9]{2}"
-        return {
-            int(re.sub(r"\D", "", entry.base_name)): f"{self.root}/raw/{feed}/{entry.base_name}"
-            for entry in entries
-            if re.fullmatch(name, entry.base_name)
-        }
+        of_feed = f"{self.root}/raw/{feed}"
+        days = {_day_number(feed, name): name for name in list_names(self.spark, of_feed)}
+        return {day: f"{of_feed}/{name}" for day, name in days.items() if day is not None}

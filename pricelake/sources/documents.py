@@ -38,8 +38,8 @@ class DocumentSource(Protocol):
 class DocumentSink(Protocol):
     """Somewhere raw documents can land: the raw store or a folder tree."""
 
-    def land(self, documents: DataFrame) -> object:
-        """Store each `payload` under its `object_key`, replacing that key's document only."""
+    def land(self, feed: str, documents: DataFrame) -> object:
+        """Store each `payload` of the feed under its `object_key`, replacing that document only."""
 
 
 def day_range(first: datetime.date, last: datetime.date) -> list[datetime.date]:
@@ -53,27 +53,13 @@ def day_numbers(days: Day | Iterable[Day]) -> list[int]:
     return sorted({day if isinstance(day, int) else int(f"{day:%Y%m%d}") for day in listed})
 
 
-def on_days(documents: DataFrame, days: Days) -> DataFrame:
-    """The documents filed under the given raw days, or under any real one."""
-    raw_dt = F.col("raw_dt")
-    return documents.where(raw_dt.isNotNull() if days is None else raw_dt.isin(day_numbers(days)))
-
-
 def without_strays(documents: DataFrame, feed: str) -> DataFrame:
-    """Leave out temporary copies and other files whose name marks no document of the feed."""
+    """Leave out the files that are no documents of the feed: undated ones and temporary copies."""
     ending = ".json" if feed == MARKET_FEED else "data.json"
-    kept = documents.where(F.col("object_key").endswith(ending))
+    kept = documents.where(F.col("raw_dt").isNotNull() & F.col("object_key").endswith(ending))
     return kept.select("object_key", "raw_dt", "payload")
 
 
-def largest_day(documents: DataFrame, feed: str) -> int:
-    """The largest `raw_dt` of a feed's documents."""
-    day = documents.agg(F.max("raw_dt")).first()[0]
-    if day is None:
-        raise NoRawDayError(feed)
-    return day
-
-
 def path_columns(documents: DataFrame, feed: str) -> DataFrame:
     """Add the six code columns that keys carry, as text with their leading zeros.
 
@@ -100,10 +86,16 @@ class DocumentTable:
     rows: DataFrame
 
     def scan(self, feed: str, days: Days = None) -> DataFrame:
-        return without_strays(on_days(self.of_feed(feed), days), feed)
+        documents = without_strays(self.of_feed(feed), feed)
+        if days is None:
+            return documents
+        return documents.where(F.col("raw_dt").isin(day_numbers(days)))
 
     def latest_day(self, feed: str) -> int:
-        return largest_day(self.of_feed(feed), feed)
+        day = self.of_feed(feed).agg(F.max("raw_dt")).first()[0]
+        if day is None:
+            raise NoRawDayError(feed)
+        return day
 
     def of_feed(self, feed: str) -> DataFrame:
         """All rows below the feed's folder, with `raw_dt`. The test reaches the Parquet reader."""

@@ -2,19 +2,21 @@
 
 import datetime
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelake.schemas import RAW_DOCUMENTS, TABLES
+from pricelake.sources.folders import path_exists
 
 Partition = tuple[int | str | datetime.date | None, ...]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table from an export: a folder with one NAME.parquet file or folder per table."""
@@ -38,12 +40,6 @@ def day_partition(dt: int) -> Partition:
     return dt // 10000, dt // 100 % 100, dt
 
 
-def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
-    """Whether a row lies in one of the partitions. As a filter, it skips all other folders."""
-    paths = ["/".join(str(value) for value in each if value is not None) for each in partitions]
-    return F.concat_ws("/", *columns).isin(paths)
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder. Every way of writing it can be repeated, except `append`."""
@@ -54,20 +50,16 @@ class ParquetTable:
     partitions: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
-    def read_if_present(self) -> DataFrame | None:
-        """The table as its folders stand now, or None if it was never written."""
-        try:
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        return rows.selectExpr(*self.schema.names)
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The table as its folders stand now. A missing table is empty; other errors are raised."""
-        rows = self.read_if_present()
-        return literal_table(self.spark, [], self.schema) if rows is None else rows
+        return self._read_folders([self.path])
+
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """Some partitions, given by their leading values. The other folders are not even listed."""
+        return self._read_folders({self._folder(partition) for partition in partitions})
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -86,16 +78,24 @@ class ParquetTable:
         turn out to have no rows are replaced as well, by an empty file.
         """
         written = self._write_and_list(rows, "overwrite")
+        in_files = StructType([field for field in self.schema if field.name not in self.partitions])
         for partition in set(rebuilt).difference(written):
-            folder = self._partition_folder(partition)
-            if folder.read_if_present() is not None:
-                folder.overwrite(literal_table(self.spark, [], folder.schema))
+            emptied = ParquetTable(self.spark, self._folder(partition), in_files)
+            if emptied.exists():
+                emptied.overwrite(literal_table(self.spark, [], in_files))
         return written
 
-    def _partition_folder(self, partition: Partition) -> "ParquetTable":
-        steps = [f"{name}={value}" for name, value in zip(self.partitions, partition, strict=True)]
-        in_files = StructType([field for field in self.schema if field.name not in self.partitions])
-        return replace(self, path="/".join([self.path, *steps]), schema=in_files, partitions=())
+    def _folder(self, partition: Partition) -> str:
+        values = (_NULL_PARTITION if value is None else value for value in partition)
+        steps = (f"{name}={value}" for name, value in zip(self.partitions, values, strict=False))
+        return "/".join([self.path, *steps])
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        present = [folder for folder in folders if path_exists(self.spark, folder)]
+        if not present:
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*present).selectExpr(*self.schema.names)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""

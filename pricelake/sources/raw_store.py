@@ -1,22 +1,30 @@
-"""The raw store: feed documents under their keys, kept in a Parquet table.
+"""The raw store: feed documents under their keys, kept in one Parquet table per feed.
 
-One file per key would mean billions of small objects, so documents are rows, partitioned by feed
-and raw day. Landing only ever appends, and readers see the newest version of each key. A job that
-stops midway therefore cannot damage what is stored, and a file stream sees every correction.
+One file per key would mean billions of small objects, so documents are rows, partitioned by raw
+day. Landing only ever appends, and readers see the newest version of each key. A job that stops
+midway therefore cannot damage what is stored, and a file stream sees every correction. Different
+feeds may land at the same time, but each feed takes one writer at a time.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.functions.object_keys import key_day_number, key_feed
-from pricelake.operators.frames import cached
+from pricelake.operators.frames import cached, join_groups
 from pricelake.operators.ranking import first_per_key
 from pricelake.schemas import schema_of
-from pricelake.sources.documents import Days, largest_day, on_days, without_strays
-from pricelake.sources.parquet import ParquetTable, in_partitions
+from pricelake.sources.documents import (
+    Days,
+    DocumentTable,
+    NoRawDayError,
+    day_numbers,
+    without_strays,
+)
+from pricelake.sources.folders import list_names
+from pricelake.sources.parquet import ParquetTable
 
 _CONTENT = "object_key landed_at response_id payload"
-_PARTITIONS = ("feed", "raw_dt")
 
 
 def _version() -> Column:
@@ -24,13 +32,6 @@ def _version() -> Column:
     return F.struct(F.col("response_id").isNotNull().alias("collected"), "landed_at", "response_id")
 
 
-def newest_versions(documents: DataFrame) -> DataFrame:
-    """The winning version of each `object_key`."""
-    # Naming the partition columns as keys lets later filters on them prune folders.
-    keys = [name for name in (*_PARTITIONS, "object_key") if name in documents.columns]
-    return first_per_key(documents, keys, [_version().desc()])
-
-
 def as_versions(documents: DataFrame) -> DataFrame:
     """The columns of a version. A document that came from no response has no `response_id`."""
     if "response_id" not in documents.columns:
@@ -38,54 +39,69 @@ def as_versions(documents: DataFrame) -> DataFrame:
     return documents.select(*_CONTENT.split())
 
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The winning version of each `object_key`."""
+    return first_per_key(versions, ["object_key"], [_version().desc()])
+
+
+def _newer_than(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming versions that beat all stored ones of their key. No stored payload is read."""
+    newest = stored.groupBy("object_key").agg(F.max(_version()).alias("stored_version"))
+    compared = join_groups(incoming, newest, ["object_key"], "left")
+    return compared.where(F.isnull("stored_version") | (_version() > F.col("stored_version")))
+
+
+@dataclass(frozen=True)
 class RawStore:
     """Documents by `object_key`, each with the `response_id` it came from, if any."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = ParquetTable(spark, path, schema_of(f"{_CONTENT} feed raw_dt"), _PARTITIONS)
+    spark: SparkSession
+    root: str
 
-    def land(self, documents: DataFrame) -> list[int]:
-        """Store documents, each replacing the earlier one of its key, and list their raw days.
+    def land(self, feed: str, documents: DataFrame) -> list[int]:
+        """Store a feed's documents, each replacing the earlier one of its key; list their raw days.
 
         Versions that are no newer than the stored one are left out, so landing the same documents
         again adds nothing, and the order of landings does not change what is read.
         """
-        incoming = as_versions(documents).withColumns(
-            {"feed": key_feed(), "raw_dt": key_day_number()}
-        )
-        stored = self._table.read_if_present()
-        if stored is None:
-            partitions = self._table.append(incoming)
-        else:
+        table, incoming = self._table(feed), DocumentTable(as_versions(documents)).of_feed(feed)
+        if table.exists():
             with cached(incoming):
-                partitions = incoming.select(*_PARTITIONS).distinct().collect()
-                known = stored.where(in_partitions(_PARTITIONS, partitions))
-                self._table.append(_newer_than(incoming, known))
-        return sorted({raw_dt for _, raw_dt in partitions if raw_dt is not None})
+                partitions = incoming.select("raw_dt").distinct().collect()
+                table.append(_newer_than(incoming, table.read_partitions(partitions)))
+        else:
+            partitions = table.append(incoming)
+        return sorted(raw_dt for (raw_dt,) in partitions if raw_dt is not None)
 
-    def versions(self, feed: str) -> DataFrame:
-        """Every version of every key below the feed's folder, replaced ones included."""
-        return self._table.read().where(F.col("feed") == feed)
+    def days(self, feed: str) -> list[int]:
+        """The raw days on which the feed has documents."""
+        values = (n.removeprefix("raw_dt=") for n in list_names(self.spark, self._table(feed).path))
+        return sorted(int(value) for value in values if value.isdigit())
 
-    def read(self, feed: str | None = None) -> DataFrame:
-        """The current document of every key, or of every key below one feed's folder."""
-        return newest_versions(self._table.read() if feed is None else self.versions(feed))
+    def latest_day(self, feed: str) -> int:
+        days = self.days(feed)
+        if not days:
+            raise NoRawDayError(feed)
+        return days[-1]
 
-    def scan(self, feed: str, days: Days = None) -> DataFrame:
-        return without_strays(on_days(self.read(feed), days), feed)
+    def versions(self, feed: str, days: Days = None) -> DataFrame:
+        """Every version of every key of those raw days or of the whole feed, replaced or not."""
+        table = self._table(feed)
+        return table.read() if days is None else table.read_partitions(zip(day_numbers(days)))
 
-    def latest_day(self, feed: str) -> int:
-        return largest_day(self.versions(feed), feed)
+    def read(self, feed: str, days: Days = None) -> DataFrame:
+        """The current version of every key of those raw days or of the whole feed."""
+        return newest_versions(self.versions(feed, days))
+
+    def scan(self, feed: str, days: Days = None) -> DataFrame:
+        return without_strays(self.read(feed, days), feed)
 
     def stream(self, feed: str, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The feed's documents as a stream, in the order in which they landed."""
-        reader = self._table.spark.readStream.schema(schema_of(_CONTENT))
+        """The feed's versions as a stream, in the order in which they landed."""
+        reader = self.spark.readStream.schema(schema_of(_CONTENT))
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-        return reader.parquet(f"{self._table.path}/feed={feed}")
-
+        return reader.parquet(self._table(feed).path)
 
-def _newer_than(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming versions that beat all stored ones of their key. No stored payload is read."""
-    known = stored.select(F.col("object_key").alias("known_key"), _version().alias("known_version"))
-    outdated = (F.col("object_key") == F.col("known_key")) & (_version() <= F.col("known_version"))
-    return incoming.join(known, outdated, "left_anti")
+    def _table(self, feed: str) -> ParquetTable:
+        schema = schema_of(f"{_CONTENT} raw_dt")
+        return ParquetTable(self.spark, f"{self.root}/{feed}", schema, ("raw_dt",))

@@ -3,7 +3,8 @@
 _CLEANED_TABLES = ("market_prices", "region_prices", "category_prices", "eco_prices")
 
 REGISTER_SILVER_TABLES = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, year, month, dt, count(*) AS row_count FROM {name} GROUP BY ALL"
+    f"SELECT '{name}' AS table_name, year, month, dt, count(*) AS row_count "
+    f"FROM {name} GROUP BY ALL"
     for name in _CLEANED_TABLES
 )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.lake import Lake
-from pricelake.sources.parquet import ParquetTable, in_partitions
+from pricelake.sources.parquet import ParquetTable
 from pricelake.sources.scratch import scratch_path
 
 
@@ -44,7 +44,7 @@ class StreamJob:
         numbered = rows.withColumn("batch_id", F.lit(batch_id))
         kept = self._table("batches", numbered.schema, *periods, "batch_id")
         touched = [partition[:-1] for partition in kept.replace_partitions(numbered)]
-        return kept.read().where(in_partitions(periods, touched)).drop("batch_id")
+        return kept.read_partitions(touched).drop("batch_id")
 
     def drain(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Apply every batch that has arrived since the checkpoint, and then stop."""

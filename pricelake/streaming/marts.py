@@ -104,7 +104,8 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     A response that was logged twice counts once.
     """
     status = F.col("http_status")
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / _HOUR_SECONDS) * _HOUR_SECONDS)
+    hour_number = F.floor(F.unix_seconds("fetched_at") / _HOUR_SECONDS)
+    hour = F.timestamp_seconds(hour_number * _HOUR_SECONDS)
     return (
         responses.select(*HEALTH_INPUT)
         .distinct()

@@ -1,92 +1,133 @@
 """Keeping the cleaned tables current as documents land.
 
 A batch may hold only part of a day. So it is landed first and then only serves to find the days
-that changed, and each of those is rebuilt from all of its stored documents. The streams may come
-from anywhere, including the lake's own `raw.stream(feed)`, in which case landing changes nothing.
+that changed, and each of those is rebuilt from all of its stored documents.
 """
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.domain import CATEGORY_FEED, MARKET_FEED, REGION_FEED
 from pricelake.ingest.landing import market_documents
 from pricelake.lake import Lake
-from pricelake.operators.frames import cached
+from pricelake.operators.frames import cached, distinct_values
 from pricelake.schemas import schema_of
+from pricelake.session import run_concurrently
 from pricelake.silver.category import clean_category_prices
 from pricelake.silver.market import clean_market_prices, filed_quotes
 from pricelake.silver.region import clean_region_prices, snapshot_days
-from pricelake.sources.documents import DocumentTable, on_days, without_strays
+from pricelake.sources.documents import DocumentTable, without_strays
 from pricelake.sources.parquet import day_partition, literal_table
 from pricelake.streaming.batches import StreamJob
 
-# The snapshot that a branch of a raw day is filed under.
-_CLAIMS = schema_of("raw_dt branch dt")
-Claim = tuple[int, str, int]
 
+class Claim(NamedTuple):
+    """The snapshot `dt` that one branch of a raw day is filed under."""
+
+    raw_dt: int
+    branch: str
+    dt: int
+
+
+_CLAIMS = schema_of(" ".join(Claim._fields))
+
+
+def _follow(
+    job: StreamJob,
+    feed: str,
+    documents: DataFrame | None,
+    rebuild: Callable[[DataFrame, list[int], int], None],
+) -> None:
+    """Land each batch, and call `rebuild` with it, its raw days and its number.
+
+    Without a stream of documents, the batches are what others have landed in the raw store.
+    """
+    store = job.lake.raw
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if documents is None:
+            raw_days = distinct_values(DocumentTable(batch).scan(feed), "raw_dt")
+        else:
+            raw_days = store.land(feed, batch)
+        rebuild(batch, raw_days, batch_id)
 
-def _land(lake: Lake, documents: DataFrame, feed: str) -> list[int]:
-    """Land a batch's documents of one feed, and list the raw days that they belong to."""
-    return lake.raw.land(DocumentTable(documents).of_feed(feed))
+    job.drain(store.stream(feed) if documents is None else documents, apply_batch)
 
 
 def follow_category_documents(
-    lake: Lake, documents: DataFrame, code_names: DataFrame, region_names: DataFrame
+    lake: Lake, documents: DataFrame | None, code_names: DataFrame, region_names: DataFrame
 ) -> None:
     """Bring the cleaned category prices up to date with a stream of raw documents."""
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        days = _land(lake, batch, CATEGORY_FEED)
+    def rebuild(_batch: DataFrame, days: list[int], _batch_id: int) -> None:
         if days:
             stored = lake.raw.scan(CATEGORY_FEED, days)
             rows = clean_category_prices(stored, code_names, region_names)
             lake.table("category_prices").replace_partitions(rows, map(day_partition, days))
 
-    StreamJob(lake, "category-documents").drain(documents, apply_batch)
+    _follow(StreamJob(lake, "category-documents"), CATEGORY_FEED, documents, rebuild)
 
 
-def _days_to_rebuild(lake: Lake, documents: DataFrame) -> tuple[set[int], set[int]]:
-    """Land market documents; return the cleaned days they touch and the raw days that feed those.
+def _market_filings(lake: Lake, landed: DataFrame, raw_days: list[int]) -> set[tuple[int, int]]:
+    """Each raw day of the landed documents with each day that they have prices of.
 
-    A price is filed under its own survey day, which need not be its document's day. The few such
-    pairs of days are remembered, so that a rebuild need not search all raw days. Replaced versions
-    count as well, because their rows have to go.
+    Replaced versions count as well, because their rows have to go.
     """
-    raw_days = _land(lake, documents, MARKET_FEED)
-    versions = on_days(lake.raw.versions(MARKET_FEED), raw_days)
-    of_batch = versions.join(documents.select("object_key"), "object_key", "left_semi")
-    filings = filed_quotes(without_strays(of_batch, MARKET_FEED)).select("raw_dt", "dt")
-    pairs = set(map(tuple, filings.distinct().collect()))
+    versions = without_strays(lake.raw.versions(MARKET_FEED, raw_days), MARKET_FEED)
+    quotes = filed_quotes(versions.join(landed.select("object_key"), "object_key", "left_semi"))
+    return set(map(tuple, quotes.select("raw_dt", "dt").distinct().collect()))
+
 
+def _remember_spillover(lake: Lake, filings: set[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Record the raw days that hold prices of another day, and return all such pairs so far."""
     spillover = lake.table("market_spillover")
     known = set(map(tuple, spillover.read().collect()))
-    new = {(raw_dt, dt) for raw_dt, dt in pairs if raw_dt != dt} - known
+    new = {(raw_dt, dt) for raw_dt, dt in filings if raw_dt != dt} - known
     if new:
         spillover.append(literal_table(lake.spark, new, spillover.schema))
+    return known | new
 
-    touched = {dt for _, dt in pairs}
-    return touched, touched | {raw_dt for raw_dt, dt in known | new if dt in touched}
+
+def _rebuild_market_days(
+    lake: Lake, landed: DataFrame, raw_days: list[int], *dimensions: DataFrame
+) -> None:
+    """Rebuild the days that landed documents touch, emptying any that lose all their rows.
+
+    A price is filed under its own survey day, which need not be its document's day. The few such
+    pairs of days are remembered, so that a rebuild need not search all raw days.
+    """
+    if not raw_days:
+        return
+    filings = _market_filings(lake, landed, raw_days)
+    touched = {dt for _, dt in filings}
+    spilling = {raw_dt for raw_dt, dt in _remember_spillover(lake, filings) if dt in touched}
+    rows = clean_market_prices(lake.raw.scan(MARKET_FEED, touched | spilling), *dimensions)
+    lake.table("market_prices").replace_partitions(
+        rows.where(F.col("dt").isin(touched)), map(day_partition, touched)
+    )
 
 
 def absorb_market_documents(
     lake: Lake, documents: DataFrame, region_names: DataFrame, product_dim: DataFrame
 ) -> None:
-    """Land market documents and rebuild the days they touch, emptying any that lose all rows."""
-    touched, raw_days = _days_to_rebuild(lake, documents)
-    if touched:
-        rows = clean_market_prices(lake.raw.scan(MARKET_FEED, raw_days), region_names, product_dim)
-        lake.table("market_prices").replace_partitions(
-            rows.where(F.col("dt").isin(touched)), map(day_partition, touched)
-        )
+    """Land a table of market documents, and rebuild the days that they touch."""
+    raw_days = lake.raw.land(MARKET_FEED, documents)
+    _rebuild_market_days(lake, documents, raw_days, region_names, product_dim)
 
 
 def follow_market_documents(
-    lake: Lake, documents: DataFrame, region_names: DataFrame, product_dim: DataFrame
+    lake: Lake, documents: DataFrame | None, region_names: DataFrame, product_dim: DataFrame
 ) -> None:
     """Bring the cleaned shelf prices up to date with a stream of raw documents."""
-    StreamJob(lake, "market-documents").drain(
-        documents, lambda batch, _: absorb_market_documents(lake, batch, region_names, product_dim)
-    )
+
+    def rebuild(batch: DataFrame, raw_days: list[int], _batch_id: int) -> None:
+        _rebuild_market_days(lake, batch, raw_days, region_names, product_dim)
+
+    _follow(StreamJob(lake, "market-documents"), MARKET_FEED, documents, rebuild)
 
 
 def follow_market_responses(
@@ -97,20 +138,25 @@ def follow_market_responses(
     The fetch time decides which version of a document holds, not the order of arrival.
     """
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(market_documents(batch)) as documents:
             absorb_market_documents(lake, documents, region_names, product_dim)
 
     StreamJob(lake, "market-responses").drain(responses, apply_batch)
 
 
+def _claims(rows: DataFrame) -> set[Claim]:
+    return {Claim(*row) for row in rows.collect()}
+
+
 def _winners(claims: set[Claim]) -> set[Claim]:
     """A weekend's raw day repeats Friday's snapshot; the largest raw day gets to keep it."""
-    largest = {(branch, dt): raw_dt for raw_dt, branch, dt in sorted(claims)}
-    return {(raw_dt, branch, dt) for (branch, dt), raw_dt in largest.items()}
+    return set({(claim.branch, claim.dt): claim for claim in sorted(claims)}.values())
 
 
-def follow_region_documents(lake: Lake, documents: DataFrame, product_dim: DataFrame) -> None:
+def follow_region_documents(
+    lake: Lake, documents: DataFrame | None, product_dim: DataFrame
+) -> None:
     """Keep one snapshot per raw day in the three branch tables, from a stream of raw documents.
 
     The day that a branch is filed under can move while its documents arrive. The job therefore
@@ -119,33 +165,31 @@ def follow_region_documents(lake: Lake, documents: DataFrame, product_dim: DataF
     """
     job = StreamJob(lake, "region-documents")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = _land(lake, batch, REGION_FEED)
-        before = set(map(tuple, job.state_after(batch_id - 1, _CLAIMS).read().collect()))
-        renewed = set(map(tuple, snapshot_days(lake.raw.scan(REGION_FEED, days)).collect()))
-        after = {claim for claim in before if claim[0] not in days} | renewed
+    def rebuild(_batch: DataFrame, raw_days: list[int], batch_id: int) -> None:
+        before = _claims(job.state_after(batch_id - 1, _CLAIMS).read())
+        renewed = _claims(snapshot_days(lake.raw.scan(REGION_FEED, raw_days)))
+        after = {claim for claim in before if claim.raw_dt not in raw_days} | renewed
 
         unchanged = (_winners(before) & _winners(after)) - renewed
         to_write, outdated = _winners(after) - unchanged, _winners(before) - unchanged
         if to_write or outdated:
-            stored = lake.raw.scan(REGION_FEED, {raw_dt for raw_dt, _, _ in to_write})
+            stored = lake.raw.scan(REGION_FEED, {claim.raw_dt for claim in to_write})
             snapshots = literal_table(lake.spark, to_write, _CLAIMS)
             lake.table("region_branches").replace_partitions(
                 clean_region_prices(stored, product_dim, snapshots),
-                [(branch, *day_partition(dt)) for _, branch, dt in outdated],
+                [(claim.branch, *day_partition(claim.dt)) for claim in outdated],
             )
         job.state_after(batch_id, _CLAIMS).overwrite(literal_table(lake.spark, after, _CLAIMS))
 
-    job.drain(documents, apply_batch)
+    _follow(job, REGION_FEED, documents, rebuild)
 
 
 def refresh_silver(lake: Lake) -> None:
     """Clean whatever has landed in the lake's raw store since the last call, and then stop."""
     codes, regions, products = map(lake.read, ("code_names", "region_names", "product_dim"))
     followers = {
-        CATEGORY_FEED: lambda stream: follow_category_documents(lake, stream, codes, regions),
-        MARKET_FEED: lambda stream: follow_market_documents(lake, stream, regions, products),
-        REGION_FEED: lambda stream: follow_region_documents(lake, stream, products),
+        CATEGORY_FEED: partial(follow_category_documents, lake, None, codes, regions),
+        MARKET_FEED: partial(follow_market_documents, lake, None, regions, products),
+        REGION_FEED: partial(follow_region_documents, lake, None, products),
     }
-    collected = [feed for feed in followers if not lake.raw.versions(feed).isEmpty()]
-    run_concurrently(lake.spark, lambda feed: followers[feed](lake.raw.stream(feed)), collected)
+    run_concurrently(lake.spark, lambda feed: followers[feed](), filter(lake.raw.days, followers))

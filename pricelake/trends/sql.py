@@ -25,8 +25,9 @@ PRICE_LOOKBACKS = f"""
 WITH days AS {_REGION_DAYS}
 SELECT now.product_no, now.country_cd, now.res_dt, now.price AS base_pr, d.price AS prev_1d_pr,
        w.price AS prev_1w_pr, f.price AS prev_2w_pr, m.price AS prev_1m_pr,
-       CASE sign(round(base_pr - prev_1d_pr, 6)) WHEN -1 THEN '0' WHEN 1 THEN '1' WHEN 0 THEN '2' END
-       AS direction_tp, 100 * abs(round(base_pr - prev_1d_pr, 6)) / prev_1d_pr AS direction_pct
+       CASE sign(round(base_pr - prev_1d_pr, 6))
+           WHEN -1 THEN '0' WHEN 1 THEN '1' WHEN 0 THEN '2' END AS direction_tp,
+       100 * abs(round(base_pr - prev_1d_pr, 6)) / prev_1d_pr AS direction_pct
 FROM days now
 {_as_of("d", "1 DAY")} {_as_of("w", "7 DAY")} {_as_of("f", "14 DAY")} {_as_of("m", "1 MONTH")}
 """
