@@ -3,18 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.functions.text import strip
+from pricelake.functions.text import first_match, strip
 
 
 def iso_date(text: Column | str) -> Column:
     """The date that the text spells as exactly YYYY-MM-DD, else null."""
-    return F.regexp_substr(text, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")).try_cast("date")
+    return first_match(text, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z").try_cast("date")
 
 
 def month_day_date(year: Column | str, month_day: Column | str) -> Column:
     """The date of a four-digit year and M/D text with optional padding, else null."""
     text = F.concat(year, F.lit("-"), strip(month_day))
-    wellformed = F.regexp_substr(text, F.lit(r"^[0-9]{4}-[0-9]{1,2}/[0-9]{1,2}\z"))
+    wellformed = first_match(text, r"^[0-9]{4}-[0-9]{1,2}/[0-9]{1,2}\z")
     return F.replace(wellformed, F.lit("/"), F.lit("-")).try_cast("date")
 
 

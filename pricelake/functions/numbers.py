@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricelake.domain import FELL, LEVEL, ROSE
-from pricelake.functions.text import WHITE_SPACE, strip
+from pricelake.functions.text import first_match, strip
 
 # Decimal or exponent text. A bare cast would also take "1d", "nan" and "inf".
 _NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -14,8 +14,9 @@ _NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 def parse_number(text: Column | str) -> Column:
     """The finite number that the whole text spells, else null."""
-    number = F.regexp_substr(text, F.lit(_NUMBER)).cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = first_match(text, _NUMBER).cast("double")
+    # "1e999" overflows. The remainder by infinity turns that into NaN and keeps all other numbers.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def strict_price(text: Column | str) -> Column:
@@ -25,7 +26,7 @@ def strict_price(text: Column | str) -> Column:
 
 def lenient_price(text: Column | str) -> Column:
     """A price that may have commas and white space anywhere, so "1 000" is 1000."""
-    return parse_number(F.regexp_replace(text, f"[,{WHITE_SPACE}]", ""))
+    return parse_number(F.regexp_replace(text, r"(?U)[,\s]", ""))
 
 
 def percentage(text: Column | str) -> Column:

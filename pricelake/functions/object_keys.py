@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.domain import REGION_FEED
 from pricelake.functions.dates import iso_date
+from pricelake.functions.text import first_match
 
 # The folder that carries each code column, in the order in which the folders nest.
 SEGMENTS = {
@@ -36,8 +37,8 @@ def object_key(feed: str, day: Column, **codes: Column) -> Column:
 
 
 def key_part(pattern: str) -> Column:
-    """The pattern's first group in `object_key`; null, not empty text, without a match."""
-    return F.get(F.regexp_extract_all("object_key", F.lit(pattern)), 0)
+    """The pattern's first group in `object_key`, null without a match."""
+    return first_match("object_key", pattern, group=1)
 
 
 def key_code(column: str) -> Column:
@@ -45,12 +46,12 @@ def key_code(column: str) -> Column:
     return key_part(f"/{SEGMENTS[column]}=([^/]*)/")
 
 
-def key_day_number() -> Column:
+def key_day_number(feed: str) -> Column:
     """The day number in `object_key`, null if the key has none in its feed's format.
 
     The region feed writes its days as eight digits, the others as real YYYY-MM-DD dates.
     """
-    digits = key_part(r"^raw/[^/]*/dt=([0-9]{8})/")
-    date = F.replace(iso_date(key_part(r"^raw/[^/]*/dt=([^/]*)/")).cast("string"), F.lit("-"))
-    is_region_feed = F.col("object_key").startswith(f"raw/{REGION_FEED}/")
-    return F.when(is_region_feed, digits).otherwise(date).cast("int")
+    if feed == REGION_FEED:
+        return key_part("^raw/[^/]*/dt=([0-9]{8})/").cast("int")
+    date = iso_date(key_part("^raw/[^/]*/dt=([^/]*)/"))
+    return F.replace(date.cast("string"), F.lit("-")).cast("int")

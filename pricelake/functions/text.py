@@ -3,17 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def strip(text: Column | str) -> Column:
     """The text without outer Unicode white space; `trim` would remove plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, r"(?U)^\s+|(?<!\s)\s+\z", "")
+
+
+def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """The pattern's first match, or a group of it; null, not empty text, if there is none.
+
+    `regexp_substr` would do, but within a filter or a condition it runs the pattern twice.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def blank_to_null(text: Column | str) -> Column:

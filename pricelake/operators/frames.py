@@ -62,6 +62,11 @@ def replace_days(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(incoming)
 
 
+def on_days_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of the survey days that occur in `other`. The calendar bounds what is broadcast."""
+    return rows.join(F.broadcast(other.select("res_dt").distinct()), "res_dt", "left_semi")
+
+
 def at_maximum(rows: DataFrame, column: str) -> DataFrame:
     """The rows that share the column's largest value.
 

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.operators.frames import join_groups
 from pricelake.sources.scratch import materialize
 
-# Copies of one row are unfolded in blocks of this size, so that no array grows with the data.
-_COPIES_PER_BLOCK = 100_000
-
 
 def ascending(*columns: str) -> list[Column]:
     """Ascending sort keys with nulls last, where Spark would put them first."""
@@ -38,47 +36,49 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int, name: str = "rank
     return rows.orderBy(*order).limit(k).select(place.alias(name), "*")
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: str, name: str
-) -> DataFrame:
-    """Add the sum of `weight` over each row and those before it in its group.
+def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Sort the rows into even ranges, adding each one's `_range` and a counter `_index` within it.
 
-    A window would sort each group in one task. Here the rows are cut into even ranges of the sort
-    order instead, so a large group spans many of them. Each range is summed by itself, and then
-    shifted by the total of the group's earlier ranges. The ranges come from a sample, so they are
-    stored before they are read twice. `keys` and `order` together must tell all rows apart.
+    A large group spans many ranges, and so do the copies of one row, because ties are broken by
+    the partition that a row comes from. The ranges are drawn from a sample, so they are stored
+    before anything reads them twice.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    # One struct as the key, so that null keys join and no keys at all make a single group.
-    ranged = materialize(ranged, "ranges").withColumn("_group", F.struct(F.lit(0), *keys))
-
-    earlier = Window.partitionBy("_group").orderBy("_range")
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.sum(weight).alias("_sum"))
-        .select("_group", "_range", (F.sum("_sum").over(earlier) - F.col("_sum")).alias("_offset"))
+    sort_keys = [*keys, *order, "_source"]
+    ranged = (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*sort_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
     )
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.col("_offset") + F.sum(weight).over(so_far)
-    return ranged.join(offsets, ["_group", "_range"]).select(*rows.columns, total.alias(name))
+    return materialize(ranged.drop("_source"), "ranges")
+
+
+def _before_range(keys: Sequence[str], amount: Column) -> Column:
+    """An amount per group and range, summed over the group's earlier ranges."""
+    return F.sum(amount).over(Window.partitionBy(*keys).orderBy("_range")) - amount
 
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "ranking"
 ) -> DataFrame:
-    """Number all rows of each group from 1, like `row_number` but spread over many tasks.
+    """Number all rows of each group from 1, where `row_number` would sort a group in one task.
 
-    Identical rows travel as one row with a count and take consecutive numbers at the end.
+    A row's number is its place within its range plus the group's rows in earlier ranges.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    totals = running_total(distinct, keys, [*order, *rows.columns], "_copies", "_last")
-    last = F.col("_last")
-    block_starts = F.sequence(last - F.col("_copies") + 1, last, F.lit(_COPIES_PER_BLOCK))
-    start = F.col("_start")
-    numbers = F.sequence(start, F.least(start + (_COPIES_PER_BLOCK - 1), last))
-    return (
-        totals.withColumn("_start", F.explode(block_starts))
-        .select(*rows.columns, F.explode(numbers).alias(name))
-        .withColumn(name, F.col(name).cast("int"))
-    )
+    ranged, part = _sorted_ranges(rows, keys, order), [*keys, "_range"]
+    parts = ranged.groupBy(part).agg(F.count("*").alias("size"), F.min("_index").alias("first"))
+    shift = _before_range(keys, F.col("size")) - F.col("first") + 1
+    shifted = join_groups(ranged, parts.select(*part, shift.alias("_shift")), part)
+    number = F.col("_index") + F.col("_shift")
+    return shifted.select(*rows.columns, number.cast("int").alias(name))
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: str, name: str
+) -> DataFrame:
+    """Add the sum of `weight` over each row and those before it in its group, range by range."""
+    ranged, part = _sorted_ranges(rows, keys, order), [*keys, "_range"]
+    parts = ranged.groupBy(part).agg(F.sum(weight).alias("total"))
+    offsets = parts.select(*part, _before_range(keys, F.col("total")).alias("_offset"))
+    total = F.col("_offset") + F.sum(weight).over(Window.partitionBy(part).orderBy("_index"))
+    return join_groups(ranged, offsets, part).select(*rows.columns, total.alias(name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.domain import NATIONWIDE_CODE, PRODUCT_CODES
 from pricelake.functions.numbers import direction_of, percentage, settle
-from pricelake.operators.frames import distinct_values, not_null, stack_labelled
+from pricelake.operators.frames import distinct_values, not_null, on_days_of, stack_labelled
 from pricelake.quality.checks import check_not_null, check_unique
 from pricelake.silver.products import restore_zeros
 from pricelake.sources.scratch import materialize
@@ -120,7 +120,7 @@ def published_against_shelf(category_prices: DataFrame, market_prices: DataFrame
     nationwide = F.lit(NATIONWIDE_CODE)
     scopes = F.array(nationwide, F.nullif("country_cd", nationwide))
     shelf = (
-        market_prices.where(not_null("price"))
+        on_days_of(market_prices.where(not_null("price")), category_prices)
         .groupBy(key)
         .agg(F.sum("price").alias("total"), F.count("*").alias("records"))
         .withColumn("country_cd", F.explode(scopes))

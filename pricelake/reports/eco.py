@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.domain import ECO_OUTLETS
 from pricelake.functions.numbers import settle
-from pricelake.operators.frames import at_maximum, not_null, priced
+from pricelake.operators.frames import at_maximum, not_null, on_days_of, priced
 from pricelake.operators.ranking import ascending, number_rows, top_rows
 
 _ITEM = ("res_dt", "item_cd", "item_nm")
@@ -89,6 +89,7 @@ def certified_premium(eco_prices: DataFrame, market_prices: DataFrame) -> DataFr
         measures = F.avg("price").alias(f"{side}_price"), F.count("*").alias(f"{side}_records")
         return priced(prices, *key).groupBy(*key).agg(*measures)
 
-    both = mean_prices(eco_prices, "eco").join(mean_prices(market_prices, "regular"), key)
+    regular = mean_prices(on_days_of(market_prices, eco_prices), "regular")
+    both = mean_prices(eco_prices, "eco").join(regular, key)
     ratio = (F.col("eco_price") / F.col("regular_price")).alias("premium_ratio")
     return both.select(*key, "eco_price", "regular_price", "eco_records", "regular_records", ratio)

@@ -1,7 +1,10 @@
 """Reports over an export. The marts are computed on the way, and only as far as a report needs."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.domain import ECO_OUTLETS, MAJOR_CITIES
 from pricelake.gold import snapshots, statistics
 from pricelake.operators.ranking import ascending
 from pricelake.reports import channels, eco, movers, regions
@@ -42,9 +45,11 @@ def channel_comparison_for_day(
     return channels.compare_channels(_channel_daily(spark, data_dir), day, category, limit)
 
 
-def channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_stats(
+    spark: SparkSession, data_dir: str, day: DayFilter = None, category: str | None = None
+) -> DataFrame:
     """Mean, lowest and highest price of each product in each channel."""
-    return channels.stats_by_channel(_channel_daily(spark, data_dir))
+    return channels.stats_by_channel(_channel_daily(spark, data_dir), day, category)
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +73,22 @@ def bargain_region_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.bargains_by_region(gaps, region_stats(spark, data_dir))
 
 
-def region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's mean price in the five major cities, side by side."""
-    return regions.compare_regions(_region_daily(spark, data_dir))
+def region_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str] = MAJOR_CITIES,
+    day: DayFilter = None,
+    category: str | None = None,
+) -> DataFrame:
+    """Each product's mean price in some regions, by default the major cities, side by side."""
+    return regions.compare_regions(_region_daily(spark, data_dir), names, day, category)
 
 
-def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_stats(
+    spark: SparkSession, data_dir: str, day: DayFilter = None, category: str | None = None
+) -> DataFrame:
     """Mean, lowest and highest price of each product in each region."""
-    return regions.stats_by_region(_region_daily(spark, data_dir))
+    return regions.stats_by_region(_region_daily(spark, data_dir), day, category)
 
 
 def region_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +127,11 @@ def eco_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return eco.summarize_eco(_newest_eco_stats(spark, data_dir))
 
 
-def eco_price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def eco_price_pivot(
+    spark: SparkSession, data_dir: str, outlets: Iterable[str] = ECO_OUTLETS
+) -> DataFrame:
     """Each certified item's newest price by kind of outlet, with the spread between outlets."""
-    return eco.pivot_outlets(eco.outlet_prices(_newest_eco_stats(spark, data_dir)))
+    return eco.pivot_outlets(eco.outlet_prices(_newest_eco_stats(spark, data_dir)), outlets)
 
 
 def eco_widest_spreads(spark: SparkSession, data_dir: str) -> DataFrame:

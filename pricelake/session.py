@@ -16,6 +16,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached tables too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM only interprets longer methods, such as those generated for cleaning the wide feeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and iterative fits run the same plans again and again; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

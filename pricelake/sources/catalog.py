@@ -75,6 +75,15 @@ def sync_partitions(spark: SparkSession, name: str, drop_vanished: bool = False)
     spark.sql(f"MSCK REPAIR TABLE {_identifier(name)} {mode} PARTITIONS")
 
 
+def read_registered(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """A registered table, after its partitions have been brought in line with its folders."""
+    name = f"{namespace}.{table}"
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        sync_partitions(spark, name, drop_vanished=True)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:
     """The partitions that the catalog lists at this moment, as typed columns."""
     values = F.str_to_map("partition", F.lit("/"), F.lit("="))

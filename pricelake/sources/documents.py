@@ -100,7 +100,7 @@ class DocumentTable:
     def of_feed(self, feed: str) -> DataFrame:
         """All rows below the feed's folder, with `raw_dt`. The test reaches the Parquet reader."""
         below = self.rows.where(F.col("object_key").startswith(f"raw/{feed}/"))
-        return below.withColumn("raw_dt", key_day_number())
+        return below.withColumn("raw_dt", key_day_number(feed))
 
 
 def exported_documents(spark: SparkSession, data_dir: str) -> DocumentTable:

@@ -13,11 +13,12 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # 2^13 registers give a standard error of about 1.1%, in at most a few kilobytes per sketch.
 _SHOP_SKETCH_BITS = 13
 
-# A frequent-items sketch that tracks m items is off by at most 3.5 n / m on n rows.
-_FREQUENT_ITEMS_ERROR = 3.5
+# A frequent-items sketch that tracks m items is off by at most 3.5 n / m on n rows, and may leave
+# out an item with up to twice that many.
+_FREQUENT_ITEMS_ERROR = 7
 
-# The number of tasks whose sketches one task merges, before the final merge.
-_SKETCHES_PER_MERGE = 1000
+# The number of tasks whose sketches are merged into one. The merged counts are then added up.
+_SKETCHES_PER_MERGE = 200
 
 
 def price_quantiles(market_prices: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -58,17 +59,14 @@ def most_quoted_items(market_prices: DataFrame, min_share: float = 0.001) -> Dat
     at most a quarter of `min_share`, and the cut lies midway between the two guarantees.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (min_share / 4))
-    most_above_half_share = math.ceil(2 / min_share)
-    summary = F.expr(f"approx_top_k_accumulate(item_cd, {tracked}) AS sketch"), record_count()
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_above_half_share})"
+    counts = F.expr(f"approx_top_k(item_cd, {tracked}, {tracked})")
     items = market_prices.where(not_null("item_cd"))
-    # Spark cannot combine no sketches at all, which is what a table without rows would give.
-    empty_sketch = items.limit(0).agg(*summary)
     return (
-        items.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"))
-        .agg(*summary)
-        .unionByName(empty_sketch, allowMissingColumns=True)
-        .agg(F.expr(top).alias("top"), F.sum("record_count").alias("total_records"))
-        .select(F.inline("top").alias("item_cd", "record_count"), "total_records")
+        items.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(counts.alias("counts"))
+        .select(F.inline("counts").alias("item_cd", "record_count"))
+        .groupBy("item_cd")
+        .agg(F.sum("record_count").alias("record_count"))
+        .withColumn("total_records", items.select(F.count("*")).scalar())
         .where(F.col("record_count") >= 0.75 * min_share * F.col("total_records"))
     )

@@ -104,11 +104,11 @@ def test_a_document_must_be_json_as_a_whole(spark):
     assert dict(parsed.select("body", DOCUMENT.is_object()).collect()) == expected
 
 
-def test_keys_tell_a_missing_folder_from_an_empty_one(spark):
+def test_keys_spell_days_by_feed_and_tell_a_missing_folder_from_an_empty_one(spark):
     keys = {
-        "raw/api-17/dt=2026-01-09/kind=06/data.json": (20260109, "06"),
-        "raw/api-17/dt=20260109/kind=/data.json": (None, ""),
-        "raw/api-10/dt=20260109/subkind=1/data.json": (20260109, None),
+        "raw/feed/dt=2026-01-09/kind=06/data.json": (20260109, None, "06"),
+        "raw/feed/dt=20260109/kind=/data.json": (None, 20260109, ""),
+        "raw/feed/dt=2026-02-30/subkind=1/data.json": (None, None, None),
     }
-    parts = F.struct(key_day_number(), key_code("kind_cd"))
+    parts = F.struct(key_day_number("api-17"), key_day_number("api-10"), key_code("kind_cd"))
     assert results(spark, lambda _: parts, keys, "object_key") == keys

@@ -1,12 +1,14 @@
 """Building, updating and testing the marts."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 from pricelake.gold import snapshots
 from pricelake.gold.checks import mart_checks
 from pricelake.gold.refresh import MARTS, build_marts, refresh_marts, update_daily_mart
 from pricelake.quality.checks import count_violations
+from pricelake.sources.catalog import read_registered
 from tests.builders import bag, day, region_price, shelf_price, table, values
 
 
@@ -68,6 +70,14 @@ def test_a_refresh_leaves_nothing_of_the_earlier_marts(lake):
     assert all(values(lake.read("mart_region_daily"), "created_at"))
 
 
+def test_marts_can_be_built_from_a_catalog_that_is_out_of_date(spark, lake):
+    store(lake, "market_prices", [shelf_price("2026-01-05", 100)])
+    lake.register("outdated", ("market_prices",))
+    store(lake, "market_prices", [shelf_price("2026-01-06", 200)])
+    build_marts(lake, ["mart_region_daily"], partial(read_registered, spark, "outdated"))
+    assert values(lake.read("mart_region_daily"), "avg_price") == [200]
+
+
 def test_every_check_catches_a_planted_fault(spark, lake):
     store(lake, "mart_top_price_drops", [{"ranking": 1}, {"ranking": 1}, {"country_cd": "1"}])
     wrong_month = {"latitude": 1.0, "present_month": 1, "season_month": 2}

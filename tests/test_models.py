@@ -202,6 +202,15 @@ def test_clusters_recover_planted_patterns_at_any_price_level(spark):
     assert {cluster for _, cluster in members} == set(range(6))
 
 
+def k_means_cost(points: np.ndarray, seed: int) -> float:
+    centres = np.random.default_rng(seed).choice(points, 6, replace=False)
+    for _ in range(100):
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        centres = np.array([points[nearest == n].mean(axis=0) for n in set(nearest)])
+    return distances.min(axis=1).sum()
+
+
 def test_products_are_nearest_to_their_own_stored_profile(spark, export, lake):
     members = queries.cluster_price_patterns(spark, export, lake).sort("product_no").toPandas()
     sql = """
@@ -216,6 +225,8 @@ def test_products_are_nearest_to_their_own_stored_profile(spark, export, lake):
 
     assert members.week_count.tolist() == weekly.count(axis=1).tolist()
     assert members.distance.to_numpy() == pytest.approx(distances.min(axis=1))
+    best_of_ten = min(k_means_cost(profiles.to_numpy(), seed) for seed in range(10))
+    assert members.distance.sum() <= 1.5 * best_of_ten
     stored = values(lake.read("cluster_profiles").sort("cluster_id", "week_start"), "log_deviation")
     assert stored == pytest.approx(means.ravel())
 

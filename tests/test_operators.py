@@ -47,11 +47,13 @@ def test_rows_are_numbered_across_ranges(spark, skewed_values):
     assert bag(number_rows(rows, ["group"], [F.desc("value")])) == expected
 
 
-def test_more_copies_than_one_block_get_consecutive_numbers(spark):
-    copies = spark.range(250_001).select(F.lit("same").alias("value"))
+@pytest.mark.usefixtures("many_ranges")
+def test_copies_of_one_row_are_spread_and_get_consecutive_numbers(spark):
+    copies = spark.range(0, 250_001, numPartitions=8).selectExpr("if(id < 0, 'a', 'b') AS value")
     numbered = number_rows(copies, [], ascending("value"))
     summary = numbered.agg(F.count("*"), F.count_distinct("ranking"), F.max("ranking")).first()
     assert summary == (250_001, 250_001, 250_001)
+    assert len(numbered.inputFiles()) > 4
 
 
 def test_top_rows_of_a_group_put_nulls_last(spark):

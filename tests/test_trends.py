@@ -114,7 +114,11 @@ def test_shop_counts_are_within_five_percent(spark, export):
     assert all(abs(row[4] - shops[row[:4]]) <= max(2, 0.05 * shops[row[:4]]) for row in found)
 
 
-def test_the_most_quoted_items_are_all_found_and_no_rare_ones(spark, export):
+@pytest.mark.parametrize("sketches_per_merge", [1, 200])
+def test_the_most_quoted_items_are_found_and_no_rare_ones(
+    spark, export, monkeypatch, sketches_per_merge
+):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", sketches_per_merge)
     sql = "SELECT item_cd, count(*) FROM market_prices WHERE item_cd IS NOT NULL GROUP BY ALL"
     counts = dict(exact(sql, export))
     total = sum(counts.values())
