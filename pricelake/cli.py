@@ -16,6 +16,7 @@ from pricelake.plans.runs import LOADED_TABLES, clean_feed, run_day
 from pricelake.schemas import CLEANED_TABLES, DIMENSIONS
 from pricelake.session import build_session
 from pricelake.sources.documents import day_range
+from pricelake.sources.folders import path_exists
 from pricelake.sources.parquet import read_table
 from pricelake.streaming.silver import refresh_silver
 
@@ -42,7 +43,10 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(build_session(args.master), args.root)
+    spark = build_session(args.master)
+    if not path_exists(spark, args.root):
+        raise SystemExit(f"There is no lake at {args.root}; start one with the adopt command")
+    return Lake(spark, args.root)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -54,7 +58,7 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _adopt(args: argparse.Namespace) -> None:
-    _lake(args).adopt(args.export, *args.tables)
+    Lake(build_session(args.master), args.root).adopt(args.export, *args.tables)
 
 
 def _clean(args: argparse.Namespace) -> None:
@@ -63,7 +67,7 @@ def _clean(args: argparse.Namespace) -> None:
 
 
 def _run_day(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
+    spark = _lake(args).spark
     responses = read_table(spark, args.export, "feed_responses") if args.export else None
     run_day(spark, args.root, args.date, responses).show(truncate=False)
 

@@ -34,8 +34,8 @@ class Json:
         return self.read("string")
 
     def string(self) -> Column:
-        """The value if it is a JSON string, else null."""
-        return F.when(F.schema_of_variant(self.read("variant")) == "STRING", self.text())
+        """The value if it is a JSON string, else null. Nothing else can be read as bytes."""
+        return self.read("binary").cast("string")
 
     def length(self) -> Column:
         """The number of elements if the value is a list, else null."""

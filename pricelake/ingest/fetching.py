@@ -144,10 +144,5 @@ def fetch_and_store(
 
 
 def current_outcomes(logged: DataFrame) -> DataFrame:
-    """One row per request of a log: its one final outcome, or else its last failure.
-
-    Only the failures need ranking, and they have no body to shuffle.
-    """
-    settled = logged.where(F.col("outcome") != FAILED)
-    failures = logged.where(F.col("outcome") == FAILED).join(settled, _REQUEST_KEY, "left_anti")
-    return settled.unionByName(first_per_key(failures, _REQUEST_KEY, [F.desc("fetched_at")]))
+    """One row per request of a log: its final outcome, or else its last failure."""
+    return first_per_key(logged, _REQUEST_KEY, [F.col("outcome") == FAILED, F.desc("fetched_at")])

@@ -41,6 +41,13 @@ class Lake:
         """A table as its folders stand now, so new and vanished partitions are picked up."""
         return self.table(name).read()
 
+    def dimensions(self, *names: str) -> list[DataFrame]:
+        """Dimensions that must exist. Cleaning without one would strip good days of their names."""
+        for name in names:
+            if not self.table(name).exists():
+                raise FileNotFoundError(f"The lake at {self.root} has no {name}; load it first")
+        return [self.read(name) for name in names]
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of each of the tables, empty ones included."""
         counts = {name: self.read(name).selectExpr("count(*) AS row_count") for name in names}

@@ -31,9 +31,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int, name: str = "ranking") -> DataFrame:
-    """The first `k` rows overall, numbered from 1 in a leading column. Only they are numbered."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias(name), "*")
+    """The first `k` rows overall, numbered from 1 in a leading column.
+
+    Only those `k` rows are brought into one partition, where ids count up from 0.
+    """
+    top = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return top.select((F.monotonically_increasing_id() + 1).cast("int").alias(name), "*")
 
 
 def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -44,8 +44,12 @@ def _of_run(responses: DataFrame, run_date: datetime.date, run_mode: str) -> Dat
     return responses.where((F.col("run_date") == run_date) & (F.col("run_mode") == run_mode))
 
 
+def _fetched_on(lake: Lake, run_date: datetime.date) -> DataFrame:
+    return lake.table("fetch_outcomes").read_partitions([(run_date,)])
+
+
 def _requests(lake: Lake, schedule: DataFrame, run_mode: str, cities: Iterable[str]) -> DataFrame:
-    dimensions = map(lake.read, ("code_names", "region_names", "product_tree"))
+    dimensions = lake.dimensions("code_names", "region_names", "product_tree")
     grid = planning.request_grid(schedule, planning.request_targets(*dimensions, cities))
     return planning.as_requests(grid, run_mode)
 
@@ -66,11 +70,11 @@ def fetch_day(
 def clean_feed(lake: Lake, feed: str, days: Days = None) -> None:
     """Clean stored raw days of a feed, by default all. The region feed cleans its newest."""
     if feed == CATEGORY_FEED:
-        load_category_days(lake, lake.raw, lake.read("code_names"), lake.read("region_names"), days)
+        load_category_days(lake, lake.raw, *lake.dimensions("code_names", "region_names"), days)
     elif feed == MARKET_FEED:
-        load_market_days(lake, lake.raw, lake.read("region_names"), lake.read("product_dim"), days)
+        load_market_days(lake, lake.raw, *lake.dimensions("region_names", "product_dim"), days)
     elif feed == REGION_FEED:
-        load_latest_snapshot(lake, lake.raw, lake.read("product_dim"))
+        load_latest_snapshot(lake, lake.raw, *lake.dimensions("product_dim"))
     else:
         raise ValueError(f"Feed {feed} has no cleaning job")
 
@@ -97,7 +101,7 @@ def run_backfill(
     ranges = literal_table(lake.spark, [(run_date, feed, *days)], columns)
     requests = _requests(lake, planning.backfill_schedule(ranges), BACKFILL, cities)
     fetch_and_store(lake.table("fetch_outcomes"), requests, transport, policy)
-    land_responses(lake.raw, _of_run(lake.read("fetch_outcomes"), run_date, BACKFILL), [feed])
+    land_responses(lake.raw, _of_run(_fetched_on(lake, run_date), run_date, BACKFILL), [feed])
     clean_feed(lake, feed, day_range(*days))
 
 
@@ -110,7 +114,7 @@ def run_day(
     table that the run maintains, and for the marts their violations of the data tests.
     """
     lake = Lake(spark, root)
-    responses = lake.read("fetch_outcomes") if responses is None else responses
+    responses = _fetched_on(lake, run_date) if responses is None else responses
     land_responses(lake.raw, _of_run(responses, run_date, SCHEDULED))
     due = {feed: run_date - datetime.timedelta(lag) for feed, lag in planning.CLEAN_LAGS.items()}
     run_concurrently(spark, lambda feed: clean_feed(lake, feed, due.get(feed)), LOADED_TABLES)

@@ -1,7 +1,6 @@
 """External tables in the session's catalog, so that the lake can be queried in SQL by name."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +59,9 @@ def _verify_schema(table: ParquetTable, name: str) -> None:
     spark = table.spark
     described = dict(spark.table(name).dtypes)
     expected = {field.name: field.dataType.simpleString() for field in table.schema}
-    newest_file = max(table.read().inputFiles(), default=None)
-    if newest_file:
-        folders = {column: expected[column] for column in table.partitions}
-        expected = dict(spark.read.parquet(unquote(newest_file)).dtypes) | folders
+    if not table.read().isEmpty():
+        in_folder_names = {column: expected[column] for column in table.partitions}
+        expected = dict(spark.read.parquet(table.path).dtypes) | in_folder_names
     if described != expected:
         differences = sorted(described.items() ^ expected.items())
         raise SchemaMismatchError(f"{name} and its files differ in {differences}")

@@ -186,7 +186,7 @@ def follow_region_documents(
 
 def refresh_silver(lake: Lake) -> None:
     """Clean whatever has landed in the lake's raw store since the last call, and then stop."""
-    codes, regions, products = map(lake.read, ("code_names", "region_names", "product_dim"))
+    codes, regions, products = lake.dimensions("code_names", "region_names", "product_dim")
     followers = {
         CATEGORY_FEED: partial(follow_category_documents, lake, None, codes, regions),
         MARKET_FEED: partial(follow_market_documents, lake, None, regions, products),

@@ -6,6 +6,7 @@ import pytest
 from pricelake.lake import Lake
 from pricelake.session import build_session
 from tests.awkward_export import write_awkward_export
+from tests.builders import dimensions
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,14 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def stocked(spark, lake) -> Lake:
+    """The same lake, with dimensions of one region and one product."""
+    for name, rows in dimensions(spark).items():
+        lake.table(name).overwrite(rows)
+    return lake
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

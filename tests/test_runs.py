@@ -9,7 +9,7 @@ from pricelake import cli
 from pricelake.ingest.fetching import Reply
 from pricelake.plans import runs
 from pricelake.reports.channels import compare_channels
-from tests.builders import day, dimensions, values
+from tests.builders import day, values
 
 RUN_DATE = day("2026-01-13")
 
@@ -42,13 +42,6 @@ def provider():
     return answer
 
 
-@pytest.fixture
-def stocked(spark, lake):
-    for name, rows in dimensions(spark).items():
-        lake.table(name).overwrite(rows)
-    return lake
-
-
 def test_a_daily_run_that_stopped_is_finished_by_running_it_again(
     spark, stocked, provider, monkeypatch
 ):
@@ -84,6 +77,13 @@ def test_a_category_backfill_asks_day_by_day(stocked, provider):
         runs.run_backfill(stocked, RUN_DATE, "api-10", days, provider)
 
 
+def test_jobs_refuse_a_lake_or_dimension_that_is_not_there(lake):
+    with pytest.raises(SystemExit, match="no lake"):
+        cli.main(["refresh-gold", lake.root])
+    with pytest.raises(FileNotFoundError, match="region_names"):
+        runs.clean_feed(lake, "api-17")
+
+
 def test_the_command_line_builds_a_lake_from_an_export(lake, data_root, capsys):
     export = str(data_root / "sf0.001")
     cli.main(["adopt", lake.root, export, "api-17", "product_dim", "region_names"])

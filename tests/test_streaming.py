@@ -155,6 +155,7 @@ def test_a_response_counts_once_in_its_utc_hour(lake, deliver, configure):
     ]
 
 
+@pytest.mark.usefixtures("stocked")
 def test_a_refresh_cleans_what_has_landed_since_the_last(spark, lake):
     for minute, price in enumerate([1, 2]):
         documents = [
