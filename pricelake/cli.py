@@ -6,12 +6,14 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.domain import FEEDS
 from pricelake.gold.refresh import refresh_marts
 from pricelake.lake import Lake
+from pricelake.plans import imports
 from pricelake.plans.runs import LOADED_TABLES, clean_feed, run_day
 from pricelake.schemas import CLEANED_TABLES, DIMENSIONS
 from pricelake.session import build_session
@@ -21,7 +23,10 @@ from pricelake.sources.parquet import read_table
 from pricelake.streaming.silver import refresh_silver
 
 Query = Callable[[SparkSession, str], DataFrame]
+LakeJob = Callable[[Lake, argparse.Namespace], object]
 
+_EXPORT_HELP = "folder with one NAME.parquet per table"
+_TREE_HELP = "folder that holds raw/FEED/dt=DAY/..."
 _QUERY_PACKAGES = "ingest silver gold reports quality sources plans streaming trends models".split()
 
 
@@ -37,89 +42,136 @@ def find_queries() -> dict[str, Query]:
     return queries
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list_queries(_: argparse.Namespace) -> None:
     for name, query in find_queries().items():
         print(f"{name:28} {query.__doc__.splitlines()[0]}")
 
 
-def _lake(args: argparse.Namespace) -> Lake:
-    spark = build_session(args.master)
-    if not path_exists(spark, args.root):
-        raise SystemExit(f"There is no lake at {args.root}; start one with the adopt command")
-    return Lake(spark, args.root)
-
-
-def _query(args: argparse.Namespace) -> None:
-    result = find_queries()[args.name](build_session(args.master), args.export)
+def _run_query(args: argparse.Namespace) -> None:
+    query = find_queries().get(args.name)
+    if query is None:
+        raise SystemExit(f"There is no query {args.name}; see the list command")
+    result = query(build_session(args.master), args.export)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
-def _adopt(args: argparse.Namespace) -> None:
-    Lake(build_session(args.master), args.root).adopt(args.export, *args.tables)
+def _clean(lake: Lake, args: argparse.Namespace) -> None:
+    days = day_range(args.first, args.last or args.first) if args.first else None
+    clean_feed(lake, args.feed, days)
 
 
-def _clean(args: argparse.Namespace) -> None:
-    days = day_range(args.first, args.last or args.first) if args.first else None
-    clean_feed(_lake(args), args.feed, days)
+def _run_day(lake: Lake, args: argparse.Namespace) -> None:
+    responses = read_table(lake.spark, args.export, "feed_responses") if args.export else None
+    run_day(lake.spark, lake.root, args.date, responses).show(truncate=False)
 
 
-def _run_day(args: argparse.Namespace) -> None:
-    spark = _lake(args).spark
-    responses = read_table(spark, args.export, "feed_responses") if args.export else None
-    run_day(spark, args.root, args.date, responses).show(truncate=False)
+def _export_documents(lake: Lake, args: argparse.Namespace) -> None:
+    refused = imports.export_documents(lake, args.tree)
+    if refused:
+        raise SystemExit(f"{refused} documents were left out, as their keys are no safe paths")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pricelake", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    date = datetime.date.fromisoformat
+def _lake_command(
+    commands, name: str, purpose: str, job: LakeJob, starts_lake: bool = False
+) -> argparse.ArgumentParser:
+    """Add a command that runs a job on the lake given as its first argument."""
 
-    def command(name: str, run: Callable, purpose: str, of_lake: bool = True):
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(run=run)
-        if of_lake:
-            subparser.add_argument("root", help="storage root of the lake")
-        return subparser
+    def run(args: argparse.Namespace) -> None:
+        spark = build_session(args.master)
+        if not (starts_lake or path_exists(spark, args.root)):
+            raise SystemExit(f"There is no lake at {args.root}; adopt or import something first")
+        job(Lake(spark, args.root), args)
+
+    parser = commands.add_parser(name, help=purpose, description=purpose)
+    parser.add_argument("root", help="storage root of the lake")
+    parser.set_defaults(run=run)
+    return parser
 
-    command("list", _list, "list the queries", of_lake=False)
 
-    query = command("query", _query, "run a query over an export", of_lake=False)
-    query.add_argument("name", choices=find_queries(), metavar="name")
-    query.add_argument("export", help="folder with one NAME.parquet per table")
+def _add_query_commands(commands) -> None:
+    commands.add_parser("list", help="list the queries").set_defaults(run=_list_queries)
+    query = commands.add_parser("query", help="run a query over an export")
+    query.add_argument("name")
+    query.add_argument("export", help=_EXPORT_HELP)
     query.add_argument("--output", help="new folder to write the result to, in place of showing it")
+    query.set_defaults(run=_run_query)
+
 
-    adopt = command("adopt", _adopt, "bring tables or raw feeds of an export into a lake")
-    adopt.add_argument("export", help="folder with one NAME.parquet per table")
+def _add_import_commands(commands) -> None:
+    command = partial(_lake_command, commands, starts_lake=True)
+    adopt = command(
+        "adopt",
+        "bring tables or raw feeds of an export into a lake",
+        lambda lake, args: lake.adopt(args.export, *args.tables),
+    )
+    adopt.add_argument("export", help=_EXPORT_HELP)
     adopt.add_argument("tables", nargs="*", default=[*FEEDS, *CLEANED_TABLES, *DIMENSIONS])
 
-    daily = command("run-day", _run_day, "land, clean and rebuild the marts for one date")
+    csv = command(
+        "import-csv",
+        "replace a dimension with a CSV file",
+        lambda lake, args: imports.import_csv(lake, args.dimension, args.path),
+    )
+    csv.add_argument("dimension", choices=DIMENSIONS)
+    csv.add_argument("path")
+
+    maps = command(
+        "import-code-maps",
+        "replace the code tables with three JSON maps from code to name",
+        lambda lake, args: imports.import_code_maps(lake, *args.paths),
+    )
+    maps.add_argument("paths", nargs=3, metavar="path", help="class, category and region map")
+
+    command(
+        "import-product-tree",
+        "replace the product tree with JSON files",
+        lambda lake, args: imports.import_product_tree(lake, args.path),
+    ).add_argument("path")
+
+    command(
+        "import-documents",
+        "land a folder tree of raw documents",
+        lambda lake, args: imports.import_documents(lake, args.tree),
+    ).add_argument("tree", help=_TREE_HELP)
+
+
+def _add_job_commands(commands) -> None:
+    command, date = partial(_lake_command, commands), datetime.date.fromisoformat
+    daily = command("run-day", "land, clean and rebuild the marts for one date", _run_day)
     daily.add_argument("date", type=date)
     daily.add_argument("--export", help="take the responses from this export, not from the lake")
 
-    clean = command("clean", _clean, "clean one raw day, a range or all days of a feed")
+    clean = command("clean", "clean one raw day, a range or all days of a feed", _clean)
     clean.add_argument("feed", choices=LOADED_TABLES)
     clean.add_argument("first", type=date, nargs="?")
     clean.add_argument("last", type=date, nargs="?")
 
     command(
         "refresh-silver",
-        lambda args: refresh_silver(_lake(args)),
         "clean whatever has landed since the last refresh",
+        lambda lake, _: refresh_silver(lake),
     )
     command(
         "refresh-gold",
-        lambda args: refresh_marts(_lake(args)).show(truncate=False),
         "rebuild and test the marts",
+        lambda lake, _: refresh_marts(lake).show(truncate=False),
     )
-    return parser
+    command(
+        "export-documents", "write the raw documents out as a folder tree", _export_documents
+    ).add_argument("tree", help=_TREE_HELP)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = argparse.ArgumentParser(prog="pricelake", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_query_commands(commands)
+    _add_import_commands(commands)
+    _add_job_commands(commands)
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pricelake").setLevel(logging.INFO)
     args.run(args)

@@ -10,7 +10,6 @@ from pricelake.operators.frames import stack_labelled
 from pricelake.schemas import CLEANED_TABLES, TABLES
 from pricelake.session import run_concurrently
 from pricelake.sources.catalog import create_namespace, register_table
-from pricelake.sources.csv_files import read_csv_table
 from pricelake.sources.parquet import ParquetTable, read_table
 from pricelake.sources.raw_store import RawStore
 from pricelake.sources.scratch import materialize, scratch_path
@@ -68,13 +67,9 @@ class Lake:
         run_concurrently(self.spark, copy, names)
         return self
 
-    def load_csv(self, name: str, path: str) -> None:
-        """Replace a hand-kept dimension with the rows of a CSV file or folder.
-
-        The file is read in full first, so a faulty one leaves the stored dimension as it was.
-        """
-        table = self.table(name)
-        table.overwrite(materialize(read_csv_table(self.spark, path, table.schema), name))
+    def replace_dimension(self, name: str, rows: DataFrame) -> None:
+        """Replace a dimension. The rows are read first, so a faulty file changes nothing."""
+        self.table(name).overwrite(materialize(rows, name))
 
     def register(self, namespace: str, names: tuple[str, ...] = CLEANED_TABLES) -> None:
         """Make tables queryable in SQL as NAMESPACE.NAME."""

@@ -37,11 +37,16 @@ def _cells(market_prices: DataFrame, hidden_days: tuple[int, ...]) -> DataFrame:
 
 
 def _product_levels(cells: DataFrame) -> DataFrame:
-    """Per product and week: the product's mean log price overall, and its `level` in that week."""
+    """Per product and week: the product's mean log price overall, and its `level` in that week.
+
+    The level leaves out the week's lowest and highest price, where slipped digits end up.
+    """
+    total, count = F.sum("seen"), F.count("seen")
+    trimmed = F.when(count > 2, (total - F.min("seen") - F.max("seen")) / (count - 2))
     weeks = cells.groupBy(_PRODUCT_WEEK).agg(
-        F.sum("seen").alias("total"),
-        F.count("seen").alias("cells"),
-        F.percentile_approx("seen", 0.5, 200).alias("typical"),
+        total.alias("total"),
+        count.alias("cells"),
+        trimmed.otherwise(F.avg("seen")).alias("typical"),
     )
     all_weeks = Window.partitionBy("product_no")
     overall = F.try_divide(F.sum("total").over(all_weeks), F.sum("cells").over(all_weeks))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.domain import REGION_FEED
-from pricelake.schemas import schema_of
+from pricelake.schemas import RAW_DOCUMENTS
 from pricelake.sources.documents import Days, DocumentTable, NoRawDayError, day_numbers
 from pricelake.sources.folders import list_names
 from pricelake.sources.parquet import literal_table
@@ -47,17 +47,21 @@ class DocumentTree:
     spark: SparkSession
     root: str
 
-    def scan(self, feed: str, days: Days = None) -> DataFrame:
+    def read(self, feed: str, days: Days = None) -> DataFrame:
+        """The feed's files of those days or of all, as rows of raw documents."""
         folders = self._day_folders(feed)
         wanted = folders if days is None else folders.keys() & day_numbers(days)
         if not wanted:
-            return literal_table(self.spark, [], schema_of("object_key raw_dt payload"))
+            return literal_table(self.spark, [], RAW_DOCUMENTS)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([folders[day] for day in wanted]).select(
+        return reader.load([folders[day] for day in wanted]).select(
             F.regexp_extract("path", f"/(raw/{feed}/dt=.*)", 1).alias("object_key"),
+            F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("payload"),
         )
-        return DocumentTable(files).scan(feed)
+
+    def scan(self, feed: str, days: Days = None) -> DataFrame:
+        return DocumentTable(self.read(feed, days)).scan(feed)
 
     def latest_day(self, feed: str) -> int:
         folders = self._day_folders(feed)

@@ -158,24 +158,6 @@ def test_csv_gives_back_awkward_text_and_exports_once(spark, tmp_path):
     assert bag(read_csv_table(spark, str(tmp_path / "export"), schema)) == expected
 
 
-def test_a_dimension_loads_from_csv_with_a_byte_order_mark(lake, tmp_path):
-    path = tmp_path / "regions.csv"
-    for name in ("old", "가온벌"):
-        path.write_text(f"country_cd,country_nm\r\n0101,{name}\r\n", encoding="utf-8-sig")
-        lake.load_csv("region_names", str(path))
-    assert values(lake.read("region_names")) == [("0101", "가온벌")]
-
-
-def test_a_bad_csv_file_fails_and_leaves_the_dimension_as_it_was(lake, tmp_path):
-    path = tmp_path / "regions.csv"
-    path.write_text("country_cd,country_nm\n1,North\n")
-    lake.load_csv("region_names", str(path))
-    path.write_text("country_nm,country_cd\nSouth,2\n")
-    with pytest.raises(Py4JJavaError):
-        lake.load_csv("region_names", str(path))
-    assert values(lake.read("region_names")) == [("1", "North")]
-
-
 def test_code_maps_are_read_from_objects_whose_names_are_data(spark, tmp_path):
     path = tmp_path / "map.json"
     path.write_text(json.dumps({"01": "가온벌", "a.b": "Hill", "02": "Hill"}, indent=1))
