@@ -9,7 +9,7 @@ from pricelake.ingest import planning
 from pricelake.ingest.fetching import current_outcomes
 from pricelake.ingest.landing import REGION_TAG, keyed_eco_responses, land_responses, landing_audit
 from pricelake.ingest.recordings import replay_fetches
-from pricelake.ingest.validation import judge_responses
+from pricelake.ingest.validation import validate_responses
 from pricelake.lake import Lake
 from pricelake.sources.documents import exported_documents
 from pricelake.sources.parquet import read_table, read_tables
@@ -81,7 +81,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded response passes its feed's validation, and why."""
-    verdicts = judge_responses(_responses(spark, data_dir))
+    verdicts = validate_responses(_responses(spark, data_dir))
     return verdicts.select("response_id", "feed", "accepted", "reason").distinct()
 
 

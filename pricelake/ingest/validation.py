@@ -37,7 +37,7 @@ def _region_reason() -> Column:
     return F.when(DOCUMENT["price"].length() > 0, "ok").otherwise("missing_data")
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def validate_responses(responses: DataFrame) -> DataFrame:
     """Parse each body and add `reason` and `accepted` under the rule of the response's feed.
 
     A "no data" answer is accepted, so that an empty day is told from a missing one. Any other
@@ -67,4 +67,4 @@ def accepted_responses(responses: DataFrame, feed: str) -> DataFrame:
     Copies of a response are collapsed first, within each task, so that they are parsed only once.
     """
     each_once = responses.where(F.col("feed") == feed).distinct()
-    return judge_responses(each_once).where("accepted")
+    return validate_responses(each_once).where("accepted")

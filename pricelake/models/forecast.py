@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import clip, middle
 from pricelake.models.evaluation import log_error, mean_errors
-from pricelake.operators.frames import cached, join_groups, not_null, priced
+from pricelake.operators.frames import join_groups, not_null, priced
 from pricelake.sources.scratch import materialize
 from pricelake.trends.series import REGION_SERIES, region_day_prices
 
@@ -40,7 +40,7 @@ def _series_weeks(market_prices: DataFrame, cutoff: datetime.date | None) -> Dat
     """One row per series and `week`, counted so that week 0 starts the day after the cutoff.
 
     Every series gets a week 0, priced or not, so that later days have no say even in which series
-    make up a product's average.
+    make up a product's average. Partitioning by series here also serves the windows that follow.
     """
     days = region_day_prices(market_prices)
     week = F.floor((F.datediff("res_dt", F.lit(cutoff)) - 1) / _WEEK_DAYS)
@@ -113,12 +113,12 @@ def forecast_after(
         "features", clip(F.log("price") - F.col("anchor"), _MAX_MOVE).alias("label")
     )
     wanted = cases.where("week = 0")
-    with cached(training):
-        if training.agg(F.stddev("label")).first()[0]:
-            regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
-            predicted = regression.fit(training).transform(wanted)
-        else:
-            predicted = wanted.withColumn("prediction", F.lit(0.0))
+    has_moves_to_learn_from = bool(training.agg(F.stddev("label")).first()[0])
+    if has_moves_to_learn_from:
+        regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
+        predicted = regression.fit(training).transform(wanted)
+    else:
+        predicted = wanted.withColumn("prediction", F.lit(0.0))
     forecast = F.exp(F.col("anchor") + clip(F.col("prediction"), _MAX_MOVE))
     return predicted.select(
         *REGION_SERIES,

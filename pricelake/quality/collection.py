@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.domain import SCHEDULED
 from pricelake.ingest.planning import LEAF_CODES
-from pricelake.ingest.validation import judge_responses
+from pricelake.ingest.validation import validate_responses
 from pricelake.operators.frames import distinct_values, join_groups, not_null
 
 _REQUEST_CODES = ("country_cd", *LEAF_CODES)
@@ -18,7 +18,7 @@ def unanswered_requests(plan: DataFrame, responses: DataFrame) -> DataFrame:
     """
     key = ("run_date", "feed", *_REQUEST_CODES)
     answers = (
-        judge_responses(responses.where(F.col("run_mode") == SCHEDULED))
+        validate_responses(responses.where(F.col("run_mode") == SCHEDULED))
         .select("*", "request.*")
         .groupBy(*key)
         .agg(

@@ -169,6 +169,7 @@ class TableSpec:
 
 BY_MONTH = ("year", "month")
 BY_DAY = ("year", "month", "dt")
+BY_SURVEY_DAY = ("year", "month", "res_dt")
 
 _CALENDAR = "res_dt week_of_year weekday_num weekday_nm weekend_yn"
 _MART_CALENDAR = "res_dt year month week_of_year weekday_nm weekend_yn"
@@ -280,6 +281,8 @@ TABLES: dict[str, TableSpec] = {
     "mart_eco_stats": TableSpec("gold/eco_stats", ECO_STATS, BY_MONTH, ("res_dt",)),
     "mart_item_record_counts": TableSpec("gold/item_record_counts", ITEM_RECORD_COUNTS),
     "mart_checks": TableSpec("gold/checks", schema_of("mart check_name violations passed")),
+    # The streamed channel mart is split further, so that a late price rewrites one day only.
+    "live_channel_daily": TableSpec("gold/live_channel_daily", CHANNEL_DAILY, BY_SURVEY_DAY),
     "latest_quotes": TableSpec("gold/latest_quotes", LATEST_QUOTES),
     "shop_sketches": TableSpec("gold/shop_sketches", SHOP_SKETCHES, BY_MONTH),
     "model_errors": TableSpec("models/errors", MODEL_ERRORS, ("model",)),

@@ -100,7 +100,9 @@ class ParquetTable:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         declared = rows.selectExpr(*self.schema.names)
-        return declared.hint("rebalance", *self.partitions) if self.partitions else declared
+        if not self.partitions:
+            return declared
+        return declared.hint("rebalance", *self.partitions, *self.sort_by)
 
     def _write_and_list(self, rows: DataFrame, mode: str) -> list[Partition]:
         seen = Observation()

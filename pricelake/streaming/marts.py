@@ -7,7 +7,7 @@ from pricelake.functions.numbers import direction_of
 from pricelake.gold.refresh import stamped
 from pricelake.gold.statistics import CHANNEL_DAILY_KEY, channel_prices, record_count
 from pricelake.lake import Lake
-from pricelake.schemas import BY_MONTH, LATEST_QUOTES
+from pricelake.schemas import BY_SURVEY_DAY, LATEST_QUOTES
 from pricelake.streaming.batches import StreamJob
 from pricelake.trends.series import SHELF_SERIES, shelf_day_prices
 
@@ -43,16 +43,16 @@ def _channel_daily(market_totals: DataFrame) -> DataFrame:
 
 
 def follow_channel_daily(lake: Lake, market_prices: DataFrame) -> None:
-    """Bring the daily channel mart up to date with a stream of shelf prices.
+    """Bring the lake's `live_channel_daily` up to date with a stream of shelf prices.
 
     An exact count of markets needs their names, so each batch is reduced to totals per market.
-    The months that it touches are then added up again from the totals of all batches.
+    The days that it touches are then added up again from the totals of all batches.
     """
     job = StreamJob(lake, "channel-daily")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = job.accumulate(_market_totals(batch), batch_id, *BY_MONTH)
-        lake.table("mart_channel_daily").replace_partitions(stamped(_channel_daily(totals)))
+        totals = job.accumulate(_market_totals(batch), batch_id, *BY_SURVEY_DAY)
+        lake.table("live_channel_daily").replace_partitions(stamped(_channel_daily(totals)))
 
     job.drain(market_prices.select(*CHANNEL_INPUT), apply_batch)
 

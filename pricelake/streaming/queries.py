@@ -48,7 +48,7 @@ def stream_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "market_prices").select(*marts.CHANNEL_INPUT)
     lake = Lake.scratch(spark)
     marts.follow_channel_daily(lake, replay(prices))
-    return lake.read("mart_channel_daily").drop("created_at")
+    return lake.read("live_channel_daily").drop("created_at")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,16 +31,19 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def each_export(request, data_root, tmp_path_factory) -> str:
-    """A sample export as it is, and one with every oddity that the feeds can have."""
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
+@pytest.fixture(scope="session")
+def awkward_export(data_root, tmp_path_factory) -> str:
+    """A small export with every oddity that the feeds can have."""
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_export(data_root / "sf0.001", folder)
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def each_export(request, data_root, awkward_export) -> str:
+    return str(data_root / "sf0.01") if request.param == "sample" else awkward_export
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -14,7 +14,7 @@ from pricelake.ingest.fetching import (
     fetch_requests,
 )
 from pricelake.ingest.landing import keyed_eco_responses, land_responses, landing_audit
-from pricelake.ingest.validation import judge_responses
+from pricelake.ingest.validation import validate_responses
 from pricelake.sources.document_tree import DocumentTree
 from tests.builders import (
     at,
@@ -149,7 +149,8 @@ def test_each_feed_has_its_own_rule(spark, run_mode):
     ]
     rows = [response(1, feed, body, run_mode=run_mode) for feed, body, _, _ in cases]
     rows.append(response(1, "api-13", {}, http_status=None))
-    verdicts = values(judge_responses(table(spark, "feed_responses", rows)), "reason", "accepted")
+    validated = validate_responses(table(spark, "feed_responses", rows))
+    verdicts = values(validated, "reason", "accepted")
     assert verdicts == [*(case[2:] for case in cases), ("http_error", False)]
 
 

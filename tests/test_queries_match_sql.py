@@ -3,8 +3,10 @@
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.cli import find_queries
+from pricelake.streaming.batches import replay
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = find_queries()
@@ -21,6 +23,16 @@ def test_query_matches_its_sql(spark, each_export, name):
     assert_same_table(result.toArrow(), run_sql(sql_of(name), each_export))
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_stream_matches_its_sql_in_any_order_of_arrival(spark, awkward_export, monkeypatch, name):
+    def shuffled_replay(history):
+        return replay(history.coalesce(1).sortWithinPartitions(F.rand(5)), batches=5)
+
+    monkeypatch.setattr("pricelake.streaming.queries.replay", shuffled_replay)
+    result = QUERIES[name](spark, awkward_export)
+    assert_same_table(result.toArrow(), run_sql(sql_of(name), awkward_export))
+
+
 def test_only_approximate_and_fitted_queries_lack_sql():
     assert {name for name in QUERIES if not sql_of(name)} == {
         "approx_market_coverage",

@@ -2,6 +2,8 @@
 
 import datetime
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -94,6 +96,11 @@ def test_the_command_line_builds_a_lake_from_an_export(lake, data_root, capsys):
     assert not lake.read("mart_channel_daily").isEmpty()
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*(\w+)\*\*", text, re.MULTILINE) == list(cli.find_queries())
+
+
 def test_the_command_line_lists_and_runs_queries(spark, data_root, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.find_queries())

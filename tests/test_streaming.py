@@ -126,7 +126,7 @@ def test_markets_are_counted_once_across_batches(lake, deliver):
         [shelf_price("2025-12-31", None)],
     ):
         deliver(marts.follow_channel_daily, "market_prices", rows)
-    mart = lake.read("mart_channel_daily").sort("res_dt")
+    mart = lake.read("live_channel_daily").sort("res_dt")
     assert values(mart, "avg_price", "record_count", "market_count") == [(200, 3, 2), (7, 1, 1)]
 
 
