@@ -121,5 +121,5 @@ def load_category_days(
     rows = clean_category_prices(source.scan(CATEGORY_FEED, days), code_names, region_names, tally)
     written = lake.table("category_prices").replace_partitions(rows)
     load = CategoryLoad([dt for *_, dt in written], tally.get["unpriced"])
-    log.info("Loaded %d category days; dropped %d unpriced rows", len(written), load.unpriced_rows)
+    log.info("Dropped %d category rows for lack of a price", load.unpriced_rows)
     return load

@@ -1,5 +1,6 @@
 """External tables in the session's catalog, so that the lake can be queried in SQL by name."""
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_columns(spark: SparkSession, name: str) -> list[str]:
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)} AS JSON").first()[0]
+    return json.loads(description).get("partition_columns", [])
+
+
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create the namespace unless it exists."""
     spark.sql(
@@ -76,7 +82,7 @@ def sync_partitions(spark: SparkSession, name: str, drop_vanished: bool = False)
 def read_registered(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """A registered table, after its partitions have been brought in line with its folders."""
     name = f"{namespace}.{table}"
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+    if _partition_columns(spark, name):
         sync_partitions(spark, name, drop_vanished=True)
     spark.catalog.refreshTable(name)
     return spark.table(name)
@@ -85,13 +91,9 @@ def read_registered(spark: SparkSession, namespace: str, table: str) -> DataFram
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:
     """The partitions that the catalog lists at this moment, as typed columns."""
     values = F.str_to_map("partition", F.lit("/"), F.lit("="))
-    return spark.sql(f"SHOW PARTITIONS {_identifier(name)}").select(
-        [
-            values[column.name].try_cast(column.dataType).alias(column.name)
-            for column in spark.catalog.listColumns(name)
-            if column.isPartition
-        ]
-    )
+    types = dict(spark.table(name).dtypes)
+    typed = [values[c].try_cast(types[c]).alias(c) for c in _partition_columns(spark, name)]
+    return spark.sql(f"SHOW PARTITIONS {_identifier(name)}").select(typed)
 
 
 def partition_sizes(spark: SparkSession, name: str) -> DataFrame:

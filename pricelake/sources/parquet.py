@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema and partition-wise replacement."""
 
 import datetime
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from pricelake.schemas import RAW_DOCUMENTS, TABLES
 from pricelake.sources.folders import path_exists
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[int | str | datetime.date | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -64,6 +67,7 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         self._write(self._arrange(rows), "overwrite", "static")
+        log.info("Rewrote %s", self.path)
 
     def append(self, rows: DataFrame) -> list[Partition]:
         """Add the rows to the table, and list the partitions that got any."""
@@ -108,7 +112,9 @@ class ParquetTable:
         seen = Observation()
         partitions = F.sort_array(F.collect_set(F.struct(*self.partitions))).alias("partitions")
         self._write(self._arrange(rows).observe(seen, partitions), mode, "dynamic")
-        return [tuple(partition) for partition in seen.get["partitions"]]
+        written = [tuple(partition) for partition in seen.get["partitions"]]
+        log.info("Wrote %d partitions of %s (%s)", len(written), self.path, mode)
+        return written
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         if self.sort_by:
