@@ -36,7 +36,11 @@ def _cases(region_prices: DataFrame) -> DataFrame:
 
 
 def _with_features(cases: DataFrame) -> DataFrame:
-    """What a series did before each case, and the same averaged over its product's regions."""
+    """Which way a series and its product went lately, and how far the series has run ahead.
+
+    A lead is measured against the product's other regions only. Snapshots are unevenly spaced, so
+    the size of a product-wide move would mean something else after every holiday.
+    """
     series = Window.partitionBy(*REGION_SERIES).orderBy("dt")
 
     def mean_of_last(snapshots: int, value: Column) -> Column:
@@ -44,22 +48,21 @@ def _with_features(cases: DataFrame) -> DataFrame:
 
     direction, price = F.col("actual_tp"), F.col("log_price")
     sign = F.when(direction == ROSE, 1.0).when(direction == FELL, -1.0).otherwise(0.0)
-    held = (direction == LEVEL).cast("double") - 1 / len(CHANCES)
-    history = {
-        "last_sign": mean_of_last(1, sign),
-        "recent_sign": mean_of_last(5, sign),
-        "last_held": mean_of_last(1, held),
-        "often_held": mean_of_last(20, held),
-        "above_recent": clip(mean_of_last(1, price) - mean_of_last(3, price), _MAX_MOVE),
-        "above_usual": clip(mean_of_last(1, price) - mean_of_last(10, price), _MAX_MOVE),
+    held = mean_of_last(1, (direction == LEVEL).cast("double")) - 1 / len(CHANCES)
+    signs = {f"sign_{n}": mean_of_last(n, sign) for n in (1, 5)}
+    leads = {
+        f"lead_{n}": clip(mean_of_last(1, price) - mean_of_last(n, price), _MAX_MOVE)
+        for n in (3, 10)
     }
-    described = cases.withColumns(history)
-    product = ["dt", "product_no"]
-    product_wide = described.groupBy(product).agg(*[F.avg(n).alias(f"all_{n}") for n in history])
-    features = [F.zeroifnull(column) for name in history for column in (name, f"all_{name}")]
-    return join_groups(described, product_wide, product).select(
-        "dt", "country_cd", "product_no", "actual_tp", F.array(*features).alias("features")
-    )
+    described, product = cases.withColumns({**signs, **leads, "held": held}), ["dt", "product_no"]
+    means = described.groupBy(product).agg(*[F.avg(n).alias(f"all_{n}") for n in signs | leads])
+    features = [
+        F.col("held"),
+        *[F.col(column) for name in signs for column in (name, f"all_{name}")],
+        *[F.col(name) - F.col(f"all_{name}") for name in leads],
+    ]
+    vector = F.array(*map(F.zeroifnull, features)).alias("features")
+    return join_groups(described, means, product).select("dt", *REGION_SERIES, "actual_tp", vector)
 
 
 def predict_newest_snapshot(region_prices: DataFrame) -> DataFrame:

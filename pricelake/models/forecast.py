@@ -80,20 +80,23 @@ def _with_past(weeks: DataFrame) -> DataFrame:
     )
 
 
-def _cases(weeks: DataFrame, cutoff: datetime.date | None, every_day: bool) -> DataFrame:
-    """One row per series and day, with its price if it has one, and its `features`."""
+def _with_product_past(weeks: DataFrame) -> DataFrame:
+    """Add the means of the past weeks over each product's regions; they also fill the gaps."""
     product, past = ["product_no", "week"], _PAST_WEEKS.values()
-    product_wide = weeks.groupBy(product).agg(*[F.avg(name).alias(f"all_{name}") for name in past])
-    shapes = [F.zeroifnull(f"all_{name}") for name in past]
-    shapes += [F.coalesce(name, f"all_{name}", F.lit(0.0)) for name in past]
+    means = weeks.groupBy(product).agg(*[F.zeroifnull(F.avg(n)).alias(f"all_{n}") for n in past])
+    filled = {name: F.coalesce(name, f"all_{name}") for name in past}
+    return join_groups(weeks, means, product).withColumns(filled)
+
 
+def _cases(weeks: DataFrame, cutoff: datetime.date | None, every_day: bool) -> DataFrame:
+    """One row per series and day, with its price if it has one, and its `features`."""
+    shapes = [F.col(column) for name in _PAST_WEEKS.values() for column in (name, f"all_{name}")]
     before_week = F.date_add(F.lit(cutoff), (F.col("week") * _WEEK_DAYS).cast("int"))
     whole_week = F.sequence(before_week + 1, before_week + _WEEK_DAYS)
     dates = F.when(F.lit(every_day) & (F.col("week") == 0), whole_week)
     ahead = F.datediff("res_dt", before_week) / _WEEK_DAYS
     return (
-        join_groups(weeks, product_wide, product)
-        .withColumn("res_dt", F.explode(F.coalesce(dates, F.map_keys("days"))))
+        weeks.withColumn("res_dt", F.explode(F.coalesce(dates, F.map_keys("days"))))
         .withColumn("price", F.try_element_at("days", "res_dt"))
         .withColumn("features", array_to_vector(F.array(*shapes, *[s * ahead for s in shapes])))
     )
@@ -107,8 +110,8 @@ def forecast_after(
     By default only the days that turned out to have a price are returned, to measure the error.
     With `every_day`, all seven are, which is how to forecast from the newest day.
     """
-    weeks = materialize(_with_past(_series_weeks(market_prices, cutoff)), "series-weeks")
-    cases = _cases(weeks, cutoff, every_day)
+    weeks = _with_product_past(_with_past(_series_weeks(market_prices, cutoff)))
+    cases = _cases(materialize(weeks, "series-weeks"), cutoff, every_day)
     training = cases.where("week < 0").select(
         "features", clip(F.log("price") - F.col("anchor"), _MAX_MOVE).alias("label")
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.models import queries
-from pricelake.models.direction import predict_newest_snapshot
+from pricelake.models.direction import direction_errors, predict_newest_snapshot
 from pricelake.models.forecast import forecast_after, holdout_cutoff
 from pricelake.models.identities import item_groups
 from pricelake.models.imputation import estimate_blank_prices
@@ -136,6 +136,12 @@ def test_direction_chances_beat_the_earlier_shares(spark, data_root, lake):
     assert ratio < 1 and error_ratio(lake) == pytest.approx(ratio)
 
 
+def test_direction_chances_hold_up_when_series_have_gaps(spark, data_root):
+    prices = read_table(spark, str(data_root / "sf0.1"), "region_prices")
+    errors = direction_errors(predict_newest_snapshot(prices.sample(0.66, seed=1))).first()
+    assert errors.model_error < errors.baseline_error
+
+
 def test_the_newest_snapshot_does_not_reach_its_own_chances(spark, export):
     prices = read_table(spark, export, "region_prices")
     is_newest = F.col("dt") == prices.agg(F.max("dt")).first()[0]
