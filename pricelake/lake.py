@@ -55,13 +55,14 @@ class Lake:
     def adopt(self, data_dir: str, *names: str) -> "Lake":
         """Bring tables of an export into the lake's layout, and return the lake.
 
-        A table replaces the lake's own. The name of a feed stands for that feed's raw documents.
+        A table that the lake already has rows of is left alone, so adopting can be repeated. The
+        name of a feed stands for that feed's raw documents.
         """
 
         def copy(name: str) -> None:
             if name in FEEDS:
                 self.raw.land(name, read_table(self.spark, data_dir, "raw_documents"))
-            else:
+            elif not self.table(name).exists() or self.read(name).isEmpty():
                 self.table(name).overwrite(read_table(self.spark, data_dir, name))
 
         run_concurrently(self.spark, copy, names)

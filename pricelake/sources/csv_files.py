@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pricelake.functions.text import blank_to_null
+from pricelake.sources.folders import require_replaceable
 
 # Quotes are escaped by doubling them, and outer spaces belong to the value.
 _DIALECT = {
@@ -33,6 +34,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, replacing the earlier export."""
+    require_replaceable(rows.sparkSession, path, r"part-.*\.csv")
     columns = [
         blank_to_null(field.name).alias(field.name)
         if isinstance(field.dataType, StringType)

@@ -1,7 +1,12 @@
 """Looking at folders on any file system that Spark can read, without listing the files below."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# The markers, checksums and staging folders that Spark leaves beside its output.
+_BOOKKEEPING = r"_.*|\..*\.crc|\.spark-staging-.*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,3 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+
+
+def require_replaceable(spark: SparkSession, folder: str, content: str) -> None:
+    """Refuse a folder that holds more than an earlier result, since an overwrite empties it.
+
+    `content` is the pattern of that result's own files or partition folders.
+    """
+    for name in list_names(spark, folder):
+        if not re.fullmatch(f"{content}|{_BOOKKEEPING}", name):
+            raise FileExistsError(f"Not replacing {folder}: {name} is no part of an earlier result")

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelake.schemas import RAW_DOCUMENTS, TABLES
-from pricelake.sources.folders import path_exists
+from pricelake.sources.folders import path_exists, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,8 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
+        content = f"{self.partitions[0]}=.*" if self.partitions else r"part-.*\.parquet"
+        require_replaceable(self.spark, self.path, content)
         self._write(self._arrange(rows), "overwrite", "static")
         log.info("Rewrote %s", self.path)
 

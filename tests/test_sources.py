@@ -62,6 +62,26 @@ def test_overwriting_replaces_everything_whatever_the_session_prefers(spark, lak
     assert values(lake.read("market_prices"), "price") == [2]
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, lake):
+    notes = Path(lake.table("market_prices").path, "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    rows = prices(spark, ("2026-01-01", 1))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        lake.table("market_prices").overwrite(rows)
+    for target in (notes.parent, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv_table(rows, str(target))
+    assert notes.read_text() == "keep me"
+
+
+def test_adopting_an_export_leaves_existing_history_alone(spark, lake, data_root):
+    lake.table("market_prices").overwrite(prices(spark, ("2026-02-01", 1)))
+    lake.adopt(str(data_root / "sf0.001"), "market_prices", "region_names")
+    assert values(lake.read("market_prices"), "price") == [1]
+    assert not lake.read("region_names").isEmpty()
+
+
 def test_only_a_missing_table_reads_as_empty(lake):
     assert lake.read("region_names").isEmpty()
     folder = Path(lake.table("region_names").path)
