@@ -1,5 +1,7 @@
 """The market feed: one shelf price per day, region, market and product."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from pricelake.operators.cleaning import add_calendar, assemble_dates, file_unde
 from pricelake.operators.frames import conform_columns, decode_codes
 from pricelake.schemas import MARKET_PRICES
 from pricelake.silver.products import enrich_by_product_key
-from pricelake.sources.documents import Days, DocumentSource, path_columns
+from pricelake.sources.documents import Days, DocumentSource, day_numbers, path_columns
+
+log = logging.getLogger(__name__)
 
 
 def market_elements(*fields: str) -> Column:
@@ -78,5 +82,9 @@ def load_market_days(
 
     Every day that occurs among the new rows is replaced as a whole; other days are not touched.
     """
+    days = None if days is None else day_numbers(days)
     rows = clean_market_prices(source.scan(MARKET_FEED, days), region_names, product_dim)
-    return [dt for *_, dt in lake.table("market_prices").replace_partitions(rows)]
+    replaced = [dt for *_, dt in lake.table("market_prices").replace_partitions(rows)]
+    if days is not None and (unasked := set(replaced).difference(days)):
+        log.warning("Elements dated outside their raw day replaced the days %s", sorted(unasked))
+    return replaced

@@ -101,6 +101,13 @@ def test_shelf_prices_are_filed_by_survey_day_and_keep_their_gaps(spark, lake):
     )
 
 
+def test_replacing_a_day_that_was_not_asked_for_is_warned_of(spark, lake, caplog):
+    documents = source(spark, {market_key("2026-01-09"): [market_element("1/9", "2", yyyy=None)]})
+    dims = dimensions(spark)
+    load_market_days(lake, documents, dims["region_names"], dims["product_dim"], day("2026-01-09"))
+    assert "replaced the days [20250109]" in caplog.text
+
+
 def test_each_branch_of_the_newest_raw_day_is_filed_whole(spark, lake):
     elements = [
         region_element("2026-01-09", ["1", "0"]),
