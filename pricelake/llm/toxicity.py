@@ -5,6 +5,7 @@ unless all of its sentences are harmless, which is their noisy-or. Fitting that
 yields sentence scores, although no sentence was ever labelled.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +24,9 @@ STEM_LETTERS = 5
 
 _SCORES = "score double, offending array<struct<start long, end long, score double>>"
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-# The G statistic that a term unrelated to the label exceeds about once in a thousand times.
-_MIN_EVIDENCE = 10.8
-_NEGLIGIBLE_WEIGHT = 0.5
+_NEGLIGIBLE_WEIGHT = 0.1
+# The log odds of a sentence before any evidence, towards which the fitted bias is pulled.
+_PRIOR_BIAS = -4.0
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -121,7 +122,10 @@ class ToxicityModel:
 
 
 def _suspect_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) -> pa.Table:
-    """The terms that most clearly favour toxic documents, by the G test of independence."""
+    """The terms that most clearly favour toxic documents, by the G test of independence.
+
+    Among n terms, one reaches a G of 2 ln n by chance alone, so that is the least which counts.
+    """
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
@@ -134,13 +138,15 @@ def _suspect_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) ->
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
+    counts = materialize(counts.where("toxic + clean >= 2"), "term-counts")
+    least = 2 * math.log(max(counts.count(), 2))
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     evidence = sum(
         surprise(F.col(name), total * share) + surprise(total - F.col(name), total * (1 - share))
         for name, total in (("toxic", toxic), ("clean", clean))
     )
     favoured = counts.where((F.col("toxic") >= 2) & (F.col("toxic") > toxic * share))
-    ranked = favoured.withColumn("evidence", evidence).where(F.col("evidence") >= _MIN_EVIDENCE)
+    ranked = favoured.withColumn("evidence", evidence).where(F.col("evidence") >= least)
     return ranked.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
 
 
@@ -175,27 +181,28 @@ class _Bags:
             self.labels, self.documents[hits], self.sentences[hits], renumbered[self.terms[hits]]
         )
 
-    def fit(self, start: np.ndarray, importance: np.ndarray, sparsity: float) -> np.ndarray:
+    def fit(self, start: np.ndarray, importance: np.ndarray, ridge: float) -> np.ndarray:
         """Maximise the noisy-or likelihood over (roots of the weights, bias, log of the leak).
 
-        Squaring keeps the weights from going negative, so that no word can excuse an insult, and
-        turns the penalty into one on their sum, which drives needless weights to zero.
+        Squaring keeps the weights from going negative, so that no word can excuse an insult. The
+        ridge penalty spreads weight over all terms that explain a document, rather than just one.
         """
         _, firsts, instances = np.unique(self.sentences, return_index=True, return_inverse=True)
         owners, toxic = self.documents[firsts], self.labels == 1
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             roots, bias, leak = point[:-2], point[-2], np.exp(min(point[-1], 10.0)) + 1e-9
-            margins = bias + np.bincount(instances, (roots**2)[self.terms], len(owners))
+            weights, drift = roots**2, bias - _PRIOR_BIAS
+            margins = bias + np.bincount(instances, weights[self.terms], len(owners))
             softened = np.logaddexp(0, margins)
             hazards = leak + np.bincount(owners, softened, len(toxic))
             chances = -np.expm1(-hazards)
             loss = importance @ np.where(toxic, -np.log(chances), hazards)
             by_hazard = importance * np.where(toxic, 1 - 1 / chances, 1.0)
             by_margin = by_hazard[owners] * np.exp(margins - softened)
-            by_weight = np.bincount(self.terms, by_margin[instances], len(roots)) + sparsity
-            gradient = [*(2 * roots * by_weight), by_margin.sum() + bias + 4, by_hazard.sum() * leak]
-            return loss + sparsity * (roots @ roots) + (bias + 4) ** 2 / 2, np.array(gradient)
+            by_weight = np.bincount(self.terms, by_margin[instances], len(roots)) + ridge * weights
+            gradient = np.r_[2 * roots * by_weight, by_margin.sum() + drift, by_hazard.sum() * leak]
+            return loss + (ridge * (weights @ weights) + drift**2) / 2, gradient
 
         return minimise(objective, start, max_steps=300)
 
@@ -207,7 +214,7 @@ def fit_toxicity_model(
     max_rows: int = 12_000,
     max_chars: int = 48_000_000,
     max_terms: int = 5_000,
-    sparsity: float = 0.3,
+    ridge: float = 0.1,
 ) -> ToxicityModel:
     """Learn offending terms and their weights from `labels` of (doc_id, 0 or 1).
 
@@ -228,9 +235,10 @@ def fit_toxicity_model(
     lexicon = pa.array(suspects["term"].to_pylist(), pa.large_string())
     bags = _Bags.collect(rows, lexicon)
     importance = sample.weights(bags.labels)
-    point = bags.fit(np.append(np.full(len(lexicon), 0.5), [-4.0, -4.0]), importance, sparsity)
+    start = np.append(np.full(len(lexicon), 0.5), [_PRIOR_BIAS, _PRIOR_BIAS])
+    point = bags.fit(start, importance, ridge)
     kept = point[:-2] ** 2 > _NEGLIGIBLE_WEIGHT
-    point = bags.only(kept).fit(point[np.append(kept, [True, True])], importance, sparsity)
+    point = bags.only(kept).fit(point[np.append(kept, [True, True])], importance, ridge)
     return ToxicityModel(lexicon.filter(kept), point[:-2] ** 2, point[-2], np.exp(point[-1]))
 
 
