@@ -5,10 +5,10 @@ the two terminals. Edges between blocks that are adjacent, or close in the docum
 costly to label them differently. The minimum cut is then the best labelling of the whole page.
 """
 
+import itertools
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,22 +18,10 @@ from pricelake.llm.columns import add_text_columns, whole_text
 from pricelake.llm.fitting import fit_logistic
 from pricelake.llm.html_blocks import Block, Element, Page, parse_page
 from pricelake.llm.min_cut import source_side
+from pricelake.llm.page_regions import Regions
 from pricelake.llm.sampling import bounded_sample
 from pricelake.llm.texts import Texts
 
-# Tags, and words in class, id or role, by which pages commonly mark their parts.
-BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot "
-    "footer login menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "recommended related replies reply respond responses share sharing side sidebar signup social "
-    "sponsor sponsored subscribe tags toolbar widget".split()
-)
-HEADER_NAMES = frozenset("head header masthead topbar".split())
-ARTICLE_NAMES = frozenset("article entry post story".split())
-CONTENT_NAMES = frozenset("content main".split())
-
 # What the classifier sees of a block, with the weights that fitting starts from.
 PRIOR_WEIGHTS = {
     "bias": -2.0,
@@ -52,96 +40,13 @@ _ADJACENCY, _SIBLINGS = 0.8, 0.6
 _UNITS_PER_LOG_ODDS = 100
 _FAR_APART = 8
 
-_CONTAINER_TAGS = frozenset(["", "article", "body", "div", "main", "section", "td"])
 _LEGAL_NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)")
 _LONG_BLOCK = 400
 
 
-def _within(page: Page, tops: Iterable[Element]) -> set[Element]:
-    """The given elements and everything inside them."""
-    inside = set(tops)
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _prose_sizes(page: Page, blocks: Iterable[Block]) -> Counter:
-    """How much text outside links each element holds of the given blocks."""
-    sizes = Counter()
-    for block in blocks:
-        sizes[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(page.elements[1:]):
-        if element in sizes:
-            sizes[element.parent] += sizes[element]
-    return sizes
-
-
-def _marked_boilerplate(page: Page) -> set[Element]:
-    """What the markup calls boilerplate, except a wrapper around the headline and most text."""
-    sizes, headed = _prose_sizes(page, page.blocks), set()
-    for element in page.elements:
-        around = element if element.tag in ("h1", "main") else None
-        while around and around not in headed:
-            headed.add(around)
-            around = around.parent
-    in_articles = _within(
-        page, (e for e in page.elements if e.tag == "article" or _is_named(e, ARTICLE_NAMES))
-    )
-
-    def is_marked(element: Element) -> bool:
-        if element in headed and 2 * sizes[element] > sizes[page.elements[0]]:
-            return element.tag in ("header", "nav") and element not in in_articles
-        if element.tag in BOILERPLATE_TAGS or _is_named(element, BOILERPLATE_NAMES):
-            return True
-        is_header = element.tag == "header" or _is_named(element, HEADER_NAMES)
-        return is_header and element not in in_articles
-
-    return _within(page, filter(is_marked, page.elements))
-
-
-def _is_named(element: Element, names: frozenset[str]) -> bool:
-    return not names.isdisjoint(element.names) and element.tag not in ("body", "html")
-
-
-def _marked_article(page: Page, boilerplate: set[Element], sizes: Counter) -> set[Element]:
-    """What the most explicit kind of markup on the page calls the article; maybe nothing.
-
-    Parts that are marked alike but are much shorter than the longest are teasers of other pages.
-    """
-    candidates = [e for e in page.elements if e.box is e and e not in boilerplate and sizes[e]]
-    for marked in (
-        [element for element in candidates if element.tag == "article"],
-        [element for element in candidates if _is_named(element, ARTICLE_NAMES)],
-        [e for e in candidates if e.tag == "main" or _is_named(e, CONTENT_NAMES)],
-    ):
-        longest = max((sizes[element] for element in marked), default=0)
-        if marked and (marked[0].tag == "article" or 5 * longest > sizes[page.elements[0]]):
-            return _within(page, (e for e in marked if 3 * sizes[e] > longest or e.tag == "h1"))
-    return set()
-
-
-def _densest_container(page: Page, blocks: Iterable[Block]) -> set[Element]:
-    """The inside of the container that has the most prose directly, or nearly directly, in it."""
-    scores, containers = Counter(), {}
-    for element in page.elements:
-        is_container = element.tag in _CONTAINER_TAGS
-        containers[element] = element if is_container else containers[element.parent]
-    for block in blocks:
-        size = len(block.text) * (1 - block.link_share) + _LONG_BLOCK * (block.box.tag == "h1")
-        container = containers[block.box.parent or block.box]
-        scores[container] += size
-        if container.parent:
-            scores[containers[container.parent]] += size / 2
-    return _within(page, (element for element, _ in scores.most_common(1)))
-
-
 def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
     """Per block, the features of PRIOR_WEIGHTS and the log odds that its markup adds."""
-    boilerplate = _marked_boilerplate(page)
-    unmarked = [block for block in page.blocks if block.element not in boilerplate]
-    article = _marked_article(page, boilerplate, _prose_sizes(page, unmarked))
-    densest = _densest_container(page, unmarked)
+    regions = Regions(page)
 
     def features(block: Block) -> tuple:
         size = len(block.text)
@@ -151,17 +56,17 @@ def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
             block.text.endswith((".", "!", "?", "。", '."', ".”")),
             block.link_share**2,
             block.box.tag == "h1",
-            block.element in densest,
-            block.element not in densest,
+            block.element in regions.densest,
+            block.element not in regions.densest,
             size < _LONG_BLOCK and bool(_LEGAL_NOTICE.search(block.text.lower())),
         )
 
     def markup(block: Block) -> float:
-        if block.element in boilerplate:
+        if block.element in regions.boilerplate:
             return _MARKED_BOILERPLATE
-        if not article:
+        if not regions.article:
             return 0.0
-        return _IN_ARTICLE if block.element in article else _OUTSIDE_ARTICLE
+        return _IN_ARTICLE if block.element in regions.article else _OUTSIDE_ARTICLE
 
     described = np.array([features(block) for block in page.blocks], float)
     return described.reshape(-1, len(PRIOR_WEIGHTS)), np.array([*map(markup, page.blocks)])
@@ -200,7 +105,7 @@ class BlockClassifier:
         features, markup = _describe(page)
         preferences = np.rint(_UNITS_PER_LOG_ODDS * (features @ self.weights + markup)).astype(int)
         labels = source_side(preferences.tolist(), _smoothness_edges(page.blocks))
-        return "\n\n".join(b.text for b, content in zip(page.blocks, labels, strict=True) if content)
+        return "\n\n".join(block.text for block in itertools.compress(page.blocks, labels))
 
 
 def fit_block_classifier(
@@ -212,7 +117,8 @@ def fit_block_classifier(
     content looks like on pages that do not. Without any such page it keeps the prior weights.
     """
     sample = bounded_sample(pages.select("page_id", column), "page_id", max_pages, pages.count())
-    described = [_describe(parse_page(html)) for (html,) in sample.select(whole_text(column)).collect()]
+    sources = sample.select(whole_text(column)).collect()
+    described = [_describe(parse_page(source)) for (source,) in sources]
     teaching = [(features, markup) for features, markup in described if (markup > 0).any()]
     if not teaching:
         return BlockClassifier()
