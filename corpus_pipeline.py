@@ -52,7 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Copies of a document keep its `doc_id`. Null is a source like any other.
     """
-    return mix_sources(docs, plan_mix(docs), copy_column=None)
+    return mix_sources(docs, plan_mix(docs), annotate=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

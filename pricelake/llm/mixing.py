@@ -86,14 +86,15 @@ def _shuffle_globally(rows: DataFrame, draw: str) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, plan: DataFrame, seed: int = 0, copy_column: str | None = "copy"
+    docs: DataFrame, plan: DataFrame, seed: int = 0, annotate: bool = True
 ) -> DataFrame:
     """Repeat each document a Poisson number of times with its source's rate, in random order.
 
     `plan` has one `rate` per `source`, as `plan_mix` gives it. A hash of the seed and `doc_id` is
     turned into the count by inverting the distribution function, so the mix and its order do not
-    depend on partitioning or on retried tasks. Copies are numbered from 0 in `copy_column`, if
-    one is named. Rows are shuffled by a hash of their own, so a large source spreads evenly.
+    depend on partitioning or on retried tasks. Each copy has a hash of its own to be sorted by, so
+    a large source spreads evenly. With `annotate`, the rows get that `shuffle_key` and the number
+    of their `copy`, from 0.
 
     A source that the plan lacks is left out. Rows with equal `doc_id` and source get equal counts,
     and a row without `doc_id` is identified by its text. An empty table stays empty.
@@ -117,7 +118,5 @@ def mix_sources(
     count = F.col(table)["least"] + F.size(passed)
     copies = rated.withColumn(copy, F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
     drawn = copies.withColumn(draw, uniform_hash(identity, copy)).drop(source, table, identity)
-    mixed = _shuffle_globally(drawn, draw).drop(draw)
-    if copy_column is None:
-        return mixed.drop(copy)
-    return mixed.drop(copy_column).withColumnRenamed(copy, copy_column)
+    mixed, added = _shuffle_globally(drawn, draw), {copy: "copy", draw: "shuffle_key"}
+    return mixed.drop(*added.values()).withColumnsRenamed(added) if annotate else mixed.drop(*added)

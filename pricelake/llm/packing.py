@@ -101,7 +101,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 512) -> DataFram
     seating = Seating.of(plan_batches(counts, capacity, groups))
 
     def seats(ranks: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(seating.seats(ranks.to_numpy()), ["sequence_id", "offset"])
+        places = seating.seats(ranks.to_numpy())
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     seated = _rank_by_length(stored, counts, row, rank).withColumn(
         seat, F.arrow_udf(seats, "sequence_id long, offset long")(rank)

@@ -6,6 +6,8 @@ the size of a plan and the time it takes depend on the capacity, not on the numb
 """
 
 import bisect
+import itertools
+import math
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -16,10 +18,11 @@ import numpy as np
 from pricelake.llm.texts import bounds_of
 
 _MAX_PIVOTS_PER_GROUP = 40
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 class Batch(NamedTuple):
-    """`count` sequences with `room` left, each holding (length, times) for every entry of `fill`."""
+    """`count` sequences with `room` left, each holding every (length, times) of `fill`."""
 
     room: int
     count: int
@@ -129,9 +132,12 @@ def plan_batches(counts: Mapping[int, int], capacity: int, groups: int) -> list[
 class Seating:
     """Where each piece goes, by its rank among all pieces in order of length.
 
-    Entry `i` seats the ranks from `first_rank[i]` on, `times[i]` to a sequence.
+    Entry `i` seats the ranks from `first_rank[i]` on, `times[i]` to a sequence. Sequences are
+    renumbered by a `stride`, so that reading them in order does not give one batch after another.
     """
 
+    sequences: int
+    stride: int
     first_rank: np.ndarray
     length: np.ndarray
     times: np.ndarray
@@ -148,10 +154,13 @@ class Seating:
                 offset += length * times
             sequence += batch.count
         *columns, pieces = np.array(sorted(entries), np.int64).reshape(-1, 5).T
-        return cls(bounds_of(pieces)[:-1], *columns)
+        widest = min(round(sequence * _GOLDEN_SECTION), (1 << 62) // max(sequence, 1))
+        stride = next(n for n in itertools.count(widest) if math.gcd(n, sequence) == 1)
+        return cls(sequence, stride, bounds_of(pieces)[:-1], *columns)
 
     def seats(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sequence of each rank, and the offset there."""
         entry = np.searchsorted(self.first_rank, ranks, "right") - 1
         sequence, place = np.divmod(ranks - self.first_rank[entry], self.times[entry])
-        return self.first_sequence[entry] + sequence, self.offset[entry] + place * self.length[entry]
+        offset = self.offset[entry] + place * self.length[entry]
+        return (self.first_sequence[entry] + sequence) * self.stride % self.sequences, offset
