@@ -260,7 +260,7 @@ def compile_patterns(
     moves = []
     while len(moves) < len(states):
         if len(states) > max_states:
-            raise ValueError(f"The patterns need over {max_states} states; use fewer counted repeats")
+            raise ValueError(f"Over {max_states} states are needed; use fewer counted repeats")
         expected, _ = states[len(moves)]
         moves.append([state_after(expected & allowed) for allowed in class_positions])
     accepts = np.array([bits for _, bits in states], np.min_scalar_type((1 << len(patterns)) - 1))

@@ -67,7 +67,7 @@ def lanes_within(
 def close_pairs(
     fingerprints: np.ndarray, bucket_bounds: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In bounded portions, the places of all pairs that share a bucket and lie within the radius."""
+    """In bounded portions, the places of all pairs of one bucket that lie within the radius."""
     planes, ends = to_planes(fingerprints), bucket_bounds[1:][owners_of(bucket_bounds)]
     nexts = np.arange(len(fingerprints)) + 1
     spans = bounds_of(np.where(nexts < ends, (ends - 1) // BITS - nexts // BITS + 1, 0))

@@ -72,7 +72,7 @@ def add_text_columns(
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    # A filter is not pushed through a generator, so one on the new columns cannot compute them twice.
+    # No filter is pushed through a generator, so one on the new columns cannot compute them twice.
     computed = F.inline(F.array(F.arrow_udf(over_slices, added)(whole_text(column))))
     working = free_names(rows, *added.names)
     extended = rows.select("*", computed.alias(*working)).drop(*added.names)

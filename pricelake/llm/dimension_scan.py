@@ -92,6 +92,7 @@ class DimensionScan:
             distances = exact_distances(queries.original[query], original[candidate])
             kept = (distances <= bounds[query]) & (queries.ids[query] != ids[candidate])
             found = found.merge(Found(query[kept], ids[candidate[kept]], distances[kept]), k)
-            lasts = np.arange(len(found.ids)) - np.searchsorted(found.queries, found.queries) == k - 1
+            ranks = np.arange(len(found.ids)) - np.searchsorted(found.queries, found.queries)
+            lasts = ranks == k - 1
             bounds[found.queries[lasts]] = found.distances[lasts]
         return found

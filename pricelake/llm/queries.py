@@ -73,7 +73,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every document in training sequences of 4096 tokens, with a checksum."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     pieces = split_pieces(docs, packing_vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
@@ -81,12 +83,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(digests, SEQUENCE_TOKENS).select(*PIECE_COLUMNS)
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token ids, and read back each document's place, size and checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
     vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 2, by_words=True)
     store = TokenStore.write(docs, scratch_path(spark, "token-store"), vocabulary)
-    return store.read().select("doc_id", "start", "n_tokens", ids_checksum(spark).alias("ids_crc32"))
+    checksum = ids_checksum(spark).alias("ids_crc32")
+    return store.read().select("doc_id", "start", "n_tokens", checksum)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

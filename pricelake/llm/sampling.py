@@ -19,6 +19,11 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, total: int) -> Data
     return rows.where(draw < (1.2 * max_rows + 100) / max(total, 1)).orderBy(draw).limit(max_rows)
 
 
+def class_sizes(rows: DataFrame) -> tuple[int, int]:
+    """How many rows have the `label` 0, and how many 1."""
+    return tuple(rows.select(*(F.count_if(F.col("label") == value) for value in (0, 1))).first())
+
+
 @dataclass(frozen=True)
 class LabelledSample:
     """Rows of `text`, `label` and a random `draw`, with how many labels there were of 0 and 1."""
@@ -48,7 +53,7 @@ def labelled_sample(
     marked = labels.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.col(label).try_cast("double").alias("label")
     )
-    totals = tuple(marked.select(*(F.count_if(F.col("label") == value) for value in (0, 1))).first())
+    totals = class_sizes(marked)
     zeros, ones = (
         bounded_sample(marked.where(F.col("label") == value), "doc_id", max_rows // 2, total)
         for value, total in enumerate(totals)

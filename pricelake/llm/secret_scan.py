@@ -78,7 +78,7 @@ class _Locator:
 
 
 class _Scanner:
-    """One pass over all bytes finds where any rule's matches end; only those are looked at again."""
+    """One pass over all bytes finds where any rule's matches end; only those are read again."""
 
     def __init__(self, rules: Sequence[Rule]):
         self.kinds = [rule.kind for rule in rules]

@@ -120,7 +120,9 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
     yield links(waiting, np.array([0, waiting.shape[1]]))
 
 
-def link_fingerprints(fingerprints: DataFrame, radius: int = 3, max_bucket: int = 8192) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, radius: int = 3, max_bucket: int = 8192
+) -> DataFrame:
     """Links between distinct values of `fingerprint` that connect all within `radius` bits."""
     if not 0 <= radius < max_bucket.bit_length():
         raise ValueError("The radius cannot be negative, nor max_bucket below 2 ** radius")

@@ -18,7 +18,8 @@ _BLOCKS_PER_STRETCH = 256
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The `path`, as a URI, and `length` in bytes of the files below a folder, all unopened."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    reader = spark.read.format("binaryFile").options(**options)
     return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "length")
 
 
@@ -53,7 +54,9 @@ def _stitch(blocks: DataFrame) -> DataFrame:
         return F.coalesce(value, F.lit(0))
 
     count, last = F.size("ends"), F.array_max("ends")
-    totals = blocks.groupBy("path", "stretch").agg(F.sum(count).alias("n"), F.max(last).alias("end"))
+    totals = blocks.groupBy("path", "stretch").agg(
+        F.sum(count).alias("n"), F.max(last).alias("end")
+    )
     across, within = _earlier("stretch", "path"), _earlier("first", "path", "stretch")
     carried = totals.select(
         "path",

@@ -135,7 +135,8 @@ class TokenStore:
 
         The documents at either end are trimmed. Only the pages that hold the range are read.
         """
-        overlaps = (F.col("shard_start") < stop) & (F.col("shard_start") + F.col("n_tokens") > start)
+        shard_start = F.col("shard_start")
+        overlaps = (shard_start < stop) & (shard_start + F.col("n_tokens") > start)
         place = F.struct("shard", "shard_start")
         first, last = self.shards().where(overlaps).select(F.min(place), F.max(place)).first()
         if first is None or start >= stop:
@@ -149,7 +150,8 @@ class TokenStore:
         begin = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
         ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
-        return self._with_starts(wanted).withColumns({"start": begin, "n_tokens": length, "ids": ids})
+        trimmed = {"start": begin, "n_tokens": length, "ids": ids}
+        return self._with_starts(wanted).withColumns(trimmed)
 
     def _tokens(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/tokens")

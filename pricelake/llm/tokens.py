@@ -103,7 +103,8 @@ class _Encoder:
         ids = self.ids.take(places)
         while self.words.nbytes + self.ids.nbytes > _MAX_REMEMBERED_BYTES:
             kept = np.sort(np.argsort(self.uses, kind="stable")[len(self.uses) // 4 + 1 :])
-            self.words, self.ids, self.uses = self.words.take(kept), self.ids.take(kept), self.uses[kept]
+            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+            self.uses = self.uses[kept]
         return ids
 
     def _learn(self, words: pa.Array) -> None:

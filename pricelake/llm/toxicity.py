@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.columns import add_text_columns
 from pricelake.llm.fitting import minimise, sigmoid
-from pricelake.llm.sampling import labelled_sample
+from pricelake.llm.sampling import class_sizes, labelled_sample
 from pricelake.llm.texts import Texts, bounds_of, is_space, lists_of, owners_of
 from pricelake.sources.scratch import materialize
 
@@ -226,7 +226,7 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, labels, label, max_rows, max_chars)
     spread = sample.rows.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     rows = materialize(spread, "toxicity-sample")
-    clean, toxic = rows.select(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
+    clean, toxic = class_sizes(rows)
     if not (clean and toxic):
         share = sample.totals[1] / (sum(sample.totals) + 1)
         return ToxicityModel(pa.array([], pa.large_string()), np.zeros(0), 0.0, -np.log1p(-share))
