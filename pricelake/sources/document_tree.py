@@ -3,20 +3,37 @@
 import datetime
 import os
 import re
+import string
+import sys
+import urllib.parse
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.domain import REGION_FEED
-from pricelake.schemas import RAW_DOCUMENTS
+from pricelake.schemas import RAW_DOCUMENTS, schema_of
 from pricelake.sources.documents import Days, DocumentTable, NoRawDayError, day_numbers
 from pricelake.sources.folders import list_names
 from pricelake.sources.parquet import literal_table
 from pricelake.sources.raw_store import as_versions, newest_versions
 
+# Ship this module's code with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A file that is still being written. It is the only kind that a reader passes over.
+_DRAFT = re.compile(r"\.draft-[0-9a-f]{32}")
+
+# The folders of class, region and category below a day are dealt out among the executors.
+_LEVELS_TO_SPREAD = 3
+_FILES_PER_BATCH = 64
+
 # A key with an empty, "." or ".." segment, a backslash or a control character could name a file
 # outside the tree, or none at all.
 _UNSAFE_KEY = r"(^|/)\.{0,2}(/|\z)|[\\\p{Cntrl}]"
@@ -24,8 +41,10 @@ _UNSAFE_KEY = r"(^|/)\.{0,2}(/|\z)|[\\\p{Cntrl}]"
 
 def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or plain path, and the path within it."""
-    has_scheme = re.match(r"[a-z][a-z0-9]*:/", location)
-    uri = re.sub(r"^s3[an]:", "s3:", location) if has_scheme else os.path.abspath(location)
+    if not re.match(r"[a-z][a-z0-9]*:/", location):
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    # Hadoop has two more names for S3, and leaves letters beyond ASCII unescaped in a URI.
+    uri = urllib.parse.quote(re.sub(r"^s3[an]:", "s3:", location), safe=string.punctuation)
     return fs.FileSystem.from_uri(uri)
 
 
@@ -40,6 +59,43 @@ def _day_number(feed: str, folder: str) -> int | None:
     return day_numbers(day)[0] if folder == f"dt={day}" else None
 
 
+def _list_branches(
+    batches: Iterator[pa.RecordBatch], filesystem: fs.FileSystem, root: str
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder's key by those of the files and folders a few levels below it."""
+
+    def below(key: str, levels: int) -> Iterator[str]:
+        for entry in filesystem.get_file_info(fs.FileSelector(f"{root}/{key}")):
+            child = f"{key}/{entry.base_name}"
+            yield from [child] if entry.is_file or levels == 1 else below(child, levels - 1)
+
+    for batch in batches:
+        for key in batch["object_key"].to_pylist():
+            keys = pa.array(list(below(key, _LEVELS_TO_SPREAD)), pa.string())
+            yield pa.record_batch([keys], ["object_key"])
+
+
+def _read_branches(
+    batches: Iterator[pa.RecordBatch], filesystem: fs.FileSystem, root: str
+) -> Iterator[pa.RecordBatch]:
+    """Read the file that each key names, or all files below it."""
+
+    def document(entry: fs.FileInfo) -> dict:
+        with filesystem.open_input_file(entry.path) as file:
+            key, micros = entry.path.removeprefix(f"{root}/"), entry.mtime_ns // 1000
+            return {"object_key": key, "micros": micros, "content": file.read()}
+
+    for batch in batches:
+        for key in batch["object_key"].to_pylist():
+            entries = [filesystem.get_file_info(f"{root}/{key}")]
+            if entries[0].type == fs.FileType.Directory:
+                entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{key}", recursive=True))
+            files = [e for e in entries if e.is_file and not _DRAFT.fullmatch(e.base_name)]
+            for first in range(0, len(files), _FILES_PER_BATCH):
+                documents = map(document, files[first : first + _FILES_PER_BATCH])
+                yield pa.RecordBatch.from_pylist(list(documents))
+
+
 @dataclass(frozen=True)
 class DocumentTree:
     """The files ROOT/raw/FEED/dt=DAY/..., whose folder depth varies from feed to feed."""
@@ -48,15 +104,28 @@ class DocumentTree:
     root: str
 
     def read(self, feed: str, days: Days = None) -> DataFrame:
-        """The feed's files of those days or of all, as rows of raw documents."""
+        """The feed's files of those days or of all, as rows of raw documents.
+
+        Executors list and read them. Spark's own file sources would list every file in one process,
+        and pass over the names that start with `_` or `.`.
+        """
         folders = self._day_folders(feed)
         wanted = folders if days is None else folders.keys() & day_numbers(days)
         if not wanted:
             return literal_table(self.spark, [], RAW_DOCUMENTS)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([folders[day] for day in wanted]).select(
-            F.regexp_extract("path", f"/(raw/{feed}/dt=.*)", 1).alias("object_key"),
-            F.col("modificationTime").alias("landed_at"),
+        filesystem, root = open_filesystem(self.root)
+        place, keys = {"filesystem": filesystem, "root": root.rstrip("/")}, schema_of("object_key")
+        files = (
+            literal_table(self.spark, [(folders[day],) for day in wanted], keys)
+            .mapInArrow(partial(_list_branches, **place), keys)
+            .repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+            .mapInArrow(
+                partial(_read_branches, **place), "object_key string, micros long, content binary"
+            )
+        )
+        return files.select(
+            "object_key",
+            F.timestamp_micros("micros").alias("landed_at"),
             F.col("content").cast("string").alias("payload"),
         )
 
@@ -85,7 +154,7 @@ class DocumentTree:
                     continue
                 target = f"{root}/{key}"
                 folder = target.rpartition("/")[0]
-                draft = f"{folder}/.{uuid.uuid4().hex}"
+                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
                 filesystem.create_dir(folder)
                 with filesystem.open_output_stream(draft) as file:
                     file.write(payload.encode())
@@ -97,7 +166,7 @@ class DocumentTree:
         return refused.value
 
     def _day_folders(self, feed: str) -> dict[int, str]:
-        """The feed's day folders by day number, found without listing the files in them."""
-        of_feed = f"{self.root}/raw/{feed}"
-        days = {_day_number(feed, name): name for name in list_names(self.spark, of_feed)}
-        return {day: f"{of_feed}/{name}" for day, name in days.items() if day is not None}
+        """The keys of the feed's day folders by day number, found without listing their files."""
+        names = list_names(self.spark, f"{self.root}/raw/{feed}")
+        days = {_day_number(feed, name): name for name in names}
+        return {day: f"raw/{feed}/{name}" for day, name in days.items() if day is not None}
