@@ -4,6 +4,8 @@ A multinomial logistic regression over all series. Every feature of a case is co
 strictly earlier snapshots, so the newest snapshot serves as an honest test.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +18,9 @@ from pricelake.operators.frames import join_groups, not_null
 from pricelake.sources.scratch import materialize
 from pricelake.trends.series import REGION_SERIES
 
-# The column with the chance of each direction. A direction's code is also its class number.
+log = logging.getLogger(__name__)
+
+# The column with the chance of each direction. A direction's code is also its place in this list.
 CHANCES = {FELL: "p_fall", ROSE: "p_rise", LEVEL: "p_level"}
 
 # Larger log differences are taken for slipped digits rather than for price moves.
@@ -65,10 +69,24 @@ def _with_features(cases: DataFrame) -> DataFrame:
     return join_groups(described, means, product).select("dt", *REGION_SERIES, "actual_tp", vector)
 
 
+def _fit_and_apply(
+    earlier: DataFrame, wanted: DataFrame, seen: list[str]
+) -> tuple[DataFrame, Column]:
+    """The wanted cases as scored by a model of the seen directions, and their three chances."""
+    label = F.array_position(F.lit(seen), F.col("actual_tp")) - 1
+    regression = LogisticRegression(family="multinomial", regParam=0.002, tol=1e-5, maxIter=50)
+    model = regression.fit(earlier.select("features", label.alias("label")))
+    fitted = vector_to_array("probability")
+    chances = [fitted[seen.index(code)] if code in seen else F.lit(0.0) for code in CHANCES]
+    return model.transform(wanted), F.array(*chances)
+
+
 def predict_newest_snapshot(region_prices: DataFrame) -> DataFrame:
     """Learn from the earlier snapshots and give the three chances for each case of the newest.
 
-    `baseline_chance` is the share that the actual direction had among the earlier cases.
+    `baseline_chance` is the share that the actual direction had among the earlier cases. The model
+    is fitted on the directions that occur there; one that never does gets the least chance. With
+    fewer than two there is nothing to tell apart, and the chances are those shares.
     """
     cases = materialize(_with_features(_cases(region_prices)), "cases")
     cases = cases.withColumn("features", array_to_vector("features"))
@@ -79,11 +97,12 @@ def predict_newest_snapshot(region_prices: DataFrame) -> DataFrame:
     label, even = F.col("actual_tp").cast("int"), 1 / len(CHANCES)
     wanted = cases.where(F.col("dt") == newest)
     shares = F.lit([count / sum(earlier) if any(earlier) else even for count in earlier])
-    chances = shares
-    if all(earlier):
-        training = cases.where(F.col("dt") < newest).select("features", label.alias("label"))
-        regression = LogisticRegression(family="multinomial", regParam=0.002, tol=1e-5, maxIter=50)
-        wanted, chances = regression.fit(training).transform(wanted), vector_to_array("probability")
+    seen = [code for code, count in zip(CHANCES, earlier, strict=True) if count]
+    if len(seen) < 2:
+        log.warning("The earlier snapshots show %d directions; predicting their shares", len(seen))
+        chances = shares
+    else:
+        wanted, chances = _fit_and_apply(cases.where(F.col("dt") < newest), wanted, seen)
     return wanted.select(
         *("dt", "country_cd", "product_no", "actual_tp"),
         *[

@@ -9,39 +9,28 @@ from pricelake.operators.frames import join_groups
 from pricelake.operators.ranking import running_total
 from pricelake.sources.scratch import materialize
 
-# Spark's own exact percentile holds a group's distinct values in one task. Up to this many of them
-# take a few megabytes.
-_MAX_VALUES_IN_MEMORY = 200_000
 
-
-def _median_in_memory(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.percentile("value", 0.5, F.col("count")).alias(name))
-
-
-def _median_by_position(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _median(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Count along the distributed sort order, and average the one or two values at the middle."""
-    distinct = counts.groupBy(*keys, "value").agg(F.sum("count").alias("count"))
-    ranked = running_total(distinct, keys, [F.col("value")], "count", "up_to")
-    sizes = ranked.groupBy(*keys).agg(F.sum("count").alias("size"))
+    ranked = running_total(counts, keys, [F.col("value")], "count", "up_to")
+    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
     up_to, size = F.col("up_to"), F.col("size")
     touches_middle = (2 * (up_to - F.col("count")) <= size) & (size <= 2 * up_to)
     middle = join_groups(ranked, sizes, keys).where(touches_middle)
     return middle.groupBy(*keys).agg(F.avg("value").alias(name))
 
 
-def median_and_mad(
-    rows: DataFrame, keys: Sequence[str], column: str, max_in_memory: int = _MAX_VALUES_IN_MEMORY
-) -> DataFrame:
+def median_and_mad(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each group's exact `median` of a non-null column, and the median deviation `mad` from it.
 
-    The rows are read once and reduced to counts of their distinct values. If any group has more
-    than `max_in_memory` of those, the medians are found without gathering a group anywhere.
+    The rows are read once and reduced to counts of their distinct values. Unlike Spark's own exact
+    percentile, no step gathers the values of a group in one task.
     """
     counts = materialize(rows.groupBy(*keys, F.col(column).alias("value")).count(), "value-counts")
-    sizes = counts.groupBy(*keys).agg(F.count("*").alias("distinct_values"))
-    all_fit = sizes.where(F.col("distinct_values") > max_in_memory).isEmpty()
-    median_of = _median_in_memory if all_fit else _median_by_position
-    deviations = join_groups(counts, median_of(counts, keys, "median"), keys).withColumn(
-        "value", F.abs(F.col("value") - F.col("median"))
+    deviation = F.abs(F.col("value") - F.col("median")).alias("value")
+    deviations = (
+        join_groups(counts, _median(counts, keys, "median"), keys)
+        .groupBy(*keys, "median", deviation)
+        .agg(F.sum("count").alias("count"))
     )
-    return median_of(deviations, [*keys, "median"], "mad")
+    return _median(materialize(deviations, "deviation-counts"), [*keys, "median"], "mad")

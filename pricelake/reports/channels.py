@@ -8,7 +8,7 @@ from pricelake.functions.numbers import settle
 from pricelake.gold.statistics import tag_channel
 from pricelake.operators.cleaning import round_measures
 from pricelake.operators.frames import not_null, priced
-from pricelake.operators.ranking import ascending, top_per_group, top_rows
+from pricelake.operators.ranking import ascending, number_rows, top_per_group, top_rows
 from pricelake.reports.filters import PRODUCT, DayFilter, filter_prices, pool_days
 
 
@@ -47,16 +47,34 @@ def channel_gaps(
     )
 
 
-def compare_channels(
+def _widest_first() -> list[Column]:
+    return [F.abs("price_diff").desc(), *ascending(*PRODUCT)]
+
+
+def rank_channel_gaps(
     channel_daily: DataFrame,
     day: DayFilter = None,
     category: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """The channel gaps, widest first. A limit other than 0 keeps that many, with a `position`."""
+    """The widest channel gaps with their `position` from 1; all of them if the limit is 0."""
     gaps = channel_gaps(channel_daily, day, category)
-    widest_first = [F.abs("price_diff").desc(), *ascending(*PRODUCT)]
-    return top_rows(gaps, widest_first, limit, "position") if limit else gaps.orderBy(widest_first)
+    if limit:
+        return top_rows(gaps, _widest_first(), limit, "position")
+    numbered = number_rows(gaps, [], _widest_first(), "position")
+    return numbered.select("position", *gaps.columns).orderBy("position")
+
+
+def compare_channels(
+    channel_daily: DataFrame,
+    day: DayFilter = None,
+    category: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """The channel gaps, widest first. Any limit, even the unlimited 0, adds their `position`."""
+    if limit is None:
+        return channel_gaps(channel_daily, day, category).orderBy(_widest_first())
+    return rank_channel_gaps(channel_daily, day, category, limit)
 
 
 def summarize_channels(gaps: DataFrame) -> DataFrame:

@@ -142,6 +142,15 @@ def test_direction_chances_hold_up_when_series_have_gaps(spark, data_root):
     assert errors.model_error < errors.baseline_error
 
 
+def test_a_history_of_two_directions_is_fitted_too(spark, data_root):
+    prices = read_table(spark, str(data_root / "sf0.1"), "region_prices")
+    prices = prices.where("direction_tp != '2'")
+    predictions = predict_newest_snapshot(prices)
+    errors = direction_errors(predictions).first()
+    assert errors.model_error < errors.baseline_error
+    assert values(predictions.select("p_level").distinct(), "p_level") == [pytest.approx(0.001)]
+
+
 def test_the_newest_snapshot_does_not_reach_its_own_chances(spark, export):
     prices = read_table(spark, export, "region_prices")
     is_newest = F.col("dt") == prices.agg(F.max("dt")).first()[0]

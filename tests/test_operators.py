@@ -63,15 +63,14 @@ def test_top_rows_of_a_group_put_nulls_last(spark):
 
 
 @pytest.mark.usefixtures("many_ranges")
-@pytest.mark.parametrize("max_in_memory", [10, 10_000])
-def test_medians_are_exact_in_memory_and_distributed(spark, skewed_values, max_in_memory):
+def test_medians_are_exact_when_groups_span_many_ranges(spark, skewed_values):
     data = [*skewed_values, ("pair", 1.0), ("pair", 4.0), ("single", 9.0)]
     expected = Counter()
     for group, members in by_group(data).items():
         median = statistics.median(members)
         expected[group, median, statistics.median(abs(value - median) for value in members)] = 1
     rows = spark.createDataFrame(data, "group string, price double")
-    assert bag(median_and_mad(rows, ["group"], "price", max_in_memory)) == expected
+    assert bag(median_and_mad(rows, ["group"], "price")) == expected
 
 
 def test_components_join_long_chains_hubs_and_cycles(spark):
