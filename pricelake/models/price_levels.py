@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricelake.operators.frames import join_groups, priced
-from pricelake.sources.scratch import materialize
+from pricelake.sources.scratch import materialize, supersede
 from pricelake.trends.series import REGION_SERIES
 
 
@@ -44,8 +44,8 @@ def _scaled_residual() -> Column:
     return F.col("residual") / F.col("diagonal")
 
 
-def _multiply(state: DataFrame, pairs: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Store the state with `a_scaled`, A times the scaled residual, and measure it in that pass."""
+def _multiply(state: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Observation]:
+    """The state with `a_scaled`, A times the scaled residual, measured as it is being stored."""
     scaled = _scaled_residual()
     product_means = (
         pairs.join(state, "country_cd").groupBy("product_no").agg(F.avg(scaled).alias("mean"))
@@ -68,7 +68,7 @@ def _multiply(state: DataFrame, pairs: DataFrame) -> tuple[DataFrame, dict[str,
             F.zeroifnull(F.max(F.abs("residual"))).alias("largest_residual"),
         )
     )
-    return materialize(multiplied, "price-levels"), measures.get
+    return multiplied, measures
 
 
 def fit_price_levels(
@@ -82,10 +82,12 @@ def fit_price_levels(
     """
     means = priced(market_prices, *REGION_SERIES).groupBy(*REGION_SERIES)
     pairs = materialize(means.agg(F.avg(F.log("price")).alias("log_price")), "pairs")
-    state = materialize(_starting_state(pairs), "price-levels")
+    state = stored = materialize(_starting_state(pairs), "price-levels")
     step, last_norm = 1.0, float("inf")
     for _ in range(max_iterations):
-        state, measured = _multiply(state, pairs)
+        multiplied, measures = _multiply(state, pairs)
+        state = stored = supersede(stored, multiplied, "price-levels")
+        measured = measures.get
         if measured["largest_residual"] <= tolerance:
             return state.select("country_cd", "product_count", F.exp("effect").alias("price_level"))
         norm = measured["norm"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.frames import join_groups
-from pricelake.sources.scratch import materialize
+from pricelake.sources.scratch import materialize, supersede
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
@@ -49,5 +49,5 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.where("node != parent").distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = supersede(links, _small_star(_large_star(links)), "links")
     return links.withColumnRenamed("parent", "root")

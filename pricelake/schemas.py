@@ -98,6 +98,7 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "last_price": (_DOUBLE, "Price on the newest survey day"),
     "prev_dt": (_DATE, "Survey day before the newest"),
     "prev_price": (_DOUBLE, "Price on the survey day before the newest"),
+    "bucket": (_INT, "Hash bucket of the series"),
     # Measures
     "avg_price": (_DOUBLE, "Mean price"),
     "min_price": (_DOUBLE, "Lowest price"),
@@ -127,6 +128,7 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "object_key": (_TEXT, "Path of the document below the storage root"),
     "landed_at": (_TIME, "When the document was obtained"),
     "payload": (_TEXT, "Text of the document"),
+    "version_id": (_LONG, "Identifier of one write to the object store"),
     "raw_dt": (_INT, "Day in the key of the document, as yyyymmdd"),
     "file_name": (_TEXT, "Name of the file"),
     # Monitoring
@@ -138,6 +140,13 @@ COLUMNS: dict[str, tuple[DataType, str]] = {
     "client_error_count": (_LONG, "Answers with a status from 400 to 499"),
     "server_error_count": (_LONG, "Answers with a status of 500 or more"),
     "avg_elapsed_ms": (_DOUBLE, "Mean response time in milliseconds"),
+    "planned_count": (_LONG, "Requests that a run planned"),
+    "unanswered_count": (_LONG, "Planned requests that got no usable answer"),
+    "new_count": (_LONG, "Documents that landed under a new key"),
+    "overwrite_count": (_LONG, "Documents that replaced an earlier one"),
+    "rejected_count": (_LONG, "Answers that could not be given a key"),
+    "row_count": (_LONG, "Rows of the cleaned table"),
+    "mart_rows": (_LONG, "Rows of the mart"),
     "mart": (_TEXT, "Name of the mart"),
     "check_name": (_TEXT, "Name of the data test"),
     "violations": (_LONG, "Number of rows that violate the test"),
@@ -193,13 +202,19 @@ FEED_HEALTH = schema_of("""
     feed hour_start call_count retry_count timeout_count client_error_count server_error_count
     avg_elapsed_ms fetch_day
 """)
+ECO_RUN_REPORT = schema_of("""
+    run_date planned_count unanswered_count new_count overwrite_count rejected_count row_count
+    price_sum mart_rows
+""")
 RAW_DOCUMENTS = schema_of("object_key landed_at payload")
+RAW_VERSIONS = schema_of("version_id object_key landed_at payload")
 
 MARKET_PRICES = schema_of(f"""
     {_CALENDAR} product_cls_cd product_cls_nm product_cls_unit product_no category_cd category_nm
     country_cd country_nm market_nm item_nm item_cd kind_nm kind_cd rank_nm rank_cd price
     year month dt
 """)
+TRACED_MARKET_PRICES = StructType([*MARKET_PRICES, *schema_of("raw_dt")])
 CATEGORY_PRICES = schema_of(f"""
     {_CALENDAR} product_cls_cd product_cls_nm category_cd category_nm country_cd country_nm item_nm
     item_cd kind_nm kind_cd rank_nm rank_cd unit base_dt base_pr prev_1d_dt prev_1d_pr prev_1w_dt
@@ -245,7 +260,7 @@ ECO_STATS = schema_of("""
 """)
 ITEM_RECORD_COUNTS = schema_of("res_dt year month product_cls_nm item_nm record_count created_at")
 LATEST_QUOTES = schema_of(
-    "product_no country_cd market_nm last_dt last_price prev_dt prev_price direction_tp"
+    "product_no country_cd market_nm last_dt last_price prev_dt prev_price direction_tp bucket"
 )
 SHOP_SKETCHES = schema_of("item_cd year month record_count shop_sketch")
 MODEL_ERRORS = schema_of("model metric record_count model_error baseline_error")
@@ -256,6 +271,11 @@ TABLES: dict[str, TableSpec] = {
     "fetch_outcomes": TableSpec("collection/fetch_outcomes", FETCH_OUTCOMES, ("run_date",)),
     "feed_health": TableSpec("collection/feed_health", FEED_HEALTH, ("fetch_day",)),
     "market_prices": TableSpec("silver/market_prices", MARKET_PRICES, BY_DAY),
+    # The same table as its loads see it: with the raw day that each row came from, which is null
+    # for adopted history. That lets a load take back the rows that it added to other days.
+    "traced_market_prices": TableSpec("silver/market_prices", TRACED_MARKET_PRICES, BY_DAY),
+    # Shelf prices that a load left out for being dated outside its days, kept for review.
+    "set_aside_prices": TableSpec("silver/set_aside_prices", TRACED_MARKET_PRICES, ("raw_dt",)),
     # The raw days of the market feed that hold prices of another day, with that day.
     "market_spillover": TableSpec("silver/market_spillover", schema_of("raw_dt dt")),
     "category_prices": TableSpec("silver/category_prices", CATEGORY_PRICES, BY_DAY),
@@ -283,12 +303,21 @@ TABLES: dict[str, TableSpec] = {
     "mart_checks": TableSpec("gold/checks", schema_of("mart check_name violations passed")),
     # The streamed channel mart is split further, so that a late price rewrites one day only.
     "live_channel_daily": TableSpec("gold/live_channel_daily", CHANNEL_DAILY, BY_SURVEY_DAY),
-    "latest_quotes": TableSpec("gold/latest_quotes", LATEST_QUOTES),
+    "latest_quotes": TableSpec("gold/latest_quotes", LATEST_QUOTES, ("bucket",)),
     "shop_sketches": TableSpec("gold/shop_sketches", SHOP_SKETCHES, BY_MONTH),
     "model_errors": TableSpec("models/errors", MODEL_ERRORS, ("model",)),
     "cluster_profiles": TableSpec("models/cluster_profiles", CLUSTER_PROFILES),
 }
 
+# Tables that an export may have, but a lake does not keep in this form.
+EXPORT_ONLY = {
+    "raw_documents": RAW_DOCUMENTS,
+    "raw_versions": RAW_VERSIONS,
+    "eco_documents": RAW_DOCUMENTS,
+    "eco_responses": FEED_RESPONSES,
+}
+
+BRANCH_TABLES = ("region_prices", "livestock_prices", "grocery_prices")
 CLEANED_TABLES = ("market_prices", "region_prices", "category_prices", "eco_prices")
 DIMENSIONS = (
     "product_dim",

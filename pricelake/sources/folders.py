@@ -1,6 +1,9 @@
-"""Looking at folders on any file system that Spark can read, without listing the files below."""
+"""Folders and small notes on any file system that Spark can read, handled without a Spark job."""
 
+import contextlib
+import json
 import re
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -8,25 +11,43 @@ from pyspark.sql import SparkSession
 _BOOKKEEPING = r"_.*|\..*\.crc|\.spark-staging-.*"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the path exists. Being unable to tell raises an error."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly within a folder; none if it does not exist."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file; None if it is missing or was not written to its end."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with contextlib.closing(filesystem.open(location)) as stream:
+        text = bytes(stream.readAllBytes())
+    return json.loads(text) if text.endswith(b"\n") else None
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file as one line, whose end shows that it is whole."""
+    filesystem, location = locate(spark, path)
+    with contextlib.closing(filesystem.create(location)) as stream:
+        stream.write(f"{json.dumps(content)}\n".encode())
+
+
 def require_replaceable(spark: SparkSession, folder: str, content: str) -> None:
     """Refuse a folder that holds more than an earlier result, since an overwrite empties it.
 

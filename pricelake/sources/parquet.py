@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelake.schemas import RAW_DOCUMENTS, TABLES
+from pricelake.schemas import EXPORT_ONLY, TABLES
 from pricelake.sources.folders import path_exists, require_replaceable
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table from an export: a folder with one NAME.parquet file or folder per table."""
-    schema = RAW_DOCUMENTS if name == "raw_documents" else TABLES[name].schema
+    schema = EXPORT_ONLY[name] if name in EXPORT_ONLY else TABLES[name].schema
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -71,6 +71,10 @@ class ParquetTable:
         self._write(self._arrange(rows), "overwrite", "static")
         log.info("Rewrote %s", self.path)
 
+    def clear(self) -> None:
+        """Make it a table without rows."""
+        self.overwrite(literal_table(self.spark, [], self.schema))
+
     def append(self, rows: DataFrame) -> list[Partition]:
         """Add the rows to the table, and list the partitions that got any."""
         return self._write_and_list(rows, "append")
@@ -88,7 +92,7 @@ class ParquetTable:
         for partition in set(rebuilt).difference(written):
             emptied = ParquetTable(self.spark, self._folder(partition), in_files)
             if emptied.exists():
-                emptied.overwrite(literal_table(self.spark, [], in_files))
+                emptied.clear()
         return written
 
     def _folder(self, partition: Partition) -> str:

@@ -3,9 +3,16 @@
 import functools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.sources.folders import locate
+
+# The folders that this process has made up, which are the only ones that it ever removes.
+_OWN_FOLDERS: set[str] = set()
+_TABLE_FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -28,7 +35,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    return f"{_shared_folder(spark)}/pricelake/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/pricelake/{label}-{uuid.uuid4().hex}"
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def release(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder, provided that it is or lies in a `scratch_path` of this process."""
+    steps = folder.split("/")
+    parents = ("/".join(steps[:depth]) for depth in range(1, len(steps) + 1))
+    if ".." in steps or _OWN_FOLDERS.isdisjoint(parents):
+        return False
+    filesystem, location = locate(spark, folder)
+    filesystem.delete(location, True)
+    return True
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -40,4 +60,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLE_FOLDERS[table] = path
+    return table
+
+
+def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize the rows, and then free `earlier` if that came straight from `materialize`.
+
+    A loop that replaces its table in this way takes the space of two tables, however long it runs.
+    """
+    table = materialize(rows, label)
+    if earlier in _TABLE_FOLDERS:
+        release(rows.sparkSession, _TABLE_FOLDERS.pop(earlier))
+    return table
