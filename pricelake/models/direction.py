@@ -7,7 +7,7 @@ strictly earlier snapshots, so the newest snapshot serves as an honest test.
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,16 +69,22 @@ def _with_features(cases: DataFrame) -> DataFrame:
     return join_groups(described, means, product).select("dt", *REGION_SERIES, "actual_tp", vector)
 
 
-def _fit_and_apply(
-    earlier: DataFrame, wanted: DataFrame, seen: list[str]
-) -> tuple[DataFrame, Column]:
-    """The wanted cases as scored by a model of the seen directions, and their three chances."""
+def _fitted_chances(earlier: DataFrame, seen: list[str]) -> Column:
+    """The three chances of a case, by a model of the seen directions.
+
+    They are spelled out from the coefficients. A fitted model of two classes holds on to its
+    session, and cannot always be sent to the executors.
+    """
     label = F.array_position(F.lit(seen), F.col("actual_tp")) - 1
+    training = earlier.select(array_to_vector("features").alias("features"), label.alias("label"))
     regression = LogisticRegression(family="multinomial", regParam=0.002, tol=1e-5, maxIter=50)
-    model = regression.fit(earlier.select("features", label.alias("label")))
-    fitted = vector_to_array("probability")
-    chances = [fitted[seen.index(code)] if code in seen else F.lit(0.0) for code in CHANCES]
-    return model.transform(wanted), F.array(*chances)
+    model = regression.fit(training)
+    slopes, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    odds = dict.fromkeys(CHANCES, F.lit(0.0))
+    for code, row, intercept in zip(seen, slopes.tolist(), intercepts.tolist(), strict=True):
+        terms = (slope * F.col("features")[place] for place, slope in enumerate(row))
+        odds[code] = F.exp(sum(terms, intercept))
+    return F.array(*(of_one / sum(odds.values()) for of_one in odds.values()))
 
 
 def predict_newest_snapshot(region_prices: DataFrame) -> DataFrame:
@@ -89,7 +95,6 @@ def predict_newest_snapshot(region_prices: DataFrame) -> DataFrame:
     fewer than two there is nothing to tell apart, and the chances are those shares.
     """
     cases = materialize(_with_features(_cases(region_prices)), "cases")
-    cases = cases.withColumn("features", array_to_vector("features"))
     tallies = cases.groupBy("dt", "actual_tp").count().collect()
     newest = max((dt for dt, _, _ in tallies), default=0)
     earlier = [sum(n for dt, tp, n in tallies if dt < newest and tp == code) for code in CHANCES]
@@ -102,7 +107,7 @@ def predict_newest_snapshot(region_prices: DataFrame) -> DataFrame:
         log.warning("The earlier snapshots show %d directions; predicting their shares", len(seen))
         chances = shares
     else:
-        wanted, chances = _fit_and_apply(cases.where(F.col("dt") < newest), wanted, seen)
+        chances = _fitted_chances(cases.where(F.col("dt") < newest), seen)
     return wanted.select(
         *("dt", "country_cd", "product_no", "actual_tp"),
         *[
