@@ -8,7 +8,7 @@ and each value is read with a declared type once its shape is known.
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _END_MARK = "pricelake:end-of-document"
@@ -63,6 +63,14 @@ class Json:
 DOCUMENT = Json("document")[0]
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let the last value of a repeated field count, where Spark would refuse the whole text.
+
+    Spark offers this only as a setting of the session, on which it therefore stays.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Parse a text column so that `DOCUMENT` can be read. Broken JSON reads as null everywhere.
 
@@ -70,6 +78,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     with an end mark, and counts only if that mark comes right after it. Passing the result through
     a generator keeps the optimizer from repeating the parse in every filter that looks at it.
     """
+    allow_repeated_fields(rows.sparkSession)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = Json("document")[1].text() == _END_MARK
     parsed = rows.withColumn("document", F.explode(F.array(framed)))
@@ -81,9 +90,9 @@ def struct_of(fields: Iterable[str], field_type: str = "string") -> str:
     return f"struct<{', '.join(f'`{name}`: {field_type}' for name in fields)}>"
 
 
-def compact_json(text: Column | str, path: str = "$") -> Column:
-    """The object or list at a path of valid JSON text, without spaces and with its order kept."""
-    return F.get_json_object(text, path)
+def compact_json(text: Column | str) -> Column:
+    """The object or list that valid JSON text spells, without spaces and with its order kept."""
+    return F.get_json_object(text, "$")
 
 
 def unescape_wide_characters(json_text: Column) -> Column:

@@ -70,3 +70,11 @@ def json_elements(path: str, lone_object: bool = False) -> str:
     lone = f"WHEN 'OBJECT' THEN [json_extract(doc, '{path}')]" if lone_object else ""
     listed = f"WHEN 'ARRAY' THEN json_extract(doc, '{path}[*]')"
     return f"CASE json_type(doc, '{path}') {listed} {lone} END"
+
+
+def last_fields_first(value: str) -> str:
+    """A JSON object in which a path finds the last value of a repeated field, not the first."""
+    names, values = f"json_keys({value})", f"json_extract({value}, '$.*')"
+    fields = f"[to_json(f[1]) || ':' || f[2] FOR f IN list_reverse(list_zip({names}, {values}))]"
+    turned = f"('{{' || array_to_string({fields}, ',') || '}}')::JSON"
+    return f"if(len({names}) = list_unique({names}), {value}, {turned})"

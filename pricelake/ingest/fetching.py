@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricelake.domain import ECO_FEED
+from pricelake.ingest.validation import validate_responses
 from pricelake.operators.ranking import first_per_key
 from pricelake.schemas import FETCH_OUTCOMES
 from pricelake.sources.parquet import ParquetTable
+from pricelake.sources.scratch import release, scratch_path
 
 # Ship this module's code with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,14 +53,31 @@ class Reply(NamedTuple):
 Transport = Callable[[Mapping[str, Any], int], Reply | None]
 
 
+@runtime_checkable
+class TableTransport(Protocol):
+    """A transport whose answers come from a table, which it first joins to the requests."""
+
+    def bind(self, requests: DataFrame, most_tries: int) -> tuple[DataFrame, Transport]:
+        """The requests with what it takes to answer them, and the function that does so."""
+
+
+Provider = Transport | TableTransport
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
-    """The limits on calling the provider. The wait between tries doubles each time."""
+    """The limits on calling the provider. The wait between tries doubles each time.
+
+    `requests_per_task` bounds what a lost executor has to fetch again. With `refetch_rejected`, a
+    rerun also repeats the requests that ended in a client error or an answer that was not accepted.
+    """
 
     max_concurrent: int = 3
     max_tries: int = 4
     max_tries_by_feed: Mapping[str, int] = field(default_factory=lambda: {ECO_FEED: 3})
     first_wait_seconds: float = 1.0
+    requests_per_task: int = 1000
+    refetch_rejected: bool = False
 
     def tries_for(self, feed: str) -> int:
         return self.max_tries_by_feed.get(feed, self.max_tries)
@@ -129,18 +148,41 @@ def fetch_requests(requests: DataFrame, transport: Transport, policy: FetchPolic
     return spread.mapInArrow(fetch_partition, FETCH_OUTCOMES)
 
 
+def _unsettled(log: ParquetTable, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+    if not log.exists():
+        return requests
+    logged = log.read_partitions(requests.select("run_date").distinct().collect())
+    settled = logged.where(F.col("outcome") != FAILED)
+    if policy.refetch_rejected:
+        settled = validate_responses(settled).where("accepted")
+    return requests.join(settled, _REQUEST_KEY, "left_anti")
+
+
+def _waves(requests: DataFrame, policy: FetchPolicy) -> Iterator[DataFrame]:
+    """The requests in portions that give each concurrent task about `requests_per_task`."""
+    spark, size = requests.sparkSession, policy.max_concurrent
+    path, reader = scratch_path(spark, "requests"), spark.read.schema(requests.schema)
+    requests.write.option("maxRecordsPerFile", policy.requests_per_task).parquet(path)
+    files = sorted(reader.parquet(path).inputFiles())
+    for first in range(0, len(files), size):
+        names = (file.rpartition("/")[2] for file in files[first : first + size])
+        yield reader.parquet(*(f"{path}/{name}" for name in names))
+    release(spark, path)
+
+
 def fetch_and_store(
-    log: ParquetTable, requests: DataFrame, transport: Transport, policy: FetchPolicy | None = None
+    log: ParquetTable, requests: DataFrame, transport: Provider, policy: FetchPolicy | None = None
 ) -> None:
     """Fetch the requests that the log has no final outcome for, and add their outcomes to it.
 
-    Later steps read the log and never call the provider. A rerun only repeats the failed requests.
+    Outcomes are committed wave by wave, so a stop loses one wave at most. Later steps read the log
+    and never call the provider.
     """
-    if log.exists():
-        logged = log.read_partitions(requests.select("run_date").distinct().collect())
-        settled = logged.where(F.col("outcome") != FAILED)
-        requests = requests.join(settled, _REQUEST_KEY, "left_anti")
-    log.append(fetch_requests(requests, transport, policy or FetchPolicy()))
+    policy = policy or FetchPolicy()
+    if isinstance(transport, TableTransport):
+        requests, transport = transport.bind(requests, policy.most_tries)
+    for wave in _waves(_unsettled(log, requests, policy), policy):
+        log.append(fetch_requests(wave, transport, policy))
 
 
 def current_outcomes(logged: DataFrame) -> DataFrame:

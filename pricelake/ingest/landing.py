@@ -29,7 +29,6 @@ from pricelake.functions.object_keys import object_key
 from pricelake.functions.text import blank_to_null, null_to_blank, strip
 from pricelake.ingest.planning import LEAF_CODES
 from pricelake.ingest.validation import accepted_responses
-from pricelake.operators.ranking import first_per_key
 from pricelake.session import run_concurrently
 from pricelake.sources.documents import DocumentSink
 
@@ -49,12 +48,13 @@ _ECO_CODES = {
 }
 
 
-def _documents(responses: DataFrame, key: Column, payload: Column) -> DataFrame:
+def _documents(responses: DataFrame, key: Column, payload: Column, *extra: str) -> DataFrame:
     return responses.withColumn("payload", payload).select(
         key.alias("object_key"),
         F.col("fetched_at").alias("landed_at"),
         "response_id",
         unescape_wide_characters(F.col("payload")).alias("payload"),
+        *extra,
     )
 
 
@@ -124,7 +124,9 @@ def split_by_day(responses: DataFrame) -> DataFrame:
         day = F.concat(year, F.lit("-"), F.replace(month_day, F.lit("/"), F.lit("-")))
         return F.struct(day.alias("day"), position, element["json"].alias("json"))
 
-    items, items_text = DOCUMENT["data"]["item"], compact_json("body", "$.data.item")
+    # Unlike a JSON path, a struct takes the last value of a repeated field, as the document does.
+    spelled = F.from_json("body", "data struct<item: string>")["data"]["item"]
+    items, items_text = DOCUMENT["data"]["item"], compact_json(spelled)
     texts = F.when(items.is_object(), F.array(items_text))
     texts = texts.otherwise(F.from_json(items_text, "array<string>"))
     dates = items.one_or_many(struct_of(_MARKET_DATE))
@@ -172,9 +174,7 @@ def keyed_eco_responses(responses: DataFrame) -> DataFrame:
 def eco_documents(responses: DataFrame) -> DataFrame:
     """The eco feed's documents. Successive runs echo the same survey day; the last run's stays."""
     keyed = keyed_eco_responses(responses).where(F.col("object_key").isNotNull())
-    last_first = [F.desc("run_date"), F.desc("fetched_at"), F.desc("response_id")]
-    last = first_per_key(keyed, ["object_key"], last_first)
-    return _documents(last, F.col("object_key"), compact_json("body"))
+    return _documents(keyed, F.col("object_key"), compact_json("body"), "run_date")
 
 
 _DOCUMENTS_OF = {

@@ -16,7 +16,7 @@ from pricelake.domain import (
 )
 from pricelake.functions.dates import iso_date
 from pricelake.functions.documents import DOCUMENT, with_document
-from pricelake.operators.frames import stack_labelled
+from pricelake.operators.frames import join_grid, stack_labelled
 from pricelake.schemas import REQUEST_FIELDS
 
 LEAF_CODES = ("category_cd", "item_cd", "kind_cd", "rank_cd")
@@ -36,6 +36,9 @@ CLEAN_LAGS = {CATEGORY_FEED: 1, MARKET_FEED: 10}
 
 _MONDAY = 0
 
+# The names of the regions to ask the category and market feeds about; None stands for all.
+Cities = Iterable[str] | None
+
 
 def product_leaves(product_tree: DataFrame, grades: str = "retail_codes") -> DataFrame:
     """One row per file, category, item, kind and element of the kind's `grades` list."""
@@ -57,19 +60,18 @@ def distinct_leaves(product_tree: DataFrame, grades: str = "retail_codes") -> Da
     return product_leaves(product_tree, grades).select(*LEAF_CODES).distinct()
 
 
-def for_each_city(rows: DataFrame, region_names: DataFrame, cities: Iterable[str]) -> DataFrame:
-    """Repeat the rows for every `country_cd` that goes by one of the city names."""
-    names = sorted(set(cities))
-    codes = region_names.where(F.col("country_nm").isin(names))
-    named = rows.withColumn("country_nm", F.explode(F.lit(names)))
-    return named.join(codes, "country_nm").drop("country_nm")
+def for_each_city(rows: DataFrame, region_names: DataFrame, cities: Cities) -> DataFrame:
+    """Repeat the rows for every `country_cd` that goes by one of the city names, or for all."""
+    if cities is not None:
+        region_names = region_names.where(F.col("country_nm").isin(sorted(cities)))
+    return join_grid(rows, region_names.select("country_cd"))
 
 
 def request_targets(
     code_names: DataFrame,
     region_names: DataFrame,
     product_tree: DataFrame,
-    cities: Iterable[str] = MAJOR_CITIES,
+    cities: Cities = MAJOR_CITIES,
 ) -> DataFrame:
     """The codes of every request that a run makes to each feed. Unused codes are null."""
     categories = code_names.where(F.col("code_set") == "category")
@@ -85,10 +87,7 @@ def request_targets(
 
 
 def feed_schedule(runs: DataFrame) -> DataFrame:
-    """The feeds that are due on each `run_date`, with the days they ask for. Eco is weekly.
-
-    With at most four rows per calendar day, the result is safe to broadcast.
-    """
+    """The feeds that are due on each `run_date`, with the days they ask for. Eco is weekly."""
     due = [
         F.struct(
             F.lit(feed).alias("feed"),
@@ -99,7 +98,7 @@ def feed_schedule(runs: DataFrame) -> DataFrame:
     ]
     schedule = runs.select("run_date").distinct().select("run_date", F.inline(F.array(*due)))
     is_due = (F.col("feed") != ECO_FEED) | (F.weekday("run_date") == _MONDAY)
-    return F.broadcast(schedule.where(is_due))
+    return schedule.where(is_due)
 
 
 def backfill_ranges(runs: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def backfill_schedule(ranges: DataFrame) -> DataFrame:
 
 def request_grid(schedule: DataFrame, targets: DataFrame) -> DataFrame:
     """Every request to make: each target of a feed, whenever that feed is due."""
-    return targets.join(schedule, "feed").select(*PLAN_COLUMNS)
+    return join_grid(targets, schedule, ["feed"]).select(*PLAN_COLUMNS)
 
 
 def as_requests(grid: DataFrame, run_mode: str = SCHEDULED) -> DataFrame:

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.domain import BACKFILL, CATEGORY_FEED, ECO_FEED, MARKET_FEED, REGION_FEED, SCHEDULED
+from pricelake.domain import (
+    BACKFILL,
+    CATEGORY_FEED,
+    ECO_FEED,
+    MAJOR_CITIES,
+    MARKET_FEED,
+    REGION_FEED,
+    SCHEDULED,
+)
 from pricelake.functions.documents import DOCUMENT, struct_of, with_document
 from pricelake.ingest import planning
 from pricelake.ingest.fetching import current_outcomes
@@ -21,9 +29,9 @@ def _responses(spark: SparkSession, data_dir: str, run_mode: str | None = None)
     return responses.where(F.col("run_mode") == run_mode) if run_mode else responses
 
 
-def _request_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _request_targets(spark: SparkSession, data_dir: str, cities: planning.Cities) -> DataFrame:
     dimensions = read_tables(spark, data_dir, "code_names", "region_names", "product_tree")
-    return planning.request_targets(*dimensions)
+    return planning.request_targets(*dimensions, cities)
 
 
 def _collect(responses: DataFrame, feed: str) -> DataFrame:
@@ -51,13 +59,13 @@ def _category_item_count() -> Column:
 def plan_feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that the scheduled collectors must make on each recorded run date."""
     schedule = planning.feed_schedule(_responses(spark, data_dir))
-    return planning.request_grid(schedule, _request_targets(spark, data_dir))
+    return planning.request_grid(schedule, _request_targets(spark, data_dir, MAJOR_CITIES))
 
 
 def plan_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request that it takes to cover each recorded backfill range in full."""
+    """Every request that it takes to cover each recorded backfill range in all listed regions."""
     schedule = planning.backfill_schedule(planning.backfill_ranges(_responses(spark, data_dir)))
-    return planning.request_grid(schedule, _request_targets(spark, data_dir))
+    return planning.request_grid(schedule, _request_targets(spark, data_dir, cities=None))
 
 
 def plan_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:

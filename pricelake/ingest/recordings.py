@@ -1,42 +1,78 @@
-"""Replaying a recorded response log, to see what a retry policy makes of the provider's answers."""
+"""Replaying a recorded response log, to see what a run makes of the provider's answers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.ingest.fetching import Reply, FetchPolicy, fetch_and_store
-from pricelake.operators.ranking import ascending, top_per_group
+from pricelake.ingest.fetching import FetchPolicy, Reply, Transport, fetch_and_store
 from pricelake.sources.parquet import ParquetTable
 
 _REQUEST = ("feed", "run_mode", "run_date", "request")
 
 
 def recorded_requests(responses: DataFrame, most_tries: int) -> DataFrame:
-    """One row per request with its recorded `answers`, as many as a policy could ever ask for."""
-    once = responses.select("request_id", "attempt", *_REQUEST, *Reply._fields).distinct()
-    tries = top_per_group(
-        once, ["request_id"], ascending("attempt", "response_id"), most_tries, "try_number"
-    )
+    """One row per request with its recorded `answers`, as many as a policy could ever ask for.
+
+    Later answers are cut off before the one shuffle, which both steps share.
+    """
+    in_order = Window.partitionBy("request_id").orderBy("attempt", "response_id")
+    try_number = F.dense_rank().over(in_order)
+    tries = responses.withColumn("try_number", try_number).where(F.col("try_number") <= most_tries)
     requests = tries.groupBy("request_id").agg(
         F.min_by(F.struct(*_REQUEST), "try_number").alias("first"),
-        F.sort_array(F.collect_list(F.struct("try_number", *Reply._fields))).alias("answers"),
+        F.sort_array(F.collect_set(F.struct("try_number", *Reply._fields))).alias("answers"),
     )
     return requests.select("request_id", "first.*", "answers")
 
 
-def replay_fetches(
-    log: ParquetTable, responses: DataFrame, policy: FetchPolicy | None = None
-) -> None:
-    """Fetch every recorded request with its recorded answers playing the provider.
-
-    No provider needs sparing, so the default policy does not wait and every core fetches.
-    """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    policy = policy or FetchPolicy(max_concurrent=cores, first_wait_seconds=0)
+def _player() -> Transport:
+    """A transport for requests that carry their `answers`. As a closure it is shipped by value."""
 
     def play_back(request, try_number):
-        if try_number > len(request["answers"]):
+        if try_number > len(request["answers"] or ()):
             return None
         answer = request["answers"][try_number - 1]
         return Reply(*(answer[name] for name in Reply._fields))
 
-    fetch_and_store(log, recorded_requests(responses, policy.most_tries), play_back, policy)
+    return play_back
+
+
+def replay_policy(spark: SparkSession) -> FetchPolicy:
+    """No provider needs sparing in a replay, so nothing waits and every core fetches a lot."""
+    cores = spark.sparkContext.defaultParallelism
+    return FetchPolicy(max_concurrent=cores, first_wait_seconds=0, requests_per_task=200_000)
+
+
+@dataclass(frozen=True)
+class Recording:
+    """A transport that answers planned requests with the responses equal in the `matched` columns.
+
+    A request that was recorded twice is made twice, and one that was never recorded fails.
+    """
+
+    responses: DataFrame
+    matched: Sequence[str]
+
+    def bind(self, requests: DataFrame, most_tries: int) -> tuple[DataFrame, Transport]:
+        keys = [f"match_{place}" for place in range(len(self.matched))]
+        planned = requests.select("*", *self._keyed(keys))
+        wanted = self.responses.select("*", *self._keyed(keys)).join(planned, keys, "left_semi")
+        recorded = recorded_requests(wanted, most_tries).select(
+            *self._keyed(keys), F.col("request_id").alias("recorded_id"), "answers"
+        )
+        answered = planned.join(recorded, keys, "left")
+        request_id = F.coalesce("recorded_id", "request_id").alias("request_id")
+        return answered.select(request_id, *_REQUEST, "answers"), _player()
+
+    def _keyed(self, keys: Sequence[str]) -> list[Column]:
+        return [F.col(column).alias(key) for column, key in zip(self.matched, keys, strict=True)]
+
+
+def replay_fetches(
+    log: ParquetTable, responses: DataFrame, policy: FetchPolicy | None = None
+) -> None:
+    """Fetch every recorded request with its recorded answers playing the provider."""
+    policy = policy or replay_policy(responses.sparkSession)
+    fetch_and_store(log, recorded_requests(responses, policy.most_tries), _player(), policy)

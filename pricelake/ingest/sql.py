@@ -157,8 +157,11 @@ SELECT DISTINCT {_PLAN} FROM (
 PLAN_BACKFILL_REQUESTS = f"""
 SELECT DISTINCT {_PLAN} FROM (
     SELECT *, load_day AS start_day, load_day AS end_day
-    FROM ({_RANGE_DAYS}), ({_CATEGORY_TARGETS}) WHERE feed = 'api-1'
-    UNION ALL BY NAME SELECT * FROM ({_RANGES}), ({MARKET_TARGETS}) WHERE feed = 'api-17'
+    FROM ({_RANGE_DAYS}), (SELECT country_cd FROM region_names UNION ALL SELECT NULL),
+         (SELECT code AS category_cd FROM code_names WHERE code_set = 'category')
+    WHERE feed = 'api-1'
+    UNION ALL BY NAME
+    SELECT * FROM ({_RANGES}), region_names, ({leaves("retail_codes")}) WHERE feed = 'api-17'
 )
 """
 

@@ -66,5 +66,7 @@ def accepted_responses(responses: DataFrame, feed: str) -> DataFrame:
 
     Copies of a response are collapsed first, within each task, so that they are parsed only once.
     """
-    each_once = responses.where(F.col("feed") == feed).distinct()
+    of_feed = responses.where(F.col("feed") == feed)
+    answered = of_feed.where(F.col("http_status") == HTTPStatus.OK.value)
+    each_once = answered.dropDuplicates(["response_id", "fetched_at", "run_date"])
     return validate_responses(each_once).where("accepted")

@@ -2,6 +2,7 @@
 
 import contextlib
 import functools
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +91,24 @@ def join_groups(
     return rows.join(per_group.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_grid(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each left row with each right row of equal keys, for plans that are a grid by their nature.
+
+    A join on so few keys would leave the whole grid to as few tasks. Each side is therefore cut
+    into stripes by its content, and every crossing of two stripes is a join key of its own.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stripes = math.isqrt(4 * partitions)
+
+    def striped(rows: DataFrame, own: str, other: str) -> DataFrame:
+        stripe = F.pmod(F.hash(*rows.columns), F.lit(stripes))
+        crossed = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))
+        return rows.select("*", stripe.alias(own), crossed.alias(other))
+
+    tile = ["_left_stripe", "_right_stripe"]
+    return striped(left, *tile).join(striped(right, *tile[::-1]), [*keys, *tile]).drop(*tile)
+
+
 def decode_codes(
     rows: DataFrame, names: DataFrame, code: str, name: str, default: str
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 
 from pricelake.ingest import planning
 from pricelake.ingest.fetching import (
@@ -15,6 +16,8 @@ from pricelake.ingest.fetching import (
 )
 from pricelake.ingest.landing import keyed_eco_responses, land_responses, landing_audit
 from pricelake.ingest.validation import validate_responses
+from pricelake.lake import Lake
+from pricelake.silver.market import shelf_quotes
 from pricelake.sources.document_tree import DocumentTree
 from tests.builders import (
     at,
@@ -130,6 +133,53 @@ def test_a_rerun_fetches_only_what_failed(spark, lake):
     assert calls.value == 10 + 1 + 4
 
 
+def test_a_stop_midway_keeps_the_waves_that_were_committed(spark, lake):
+    calls = spark.sparkContext.accumulator(0)
+
+    def transport_stopping_at(last: int):
+        def transport(request, _):
+            if request["request_id"] == last:
+                raise RuntimeError("stopped for the test")
+            calls.add(1)
+            return Reply(200, "{}")
+
+        return transport
+
+    requests = table(spark, "feed_responses", [response(n, "api-1", None) for n in range(10)])
+    log, policy = lake.table("fetch_outcomes"), FetchPolicy(max_concurrent=2, requests_per_task=2)
+    with pytest.raises(PythonException, match="stopped for the test"):
+        fetch_and_store(log, requests.coalesce(1), transport_stopping_at(5), policy)
+    assert sorted(values(log.read(), "request_id")) == [0, 1, 2, 3]
+    before = calls.value
+    fetch_and_store(log, requests, transport_stopping_at(-1), policy)
+    assert calls.value - before == 6 and sorted(values(log.read(), "request_id")) == [*range(10)]
+
+
+def test_rejected_answers_are_fetched_again_on_demand(spark, lake):
+    good, log = json.dumps(items_body([market_element("01/05", 1)])), lake.table("fetch_outcomes")
+    first = {1: Reply(200, good), 2: Reply(200, '{"data": {"error_code": "900"}}'), 3: Reply(404)}
+    asked = [response(n, "api-17", None, request={"country_cd": str(n)}) for n in first]
+    requests = table(spark, "feed_responses", asked)
+    fetch_and_store(log, requests, lambda request, _: first[request["request_id"]])
+    for refetch, outcomes in [(False, 3), (True, 5), (True, 5)]:
+        policy = FetchPolicy(refetch_rejected=refetch)
+        fetch_and_store(log, requests, lambda *_: Reply(200, good), policy)
+        assert log.read().count() == outcomes
+    land_responses(lake.raw, log.read(), ["api-17"])
+    assert lake.raw.read("api-17").count() == 3
+
+
+def test_a_repeated_field_counts_by_its_last_value_on_a_plain_session(spark, tmp_path):
+    session = spark.newSession()
+    element = '{"yyyy": "2026", "regday": "01/04", "regday": "01/05", "price": "1", "price": "2"}'
+    body = f'{{"data": ["001"], "data": {{"error_code": "000", "item": [], "item": [{element}]}}}}'
+    store = Lake(session, str(tmp_path)).raw
+    responses = table(session, "feed_responses", [response(1, "api-17", body)])
+    land_responses(store, responses, ["api-17"])
+    quotes = shelf_quotes(store.scan("api-17"))
+    assert values(quotes, "raw_dt", "dt", "price") == [(20260105, 20260105, 2)]
+
+
 @pytest.mark.parametrize("run_mode", ["scheduled", "backfill"])
 def test_each_feed_has_its_own_rule(spark, run_mode):
     cases = [
