@@ -1,6 +1,7 @@
 """The lake: everything that the jobs keep below one storage root."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pricelake.domain import FEEDS
 from pricelake.operators.frames import stack_labelled
 from pricelake.schemas import CLEANED_TABLES, TABLES
 from pricelake.session import run_concurrently
-from pricelake.sources.catalog import create_namespace, register_table
+from pricelake.sources.catalog import create_namespace, refresh_definition, register_table
+from pricelake.sources.folders import read_note, write_note
 from pricelake.sources.parquet import ParquetTable, read_table
 from pricelake.sources.raw_store import RawStore
 from pricelake.sources.scratch import materialize, scratch_path
@@ -72,9 +74,30 @@ class Lake:
         """Replace a dimension. The rows are read first, so a faulty file changes nothing."""
         self.table(name).overwrite(materialize(rows, name))
 
-    def register(self, namespace: str, names: tuple[str, ...] = CLEANED_TABLES) -> None:
-        """Make tables queryable in SQL as NAMESPACE.NAME."""
+    def register(self, namespace: str | None = None, names: Sequence[str] = CLEANED_TABLES) -> str:
+        """Make tables queryable in SQL as NAMESPACE.NAME, by default in a new namespace; return it.
+
+        The lake remembers this, and its jobs keep the partitions in the catalog current.
+        """
+        namespace = namespace or f"lake_{uuid.uuid4().hex}"
+
+        def define(name: str) -> None:
+            if not self.table(name).exists():
+                self.table(name).clear()
+            register_table(self.table(name), f"{namespace}.{name}")
+
         create_namespace(self.spark, namespace, f"{self.root}/catalog/{namespace}")
+        run_concurrently(self.spark, define, names)
+        registered = self._registered() | {f"{namespace}.{name}": name for name in names}
+        write_note(self.spark, f"{self.root}/catalog/registered.json", registered)
+        return namespace
+
+    def sync_catalog(self, *names: str) -> None:
+        """Bring the catalog up to date for those of the tables that were registered."""
+        stale = {alias: name for alias, name in self._registered().items() if name in names}
         run_concurrently(
-            self.spark, lambda name: register_table(self.table(name), f"{namespace}.{name}"), names
+            self.spark, lambda alias: refresh_definition(self.table(stale[alias]), alias), stale
         )
+
+    def _registered(self) -> dict[str, str]:
+        return read_note(self.spark, f"{self.root}/catalog/registered.json") or {}

@@ -67,7 +67,9 @@ def _verify_schema(table: ParquetTable, name: str) -> None:
     expected = {field.name: field.dataType.simpleString() for field in table.schema}
     if not table.read().isEmpty():
         in_folder_names = {column: expected[column] for column in table.partitions}
-        expected = dict(spark.read.parquet(table.path).dtypes) | in_folder_names
+        # Loads note the raw day of a shelf price for themselves; it is no part of the table.
+        private = {"raw_dt"} - expected.keys()
+        expected = dict(spark.read.parquet(table.path).drop(*private).dtypes) | in_folder_names
     if described != expected:
         differences = sorted(described.items() ^ expected.items())
         raise SchemaMismatchError(f"{name} and its files differ in {differences}")
@@ -79,6 +81,14 @@ def sync_partitions(spark: SparkSession, name: str, drop_vanished: bool = False)
     spark.sql(f"MSCK REPAIR TABLE {_identifier(name)} {mode} PARTITIONS")
 
 
+def refresh_definition(table: ParquetTable, name: str) -> None:
+    """Show readers of `name` the table as it stands now, if the catalog knows that name."""
+    if table.spark.catalog.tableExists(name):
+        if table.partitions:
+            sync_partitions(table.spark, name, drop_vanished=True)
+        table.spark.catalog.refreshTable(name)
+
+
 def read_registered(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """A registered table, after its partitions have been brought in line with its folders."""
     name = f"{namespace}.{table}"

@@ -53,11 +53,11 @@ def day_numbers(days: Day | Iterable[Day]) -> list[int]:
     return sorted({day if isinstance(day, int) else int(f"{day:%Y%m%d}") for day in listed})
 
 
-def without_strays(documents: DataFrame, feed: str) -> DataFrame:
+def without_strays(documents: DataFrame, feed: str, *extra: str) -> DataFrame:
     """Leave out the files that are no documents of the feed: undated ones and temporary copies."""
     ending = ".json" if feed == MARKET_FEED else "data.json"
     kept = documents.where(F.col("raw_dt").isNotNull() & F.col("object_key").endswith(ending))
-    return kept.select("object_key", "raw_dt", "payload")
+    return kept.select("object_key", "raw_dt", "payload", *extra)
 
 
 def path_columns(documents: DataFrame, feed: str) -> DataFrame:

@@ -1,15 +1,16 @@
-"""Jobs that make the cleaned tables of an export available elsewhere."""
-
-import uuid
+"""Jobs that look after stored data, and make the cleaned tables available elsewhere."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.domain import FEEDS
 from pricelake.lake import Lake
-from pricelake.operators.frames import conform_columns, stack_labelled
+from pricelake.operators.frames import conform_columns, stack_labelled, union_batches
 from pricelake.schemas import CLEANED_TABLES, schema_of
+from pricelake.session import run_concurrently
 from pricelake.sources.catalog import partition_sizes
 from pricelake.sources.csv_files import read_csv_table, write_csv_table
-from pricelake.sources.parquet import read_table
+from pricelake.sources.parquet import read_table, read_tables
+from pricelake.sources.raw_store import UNFILED, as_corrections, as_versions
 from pricelake.sources.scratch import scratch_path
 
 CSV_EXPORT = schema_of("""
@@ -32,8 +33,7 @@ def register_silver_tables(
 
     Without a namespace a fresh one is made, so that no existing definition is replaced.
     """
-    namespace = namespace or f"silver_{uuid.uuid4().hex}"
-    Lake.scratch(spark).adopt(data_dir, *CLEANED_TABLES).register(namespace)
+    namespace = Lake.scratch(spark).adopt(data_dir, *CLEANED_TABLES).register(namespace)
     sizes = {name: partition_sizes(spark, f"{namespace}.{name}") for name in CLEANED_TABLES}
     return stack_labelled(sizes, "table_name")
 
@@ -52,3 +52,17 @@ def union_price_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in CLEANED_TABLES
     }
     return stack_labelled(tables, "source")
+
+
+def compact_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink a raw store to one current document per key; what each key keeps and what it frees."""
+    documents, writes = read_tables(spark, data_dir, "raw_documents", "raw_versions")
+    versions = as_versions(documents).union(as_corrections(writes.dropDuplicates(["version_id"])))
+    store = Lake.scratch(spark).raw
+
+    def land_and_compact(feed: str) -> DataFrame:
+        store.land(feed, versions)
+        return store.compact(feed)
+
+    keys = union_batches(run_concurrently(spark, land_and_compact, (*FEEDS, UNFILED)))
+    return keys.withColumnRenamed("response_id", "version_id")

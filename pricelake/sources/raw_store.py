@@ -6,11 +6,14 @@ midway therefore cannot damage what is stored, and a file stream sees every corr
 feeds may land at the same time, but each feed takes one writer at a time.
 """
 
-from dataclasses import dataclass
+import logging
+import re
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.domain import FEEDS
 from pricelake.operators.frames import cached, join_groups
 from pricelake.operators.ranking import first_per_key
 from pricelake.schemas import schema_of
@@ -21,34 +24,63 @@ from pricelake.sources.documents import (
     day_numbers,
     without_strays,
 )
-from pricelake.sources.folders import list_names
+from pricelake.sources.folders import list_names, read_note, write_note
 from pricelake.sources.parquet import ParquetTable
+from pricelake.sources.scratch import materialize, release
 
-_CONTENT = "object_key landed_at response_id payload"
+log = logging.getLogger(__name__)
 
+# Stands in for a feed's name where a key lies below none of the feeds' folders.
+UNFILED = "unfiled"
 
-def _version() -> Column:
-    """Orders the versions of a key: a collected one beats an imported one, then the later wins."""
-    return F.struct(F.col("response_id").isNotNull().alias("collected"), "landed_at", "response_id")
+_CONTENT = "object_key landed_at response_id run_date payload"
+_WHOLE = "_whole.json"
+_ORIGIN = schema_of("response_id run_date")
+
+
+def version() -> Column:
+    """Orders the versions of a key: a collected one beats an imported one, then the later wins.
+
+    Later means of a later run where versions carry a `run_date`, and else landed later.
+    """
+    collected = F.col("response_id").isNotNull().alias("collected")
+    return F.struct(collected, "run_date", "landed_at", "response_id")
+
+
+def stored_copy() -> Column:
+    """A stored row's `version` with its place in the files, which tells exact copies apart."""
+    return F.struct(version().alias("version"), "_metadata.file_name", "_metadata.row_index")
 
 
 def as_versions(documents: DataFrame) -> DataFrame:
     """The columns of a version. A document that came from no response has no `response_id`."""
-    if "response_id" not in documents.columns:
-        documents = documents.withColumn("response_id", F.lit(None).cast("bigint"))
-    return documents.select(*_CONTENT.split())
+    optional = [field for field in _ORIGIN if field.name not in documents.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in optional}
+    return documents.withColumns(nulls).select(*_CONTENT.split())
+
+
+def as_corrections(raw_versions: DataFrame) -> DataFrame:
+    """Numbered writes to an object store as versions, each of which beats an imported document."""
+    return as_versions(raw_versions.withColumnRenamed("version_id", "response_id"))
+
+
+def _of_feed(versions: DataFrame, feed: str) -> DataFrame:
+    if feed != UNFILED:
+        return DocumentTable(versions).of_feed(feed)
+    strays = versions.where(~F.col("object_key").rlike(f"^raw/({'|'.join(FEEDS)})/"))
+    return strays.withColumn("raw_dt", F.lit(None).cast("int"))
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each `object_key`."""
-    return first_per_key(versions, ["object_key"], [_version().desc()])
+    return first_per_key(versions, ["object_key"], [version().desc()])
 
 
 def _newer_than(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming versions that beat all stored ones of their key. No stored payload is read."""
-    newest = stored.groupBy("object_key").agg(F.max(_version()).alias("stored_version"))
+    newest = stored.groupBy("object_key").agg(F.max(version()).alias("stored_version"))
     compared = join_groups(incoming, newest, ["object_key"], "left")
-    return compared.where(F.isnull("stored_version") | (_version() > F.col("stored_version")))
+    return compared.where(F.isnull("stored_version") | (version() > F.col("stored_version")))
 
 
 @dataclass(frozen=True)
@@ -64,7 +96,7 @@ class RawStore:
         Versions that are no newer than the stored one are left out, so landing the same documents
         again adds nothing, and the order of landings does not change what is read.
         """
-        table, incoming = self._table(feed), DocumentTable(as_versions(documents)).of_feed(feed)
+        table, incoming = self._table(feed), _of_feed(as_versions(documents), feed)
         if table.exists():
             with cached(incoming):
                 partitions = incoming.select("raw_dt").distinct().collect()
@@ -90,18 +122,71 @@ class RawStore:
         return table.read() if days is None else table.read_partitions(zip(day_numbers(days)))
 
     def read(self, feed: str, days: Days = None) -> DataFrame:
-        """The current version of every key of those raw days or of the whole feed."""
-        return newest_versions(self.versions(feed, days))
+        """The current version of every key of those raw days or of the whole feed.
+
+        The few keys with several versions are found and stored first, from the narrow columns
+        alone. Spark then knows their size, and filters the payloads without moving them.
+        """
+        versions = self.versions(feed, days)
+        if versions.isLocal():
+            return versions
+        copies = versions.withColumn("copy", stored_copy())
+        winners = copies.groupBy("object_key").agg(
+            F.max("copy").alias("winner"), F.count("*").alias("n")
+        )
+        contested = materialize(winners.where("n > 1").drop("n"), "contested-keys")
+        judged = copies.join(contested, "object_key", "left")
+        current = judged.where("winner IS NULL OR copy = winner")
+        return current.select(versions.columns)
+
+    def compact(self, feed: str) -> DataFrame:
+        """Write the feed's current documents as a new generation of its table, and switch to that.
+
+        Returns per key the winner's `response_id`, `landed_at` and `payload_bytes`, with the
+        `dropped_count` and `dropped_bytes` of the others. A generation counts only once it is
+        whole, so a stop loses nothing. The old one is removed if this run made it; otherwise its
+        folder is logged, to be deleted by the lake's owner when its last readers have finished.
+        """
+        table = self._table(feed)
+        size = F.octet_length("payload").cast("long").alias("payload_bytes")
+        keys = table.read().groupBy("object_key", "raw_dt").agg(
+            F.max(F.struct(version(), "response_id", "landed_at", size)).alias("winner"),
+            (F.count("*") - 1).alias("dropped_count"),
+            F.sum(size).alias("bytes"),
+        )
+        keys = materialize(keys, "compaction")
+        if not keys.where("dropped_count > 0").isEmpty():
+            folder = f"{self.root}/{feed}.{max(self._generations(feed), default=0) + 1}"
+            replace(table, path=folder).append(self.read(feed))
+            write_note(self.spark, f"{folder}/{_WHOLE}", True)
+            if not release(self.spark, table.path):
+                log.warning("%s has been compacted and is no longer read", table.path)
+        return keys.selectExpr(
+            "object_key",
+            *(f"winner.{name}" for name in ("response_id", "landed_at", "payload_bytes")),
+            "dropped_count",
+            "bytes - winner.payload_bytes AS dropped_bytes",
+        )
 
     def scan(self, feed: str, days: Days = None) -> DataFrame:
         return without_strays(self.read(feed, days), feed)
 
     def stream(self, feed: str, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The feed's versions as a stream, in the order in which they landed."""
-        reader = self.spark.readStream.schema(schema_of(_CONTENT))
+        """The feed's versions as a stream, in the order in which they landed.
+
+        After a compaction, the current documents come once more.
+        """
+        reader = self.spark.readStream.schema(schema_of(_CONTENT)).options(ignoreMissingFiles=True)
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
         return reader.parquet(self._table(feed).path)
 
+    def _generations(self, feed: str) -> list[int]:
+        """The numbers of the compactions that were begun, newest first."""
+        matches = (re.fullmatch(rf"{feed}\.(\d+)", n) for n in list_names(self.spark, self.root))
+        return sorted((int(match[1]) for match in matches if match), reverse=True)
+
     def _table(self, feed: str) -> ParquetTable:
+        begun = (f"{self.root}/{feed}.{number}" for number in self._generations(feed))
+        whole = (folder for folder in begun if read_note(self.spark, f"{folder}/{_WHOLE}"))
         schema = schema_of(f"{_CONTENT} raw_dt")
-        return ParquetTable(self.spark, f"{self.root}/{feed}", schema, ("raw_dt",))
+        return ParquetTable(self.spark, next(whole, f"{self.root}/{feed}"), schema, ("raw_dt",))

@@ -26,3 +26,20 @@ SELECT source, dt, res_dt, country_cd, market_nm, product_no, category_cd, item_
        coalesce(price, base_pr) AS price
 FROM ({" UNION ALL BY NAME ".join(f"SELECT '{t}' AS source, * FROM {t}" for t in _CLEANED_TABLES)})
 """
+
+_VERSIONS = "(FROM raw_documents UNION ALL BY NAME SELECT DISTINCT * FROM raw_versions)"
+
+# The current version of each key once all of raw_versions has landed.
+CORRECTED_STORE = f"""(
+FROM {_VERSIONS} QUALIFY row_number() OVER (
+    PARTITION BY object_key ORDER BY version_id IS NULL, landed_at DESC, version_id DESC
+) = 1
+)"""
+
+COMPACT_RAW_STORE = f"""
+SELECT object_key, version_id, landed_at, strlen(payload) AS payload_bytes, n - 1 AS dropped_count,
+       (bytes - payload_bytes)::BIGINT AS dropped_bytes
+FROM {CORRECTED_STORE} JOIN (
+    SELECT object_key, count(*) AS n, sum(strlen(payload)) AS bytes FROM {_VERSIONS} GROUP BY ALL
+) USING (object_key)
+"""

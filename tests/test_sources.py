@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from pricelake.lake import Lake
 from pricelake.operators.frames import replace_days
 from pricelake.schemas import BY_DAY, schema_of
 from pricelake.sources import catalog
@@ -17,7 +18,7 @@ from pricelake.sources.csv_files import read_csv_table, write_csv_table
 from pricelake.sources.document_tree import DocumentTree
 from pricelake.sources.documents import DocumentTable, NoRawDayError, day_range, scan_raw
 from pricelake.sources.parquet import day_partition, literal_table
-from pricelake.sources.scratch import scratch_path
+from pricelake.sources.scratch import materialize, release, scratch_path, supersede
 from tests.builders import bag, day, document, market_key, shelf_price, table, values
 from tests.comparison import assert_same_rows
 
@@ -161,6 +162,44 @@ def test_a_collected_document_beats_an_imported_one_of_any_time(spark, lake):
     assert values(lake.raw.read("api-17"), "payload") == ["[2]"]
 
 
+def test_no_name_hides_a_document(spark, home):
+    endings = ["_retry.json", ".old.json", "_late/data.json", "a b/c/d/e/*%20é.json"]
+    keys = [f"raw/api-17/dt=2026-01-09/{ending}" for ending in endings]
+    home.land("api-17", files(spark, [document(key, "[]") for key in keys]))
+    assert bag(scan_raw(home, "api-17", 20260109), "object_key") == Counter(keys)
+
+
+@pytest.mark.parametrize("own", [True, False], ids=["made in this run", "given"])
+def test_a_compaction_that_stops_midway_is_finished_without_loss(spark, lake, monkeypatch, own):
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    store = Lake.scratch(spark).raw if own else lake.raw
+    contested, settled = market_key("2026-01-09"), market_key("2026-01-08")
+    versions = [document(contested, text, n) for n, text in [(1, "[1, 1]"), (2, "배"), (2, "배")]]
+    store.land("api-17", files(spark, [*versions, document(settled, "[]")]))
+    current, original = Counter([(contested, "배"), (settled, "[]")]), files_below(store.root)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr("pricelake.sources.raw_store.write_note", stop)
+        store.compact("api-17")
+    assert bag(store.read("api-17"), "object_key", "payload") == current
+
+    for dropped in [(2, 9), (0, 0)]:
+        sizes = bag(store.compact("api-17"), "payload_bytes", "dropped_count", "dropped_bytes")
+        assert sizes == Counter([(3, *dropped), (2, 0, 0)])
+        assert bag(store.versions("api-17"), "object_key", "payload") == current
+    assert values(store.scan("api-17", 20260109), "payload") == ["배"]
+    assert original & files_below(store.root) == (set() if own else original)
+
+
+def test_only_own_scratch_space_is_ever_removed(spark, tmp_path):
+    first = materialize(spark.range(3), "numbers")
+    folder = Path(first.inputFiles()[0].removeprefix("file:")).parent
+    assert not release(spark, f"{folder}/..") and not release(spark, str(tmp_path))
+    assert supersede(first, first.where("id > 0"), "numbers").count() == 2
+    assert not folder.exists() and folder.parent.exists() and tmp_path.exists()
+
+
 def test_the_tree_refuses_keys_that_leave_it(spark, tmp_path):
     endings = ["../../../escaped.json", "a\\b.json", "/x.json", "./x.json", "x/", "ok.json"]
     documents = files(spark, [document(f"raw/api-17/{ending}", "{}") for ending in endings])
