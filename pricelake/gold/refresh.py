@@ -49,6 +49,7 @@ def build_marts(lake: Lake, names: Iterable[str] = MARTS, read: TableReader | No
     read_once = functools.cache(read or lake.read)
     marts = {name: stamped(MARTS[name](read_once)) for name in names}
     run_concurrently(lake.spark, lambda name: lake.table(name).overwrite(marts[name]), marts)
+    lake.sync_catalog(*marts)
 
 
 def refresh_marts(lake: Lake, read: TableReader | None = None) -> DataFrame:
@@ -73,3 +74,4 @@ def update_daily_mart(lake: Lake, name: str, loaded_days: Iterable[int]) -> None
     months = {day_partition(dt)[:2] for dt in loaded_days}
     rows = MARTS[name](lambda table: lake.table(table).read_partitions(months))
     lake.table(name).replace_partitions(stamped(rows), rebuilt=months)
+    lake.sync_catalog(name)

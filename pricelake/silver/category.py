@@ -62,7 +62,7 @@ def flatten_category_prices(documents: DataFrame) -> DataFrame:
     """One row of text per item, with the codes of its key. Broken and empty answers give none."""
     fields = TEXT_FIELDS | PRICE_FIELDS
     items = DOCUMENT["data"]["item"].one_or_many(struct_of(fields))
-    from_key = ("raw_dt", "product_cls_cd", "category_cd", "country_cd")
+    from_key = ("object_key", "raw_dt", "product_cls_cd", "category_cd", "country_cd")
     return (
         with_document(path_columns(documents, CATEGORY_FEED), "payload")
         .withColumn("item", F.explode(items))
@@ -78,6 +78,14 @@ def drop_unpriced(rows: DataFrame, column: str, tally: Observation | None = None
     return rows.where(F.col(column).isNotNull())
 
 
+def name_class_and_category(rows: DataFrame, code_names: DataFrame) -> DataFrame:
+    """Add `product_cls_nm` and `category_nm`; an unknown code is unclassified."""
+    for code_set in ("product_cls", "category"):
+        names = code_names.where(F.col("code_set") == code_set).select("code", "code_nm")
+        rows = decode_codes(rows, names, f"{code_set}_cd", f"{code_set}_nm", UNCLASSIFIED)
+    return rows
+
+
 def clean_category_prices(
     documents: DataFrame,
     code_names: DataFrame,
@@ -85,22 +93,25 @@ def clean_category_prices(
     tally: Observation | None = None,
 ) -> DataFrame:
     """The cleaned rows of scanned documents, each filed under the day of its document."""
+    return describe_category_prices(priced_items(documents, tally), code_names, region_names)
+
 
-    def names_of(code_set: str) -> DataFrame:
-        return code_names.where(F.col("code_set") == code_set).select("code", "code_nm")
+def priced_items(documents: DataFrame, tally: Observation | None = None) -> DataFrame:
+    """The items of scanned documents that have a current price, with all their prices parsed."""
+    items = clean_prices(flatten_category_prices(documents), PRICE_FIELDS.values())
+    return drop_unpriced(items, "base_pr", tally)
 
+
+def describe_category_prices(
+    items: DataFrame, code_names: DataFrame, region_names: DataFrame
+) -> DataFrame:
+    """Give priced items the names and calendar columns of the cleaned table."""
     regions = region_names.select("country_cd", "country_nm")
     is_nationwide = F.col("country_cd") == NATIONWIDE_CODE
     region_name = F.when(is_nationwide, NATIONWIDE_NAME).otherwise(F.col("country_nm"))
     return (
-        flatten_category_prices(documents)
-        .transform(clean_prices, PRICE_FIELDS.values())
-        .transform(drop_unpriced, "base_pr", tally)
-        .transform(trim_text, TEXT_FIELDS.values())
-        .transform(
-            decode_codes, names_of("product_cls"), "product_cls_cd", "product_cls_nm", UNCLASSIFIED
-        )
-        .transform(decode_codes, names_of("category"), "category_cd", "category_nm", UNCLASSIFIED)
+        trim_text(items, TEXT_FIELDS.values())
+        .transform(name_class_and_category, code_names)
         .transform(decode_codes, regions, "country_cd", "country_nm", UNKNOWN_REGION)
         .withColumns({"country_nm": region_name, "res_dt": date_of(F.col("raw_dt"))})
         .transform(add_calendar)
@@ -120,6 +131,7 @@ def load_category_days(
     tally = Observation()
     rows = clean_category_prices(source.scan(CATEGORY_FEED, days), code_names, region_names, tally)
     written = lake.table("category_prices").replace_partitions(rows)
+    lake.sync_catalog("category_prices")
     load = CategoryLoad([dt for *_, dt in written], tally.get["unpriced"])
     log.info("Dropped %d category rows for lack of a price", load.unpriced_rows)
     return load

@@ -1,6 +1,8 @@
 """The market feed: one shelf price per day, region, market and product."""
 
+import enum
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,29 @@ from pricelake.functions.dates import day_number
 from pricelake.functions.documents import DOCUMENT, struct_of, with_document
 from pricelake.lake import Lake
 from pricelake.operators.cleaning import add_calendar, assemble_dates, file_under, normalize_prices
-from pricelake.operators.frames import conform_columns, decode_codes
-from pricelake.schemas import MARKET_PRICES
+from pricelake.operators.frames import (
+    cached,
+    conform_columns,
+    decode_codes,
+    distinct_values,
+    join_groups,
+)
+from pricelake.schemas import TRACED_MARKET_PRICES
 from pricelake.silver.products import enrich_by_product_key
 from pricelake.sources.documents import Days, DocumentSource, day_numbers, path_columns
+from pricelake.sources.parquet import day_partition, literal_table
 
 log = logging.getLogger(__name__)
 
 
+class Misdated(enum.StrEnum):
+    """What a load does with the shelf prices that are dated outside the day of their document."""
+
+    ADD = "add"  # They join the rows stored under the day that they claim.
+    SET_ASIDE = "set-aside"  # They go to the table `set_aside_prices`, for review.
+    REPLACE = "replace"  # They replace the day that they claim, however few they are.
+
+
 def market_elements(*fields: str) -> Column:
     """Those fields of a parsed document's elements.
 
@@ -32,7 +49,7 @@ def flatten_market_prices(documents: DataFrame, *fields: str) -> DataFrame:
         with_document(path_columns(documents, MARKET_FEED), "payload")
         .withColumn("element", F.explode(market_elements(*fields)))
         .where(F.col("element").isNotNull())
-        .select("raw_dt", "country_cd", *PRODUCT_CODES, "element.*")
+        .select("object_key", "raw_dt", "country_cd", *PRODUCT_CODES, "element.*")
     )
 
 
@@ -56,35 +73,124 @@ def filed_quotes(documents: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def clean_market_prices(
-    documents: DataFrame, region_names: DataFrame, product_dim: DataFrame
+def shelf_quotes(documents: DataFrame) -> DataFrame:
+    """The filed elements with their market and price: all that it takes the JSON to know."""
+    quotes = normalize_prices(filed_quotes(documents, "marketname", "price"), ["price"])
+    return quotes.drop("countyname", "yyyy", "regday")
+
+
+def describe_market_prices(
+    quotes: DataFrame, region_names: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
-    """The cleaned rows of scanned documents. Rows without a readable price or date stay."""
+    """Give shelf quotes the names and calendar columns of the cleaned table. `raw_dt` stays."""
     regions = region_names.select("country_cd", "country_nm")
     return (
-        filed_quotes(documents, "marketname", "price")
-        .transform(normalize_prices, ["price"])
-        .transform(decode_codes, regions, "country_cd", "country_nm", UNKNOWN_REGION)
+        decode_codes(quotes, regions, "country_cd", "country_nm", UNKNOWN_REGION)
         .transform(enrich_by_product_key, product_dim)
         .transform(add_calendar)
-        .transform(conform_columns, {"marketname": "market_nm"}, MARKET_PRICES.names)
+        .transform(conform_columns, {"marketname": "market_nm"}, TRACED_MARKET_PRICES.names)
     )
 
 
+def clean_market_prices(
+    documents: DataFrame, region_names: DataFrame, product_dim: DataFrame
+) -> DataFrame:
+    """The cleaned rows of scanned documents. Rows without a readable price or date stay."""
+    return describe_market_prices(shelf_quotes(documents), region_names, product_dim).drop("raw_dt")
+
+
+def rewrite_market_days(
+    lake: Lake,
+    rows: DataFrame,
+    raw_days: Collection[int],
+    replaced: Collection[int],
+    joined: Collection[int],
+) -> None:
+    """Write all that some raw days have for the `replaced` and the `joined` days.
+
+    The rows become the whole of a replaced day. A joined day keeps its stored rows, except those
+    that the same raw days gave it before, so that writing twice doubles nothing.
+    """
+    table = lake.table("traced_market_prices")
+    stored = table.read_partitions(map(day_partition, joined))
+    kept = stored.where(F.col("raw_dt").isNull() | ~F.col("raw_dt").isin(*raw_days))
+    table.replace_partitions(rows.unionByName(kept), map(day_partition, [*replaced, *joined]))
+
+
+def _remember_spillover(lake: Lake, filings: set[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Record the raw days that hold prices of another day, and return all such pairs so far."""
+    spillover = lake.table("market_spillover")
+    known = set(map(tuple, spillover.read().collect()))
+    new = {(raw_dt, dt) for raw_dt, dt in filings if raw_dt != dt} - known
+    if new:
+        spillover.append(literal_table(lake.spark, new, spillover.schema))
+    return known | new
+
+
+def _load_adding(lake: Lake, rows: DataFrame, days: list[int]) -> list[int]:
+    filings = set(map(tuple, rows.select("raw_dt", "dt").distinct().collect()))
+    raw_days = {raw_dt for raw_dt, _ in filings}.union(days)
+    replaced = {dt for raw_dt, dt in filings if raw_dt == dt}
+    claimed = {dt for raw_dt, dt in _remember_spillover(lake, filings) if raw_dt in raw_days}
+    rewrite_market_days(lake, rows, raw_days, replaced, claimed - replaced)
+    return sorted(replaced | claimed)
+
+
+def _set_aside(lake: Lake, rows: DataFrame, is_wanted: Column, days: list[int]) -> DataFrame:
+    """Store the rows of some raw days that are not wanted, and return the others."""
+    lake.table("set_aside_prices").replace_partitions(rows.where(~is_wanted), rebuilt=zip(days))
+    return rows.where(is_wanted)
+
+
+def _replace_days(lake: Lake, rows: DataFrame) -> list[int]:
+    return [dt for *_, dt in lake.table("traced_market_prices").replace_partitions(rows)]
+
+
 def load_market_days(
     lake: Lake,
     source: DocumentSource,
     region_names: DataFrame,
     product_dim: DataFrame,
     days: Days = None,
+    misdated: Misdated = Misdated.ADD,
 ) -> list[int]:
-    """Clean one raw day, several or all of them into the history, and list the days replaced.
+    """Clean one raw day, several or all of them into the history, and list the days rewritten.
 
-    Every day that occurs among the new rows is replaced as a whole; other days are not touched.
+    A raw day that has prices of its own date replaces that stored day as a whole.
     """
     days = None if days is None else day_numbers(days)
-    rows = clean_market_prices(source.scan(MARKET_FEED, days), region_names, product_dim)
-    replaced = [dt for *_, dt in lake.table("market_prices").replace_partitions(rows)]
-    if days is not None and (unasked := set(replaced).difference(days)):
-        log.warning("Elements dated outside their raw day replaced the days %s", sorted(unasked))
-    return replaced
+    quotes = shelf_quotes(source.scan(MARKET_FEED, days))
+    rows = describe_market_prices(quotes, region_names, product_dim)
+    if misdated == Misdated.REPLACE:
+        written = _replace_days(lake, rows)
+        if days is not None and (unasked := sorted(set(written).difference(days))):
+            log.warning("Elements dated outside their raw day replaced the days %s", unasked)
+    elif misdated == Misdated.SET_ASIDE:
+        with cached(rows):
+            on_time = _set_aside(lake, rows, F.col("dt") == F.col("raw_dt"), days or [])
+            written = _replace_days(lake, on_time)
+    else:
+        with cached(rows):
+            written = _load_adding(lake, rows, days or [])
+    lake.sync_catalog("market_prices")
+    return written
+
+
+def patch_market_days(
+    lake: Lake, source: DocumentSource, region_names: DataFrame, product_dim: DataFrame, days: Days
+) -> list[int]:
+    """Clean raw days that may be incomplete into the history, and list the days rewritten.
+
+    New rows replace only the stored ones of their day, region and product, so whatever went
+    unanswered keeps its prices. Rows dated outside the days are set aside for review.
+    """
+    days, key = day_numbers(days), ["dt", "country_cd", *PRODUCT_CODES]
+    quotes = shelf_quotes(source.scan(MARKET_FEED, days))
+    with cached(describe_market_prices(quotes, region_names, product_dim)) as rows:
+        new = _set_aside(lake, rows, F.col("dt").isin(days), days)
+        touched = map(day_partition, distinct_values(new, "dt"))
+        stored = lake.table("traced_market_prices").read_partitions(touched)
+        kept = join_groups(stored, new.select(key).distinct(), key, "left_anti")
+        written = _replace_days(lake, new.unionByName(kept))
+    lake.sync_catalog("market_prices")
+    return written

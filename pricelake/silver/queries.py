@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from pricelake.lake import Lake
 from pricelake.silver.category import CategoryLoad, load_category_days
-from pricelake.silver.market import load_market_days
+from pricelake.silver.eco import load_eco_days
+from pricelake.silver.market import Misdated, load_market_days
 from pricelake.silver.products import prepare_products
 from pricelake.silver.region import load_latest_snapshot
-from pricelake.sources.documents import exported_documents
+from pricelake.sources.documents import Days, DocumentTable, exported_documents
 from pricelake.sources.parquet import read_table, read_tables
 
 
 def load_exported_market_days(lake: Lake, data_dir: str) -> list[int]:
-    """Clean all market documents of an export into the lake."""
+    """Clean all market documents of an export into the lake, replacing every day that they name."""
     dimensions = read_tables(lake.spark, data_dir, "region_names", "product_dim")
-    return load_market_days(lake, exported_documents(lake.spark, data_dir), *dimensions)
+    documents = exported_documents(lake.spark, data_dir)
+    return load_market_days(lake, documents, *dimensions, misdated=Misdated.REPLACE)
 
 
 def load_exported_category_days(lake: Lake, data_dir: str) -> CategoryLoad:
@@ -51,6 +53,14 @@ def silver_region_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("region_branches")
 
 
+def silver_eco_prices(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    """Clean the raw eco feed into its weekly price table."""
+    lake = Lake.scratch(spark)
+    documents, code_names = read_tables(spark, data_dir, "eco_documents", "code_names")
+    load_eco_days(lake, DocumentTable(documents), code_names, days)
+    return lake.read("eco_prices")
+
+
 def merge_market_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw market days into the stored history; the totals of each day and region."""
     lake = Lake.scratch(spark).adopt(data_dir, "market_prices")

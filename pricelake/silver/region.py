@@ -17,7 +17,7 @@ from pricelake.operators.cleaning import (
     normalize_prices,
     split_product_name,
 )
-from pricelake.schemas import REGION_BRANCHES
+from pricelake.schemas import BRANCH_TABLES, REGION_BRANCHES
 from pricelake.silver.products import enrich_by_product_no
 from pricelake.sources.documents import DocumentSource
 
@@ -73,9 +73,9 @@ def flatten_region_prices(documents: DataFrame, fields: dict[str, str] = FIELDS)
     is_retail = F.col("object_key").rlike(f"^raw/[^/]*/[^/]*/product_cls={RETAIL}/")
     return (
         with_document(documents.where(is_retail), "payload")
-        .select("raw_dt", F.inline(both_ways))
+        .select("object_key", "raw_dt", F.inline(both_ways))
         .where(F.col("plain").isNotNull())
-        .selectExpr("raw_dt", *unwrapped)
+        .selectExpr("object_key", "raw_dt", *unwrapped)
     )
 
 
@@ -90,27 +90,30 @@ def route_by_category(rows: DataFrame) -> DataFrame:
     return routed.where(F.col("branch").isNotNull())
 
 
-def snapshot_days(documents: DataFrame) -> DataFrame:
-    """The `dt` of each `raw_dt` and `branch`: its newest survey day, else the raw day itself."""
-    rows = route_by_category(flatten_region_prices(documents, ROUTING_FIELDS))
-    newest = day_number(F.max(iso_date("res_dt")))
-    return rows.groupBy("raw_dt", "branch").agg(F.coalesce(newest, "raw_dt").alias("dt"))
+def snapshot_day() -> Column:
+    """For routed rows grouped by `raw_dt` and `branch`: the newest survey day, else the raw day."""
+    return F.coalesce(day_number(F.max(iso_date("res_dt"))), "raw_dt").alias("dt")
 
 
-def clean_region_prices(
-    documents: DataFrame, product_dim: DataFrame, snapshots: DataFrame | None = None
+def clean_region_prices(documents: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """The cleaned rows of scanned documents, with their branch."""
+    routed = route_by_category(flatten_region_prices(documents, ROUTING_FIELDS))
+    snapshots = routed.groupBy("raw_dt", "branch").agg(snapshot_day())
+    return describe_region_prices(
+        route_by_category(flatten_region_prices(documents)), snapshots, product_dim
+    )
+
+
+def describe_region_prices(
+    routed: DataFrame, snapshots: DataFrame, product_dim: DataFrame
 ) -> DataFrame:
-    """The cleaned rows of scanned documents, with their branch.
+    """Type and file the routed rows whose `raw_dt` and `branch` have a `dt` in `snapshots`.
 
-    `snapshots` is the result of `snapshot_days`, or the part of it that is wanted. It has at most
-    three rows per raw day, which makes it safe to broadcast.
+    That table has at most three rows per raw day, which makes it safe to broadcast.
     """
-    snapshots = snapshot_days(documents) if snapshots is None else snapshots
     typed = {"res_dt": iso_date("res_dt"), "product_no": F.col("product_no").try_cast("bigint")}
     return (
-        flatten_region_prices(documents)
-        .transform(route_by_category)
-        .join(F.broadcast(snapshots), ["raw_dt", "branch"])
+        routed.join(F.broadcast(snapshots), ["raw_dt", "branch"])
         .withColumns(typed)
         .transform(normalize_prices, PRICE_FIELDS.values())
         .transform(split_product_name, "product_nm")
@@ -135,4 +138,5 @@ def load_latest_snapshot(
     """
     rows = clean_region_prices(scan_latest_raw(source), product_dim)
     written = lake.table("region_branches").replace_partitions(rows)
+    lake.sync_catalog(*BRANCH_TABLES)
     return {branch: dt for branch, *_, dt in written}

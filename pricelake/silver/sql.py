@@ -7,6 +7,7 @@ from pricelake.functions.sql import (
     day_number,
     iso_date,
     json_elements,
+    last_fields_first,
     lenient_price,
     pad,
     segment,
@@ -41,7 +42,8 @@ def _dated_documents(store: str, feed: str, ending: str) -> str:
 
 def _objects(documents: str, elements: str) -> str:
     unnested = f"SELECT * EXCLUDE doc, unnest({elements}) AS e FROM {documents}"
-    return f"(FROM ({unnested}) WHERE json_type(e) = 'OBJECT')"
+    objects = f"FROM ({unnested}) WHERE json_type(e) = 'OBJECT'"
+    return f"(SELECT * REPLACE ({last_fields_first('e')} AS e) {objects})"
 
 
 def market_files(store: str = "raw_documents") -> str:
@@ -54,8 +56,8 @@ def market_objects(store: str = "raw_documents") -> str:
     return _objects(market_files(store), json_elements("$"))
 
 
-def market_rows(store: str = "raw_documents") -> str:
-    """The cleaned shelf prices of a table of documents."""
+def market_rows(store: str = "raw_documents", condition: str = "true") -> str:
+    """The cleaned shelf prices of a table of documents, or those that meet a condition."""
     return rf"""
     WITH quotes AS (
         SELECT *, coalesce(e ->> 'yyyy', '2025') AS y, {strip("e ->> 'regday'")} AS md,
@@ -69,10 +71,19 @@ def market_rows(store: str = "raw_documents") -> str:
            e ->> 'marketname' AS market_nm, item_nm, item_cd, kind_nm, kind_cd, rank_nm, rank_cd,
            {lenient_price("e ->> 'price'")} AS price, {FILING}
     FROM quotes LEFT JOIN region_names USING (country_cd)
-    LEFT JOIN {PADDED_PRODUCTS} USING ({CODES})
+    LEFT JOIN {PADDED_PRODUCTS} USING ({CODES}) WHERE {condition}
     """
 
 
+def market_prices_after(store: str) -> str:
+    """The stored shelf prices after a load in which misdated rows displace nothing."""
+    on_time = market_rows(store, f"dt = {day_number('raw_day')}")
+    return f"""(
+    FROM market_prices WHERE dt NOT IN (SELECT dt FROM ({on_time}))
+    UNION ALL BY NAME FROM ({market_rows(store)})
+    )"""
+
+
 def category_rows(store: str = "raw_documents") -> str:
     """The cleaned category prices of a table of documents."""
 
@@ -108,6 +119,22 @@ def category_rows(store: str = "raw_documents") -> str:
     """
 
 
+def eco_rows(store: str = "eco_documents") -> str:
+    """The cleaned certified prices of a table of documents."""
+    documents = _dated_documents(store, "api-13", "data.json")
+    items = _objects(documents, json_elements("$.data.item", lone_object=True))
+    return f"""
+    SELECT product_cls_cd, coalesce(cls.code_nm, '미분류') AS product_cls_nm, category_cd,
+           coalesce(cat.code_nm, '미분류') AS category_nm, item_cd, e ->> 'itemname' AS item_nm,
+           kind_cd, e ->> 'kindname' AS kind_nm, e ->> 'unit' AS product_cls_unit, rank_cd,
+           e ->> 'rankname' AS rank_nm, country_cd, e ->> 'marketname' AS market_nm,
+           {lenient_price("e ->> 'price'")} AS price, res_dt, {CALENDAR}, {FILING}
+    FROM (SELECT *, raw_day AS res_dt, {day_number("raw_day")} AS dt FROM {items})
+    LEFT JOIN code_names cls ON cls.code_set = 'product_cls' AND cls.code = product_cls_cd
+    LEFT JOIN code_names cat ON cat.code_set = 'category' AND cat.code = category_cd
+    """
+
+
 def region_rows(store: str = "raw_documents", every_day: bool = False) -> str:
     """The cleaned snapshots of a table of documents: of its newest raw day, or of every one."""
 
@@ -170,6 +197,7 @@ def replace_days(stored: str, new_rows: str, key: str = "dt") -> str:
 SILVER_CATEGORY_PRICES = category_rows()
 SILVER_MARKET_PRICES = market_rows()
 SILVER_REGION_PRICES = region_rows()
+SILVER_ECO_PRICES = eco_rows()
 
 MERGE_MARKET_DAYS = f"""
 SELECT dt, country_cd, origin, count(*) AS row_count, count(price) AS priced_count,

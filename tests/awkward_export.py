@@ -134,6 +134,17 @@ def _documents() -> list[dict]:
     ] + [document(key, [market_element("01/09", "5")]) for key in odd_keys]
 
 
+def _eco_documents() -> list[dict]:
+    item = {"itemname": " leek ", "unit": "1kg", "marketname": "A-조합", "price": "900"}
+    items = [*_variations(item), *[item | {"price": price} for price in PRICES], *ODD_VALUES]
+    twice = '{"data": {"item": {"price": "1", "unit": "g", "price": "2"}}}'
+    payloads = [*map(items_body, [items, item, *ODD_VALUES]), twice, *BROKEN]
+    return [
+        document(f"raw/api-13/dt=2026-01-13/product_cls=01/item={number}/data.json", payload)
+        for number, payload in enumerate(payloads)
+    ]
+
+
 def _trees() -> list[dict]:
     def tree(kind) -> dict:
         return {"9": {"products": {"a.b": {"varieties": {"0": kind}}}}}
@@ -164,8 +175,11 @@ def write_awkward_export(sample: Path, target: Path) -> None:
         "product_tree": _trees(),
         "region_names": [{"country_cd": "5011", "country_nm": "가온벌"}],
         "code_names": [],
+        "raw_versions": [{"version_id": -1, **document("notes.txt", "메모")}] * 2,
+        "eco_documents": _eco_documents(),
+        "eco_responses": [],
     }
-    for name in ("feed_responses", "raw_documents", *CLEANED_TABLES, *DIMENSIONS):
+    for name in {*additions, *CLEANED_TABLES, *DIMENSIONS}:
         original = pq.read_table(sample / f"{name}.parquet")
         if name in additions:
             rows = original.to_pylist() + additions[name]

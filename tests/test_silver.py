@@ -6,7 +6,8 @@ import pytest
 
 from pricelake.schemas import PRODUCT_DIM
 from pricelake.silver.category import load_category_days
-from pricelake.silver.market import load_market_days
+from pricelake.silver.eco import load_eco_days
+from pricelake.silver.market import Misdated, load_market_days
 from pricelake.silver.products import prepare_products, read_products_csv
 from pricelake.silver.region import load_latest_snapshot
 from pricelake.sources.documents import DocumentTable, NoRawDayError
@@ -21,6 +22,7 @@ from tests.builders import (
     market_key,
     region_element,
     region_key,
+    shelf_price,
     table,
     values,
 )
@@ -101,11 +103,49 @@ def test_shelf_prices_are_filed_by_survey_day_and_keep_their_gaps(spark, lake):
     )
 
 
-def test_replacing_a_day_that_was_not_asked_for_is_warned_of(spark, lake, caplog):
-    documents = source(spark, {market_key("2026-01-09"): [market_element("1/9", "2", yyyy=None)]})
-    dims = dimensions(spark)
-    load_market_days(lake, documents, dims["region_names"], dims["product_dim"], day("2026-01-09"))
-    assert "replaced the days [20250109]" in caplog.text
+@pytest.mark.parametrize(
+    ("misdated", "day_before", "set_aside"),
+    [(Misdated.ADD, [2, 2], []), (Misdated.SET_ASIDE, [2], [2]), (Misdated.REPLACE, [2], [])],
+)
+def test_a_misdated_element_erases_history_only_on_request(
+    spark, lake, caplog, misdated, day_before, set_aside
+):
+    def load(*elements: dict) -> dict[int, list]:
+        documents = source(spark, {market_key("2026-01-09"): list(elements)})
+        dims = dimensions(spark)
+        names = dims["region_names"], dims["product_dim"]
+        load_market_days(lake, documents, *names, day("2026-01-09"), misdated)
+        rows = values(lake.read("market_prices"), "dt", "price")
+        return {dt: sorted(price for of, price in rows if of == dt) for dt in (20260108, 20260109)}
+
+    history = [shelf_price("2026-01-08", 2), shelf_price("2026-01-09", 5)]
+    lake.table("market_prices").overwrite(table(spark, "market_prices", history))
+    on_time, early = market_element("1/9", "7"), market_element("1/8", "2")
+    for _ in range(2):
+        assert load(on_time, early) == {20260108: day_before, 20260109: [7]}
+        assert values(lake.read("set_aside_prices"), "price") == set_aside
+    assert ("replaced the days [20260108]" in caplog.text) == (misdated == Misdated.REPLACE)
+    assert load(on_time) == {20260108: [2], 20260109: [7]}
+    assert lake.read("set_aside_prices").isEmpty()
+
+
+def test_eco_items_keep_their_text_and_a_day_can_be_loaded_alone(spark, lake):
+    items = [{"itemname": " leek ", "price": "4 500"}, {"marketname": "A-조합", "price": "-"}]
+    items += [None, 7]
+    key = "raw/api-13/dt={}/product_cls=01/country=all/category={}/data.json"
+    documents = {
+        key.format("2026-01-06", "200"): {"data": {"item": items}},
+        key.format("2026-01-06", "900"): '{"data": {"item": {"price": "1", "price": "2"}}}',
+        key.format("2025-12-30", "200"): {"data": {"item": items}},
+        key.format("20260106", "200"): {"data": {"item": items}},
+    }
+    for _ in range(2):
+        code_names = dimensions(spark)["code_names"]
+        loaded = load_eco_days(lake, source(spark, documents), code_names, 20260106)
+    assert loaded == [20260106]
+    assert bag(lake.read("eco_prices"), "category_nm", "item_nm", "market_nm", "price") == Counter(
+        [("greens", " leek ", None, 4500), ("greens", None, "A-조합", None), ("미분류", None, None, 2)]
+    )
 
 
 def test_each_branch_of_the_newest_raw_day_is_filed_whole(spark, lake):
