@@ -1,20 +1,16 @@
-"""Running a stream batch by batch, and remembering things from one batch to the next.
-
-Without a watermark Spark's state store could never let go of anything. The jobs keep what they
-must remember in Parquet tables instead, of which a batch reads only the part that it touches.
-"""
+"""Running a stream batch by batch."""
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from pricelake.functions.documents import allow_repeated_fields
 from pricelake.lake import Lake
-from pricelake.sources.parquet import ParquetTable
+from pricelake.operators.frames import cached
 from pricelake.sources.scratch import scratch_path
+from pricelake.streaming.state import State
 
 
 @dataclass(frozen=True)
@@ -28,32 +24,27 @@ class StreamJob:
     def folder(self) -> str:
         return f"{self.lake.root}/streams/{self.name}"
 
-    def state_after(self, batch_id: int, schema: StructType) -> ParquetTable:
-        """The table that a batch leaves for the next one; empty before the first batch.
+    def accumulate(
+        self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame], *periods: str
+    ) -> DataFrame:
+        """Merge a batch's rows into those kept so far, and return the periods that it touches.
 
-        Batches take turns with two folders. A batch never writes the one that it reads, so when
-        it is replayed after a stop it starts from the same state.
+        The state notes the last batch that it took in, so a replayed batch doubles nothing.
         """
-        return self._table(f"state-{batch_id % 2}", schema)
-
-    def accumulate(self, rows: DataFrame, batch_id: int, *periods: str) -> DataFrame:
-        """Keep a batch's rows, and return the rows of all batches in the periods that it touches.
-
-        Each batch has folders of its own, so a replayed batch replaces its rows and doubles none.
-        """
-        numbered = rows.withColumn("batch_id", F.lit(batch_id))
-        kept = self._table("batches", numbered.schema, *periods, "batch_id")
-        touched = [partition[:-1] for partition in kept.replace_partitions(numbered)]
-        return kept.read_partitions(touched).drop("batch_id")
+        state = State(self.lake.spark, f"{self.folder}/state", rows.schema, *periods)
+        with cached(rows):
+            touched = rows.select(*periods).distinct().collect()
+            if touched and state.notes.get("batch_id") != batch_id:
+                state.stage(merge(state.read(touched).unionByName(rows)))
+                state.commit(batch_id=batch_id)
+        return state.read(touched)
 
     def drain(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Apply every batch that has arrived since the checkpoint, and then stop."""
+        allow_repeated_fields(self.lake.spark)
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
-    def _table(self, name: str, schema: StructType, *partitions: str) -> ParquetTable:
-        return ParquetTable(self.lake.spark, f"{self.folder}/{name}", schema, partitions)
-
 
 def replay(history: DataFrame, batches: int = 3) -> DataFrame:
     """All rows of a table as a stream of about so many batches, to catch a job up on the past."""

@@ -7,7 +7,9 @@ from pricelake.functions.numbers import direction_of
 from pricelake.gold.refresh import stamped
 from pricelake.gold.statistics import CHANNEL_DAILY_KEY, channel_prices, record_count
 from pricelake.lake import Lake
-from pricelake.schemas import BY_SURVEY_DAY, LATEST_QUOTES
+from pricelake.operators.frames import cached
+from pricelake.schemas import BY_SURVEY_DAY
+from pricelake.sources.folders import read_note, write_note
 from pricelake.streaming.batches import StreamJob
 from pricelake.trends.series import SHELF_SERIES, shelf_day_prices
 
@@ -32,26 +34,35 @@ def _market_totals(market_prices: DataFrame) -> DataFrame:
     )
 
 
+def _merged_totals(market_totals: DataFrame) -> DataFrame:
+    return market_totals.groupBy(*CHANNEL_DAILY_KEY, "market_nm").agg(
+        F.sum("price_sum").alias("price_sum"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("record_count").alias("record_count"),
+    )
+
+
 def _channel_daily(market_totals: DataFrame) -> DataFrame:
     return market_totals.groupBy(*CHANNEL_DAILY_KEY).agg(
         (F.sum("price_sum") / F.sum("record_count")).alias("avg_price"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
         F.sum("record_count").alias("record_count"),
-        F.count_distinct("market_nm").alias("market_count"),
+        F.count("*").alias("market_count"),
     )
 
 
 def follow_channel_daily(lake: Lake, market_prices: DataFrame) -> None:
     """Bring the lake's `live_channel_daily` up to date with a stream of shelf prices.
 
-    An exact count of markets needs their names, so each batch is reduced to totals per market.
-    The days that it touches are then added up again from the totals of all batches.
+    An exact count of markets needs their names, so the job keeps one total per day, product and
+    market. A batch is merged into the totals of its days, and only those days are added up again.
     """
     job = StreamJob(lake, "channel-daily")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = job.accumulate(_market_totals(batch), batch_id, *BY_SURVEY_DAY)
+        totals = job.accumulate(_market_totals(batch), batch_id, _merged_totals, *BY_SURVEY_DAY)
         lake.table("live_channel_daily").replace_partitions(stamped(_channel_daily(totals)))
 
     job.drain(market_prices.select(*CHANNEL_INPUT), apply_batch)
@@ -82,14 +93,26 @@ def update_board(board: DataFrame, market_prices: DataFrame) -> DataFrame:
     )
 
 
-def follow_latest_quotes(lake: Lake, market_prices: DataFrame) -> None:
-    """Bring the lake's `latest_quotes` up to date with a stream of shelf prices."""
-    job = StreamJob(lake, "latest-quotes")
+def follow_latest_quotes(lake: Lake, market_prices: DataFrame, buckets: int = 16) -> None:
+    """Bring the lake's `latest_quotes` up to date with a stream of shelf prices.
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        board = job.state_after(batch_id, LATEST_QUOTES)
-        board.overwrite(update_board(job.state_after(batch_id - 1, LATEST_QUOTES).read(), batch))
-        lake.table("latest_quotes").overwrite(board.read())
+    The board is split into hash `buckets` of its series, as many as its first run chose. A batch
+    merges only its own series and rewrites only their buckets. Merging twice changes nothing, so
+    the board is all the state there is.
+    """
+    job, board = StreamJob(lake, "latest-quotes"), lake.table("latest_quotes")
+    layout = f"{job.folder}/buckets.json"
+    if read_note(lake.spark, layout) is None:
+        write_note(lake.spark, layout, buckets)
+    bucket = F.pmod(F.xxhash64(*SHELF_SERIES), F.lit(read_note(lake.spark, layout))).cast("int")
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        with cached(shelf_day_prices(batch)) as prices:
+            stored = board.read_partitions(prices.select(bucket).distinct().collect())
+            series = prices.select(*SHELF_SERIES)
+            merged = update_board(stored.join(series, [*SHELF_SERIES], "left_semi"), prices)
+            others = stored.join(series, [*SHELF_SERIES], "left_anti")
+            board.replace_partitions(others.unionByName(merged.withColumn("bucket", bucket)))
 
     job.drain(market_prices.select(*BOARD_INPUT), apply_batch)
 
@@ -130,7 +153,8 @@ def follow_feed_health(lake: Lake, responses: DataFrame) -> None:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         calls = batch.withColumn("fetch_day", _utc_day("fetched_at"))
-        hours = hourly_health(job.accumulate(calls, batch_id, "fetch_day"))
+        kept = job.accumulate(calls, batch_id, lambda rows: rows.distinct(), "fetch_day")
+        hours = hourly_health(kept)
         by_day = hours.withColumn("fetch_day", _utc_day("hour_start"))
         lake.table("feed_health").replace_partitions(by_day)
 

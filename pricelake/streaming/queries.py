@@ -1,18 +1,37 @@
 """Streaming jobs over an export. Each replays a table into a fresh lake and returns the outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricelake.domain import CATEGORY_FEED, MARKET_FEED, REGION_FEED
 from pricelake.lake import Lake
+from pricelake.operators.frames import stack_labelled
+from pricelake.session import run_concurrently
+from pricelake.sources.documents import DocumentTable
 from pricelake.sources.parquet import read_table, read_tables
+from pricelake.sources.raw_store import as_corrections
 from pricelake.streaming import marts, silver
-from pricelake.streaming.batches import replay
+from pricelake.streaming.batches import StreamJob, replay
+
+# The tables that a refresh maintains, each with its name in the report and its price column.
+_REFRESHED = {
+    "category_prices": ("category_prices", "base_pr"),
+    "market_prices": ("market_prices", "price"),
+    "region_prices": ("region_prices", "base_pr"),
+    "livestock_prices": ("livestock", "base_pr"),
+    "grocery_prices": ("grocery", "base_pr"),
+}
+
+
+def _replay_feed(documents: DataFrame, feed: str) -> DataFrame:
+    return replay(DocumentTable(documents).of_feed(feed).drop("raw_dt"))
 
 
 def stream_category_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned category prices, kept current as their documents land."""
     documents, *names = read_tables(spark, data_dir, "raw_documents", "code_names", "region_names")
     lake = Lake.scratch(spark)
-    silver.follow_category_documents(lake, replay(documents), *names)
+    silver.follow_category_documents(lake, _replay_feed(documents, CATEGORY_FEED), *names)
     return lake.read("category_prices")
 
 
@@ -20,7 +39,7 @@ def stream_market_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned shelf prices, kept current as their documents land."""
     documents, *names = read_tables(spark, data_dir, "raw_documents", "region_names", "product_dim")
     lake = Lake.scratch(spark)
-    silver.follow_market_documents(lake, replay(documents), *names)
+    silver.follow_market_documents(lake, _replay_feed(documents, MARKET_FEED), *names)
     return lake.read("market_prices")
 
 
@@ -28,7 +47,7 @@ def stream_region_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three regional snapshot tables, kept current as their documents land."""
     documents, product_dim = read_tables(spark, data_dir, "raw_documents", "product_dim")
     lake = Lake.scratch(spark)
-    silver.follow_region_documents(lake, replay(documents), product_dim)
+    silver.follow_region_documents(lake, _replay_feed(documents, REGION_FEED), product_dim)
     return lake.read("region_branches")
 
 
@@ -39,10 +58,35 @@ def stream_market_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lake = Lake.scratch(spark)
     silver.absorb_market_documents(lake, documents, *names)
-    silver.follow_market_responses(lake, replay(responses), *names)
+    refetched = replay(responses.where(F.col("feed") == MARKET_FEED))
+    silver.follow_market_responses(lake, refetched, *names)
     return lake.read("market_prices")
 
 
+def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the cleaned history as corrections land; totals per table, day and region."""
+    feeds = (CATEGORY_FEED, MARKET_FEED, REGION_FEED)
+    history = ("category_prices", "market_prices", "region_prices")
+    lake = Lake.scratch(spark)
+    lake.adopt(data_dir, *feeds, *history, "code_names", "region_names", "product_dim")
+    namespace = lake.register(names=[*_REFRESHED])
+    silver.refresh_silver(lake)
+
+    def land_and_refresh(versions: DataFrame, _batch_id: int) -> None:
+        run_concurrently(spark, lambda feed: lake.raw.land(feed, as_corrections(versions)), feeds)
+        silver.refresh_silver(lake)
+
+    corrections = replay(read_table(spark, data_dir, "raw_versions"))
+    StreamJob(lake, "corrections").drain(corrections, land_and_refresh)
+    totals = {
+        label: spark.table(f"{namespace}.{name}")
+        .groupBy("dt", "country_cd")
+        .agg(F.count("*").alias("row_count"), F.sum(price).alias("price_sum"))
+        for name, (label, price) in _REFRESHED.items()
+    }
+    return stack_labelled(totals, "table_name")
+
+
 def stream_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily channel mart, kept current as shelf prices arrive, late ones included."""
     prices = read_table(spark, data_dir, "market_prices").select(*marts.CHANNEL_INPUT)
@@ -56,7 +100,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "market_prices").select(*marts.BOARD_INPUT)
     lake = Lake.scratch(spark)
     marts.follow_latest_quotes(lake, replay(prices))
-    return lake.read("latest_quotes")
+    return lake.read("latest_quotes").drop("bucket")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

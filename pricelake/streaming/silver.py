@@ -1,133 +1,153 @@
 """Keeping the cleaned tables current as documents land.
 
-A batch may hold only part of a day. So it is landed first and then only serves to find the days
-that changed, and each of those is rebuilt from all of its stored documents.
+A batch is landed first and then only serves to find the raw days that changed. Their new documents
+are parsed into the feed's ledger, and the days of the cleaned table that gain or lose rows by that
+are rewritten from the ledger. A day that no document ever had rows for is never touched, so
+adopted history survives empty and broken documents.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.domain import CATEGORY_FEED, MARKET_FEED, REGION_FEED
 from pricelake.ingest.landing import market_documents
 from pricelake.lake import Lake
-from pricelake.operators.frames import cached, distinct_values
-from pricelake.schemas import schema_of
+from pricelake.operators.frames import distinct_values
+from pricelake.schemas import BRANCH_TABLES, schema_of
 from pricelake.session import run_concurrently
-from pricelake.silver.category import clean_category_prices
-from pricelake.silver.market import clean_market_prices, filed_quotes
-from pricelake.silver.region import clean_region_prices, snapshot_days
-from pricelake.sources.documents import DocumentTable, without_strays
+from pricelake.silver import category, market, region
+from pricelake.sources.documents import DocumentTable
 from pricelake.sources.parquet import day_partition, literal_table
 from pricelake.streaming.batches import StreamJob
+from pricelake.streaming.ledger import Ledger
 
 
-class Claim(NamedTuple):
-    """The snapshot `dt` that one branch of a raw day is filed under."""
+@dataclass(frozen=True)
+class _Cleaner:
+    """Carries the changes of one feed into its cleaned tables, which `write` has to update."""
 
-    raw_dt: int
-    branch: str
-    dt: int
+    lake: Lake
+    feed: str
+    ledger: Ledger
+    write: Callable[[], None]
 
+    def refresh(self, raw_days: list[int]) -> None:
+        self.ledger.catch_up(raw_days)
+        if self.ledger.unwritten:
+            self.write()
+            self.ledger.mark_written()
 
-_CLAIMS = schema_of(" ".join(Claim._fields))
+    def absorb(self, documents: DataFrame) -> None:
+        self.refresh(self.lake.raw.land(self.feed, documents))
 
+    def follow(self, name: str, documents: DataFrame | None) -> None:
+        """Without a stream of documents, the batches are what others have landed in the store."""
+        if documents is not None:
+            job = StreamJob(self.lake, f"{name}-documents")
+            job.drain(documents, lambda batch, _: self.absorb(batch))
+            return
 
-def _follow(
-    job: StreamJob,
-    feed: str,
-    documents: DataFrame | None,
-    rebuild: Callable[[DataFrame, list[int], int], None],
-) -> None:
-    """Land each batch, and call `rebuild` with it, its raw days and its number.
-
-    Without a stream of documents, the batches are what others have landed in the raw store.
-    """
-    store = job.lake.raw
+        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+            self.refresh(distinct_values(DocumentTable(batch).of_feed(self.feed), "raw_dt"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if documents is None:
-            raw_days = distinct_values(DocumentTable(batch).scan(feed), "raw_dt")
-        else:
-            raw_days = store.land(feed, batch)
-        rebuild(batch, raw_days, batch_id)
+        landed = self.lake.raw.stream(self.feed).select("object_key")
+        StreamJob(self.lake, f"{name}-landings").drain(landed, apply_batch)
 
-    job.drain(store.stream(feed) if documents is None else documents, apply_batch)
 
+def _shares_by(day: str, rows: DataFrame, digest: Column) -> DataFrame:
+    return rows.groupBy("raw_dt", F.lit("").alias("branch"), F.col(day).alias("dt")).agg(digest)
 
-def follow_category_documents(
-    lake: Lake, documents: DataFrame | None, code_names: DataFrame, region_names: DataFrame
-) -> None:
-    """Bring the cleaned category prices up to date with a stream of raw documents."""
 
-    def rebuild(_batch: DataFrame, days: list[int], _batch_id: int) -> None:
-        if days:
-            stored = lake.raw.scan(CATEGORY_FEED, days)
-            rows = clean_category_prices(stored, code_names, region_names)
-            lake.table("category_prices").replace_partitions(rows, map(day_partition, days))
+def _category_cleaner(lake: Lake, code_names: DataFrame, region_names: DataFrame) -> _Cleaner:
+    ledger = Ledger(lake, CATEGORY_FEED, category.priced_items, partial(_shares_by, "raw_dt"))
 
-    _follow(StreamJob(lake, "category-documents"), CATEGORY_FEED, documents, rebuild)
+    def write() -> None:
+        days = {share.dt for share in ledger.unwritten}
+        rows = category.describe_category_prices(ledger.rows(days), code_names, region_names)
+        lake.table("category_prices").replace_partitions(rows, map(day_partition, days))
+        lake.sync_catalog("category_prices")
 
+    return _Cleaner(lake, CATEGORY_FEED, ledger, write)
 
-def _market_filings(lake: Lake, landed: DataFrame, raw_days: list[int]) -> set[tuple[int, int]]:
-    """Each raw day of the landed documents with each day that they have prices of.
 
-    Replaced versions count as well, because their rows have to go.
-    """
-    versions = without_strays(lake.raw.versions(MARKET_FEED, raw_days), MARKET_FEED)
-    quotes = filed_quotes(versions.join(landed.select("object_key"), "object_key", "left_semi"))
-    return set(map(tuple, quotes.select("raw_dt", "dt").distinct().collect()))
+def _market_cleaner(lake: Lake, region_names: DataFrame, product_dim: DataFrame) -> _Cleaner:
+    """A price is filed under its survey day, but only that day's own documents displace history."""
+    ledger = Ledger(lake, MARKET_FEED, market.shelf_quotes, partial(_shares_by, "dt"))
 
+    def write() -> None:
+        days = {share.dt for share in ledger.unwritten}
+        sources = {share.raw_dt for share in ledger.shares | ledger.unwritten if share.dt in days}
+        replaced = days & {share.dt for share in ledger.shares if share.dt == share.raw_dt}
+        quotes = ledger.rows(sources).where(F.col("dt").isin(days))
+        rows = market.describe_market_prices(quotes, region_names, product_dim)
+        market.rewrite_market_days(lake, rows, sources, replaced, days - replaced)
+        lake.sync_catalog("market_prices")
 
-def _remember_spillover(lake: Lake, filings: set[tuple[int, int]]) -> set[tuple[int, int]]:
-    """Record the raw days that hold prices of another day, and return all such pairs so far."""
-    spillover = lake.table("market_spillover")
-    known = set(map(tuple, spillover.read().collect()))
-    new = {(raw_dt, dt) for raw_dt, dt in filings if raw_dt != dt} - known
-    if new:
-        spillover.append(literal_table(lake.spark, new, spillover.schema))
-    return known | new
+    return _Cleaner(lake, MARKET_FEED, ledger, write)
 
 
-def _rebuild_market_days(
-    lake: Lake, landed: DataFrame, raw_days: list[int], *dimensions: DataFrame
-) -> None:
-    """Rebuild the days that landed documents touch, emptying any that lose all their rows.
+def _region_cleaner(lake: Lake, product_dim: DataFrame) -> _Cleaner:
+    """The day that a branch is filed under can move while its documents arrive.
 
-    A price is filed under its own survey day, which need not be its document's day. The few such
-    pairs of days are remembered, so that a rebuild need not search all raw days.
+    A weekend's raw day repeats Friday's snapshot, and the largest raw day gets to keep it. So a
+    snapshot is rewritten when its owner gets new documents, changes, or leaves it.
     """
-    if not raw_days:
-        return
-    filings = _market_filings(lake, landed, raw_days)
-    touched = {dt for _, dt in filings}
-    spilling = {raw_dt for raw_dt, dt in _remember_spillover(lake, filings) if dt in touched}
-    rows = clean_market_prices(lake.raw.scan(MARKET_FEED, touched | spilling), *dimensions)
-    lake.table("market_prices").replace_partitions(
-        rows.where(F.col("dt").isin(touched)), map(day_partition, touched)
+    ledger = Ledger(
+        lake,
+        REGION_FEED,
+        lambda documents: region.route_by_category(region.flatten_region_prices(documents)),
+        lambda rows, digest: rows.groupBy("raw_dt", "branch").agg(region.snapshot_day(), digest),
     )
 
+    def write() -> None:
+        owners = {(share.branch, share.dt): share.raw_dt for share in sorted(ledger.shares)}
+        outdated = {
+            (share.branch, share.dt)
+            for share in ledger.unwritten
+            if share.raw_dt >= owners.get((share.branch, share.dt), 0)
+        }
+        owned = [(owners[snapshot], *snapshot) for snapshot in outdated & owners.keys()]
+        snapshots = literal_table(lake.spark, owned, schema_of("raw_dt branch dt"))
+        routed = ledger.rows({raw_dt for raw_dt, _, _ in owned})
+        lake.table("region_branches").replace_partitions(
+            region.describe_region_prices(routed, snapshots, product_dim),
+            [(branch, *day_partition(dt)) for branch, dt in outdated],
+        )
+        lake.sync_catalog(*BRANCH_TABLES)
+
+    return _Cleaner(lake, REGION_FEED, ledger, write)
 
-def absorb_market_documents(
-    lake: Lake, documents: DataFrame, region_names: DataFrame, product_dim: DataFrame
+
+def follow_category_documents(
+    lake: Lake, documents: DataFrame | None, code_names: DataFrame, region_names: DataFrame
 ) -> None:
-    """Land a table of market documents, and rebuild the days that they touch."""
-    raw_days = lake.raw.land(MARKET_FEED, documents)
-    _rebuild_market_days(lake, documents, raw_days, region_names, product_dim)
+    """Bring the cleaned category prices up to date with a stream of raw documents."""
+    _category_cleaner(lake, code_names, region_names).follow("category", documents)
 
 
 def follow_market_documents(
     lake: Lake, documents: DataFrame | None, region_names: DataFrame, product_dim: DataFrame
 ) -> None:
     """Bring the cleaned shelf prices up to date with a stream of raw documents."""
+    _market_cleaner(lake, region_names, product_dim).follow("market", documents)
 
-    def rebuild(batch: DataFrame, raw_days: list[int], _batch_id: int) -> None:
-        _rebuild_market_days(lake, batch, raw_days, region_names, product_dim)
 
-    _follow(StreamJob(lake, "market-documents"), MARKET_FEED, documents, rebuild)
+def follow_region_documents(
+    lake: Lake, documents: DataFrame | None, product_dim: DataFrame
+) -> None:
+    """Keep one snapshot per raw day in the three branch tables, from a stream of raw documents."""
+    _region_cleaner(lake, product_dim).follow("region", documents)
+
+
+def absorb_market_documents(
+    lake: Lake, documents: DataFrame, region_names: DataFrame, product_dim: DataFrame
+) -> None:
+    """Land a table of market documents, and rewrite the days that they touch."""
+    _market_cleaner(lake, region_names, product_dim).absorb(documents)
 
 
 def follow_market_responses(
@@ -137,51 +157,10 @@ def follow_market_responses(
 
     The fetch time decides which version of a document holds, not the order of arrival.
     """
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(market_documents(batch)) as documents:
-            absorb_market_documents(lake, documents, region_names, product_dim)
-
-    StreamJob(lake, "market-responses").drain(responses, apply_batch)
-
-
-def _claims(rows: DataFrame) -> set[Claim]:
-    return {Claim(*row) for row in rows.collect()}
-
-
-def _winners(claims: set[Claim]) -> set[Claim]:
-    """A weekend's raw day repeats Friday's snapshot; the largest raw day gets to keep it."""
-    return set({(claim.branch, claim.dt): claim for claim in sorted(claims)}.values())
-
-
-def follow_region_documents(
-    lake: Lake, documents: DataFrame | None, product_dim: DataFrame
-) -> None:
-    """Keep one snapshot per raw day in the three branch tables, from a stream of raw documents.
-
-    The day that a branch is filed under can move while its documents arrive. The job therefore
-    tracks which raw day claims which snapshot, three rows per day, and rewrites a snapshot when
-    its owner gets new documents, changes, or leaves it.
-    """
-    job = StreamJob(lake, "region-documents")
-
-    def rebuild(_batch: DataFrame, raw_days: list[int], batch_id: int) -> None:
-        before = _claims(job.state_after(batch_id - 1, _CLAIMS).read())
-        renewed = _claims(snapshot_days(lake.raw.scan(REGION_FEED, raw_days)))
-        after = {claim for claim in before if claim.raw_dt not in raw_days} | renewed
-
-        unchanged = (_winners(before) & _winners(after)) - renewed
-        to_write, outdated = _winners(after) - unchanged, _winners(before) - unchanged
-        if to_write or outdated:
-            stored = lake.raw.scan(REGION_FEED, {claim.raw_dt for claim in to_write})
-            snapshots = literal_table(lake.spark, to_write, _CLAIMS)
-            lake.table("region_branches").replace_partitions(
-                clean_region_prices(stored, product_dim, snapshots),
-                [(claim.branch, *day_partition(claim.dt)) for claim in outdated],
-            )
-        job.state_after(batch_id, _CLAIMS).overwrite(literal_table(lake.spark, after, _CLAIMS))
-
-    _follow(job, REGION_FEED, documents, rebuild)
+    cleaner = _market_cleaner(lake, region_names, product_dim)
+    StreamJob(lake, "market-responses").drain(
+        responses, lambda batch, _: cleaner.absorb(market_documents(batch))
+    )
 
 
 def refresh_silver(lake: Lake) -> None:

@@ -2,7 +2,14 @@
 
 from pricelake.gold.sql import MART_CHANNEL_DAILY
 from pricelake.ingest.sql import market_documents, store_after
-from pricelake.silver.sql import category_rows, market_rows, region_rows
+from pricelake.silver.sql import (
+    category_rows,
+    market_prices_after,
+    market_rows,
+    region_rows,
+    replace_days,
+)
+from pricelake.sources.sql import CORRECTED_STORE
 from pricelake.trends.sql import SHELF_DAYS
 
 STREAM_CATEGORY_SILVER = category_rows()
@@ -11,6 +18,24 @@ STREAM_REGION_SNAPSHOTS = region_rows(every_day=True)
 STREAM_MARKET_CORRECTIONS = market_rows(store_after(market_documents("true")))
 STREAM_CHANNEL_DAILY = MART_CHANNEL_DAILY
 
+_SNAPSHOTS = replace_days(
+    "(SELECT 'main' AS branch, * FROM region_prices)",
+    region_rows(CORRECTED_STORE, every_day=True),
+    key="branch, dt",
+)
+
+# This takes for granted that no stored day is displaced only for a while.
+REFRESH_SILVER = f"""
+SELECT table_name, dt, country_cd, count(*) AS row_count, sum(price) AS price_sum FROM (
+    SELECT 'market_prices' AS table_name, dt, country_cd, price
+    FROM {market_prices_after(CORRECTED_STORE)}
+    UNION ALL SELECT 'category_prices', dt, country_cd, base_pr
+    FROM {replace_days("category_prices", category_rows(CORRECTED_STORE))}
+    UNION ALL SELECT if(branch = 'main', 'region_prices', branch), dt, country_cd, base_pr
+    FROM {_SNAPSHOTS}
+) GROUP BY ALL
+"""
+
 STREAM_LATEST_QUOTES = f"""
 SELECT product_no, country_cd, market_nm, days[1] AS last_dt, prices[1] AS last_price,
        days[2] AS prev_dt, prices[2] AS prev_price,

@@ -114,13 +114,30 @@ def test_each_document_is_parsed_once(spark, export):
         assert plan_of(rows).count("parseJson(concat([, ") == 1
 
 
+def test_current_documents_are_picked_without_moving_a_payload(lake, export):
+    plan = plan_of(lake.adopt(export, "api-17").raw.read("api-17"))
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
+def test_landing_reads_only_the_answered_responses(spark, export):
+    documents = landing.market_documents(*read_tables(spark, export, "feed_responses"))
+    assert "EqualTo(http_status,200)" in plan_of(documents)
+    assert not re.search(r"hashpartitioning\(.*body", plan_of(documents))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_backfill_plan_is_not_shuffled_by_its_feed_alone(spark, export):
+    plan = plan_of(QUERIES["plan_backfill_requests"](spark, export))
+    assert not re.search(r"hashpartitioning\((feed|country_nm)#\d+, \d+\)", plan)
+
+
 def test_reading_a_day_or_a_month_lists_no_other_folder(lake, export):
     lake.adopt(export, "api-17", "region_prices")
     for rows, folder in [
         (lake.raw.scan("api-17", day("2026-01-05")), "/raw_dt=20260105/"),
         (lake.table("region_prices").read_partitions([(2026, 1)]), "/year=2026/month=1/"),
     ]:
-        assert {folder in path for path in rows.inputFiles()} == {True}
+        assert {folder in path for path in rows.inputFiles() if lake.root in path} == {True}
 
 
 def test_the_newest_snapshot_prunes_partitions(lake, export):

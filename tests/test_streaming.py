@@ -5,15 +5,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from pricelake.silver.market import shelf_quotes
 from pricelake.streaming import marts, silver
 from pricelake.streaming.batches import StreamJob, replay
+from pricelake.streaming.ledger import Ledger
 from tests.builders import (
     bag,
     category_key,
     day,
     dimensions,
     document,
+    filed,
     items_body,
     market_element,
     market_key,
@@ -172,6 +176,84 @@ def test_a_refresh_cleans_what_has_landed_since_the_last(spark, lake):
     assert files_of_day(lake, 20260105) == settled
 
 
+@pytest.mark.usefixtures("stocked")
+def test_adopted_history_survives_empty_documents_and_misdated_prices(spark, lake):
+    def refresh(minute: int, *elements: dict) -> list[float]:
+        documents = [
+            document(market_key("2026-01-05"), list(elements), minute),
+            document(market_key("2025-12-01"), "[", minute),
+            document(category_key("2025-12-01"), {"data": ["001"]}, minute),
+        ]
+        for feed in ("api-1", "api-17"):
+            lake.raw.land(feed, table(spark, "raw_documents", documents))
+        silver.refresh_silver(lake)
+        assert values(lake.read("category_prices"), "base_pr") == [9]
+        return sorted(values(spark.sql(f"SELECT price FROM {namespace}.market_prices"), "price"))
+
+    history = {
+        "market_prices": shelf_price("2025-12-01", 1),
+        "category_prices": filed("2025-12-01") | {"base_pr": 9},
+    }
+    for name, row in history.items():
+        lake.table(name).overwrite(table(spark, name, [row]))
+    namespace = lake.register(names=[*history])
+    assert refresh(0, market_element("1/5", 5), market_element("12/1", 2, yyyy="2025")) == [1, 2, 5]
+    assert refresh(1) == [1]
+
+
+@pytest.mark.usefixtures("stocked")
+def test_a_snapshot_written_before_a_stop_is_cleared_when_its_day_moves(spark, lake, monkeypatch):
+    def land(date: str, minute: int) -> None:
+        rows = [document(region_key(20260109), {"price": [region_element(date, 1)]}, minute)]
+        lake.raw.land("api-10", table(spark, "raw_documents", rows))
+
+    def stop(_):
+        raise RuntimeError("stopped for the test")
+
+    land("2026-01-02", 0)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Ledger, "mark_written", stop)
+        silver.refresh_silver(lake)
+    assert values(lake.read("region_prices"), "dt") == [20260102]
+    land("2026-01-09", 1)
+    silver.refresh_silver(lake)
+    assert values(lake.read("region_prices"), "dt") == [20260109]
+
+
+def test_a_version_is_parsed_only_once(lake, deliver, monkeypatch):
+    def send(country: str, factor: int) -> list[float]:
+        def marked(documents):
+            return shelf_quotes(documents).withColumn("price", F.col("price") * factor)
+
+        monkeypatch.setattr("pricelake.silver.market.shelf_quotes", marked)
+        rows = [document(market_key("2026-01-05", country), [market_element("1/5", 1)])]
+        deliver(silver.follow_market_documents, "raw_documents", rows * 2, *MARKET_DIMENSIONS)
+        return sorted(values(lake.read("market_prices"), "price"))
+
+    assert send("1", factor=2) == [2]
+    assert send("2", factor=3) == [2, 3]
+
+
+def test_one_new_price_rewrites_one_bucket_of_the_board(lake, deliver):
+    shelves = [shelf_price("2026-01-05", 1, product_no=number) for number in range(200)]
+    deliver(marts.follow_latest_quotes, "market_prices", shelves)
+    before = set(lake.read("latest_quotes").inputFiles())
+    deliver(marts.follow_latest_quotes, "market_prices", [shelf_price("2026-01-06", 2)])
+    assert len(before) == 16 and len(before - set(lake.read("latest_quotes").inputFiles())) == 1
+    assert bag(lake.read("latest_quotes"), "last_price") == {1: 199, 2: 1}
+
+
+def test_state_takes_two_folders_per_day_however_many_batches_come(spark, lake):
+    job = StreamJob(lake, "adding")
+    for batch_id in (0, 1, 1, 2, 3):
+        rows = spark.range(1).selectExpr("CAST(NULL AS DATE) AS res_dt", "1L AS n")
+        kept = job.accumulate(
+            rows, batch_id, lambda r: r.groupBy("res_dt").agg(F.sum("n").alias("n")), "res_dt"
+        )
+        assert values(kept, "n") == [batch_id + 1]
+    assert len({path.parent for path in Path(job.folder).rglob("*.parquet")}) == 2
+
+
 def test_a_replay_brings_every_row_in_several_batches(spark, lake):
     batches = []
     stream = replay(spark.range(0, 100, numPartitions=1), batches=4)
