@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.domain import FEEDS
 from pricelake.gold.refresh import refresh_marts
 from pricelake.lake import Lake
+from pricelake.operators.frames import stack_labelled
 from pricelake.plans import imports
-from pricelake.plans.runs import LOADED_TABLES, clean_feed, run_day
+from pricelake.plans.runs import clean_feed, run_day
+from pricelake.reports.published import REPORTS, answer_report
 from pricelake.schemas import CLEANED_TABLES, DIMENSIONS
 from pricelake.session import build_session
+from pricelake.silver.market import Misdated
 from pricelake.sources.documents import day_range
 from pricelake.sources.folders import path_exists
 from pricelake.sources.parquet import read_table
@@ -26,6 +29,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 LakeJob = Callable[[Lake, argparse.Namespace], object]
 
 _EXPORT_HELP = "folder with one NAME.parquet per table"
+_OUTPUT_HELP = "new folder to write the result to, in place of showing it"
 _TREE_HELP = "folder that holds raw/FEED/dt=DAY/..."
 _QUERY_PACKAGES = "ingest silver gold reports quality sources plans streaming trends models".split()
 
@@ -47,20 +51,32 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name:28} {query.__doc__.splitlines()[0]}")
 
 
-def _run_query(args: argparse.Namespace) -> None:
-    query = find_queries().get(args.name)
-    if query is None:
-        raise SystemExit(f"There is no query {args.name}; see the list command")
-    result = query(build_session(args.master), args.export)
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _run_query(args: argparse.Namespace) -> None:
+    query = find_queries().get(args.name)
+    if query is None:
+        raise SystemExit(f"There is no query {args.name}; see the list command")
+    _deliver(query(build_session(args.master), args.export), args)
+
+
+def _report(lake: Lake, args: argparse.Namespace) -> None:
+    _deliver(answer_report(lake, args.name, args.day, args.category, args.region), args)
+
+
+def _compact(lake: Lake, _: argparse.Namespace) -> None:
+    keys = stack_labelled({feed: lake.raw.compact(feed) for feed in FEEDS}, "feed")
+    keys.groupBy("feed").sum("payload_bytes", "dropped_count", "dropped_bytes").show()
+
+
 def _clean(lake: Lake, args: argparse.Namespace) -> None:
     days = day_range(args.first, args.last or args.first) if args.first else None
-    clean_feed(lake, args.feed, days)
+    clean_feed(lake, args.feed, days, args.misdated)
 
 
 def _run_day(lake: Lake, args: argparse.Namespace) -> None:
@@ -96,7 +112,7 @@ def _add_query_commands(commands) -> None:
     query = commands.add_parser("query", help="run a query over an export")
     query.add_argument("name")
     query.add_argument("export", help=_EXPORT_HELP)
-    query.add_argument("--output", help="new folder to write the result to, in place of showing it")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     query.set_defaults(run=_run_query)
 
 
@@ -145,10 +161,25 @@ def _add_job_commands(commands) -> None:
     daily.add_argument("--export", help="take the responses from this export, not from the lake")
 
     clean = command("clean", "clean one raw day, a range or all days of a feed", _clean)
-    clean.add_argument("feed", choices=LOADED_TABLES)
+    clean.add_argument("feed", choices=FEEDS)
     clean.add_argument("first", type=date, nargs="?")
     clean.add_argument("last", type=date, nargs="?")
+    clean.add_argument(
+        "--misdated",
+        type=Misdated,
+        choices=list(Misdated),
+        default=Misdated.ADD,
+        help="what shelf prices dated outside their raw day do; only replace can erase history",
+    )
+
+    report = command("report", "answer a report from the stored marts", _report)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--day", type=date)
+    report.add_argument("--category")
+    report.add_argument("--region")
+    report.add_argument("--output", help=_OUTPUT_HELP)
 
+    command("compact", "rewrite the raw store without its replaced versions", _compact)
     command(
         "refresh-silver",
         "clean whatever has landed since the last refresh",

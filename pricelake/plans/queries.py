@@ -5,17 +5,25 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.domain import FEEDS, REGION_FEED
+from pricelake.domain import BACKFILL, ECO_FEED, FEEDS, MARKET_FEED, REGION_FEED
 from pricelake.gold.refresh import build_marts, update_daily_mart
 from pricelake.ingest.landing import land_responses
-from pricelake.ingest.recordings import replay_fetches
+from pricelake.ingest.planning import LEAF_CODES
+from pricelake.ingest.recordings import Recording, replay_fetches, replay_policy
 from pricelake.lake import Lake
-from pricelake.operators.frames import stack_labelled
-from pricelake.plans.runs import run_day, run_region_feed
+from pricelake.operators.frames import distinct_values, stack_labelled, union_batches
+from pricelake.plans.runs import (
+    LOADED_TABLES,
+    DayRange,
+    run_day,
+    run_eco_week,
+    run_market_backfill,
+    run_region_feed,
+)
 from pricelake.reports.channels import compare_channels
-from pricelake.schemas import CLEANED_TABLES
+from pricelake.schemas import CLEANED_TABLES, ECO_RUN_REPORT, REQUEST_FIELDS
 from pricelake.silver.queries import load_exported_market_days
-from pricelake.sources.parquet import read_table
+from pricelake.sources.parquet import literal_table, read_table
 
 
 def daily_run(
@@ -23,18 +31,46 @@ def daily_run(
 ) -> DataFrame:
     """One whole daily run, from responses to marts; the final size of each table it maintains."""
     dimensions = ("code_names", "region_names", "product_dim", "region_coords", "product_seasons")
-    lake = Lake.scratch(spark).adopt(data_dir, *FEEDS, *CLEANED_TABLES, *dimensions)
+    lake = Lake.scratch(spark).adopt(data_dir, *LOADED_TABLES, *CLEANED_TABLES, *dimensions)
     report = run_day(spark, lake.root, run_date, read_table(spark, data_dir, "feed_responses"))
     return report.select("table_name", "row_count")
 
 
+def eco_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recorded weekly run of the eco feed, from its plan to its mart; what each one did."""
+    lake = Lake.scratch(spark).adopt(data_dir, "eco_prices", "product_tree", "code_names")
+    lake.raw.land(ECO_FEED, read_table(spark, data_dir, "eco_documents"))
+    lake.register(names=["eco_prices"])
+    responses = read_table(spark, data_dir, "eco_responses")
+    provider = Recording(responses, ["run_date", *(f"request.{code}" for code in LEAF_CODES)])
+    reports = [
+        run_eco_week(spark, lake.root, run_date, provider, replay_policy(spark))
+        for run_date in distinct_values(responses, "run_date")
+    ]
+    return union_batches([literal_table(spark, [], ECO_RUN_REPORT), *reports])
+
+
+def market_backfill_run(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = (datetime.date(2025, 12, 8), datetime.date(2026, 1, 2)),
+) -> DataFrame:
+    """One whole market backfill over every region, from its plan to the marts, with its totals."""
+    tables = ("market_prices", "region_names", "product_tree", "product_dim")
+    lake = Lake.scratch(spark).adopt(data_dir, MARKET_FEED, *tables)
+    lake.register(names=["market_prices"])
+    responses = read_table(spark, data_dir, "feed_responses").where(F.col("run_mode") == BACKFILL)
+    provider = Recording(responses, ["feed", *(f"request.{field}" for field in REQUEST_FIELDS)])
+    return run_market_backfill(spark, lake.root, days, provider, replay_policy(spark))
+
+
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded request and land what came of it; one row per stored document."""
     lake = Lake.scratch(spark)
     replay_fetches(lake.table("fetch_outcomes"), read_table(spark, data_dir, "feed_responses"))
     land_responses(lake.raw, lake.read("fetch_outcomes"))
-    stored = stack_labelled({feed: lake.raw.read(feed) for feed in FEEDS}, "feed")
-    return stored.select("object_key", "feed", "response_id")
+    stored = dict(zip(FEEDS, run_concurrently(spark, lake.raw.read, FEEDS), strict=True))
+    return stack_labelled(stored, "feed").select("object_key", "feed", "response_id")
 
 
 def region_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ a run that stopped anywhere is recovered by running it again.
 """
 
 import datetime
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +12,38 @@ from pyspark.sql import functions as F
 from pricelake.domain import (
     BACKFILL,
     CATEGORY_FEED,
+    ECO_FEED,
     MAJOR_CITIES,
     MARKET_FEED,
     REGION_FEED,
     SCHEDULED,
 )
-from pricelake.gold.refresh import refresh_marts
+from pricelake.gold.refresh import build_marts, refresh_marts
 from pricelake.ingest import planning
-from pricelake.ingest.fetching import FetchPolicy, Transport, fetch_and_store
-from pricelake.ingest.landing import land_responses
+from pricelake.ingest.fetching import OK, FetchPolicy, Provider, fetch_and_store
+from pricelake.ingest.landing import (
+    eco_documents,
+    keyed_eco_responses,
+    land_responses,
+    landing_audit,
+)
+from pricelake.ingest.validation import accepted_responses
 from pricelake.lake import Lake
 from pricelake.operators.frames import union_batches
 from pricelake.schemas import schema_of
 from pricelake.session import run_concurrently
 from pricelake.silver.category import load_category_days
-from pricelake.silver.market import load_market_days
+from pricelake.silver.eco import load_eco_days
+from pricelake.silver.market import Misdated, load_market_days, patch_market_days
 from pricelake.silver.region import load_latest_snapshot
-from pricelake.sources.documents import Days, day_range
+from pricelake.sources.documents import Days, day_numbers, day_range
 from pricelake.sources.parquet import literal_table
+from pricelake.sources.scratch import materialize
+
+# A first and a last day, both included.
+DayRange = tuple[datetime.date, datetime.date]
 
-# The table that each feed is cleaned into. The eco feed is only collected.
+# The table that each daily feed is cleaned into. The eco feed has a weekly run of its own.
 LOADED_TABLES = {
     CATEGORY_FEED: "category_prices",
     MARKET_FEED: "market_prices",
@@ -48,18 +59,41 @@ def _fetched_on(lake: Lake, run_date: datetime.date) -> DataFrame:
     return lake.table("fetch_outcomes").read_partitions([(run_date,)])
 
 
-def _requests(lake: Lake, schedule: DataFrame, run_mode: str, cities: Iterable[str]) -> DataFrame:
+def _requests(lake: Lake, schedule: DataFrame, run_mode: str, cities: planning.Cities) -> DataFrame:
     dimensions = lake.dimensions("code_names", "region_names", "product_tree")
     grid = planning.request_grid(schedule, planning.request_targets(*dimensions, cities))
     return planning.as_requests(grid, run_mode)
 
 
+def _requests_for(
+    targets: DataFrame, feed: str, run_date: datetime.date, days: DayRange, run_mode: str
+) -> DataFrame:
+    """One request for the same days per target."""
+    asked = {"feed": feed, "run_date": run_date, "start_day": days[0], "end_day": days[1]}
+    grid = targets.withColumns({name: F.lit(value) for name, value in asked.items()})
+    return planning.as_requests(grid, run_mode)
+
+
+def _add_up(parts: list[DataFrame], *keys: str) -> DataFrame:
+    """Sum the columns of all parts by the keys, now, before a later run changes what they read.
+
+    A count that no part has a value for is 0.
+    """
+    stacked = union_batches(parts)
+    sums = {name: F.sum(name) for name in stacked.columns if name not in keys}
+    totals = [
+        (total if name == "price_sum" else F.zeroifnull(total)).alias(name)
+        for name, total in sums.items()
+    ]
+    return materialize(stacked.groupBy(*keys).agg(*totals), "run-report")
+
+
 def fetch_day(
     lake: Lake,
     run_date: datetime.date,
-    transport: Transport,
+    transport: Provider,
     policy: FetchPolicy | None = None,
-    cities: Iterable[str] = MAJOR_CITIES,
+    cities: planning.Cities = MAJOR_CITIES,
 ) -> None:
     """Plan a date's scheduled requests and fetch them into the lake, ready for `run_day`."""
     runs = literal_table(lake.spark, [(run_date,)], schema_of("run_date"))
@@ -67,16 +101,19 @@ def fetch_day(
     fetch_and_store(lake.table("fetch_outcomes"), requests, transport, policy)
 
 
-def clean_feed(lake: Lake, feed: str, days: Days = None) -> None:
+def clean_feed(lake: Lake, feed: str, days: Days = None, misdated: Misdated = Misdated.ADD) -> None:
     """Clean stored raw days of a feed, by default all. The region feed cleans its newest."""
     if feed == CATEGORY_FEED:
         load_category_days(lake, lake.raw, *lake.dimensions("code_names", "region_names"), days)
     elif feed == MARKET_FEED:
-        load_market_days(lake, lake.raw, *lake.dimensions("region_names", "product_dim"), days)
+        dimensions = lake.dimensions("region_names", "product_dim")
+        load_market_days(lake, lake.raw, *dimensions, days, misdated)
+    elif feed == ECO_FEED:
+        load_eco_days(lake, lake.raw, *lake.dimensions("code_names"), days)
     elif feed == REGION_FEED:
         load_latest_snapshot(lake, lake.raw, *lake.dimensions("product_dim"))
     else:
-        raise ValueError(f"Feed {feed} has no cleaning job")
+        raise ValueError(f"There is no feed {feed}")
 
 
 def run_region_feed(lake: Lake, responses: DataFrame) -> None:
@@ -89,20 +126,100 @@ def run_backfill(
     lake: Lake,
     run_date: datetime.date,
     feed: str,
-    days: tuple[datetime.date, datetime.date],
-    transport: Transport,
+    days: DayRange,
+    transport: Provider,
     policy: FetchPolicy | None = None,
-    cities: Iterable[str] = MAJOR_CITIES,
-) -> None:
-    """Fetch, land and clean the days from a first to a last of the category or market feed."""
-    if feed not in (CATEGORY_FEED, MARKET_FEED):
+    cities: planning.Cities = None,
+) -> DataFrame:
+    """Fetch, land and clean some days of the category or market feed; return the requests planned.
+
+    Every region is asked for unless `cities` names some. A market backfill keeps the stored prices
+    of whatever goes unanswered, and sets prices dated outside its days aside for review.
+    """
+    if feed == MARKET_FEED:
+        regions, tree = lake.dimensions("region_names", "product_tree")
+        targets = planning.for_each_city(planning.distinct_leaves(tree), regions, cities)
+        requests = _requests_for(targets, feed, run_date, days, BACKFILL)
+    elif feed == CATEGORY_FEED:
+        columns = schema_of("run_date feed start_day end_day")
+        ranges = literal_table(lake.spark, [(run_date, feed, *days)], columns)
+        requests = _requests(lake, planning.backfill_schedule(ranges), BACKFILL, cities)
+    else:
         raise ValueError(f"Feed {feed} only answers with its newest prices")
-    columns = schema_of("run_date feed start_day end_day")
-    ranges = literal_table(lake.spark, [(run_date, feed, *days)], columns)
-    requests = _requests(lake, planning.backfill_schedule(ranges), BACKFILL, cities)
     fetch_and_store(lake.table("fetch_outcomes"), requests, transport, policy)
     land_responses(lake.raw, _of_run(_fetched_on(lake, run_date), run_date, BACKFILL), [feed])
-    clean_feed(lake, feed, day_range(*days))
+    if feed == MARKET_FEED:
+        dimensions = lake.dimensions("region_names", "product_dim")
+        patch_market_days(lake, lake.raw, *dimensions, day_range(*days))
+    else:
+        clean_feed(lake, feed, day_range(*days))
+    return requests
+
+
+def run_market_backfill(
+    spark: SparkSession,
+    root: str,
+    days: DayRange,
+    transport: Provider,
+    policy: FetchPolicy | None = None,
+) -> DataFrame:
+    """Backfill the market feed for every region, and rebuild the two marts that read it.
+
+    Returns per region the requests planned and answered, the prices set aside, and the size and
+    price sum of its whole history. Outcomes are logged under the last of the days, so a run that
+    is resumed on another day still finds them.
+    """
+    lake, (first, last) = Lake(spark, root), days
+    planned = run_backfill(lake, last, MARKET_FEED, days, transport, policy)
+    build_marts(lake, ["mart_channel_daily", "mart_region_daily"])
+    outcomes = _of_run(_fetched_on(lake, last), last, BACKFILL)
+    of_range = outcomes.where(F.col("request.start_day") == str(first))
+    accepted = accepted_responses(of_range, MARKET_FEED)
+    set_aside = lake.table("set_aside_prices").read_partitions(zip(day_numbers(day_range(*days))))
+    parts = [
+        lake.read("region_names").select("country_cd"),
+        planned.selectExpr("request.country_cd", "1 AS planned_count"),
+        accepted.select("request.*").distinct().selectExpr("country_cd", "1 AS answered_count"),
+        set_aside.selectExpr("country_cd", "1 AS set_aside_count"),
+        lake.read("market_prices").selectExpr("country_cd", "1 AS row_count", "price AS price_sum"),
+    ]
+    return _add_up(parts, "country_cd")
+
+
+def run_eco_week(
+    spark: SparkSession,
+    root: str,
+    run_date: datetime.date,
+    transport: Provider,
+    policy: FetchPolicy | None = None,
+) -> DataFrame:
+    """Plan, fetch, land and clean the eco feed, and rebuild its mart; return one row of counts.
+
+    Documents count as new or overwritten against what the store held before this run. Each version
+    carries the date of its run, so a run that is repeated reports the same.
+    """
+    lake = Lake(spark, root)
+    products = planning.distinct_leaves(*lake.dimensions("product_tree"), "eco_codes")
+    nationwide = products.withColumn("country_cd", F.lit(None))
+    planned = _requests_for(nationwide, ECO_FEED, run_date, (run_date, run_date), SCHEDULED)
+    fetch_and_store(lake.table("fetch_outcomes"), planned, transport, policy)
+
+    outcomes = _of_run(_fetched_on(lake, run_date), run_date, SCHEDULED)
+    clean_feed(lake, ECO_FEED, lake.raw.land(ECO_FEED, eco_documents(outcomes)))
+    build_marts(lake, ["mart_eco_stats"])
+
+    answered = outcomes.where((F.col("feed") == ECO_FEED) & (F.col("outcome") == OK))
+    is_earlier = F.col("run_date").isNull() | (F.col("run_date") < run_date)
+    before_run = lake.raw.versions(ECO_FEED).where(is_earlier)
+    audit = landing_audit(keyed_eco_responses(outcomes), before_run)
+    parts = [
+        planned.selectExpr("1 AS planned_count"),
+        planned.join(answered, "request", "left_anti").selectExpr("1 AS unanswered_count"),
+        audit.drop("run_date"),
+        lake.read("eco_prices").selectExpr("1 AS row_count", "price AS price_sum"),
+        lake.read("mart_eco_stats").selectExpr("1 AS mart_rows"),
+    ]
+    return _add_up(parts).select(F.lit(run_date).alias("run_date"), "*")
 
 
 def run_day(
@@ -110,12 +227,13 @@ def run_day(
 ) -> DataFrame:
     """Land a date's scheduled responses, clean the due days, and rebuild and test the marts.
 
-    The responses are by default those that `fetch_day` stored in the lake. Returns the size of each
+    The responses are by default those that `fetch_day` stored in the lake. A shelf price dated
+    outside the due day joins the day that it claims and erases nothing. Returns the size of each
     table that the run maintains, and for the marts their violations of the data tests.
     """
     lake = Lake(spark, root)
     responses = _fetched_on(lake, run_date) if responses is None else responses
-    land_responses(lake.raw, _of_run(responses, run_date, SCHEDULED))
+    land_responses(lake.raw, _of_run(responses, run_date, SCHEDULED), LOADED_TABLES)
     due = {feed: run_date - datetime.timedelta(lag) for feed, lag in planning.CLEAN_LAGS.items()}
     run_concurrently(spark, lambda feed: clean_feed(lake, feed, due.get(feed)), LOADED_TABLES)
     marts = refresh_marts(lake).withColumnRenamed("mart", "table_name")

@@ -1,10 +1,13 @@
 """The results of the end-to-end jobs in DuckDB SQL, for the tests to compare with."""
 
-from pricelake.gold.sql import MART_REGION_DAILY, MART_SIZES
+from pricelake.functions.sql import CODES
+from pricelake.gold.sql import ECO_QUOTES, MART_REGION_DAILY, MART_SIZES
 from pricelake.ingest.sql import (
+    COLLECT_ECO_FEED,
     FETCH_WITH_RETRIES,
     category_documents,
     eco_responses,
+    leaves,
     market_documents,
     region_documents,
     store_after,
@@ -13,6 +16,8 @@ from pricelake.reports.sql import CHANNEL_COMPARISON
 from pricelake.silver.sql import (
     SILVER_MARKET_PRICES,
     category_rows,
+    eco_rows,
+    market_prices_after,
     market_rows,
     region_rows,
     replace_days,
@@ -42,15 +47,20 @@ DAILY_RUN = _over(
     category_prices=replace_days(
         "category_prices", category_rows(_raw_day(category_documents(_RUN), "2026-01-12"))
     ),
-    market_prices=replace_days(
-        "market_prices", market_rows(_raw_day(market_documents(_RUN), "2026-01-03"))
-    ),
+    market_prices=market_prices_after(_raw_day(market_documents(_RUN), "2026-01-03")),
     region_prices=replace_days(
         "region_prices",
         f"FROM ({region_rows(store_after(region_documents(_RUN)))}) WHERE branch = 'main'",
     ),
 )
 
+_FETCHED = f"""
+SELECT o.*, r.fetched_at, f.run_mode, f.run_date, f.request
+FROM ({FETCH_WITH_RETRIES}) o JOIN feed_responses r USING (response_id)
+JOIN feed_responses f ON f.request_id = o.request_id
+QUALIFY row_number() OVER (PARTITION BY o.request_id ORDER BY f.attempt, f.response_id) = 1
+"""
+
 INGEST_ALL_FEEDS = _over(
     f"""
     SELECT object_key, split_part(object_key, '/', 2) AS feed, response_id FROM (
@@ -61,12 +71,101 @@ INGEST_ALL_FEEDS = _over(
         FROM ({eco_responses("true")}) WHERE object_key IS NOT NULL GROUP BY object_key
     )
     """,
-    feed_responses=f"""
-    SELECT o.*, r.fetched_at, f.run_mode, f.run_date, f.request
-    FROM ({FETCH_WITH_RETRIES}) o JOIN feed_responses r USING (response_id)
-    JOIN feed_responses f ON f.request_id = o.request_id
-    QUALIFY row_number() OVER (PARTITION BY o.request_id ORDER BY f.attempt, f.response_id) = 1
+    feed_responses=_FETCHED,
+)
+
+_LEAF = "category_cd, item_cd, kind_cd, rank_cd"
+_ECO_PLAN = f"(SELECT DISTINCT {_LEAF} FROM ({leaves('eco_codes')}))"
+_MARKET_PLAN = f"""(
+SELECT DISTINCT country_cd, {_LEAF} FROM region_names, ({leaves("retail_codes")})
+)"""
+
+
+def _planned_outcomes(responses: str, plan: str, codes: str) -> str:
+    planned = f"FROM (SELECT *, request.* FROM {responses}) SEMI JOIN {plan} USING ({codes})"
+    return _over(_FETCHED, feed_responses=planned)
+
+
+# For each run and each raw day that it lands a document on, that day's documents after the run.
+# The run's date takes the place of the region in the key, which carries it through the cleaning.
+_ECO_LOADS = f"""(
+WITH landed AS (FROM ({eco_responses("true")}) WHERE object_key IS NOT NULL),
+loads AS (SELECT DISTINCT run_date AS load, split_part(object_key, '/', 3) AS day FROM landed),
+versions AS (
+    SELECT object_key, run_date, fetched_at, response_id, body AS payload FROM landed
+    UNION ALL BY NAME FROM eco_documents
+)
+SELECT replace(object_key, day || '/', day || '/country=' || load || '/') AS object_key, payload
+FROM versions JOIN loads
+  ON split_part(object_key, '/', 3) = day AND coalesce(run_date <= load, true)
+QUALIFY row_number() OVER (
+    PARTITION BY load, versions.object_key ORDER BY run_date DESC, fetched_at DESC, response_id DESC
+) = 1
+)"""
+
+_ECO_HISTORIES = f"""
+FROM (SELECT DISTINCT run_date FROM eco_responses) JOIN (
+    SELECT *, country_cd::DATE AS load FROM ({eco_rows(_ECO_LOADS)})
+    UNION ALL BY NAME SELECT *, DATE '-infinity' AS load FROM eco_prices
+) ON load <= run_date
+QUALIFY load = max(load) OVER (PARTITION BY run_date, dt)
+"""
+
+_ECO_SIZES = f"""
+FROM (SELECT run_date, count(*) AS row_count, sum(price) AS price_sum FROM eco_prices GROUP BY ALL)
+LEFT JOIN (
+    SELECT run_date, count(DISTINCT (res_dt, item_cd, item_nm, market_category, year, month))
+           AS mart_rows
+    FROM {ECO_QUOTES} GROUP BY ALL
+) USING (run_date)
+"""
+
+ECO_WEEKLY_RUN = _over(
+    f"""
+    SELECT run_date, (SELECT count(*) FROM {_ECO_PLAN}) AS planned_count,
+           (SELECT count(*) FROM {_ECO_PLAN}) - coalesce(answered, 0) AS unanswered_count,
+           coalesce(COLUMNS('^(new|overwrite|rejected|row)_count'), 0), price_sum,
+           coalesce(mart_rows, 0) AS mart_rows
+    FROM (SELECT DISTINCT run_date FROM eco_responses)
+    LEFT JOIN (
+        SELECT run_date, count(DISTINCT ({_LEAF})) AS answered
+        FROM (SELECT run_date, request.* FROM feed_responses WHERE outcome = 'ok') GROUP BY ALL
+    ) USING (run_date)
+    LEFT JOIN ({COLLECT_ECO_FEED}) USING (run_date)
+    LEFT JOIN ({_over(_ECO_SIZES, eco_prices=_ECO_HISTORIES)}) USING (run_date)
+    """,
+    feed_responses=_planned_outcomes("eco_responses", _ECO_PLAN, _LEAF),
+    raw_documents="FROM eco_documents",
+)
+
+_BACKFILL_CALLS = """(
+FROM feed_responses WHERE feed = 'api-17' AND run_mode = 'backfill'
+AND request.start_day = '2025-12-08' AND request.end_day = '2026-01-02'
+)"""
+_BACKFILLED = market_rows(
+    store_after(market_documents("true")), "raw_day BETWEEN '2025-12-08' AND '2026-01-02'"
+)
+
+MARKET_BACKFILL_RUN = _over(
+    f"""
+    WITH cleaned AS MATERIALIZED (
+        SELECT *, dt BETWEEN 20251208 AND 20260102 AS in_range FROM ({_BACKFILLED})
+    ), history AS (
+        FROM (FROM cleaned WHERE in_range UNION ALL BY NAME FROM market_prices)
+        QUALIFY in_range OR count(in_range) OVER (PARTITION BY dt, country_cd, {CODES}) = 0
+    )
+    SELECT country_cd, count(planned) AS planned_count, count(DISTINCT answered) AS answered_count,
+           count(set_aside) AS set_aside_count, count(dt) AS row_count, sum(price) AS price_sum
+    FROM (
+        SELECT country_cd FROM region_names
+        UNION ALL BY NAME SELECT country_cd, 1 AS planned FROM {_MARKET_PLAN}
+        UNION ALL BY NAME SELECT request.country_cd, request AS answered FROM feed_responses
+        WHERE (body ->> '$.data.error_code') = '000'
+        UNION ALL BY NAME SELECT country_cd, 1 AS set_aside FROM cleaned WHERE NOT in_range
+        UNION ALL BY NAME SELECT country_cd, dt, price FROM history
+    ) GROUP BY ALL
     """,
+    feed_responses=_planned_outcomes(_BACKFILL_CALLS, _MARKET_PLAN, f"country_cd, {_LEAF}"),
 )
 
 _BRANCHES = replace_days(

@@ -1,14 +1,19 @@
 """Reports over an export. The marts are computed on the way, and only as far as a report needs."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.domain import ECO_OUTLETS, MAJOR_CITIES
 from pricelake.gold import snapshots, statistics
+from pricelake.gold.refresh import build_marts
+from pricelake.lake import Lake
+from pricelake.operators.frames import stack_labelled
 from pricelake.operators.ranking import ascending
 from pricelake.reports import channels, eco, movers, regions
-from pricelake.reports.filters import DayFilter
+from pricelake.reports.filters import PRODUCT, DayFilter
+from pricelake.reports.published import REPORTS, answer_report
 from pricelake.sources.parquet import read_table, read_tables
 
 
@@ -42,7 +47,7 @@ def channel_comparison_for_day(
     limit: int = 20,
 ) -> DataFrame:
     """The widest channel gaps of one day and category."""
-    return channels.compare_channels(_channel_daily(spark, data_dir), day, category, limit)
+    return channels.rank_channel_gaps(_channel_daily(spark, data_dir), day, category, limit)
 
 
 def channel_stats(
@@ -147,3 +152,32 @@ def eco_outlet_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def eco_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more certified products cost than ordinary ones on the same day."""
     return eco.certified_premium(*read_tables(spark, data_dir, "eco_prices", "market_prices"))
+
+
+def reports_from_marts(
+    spark: SparkSession,
+    data_dir: str,
+    day: DayFilter = "2026-01-06",
+    category: str | None = "푸성귀류",
+    region: str | None = "가온벌",
+) -> DataFrame:
+    """Publish four marts, and answer one choice of day, category and region from them alone."""
+    lake = Lake.scratch(spark)
+    marts = [REPORTS[name].mart for name in ("channels", "regions", "drops", "rises")]
+    build_marts(lake, marts, partial(read_table, spark, data_dir))
+    lake.register(names=marts)
+    moves = ("country_nm", *PRODUCT, "ranking", "base_pr AS price", "prev_1d_pr AS other_price")
+    answers = {
+        "drops": answer_report(lake, "drops", region=region).selectExpr(*moves),
+        "rises": answer_report(lake, "rises", region=region).selectExpr(*moves),
+        "regions": answer_report(lake, "regions", day, category).selectExpr(
+            "country_nm", *PRODUCT, "avg_price AS price", "total_records AS record_count"
+        ),
+        "channels": answer_report(lake, "channels", day, category).selectExpr(
+            *PRODUCT,
+            "supermarket_price AS price",
+            "traditional_price AS other_price",
+            "supermarket_records + traditional_records AS record_count",
+        ),
+    }
+    return stack_labelled(answers, "report")

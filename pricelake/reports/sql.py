@@ -196,3 +196,22 @@ FROM (
     FROM market_prices WHERE price > 0 GROUP BY ALL
 )
 """
+
+_CHOSEN = "res_dt = DATE '2026-01-06' AND category_nm = '푸성귀류'"
+
+REPORTS_FROM_MARTS = f"""
+SELECT report, country_nm, item_nm, kind_nm, ranking, base_pr AS price, prev_1d_pr AS other_price,
+       NULL::BIGINT AS record_count
+FROM (
+    SELECT 'drops' AS report, * FROM ({MART_TOP_PRICE_DROPS})
+    UNION ALL SELECT 'rises', * FROM ({MART_TOP_PRICE_RISES})
+) WHERE country_nm = '가온벌'
+UNION ALL
+SELECT 'regions', country_nm, item_nm, kind_nm, NULL, avg(avg_price), NULL,
+       sum(record_count)::BIGINT
+FROM ({MART_REGION_DAILY}) WHERE {_CHOSEN} GROUP BY ALL
+UNION ALL
+SELECT 'channels', NULL, item_nm, kind_nm, NULL, supermarket_price, traditional_price,
+       supermarket_records + traditional_records
+FROM ({_channel_gaps(_CHOSEN)})
+"""

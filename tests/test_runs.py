@@ -8,10 +8,20 @@ from pathlib import Path
 import pytest
 
 from pricelake import cli
+from pricelake.gold.refresh import build_marts
 from pricelake.ingest.fetching import Reply
 from pricelake.plans import runs
 from pricelake.reports.channels import compare_channels
-from tests.builders import day, values
+from tests.builders import (
+    day,
+    document,
+    items_body,
+    market_element,
+    market_key,
+    shelf_price,
+    table,
+    values,
+)
 
 RUN_DATE = day("2026-01-13")
 
@@ -79,6 +89,72 @@ def test_a_category_backfill_asks_day_by_day(stocked, provider):
         runs.run_backfill(stocked, RUN_DATE, "api-10", days, provider)
 
 
+def test_sql_readers_see_the_day_that_a_run_adds(spark, stocked, provider):
+    namespace = stocked.register()
+    runs.fetch_day(stocked, RUN_DATE, provider, cities=["North"])
+    assert spark.table(f"{namespace}.category_prices").isEmpty()
+    runs.run_day(spark, stocked.root, RUN_DATE)
+    for name, dt in [("category_prices", 20260112), ("region_prices", 20260113)]:
+        assert values(spark.sql(f"SELECT DISTINCT dt FROM {namespace}.{name}"), "dt") == [dt]
+
+
+def test_a_market_backfill_asks_every_region_and_keeps_what_goes_unanswered(spark, stocked):
+    items = [market_element("01/02", 7), market_element("01/02", 7), market_element("01/09", 8)]
+    answer = json.dumps(items_body(items))
+
+    def transport(request, _):
+        return Reply(200, answer) if request["request"]["country_cd"] == "2" else Reply(404)
+
+    regions = [{"country_cd": code, "country_nm": f"Village {code}"} for code in "123"]
+    history = [shelf_price("2026-01-02", 100, country_cd=code) for code in ("1", "2", None)]
+    misdated = document(market_key("2026-01-03"), [market_element("12/24", 5)])
+    stocked.table("region_names").overwrite(table(spark, "region_names", regions))
+    stocked.table("market_prices").overwrite(table(spark, "market_prices", history))
+    stocked.raw.land("api-17", table(spark, "raw_documents", [misdated]))
+    for _ in range(2):
+        days = day("2026-01-02"), day("2026-01-03")
+        assert set(values(runs.run_market_backfill(spark, stocked.root, days, transport))) == {
+            ("1", 1, 0, 1, 1, 100),
+            ("2", 1, 1, 0, 2, 14),
+            ("3", 1, 0, 0, 0, None),
+            (None, 0, 0, 0, 1, 100),
+        }
+    assert stocked.read("fetch_outcomes").count() == 3
+    assert 7 in values(stocked.read("mart_region_daily"), "avg_price")
+
+
+def test_a_weekly_eco_run_reports_the_same_when_it_is_repeated(spark, stocked):
+    def transport(request, _):
+        grade = request["request"]["rank_cd"]
+        codes = {"p_itemcategorycode": "200", "p_itemcode": "211", "p_kindcode": "06"}
+        echo = {"p_regday": "2026-01-06", **codes, "p_productrankcode": grade}
+        body = {"condition": [echo], "data": {"item": {"price": request["run_date"].day}}}
+        return {"07": Reply(200, json.dumps(body)), "08": Reply(200, "{}"), "09": Reply(404)}[grade]
+
+    tree = {"200": {"products": {"211": {"varieties": {"06": {"eco_codes": ["07", "08", "09"]}}}}}}
+    files = table(spark, "product_tree", [{"payload": json.dumps(tree)}])
+    stocked.table("product_tree").overwrite(files)
+    for date, new, price in [("2026-01-12", 1, 12), ("2026-01-19", 0, 19), ("2026-01-12", 1, 19)]:
+        report = runs.run_eco_week(spark, stocked.root, day(date), transport)
+        assert values(report) == [(day(date), 3, 1, new, 1 - new, 1, 1, price, 1)]
+
+
+def test_a_filtered_report_is_answered_from_the_marts_alone(spark, lake, tmp_path):
+    rows = [
+        shelf_price(date, price, category_nm=category, market_nm=market)
+        for date in ("2026-01-05", "2026-01-06")
+        for category in ("greens", "x")
+        for market, price in [("Square", len(category)), ("Big-유통", int(date[-1]))]
+    ]
+    build_marts(lake, ["mart_channel_daily"], lambda name: table(spark, name, rows))
+    output, filters = str(tmp_path / "report"), ["--day", "2026-01-05", "--category", "greens"]
+    cli.main(["report", lake.root, "channels", *filters, "--output", output])
+    assert values(spark.read.parquet(output)) == [("cabbage", None, 5, 6, -1, 1, 1)]
+    assert not lake.table("market_prices").exists()
+    with pytest.raises(FileNotFoundError, match="mart_top_price_drops"):
+        cli.main(["report", lake.root, "drops"])
+
+
 def test_jobs_refuse_a_lake_or_dimension_that_is_not_there(lake):
     with pytest.raises(SystemExit, match="no lake"):
         cli.main(["refresh-gold", lake.root])
