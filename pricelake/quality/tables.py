@@ -44,10 +44,14 @@ def missing_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_quotes(market_prices: DataFrame) -> DataFrame:
-    """Shelf price keys that occur more than once. A `price_count` above 1 marks a conflict."""
+    """Shelf price keys that occur more than once. A `price_count` above 1 marks a conflict.
+
+    The key is nearly unique, so one shuffle by it serves both the counts and the distinct prices.
+    """
+    key = ["res_dt", "country_cd", "market_nm", *PRODUCT_CODES]
     return check_unique(
-        market_prices,
-        ["res_dt", "country_cd", "market_nm", *PRODUCT_CODES],
+        market_prices.repartition(*key),
+        key,
         F.count_distinct("price").alias("price_count"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
