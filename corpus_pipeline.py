@@ -19,7 +19,7 @@ from pricelake.llm.queries import (
 )
 from pricelake.llm.secret_scan import redact_secrets
 from pricelake.llm.simhash import drop_near_duplicates
-from pricelake.sources.scratch import materialize
+from pricelake.sources.scratch import supersede
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +74,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to the shared working space, read by the next stage, and freed
+    once that has finished.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs

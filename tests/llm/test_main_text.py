@@ -34,7 +34,7 @@ LAYOUTS = {
     "long unmarked comments": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{COMMENT * 6}</div>",
     "announced comments": f"<div>{ARTICLE}</div><div><h3>31 comments</h3>{COMMENT * 31}</div>",
     "run-together names": f"""<div class="mainmenu">{NOTICE}</div>
-        <div class="content with-sidebar">{ARTICLE}</div><ol id="commentlist">{COMMENT * 40}</ol>""",
+        <div class="main with-sidebar">{ARTICLE}</div><ol id="commentlist">{COMMENT * 40}</ol>""",
     "wrapped paragraphs": "<div>{}</div><div>{}</div>".format(
         MENU, "".join(f"<div><p>{block}</p></div>" for block in BLOCKS)
     ),
