@@ -79,12 +79,12 @@ def _rank_by_length(pieces: DataFrame, counts: dict[int, int], row: str, rank: s
     return ranked.drop(shorter, buckets, bucket, before)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 512) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, filling sequences without gaps.
 
-    Pieces longer than a quarter of the capacity are rounded up within `groups` groups of equal
-    number and packed by their best configurations; best fit then places the others. One plan
-    covers the whole table, and only the count of each length is collected to make it.
+    Large pieces are rounded up within `groups` groups of equal number and packed by their best
+    configurations; best fit then places the others. One plan covers the whole table, and only the
+    count of each length is collected to make it.
 
     Only `length` is read, and one that is null or outside 1 to `capacity` raises a ValueError.
     Repeated rows each get a place of their own, and pieces that tie in length are seated in an

@@ -111,9 +111,9 @@ def best_fit(batches: list[Batch], counts: Mapping[int, int], capacity: int) ->
     return batches
 
 
-def plan_batches(counts: Mapping[int, int], capacity: int, groups: int) -> list[Batch]:
-    """Pack the large pieces by their rounded configurations, and all that remain by best fit."""
-    rounded = linear_groups({n: count for n, count in counts.items() if 4 * n > capacity}, groups)
+def _plan(counts: Mapping[int, int], capacity: int, groups: int, small: int) -> list[Batch]:
+    """Pack the pieces longer than `small` by their configurations, and the rest by best fit."""
+    rounded = linear_groups({n: count for n, count in counts.items() if n > small}, groups)
     demand = {size: group.total() for size, group in rounded.items()}
     batches = []
     for slots, count in best_configurations(demand, capacity):
@@ -122,12 +122,22 @@ def plan_batches(counts: Mapping[int, int], capacity: int, groups: int) -> list[
         for size in slots:
             filled = [part for batch in filled for part in _substitute(batch, rounded[size])]
         batches += filled
-    remaining = Counter({n: count for n, count in counts.items() if 4 * n <= capacity})
+    remaining = Counter({n: count for n, count in counts.items() if n <= small})
     for group in rounded.values():
         remaining.update(group)
     return best_fit(batches, remaining, capacity)
 
 
+def plan_batches(counts: Mapping[int, int], capacity: int, groups: int) -> list[Batch]:
+    """The plan with the fewer sequences, with pieces large above a third or a quarter of capacity.
+
+    The first leaves more pieces to fill the gaps that rounding makes. The second finds triples that
+    best fit would miss, which matters where small pieces are scarce.
+    """
+    plans = (_plan(counts, capacity, groups, capacity // parts) for parts in (3, 4))
+    return min(plans, key=lambda batches: sum(batch.count for batch in batches))
+
+
 @dataclass(frozen=True)
 class Seating:
     """Where each piece goes, by its rank among all pieces in order of length.
