@@ -15,6 +15,7 @@ from pricelake.sources.scratch import materialize
 MAX_BROADCAST_ENTRIES = 2_000_000
 
 _TAIL_DEVIATIONS = 9
+_COPIES_PER_STEP = 4096
 
 
 def poisson_table(rate: float) -> dict:
@@ -78,6 +79,25 @@ def plan_mix(
     )
 
 
+def _distributions(plan: DataFrame) -> DataFrame:
+    """Each source with its `poisson_table`. Too many for a broadcast are left to a skew join."""
+    share_package(plan.sparkSession)
+    tables = F.arrow_udf(_poisson_tables, "least long, cdf array<double>")
+    rows = plan.select("source", tables(F.coalesce(F.col("rate").cast("double"), F.lit(0.0))))
+    (entries,) = plan.select(F.sum(2 * _TAIL_DEVIATIONS * (F.sqrt("rate") + 2))).first()
+    return F.broadcast(rows) if (entries or 0) <= MAX_BROADCAST_ENTRIES else rows
+
+
+def _replicate(rows: DataFrame, count: Column, copy: str) -> DataFrame:
+    """Each row `count` times, numbered in two steps so that no count becomes one huge array."""
+    (times,) = free_names(rows, "times")
+    last = F.col(times) - 1
+    firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_STEP)))
+    numbers = F.sequence(F.col(copy), F.least(F.col(copy) + _COPIES_PER_STEP - 1, last))
+    steps = rows.withColumn(times, count).withColumn(copy, F.explode(firsts))
+    return steps.withColumn(copy, F.explode(numbers)).drop(times)
+
+
 def _shuffle_globally(rows: DataFrame, draw: str) -> DataFrame:
     """Sort by a uniform draw. Its ranges are known to be even, which saves a sampling pass."""
     partitions = shuffle_partitions(rows.sparkSession)
@@ -99,24 +119,14 @@ def mix_sources(
     A source that the plan lacks is left out. Rows with equal `doc_id` and source get equal counts,
     and a row without `doc_id` is identified by its text. An empty table stays empty.
     """
-    share_package(docs.sparkSession)
     source, table, identity, copy, draw = free_names(docs, "source", "table", "id", "copy", "draw")
-    tables = F.arrow_udf(_poisson_tables, "least long, cdf array<double>")
-    rates = plan.select(
-        F.col("source").alias(source),
-        tables(F.coalesce(F.col("rate").cast("double"), F.lit(0.0))).alias(table),
-    )
-    (entries,) = plan.select(F.sum(2 * _TAIL_DEVIATIONS * (F.sqrt("rate") + 2))).first()
-    if (entries or 0) <= MAX_BROADCAST_ENTRIES:
-        rates = F.broadcast(rates)
-
+    tables = _distributions(plan).toDF(source, table)
     unnamed_text = F.when(F.col("doc_id").isNull(), F.col("text"))
-    rated = docs.join(rates, F.col("source").eqNullSafe(F.col(source))).withColumn(
+    rated = docs.join(tables, F.col("source").eqNullSafe(F.col(source))).withColumn(
         identity, F.xxhash64(F.lit(seed), "doc_id", unnamed_text)
     )
     passed = F.filter(F.col(table)["cdf"], lambda share: share <= uniform_hash(identity))
-    count = F.col(table)["least"] + F.size(passed)
-    copies = rated.withColumn(copy, F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+    copies = _replicate(rated, F.col(table)["least"] + F.size(passed), copy)
     drawn = copies.withColumn(draw, uniform_hash(identity, copy)).drop(source, table, identity)
     mixed, added = _shuffle_globally(drawn, draw), {copy: "copy", draw: "shuffle_key"}
     return mixed.drop(*added.values()).withColumnsRenamed(added) if annotate else mixed.drop(*added)
