@@ -26,7 +26,7 @@ from pricelake.sources.parquet import literal_table
 from pricelake.sources.scratch import materialize
 
 _NEIGHBOURS = "query_id long, vec_id long, score double"
-_SAMPLE_ROWS_PER_LIST = 16
+_SAMPLE_ROWS_PER_LIST, _LEAST_ROWS_PER_LIST = 64, 16
 _FIRST_SCAN_PER_NEIGHBOUR = 20
 _QUERIES_PER_ROUTING = 256
 
@@ -74,23 +74,25 @@ class VectorIndex:
         cls,
         vectors: DataFrame,
         column: str = "embedding",
-        max_sample_rows: int = 16_384,
+        max_sample_rows: int = 262_144,
         target_recall: float = 0.97,
         seed: int = 0,
     ) -> "VectorIndex":
         """Index every usable row, under a model fitted on at most `max_sample_rows` of them.
 
-        There are as many lists as the square root of the rows, as far as the sample has 16 rows
-        for each. A row takes no part if its `vec_id` is null, if its vector is null, zero or has a
-        null or non-finite component, or if that is not of the most common length.
+        There are as many lists as the square root of the rows. The sample has 64 rows for each, and
+        where its bound leaves fewer than 16, the lists grow longer instead. A row takes no part if
+        its `vec_id` is null, if its vector is null, zero or has a null or non-finite component, or
+        if that is not of the most common length.
         """
         share_package(vectors.sparkSession)
         usable = _usable(vectors, column)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("vector") == dimensions)
-        sample = bounded_sample(usable, "vec_id", max_sample_rows, total).toArrow()["vector"]
-        lists = max(1, min(math.isqrt(total), len(sample) // _SAMPLE_ROWS_PER_LIST))
+        wanted = min(max_sample_rows, _SAMPLE_ROWS_PER_LIST * math.isqrt(total))
+        sample = bounded_sample(usable, "vec_id", wanted, total).toArrow()["vector"]
+        lists = max(1, min(math.isqrt(total), len(sample) // _LEAST_ROWS_PER_LIST))
         points = _matrix(sample, dimensions) if len(sample) else np.zeros((1, dimensions))
         model = ListModel.fit(points, lists, target_recall, seed)
 
