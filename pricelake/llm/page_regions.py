@@ -3,7 +3,7 @@
 import functools
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pricelake.llm.html_blocks import Block, Element, Page
 
@@ -23,15 +23,19 @@ BOILERPLATE_STEMS = re.compile(
 HEADER_NAMES = frozenset("head header masthead topbar".split())
 ARTICLE_NAMES = frozenset("article entry post story".split())
 CONTENT_NAMES = frozenset("content main".split())
+_ANY_CONTENT = ARTICLE_NAMES | CONTENT_NAMES
 
 # Headings that announce what follows an article.
 _AFTERWORD = re.compile(
-    r"\W*(\d+ )?((reader |user )?comments?|responses|replies|leave a (comment|reply)|advertisement"
+    r"\W*((\d+ |reader |user )?comments|\d+ (comment|replies|responses)|leave a (comment|reply)"
     r"|related( articles| posts| stories)?|you (may|might) also like|most read)[\W\d]*",
     re.IGNORECASE,
 )
+_SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
 _CONTAINER_TAGS = frozenset("article body div main section td".split())
-_HEADLINE_BONUS = 5
+_HEADLINE_BONUS = 10
+# Sizes in characters.
+_LONG_SLOGAN, _SHORT_ARTICLE = 100, 200
 
 
 def _prose(block: Block) -> float:
@@ -56,7 +60,8 @@ class Regions:
 
     def __init__(self, page: Page):
         self._page, self._root = page, page.elements[0]
-        self.boilerplate = self._marked_boilerplate()
+        self._headed = self._totals((e, 1) for e in page.elements if e.tag in ("h1", "main")).keys()
+        self.boilerplate = self._within([*self._marked_boilerplate(), *self._afterwords()])
         unmarked = [block for block in page.blocks if block.element not in self.boilerplate]
         self.article = self._marked_article(unmarked)
         self.densest = self._densest_container(unmarked)
@@ -78,41 +83,52 @@ class Regions:
                 totals[element.parent] += totals[element]
         return totals
 
-    def _marked_boilerplate(self) -> set[Element]:
+    def _marked_boilerplate(self) -> Iterator[Element]:
         """A mark on a wrapper around the article, such as "has-sidebar", does not count."""
-        elements, blocks = self._page.elements, self._page.blocks
-        sizes = self._totals((block.element, _prose(block)) for block in blocks)
-        headed = self._totals((e, 1) for e in elements if e.tag in ("h1", "main"))
+        sizes = self._totals((block.element, _prose(block)) for block in self._page.blocks)
         in_articles = self._within(
-            e for e in elements if e.tag == "article" or _is_named(e, ARTICLE_NAMES)
+            e for e in self._page.elements if e.tag == "article" or _is_named(e, ARTICLE_NAMES)
         )
 
         def is_marked(element: Element) -> bool:
-            is_content = element.tag in ("article", "body", "html", "main")
-            if element in headed and (is_content or 2 * sizes[element] > sizes[self._root]):
-                return element.tag in ("header", "nav") and element not in in_articles
             if element.tag in BOILERPLATE_TAGS or _names_boilerplate(element.names):
-                return not (element in headed and _is_named(element, CONTENT_NAMES | ARTICLE_NAMES))
+                return True
             is_header = element.tag == "header" or _is_named(element, HEADER_NAMES)
             return is_header and element not in in_articles
 
-        announced = [
-            block.box.parent
-            for block in blocks
-            if block.box.tag in ("h2", "h3", "h4", "h5") and _AFTERWORD.fullmatch(block.text)
-        ]
-        apart = [e for e in announced if e not in headed and e not in in_articles and e.depth > 2]
-        return self._within([*filter(is_marked, elements), *apart])
+        def is_wrapper(element: Element) -> bool:
+            if element not in self._headed or element.tag in ("header", "nav"):
+                return element.tag in ("body", "html")
+            least = _SHORT_ARTICLE if _is_named(element, _ANY_CONTENT) else sizes[self._root] / 2
+            return element.tag in ("article", "main") or sizes[element] > least
+
+        return (e for e in self._page.elements if is_marked(e) and not is_wrapper(e))
+
+    def _afterwords(self) -> Iterator[Element]:
+        """Headings such as "Comments", and their later siblings up to a heading as high."""
+        headings = (block for block in self._page.blocks if block.box.tag in _SUBHEADING_TAGS)
+        announcing = {block.box for block in headings if _AFTERWORD.fullmatch(block.text)}
+        open_levels = {}
+        for element in self._page.elements if announcing else ():
+            level = open_levels.get(element.parent, "")
+            if element in announcing:
+                open_levels[element.parent] = element.tag
+            elif element in self._headed or "h2" <= element.tag <= level:
+                open_levels.pop(element.parent, None)
+            if element.parent in open_levels:
+                yield element
 
     def _marked_article(self, blocks: list[Block]) -> set[Element]:
         """What the most explicit kind of markup on the page calls the article.
 
-        Parts that are marked alike but are much shorter than the longest tease other pages.
+        Of several parts that are marked alike, those without the headline or much shorter than the
+        longest are comments, or tease other pages.
         """
         sizes = self._totals((block.element, _prose(block)) for block in blocks)
         boxes = [element for element in self._page.elements if element.box is element]
         filled = [box for box in boxes if sizes[box]]
         for marked in (
+            [box for box in filled if box.tag == "article" and box in self._headed],
             [box for box in filled if box.tag == "article"],
             [box for box in filled if _is_named(box, ARTICLE_NAMES)],
             [box for box in filled if box.tag == "main" or _is_named(box, CONTENT_NAMES)],
@@ -126,19 +142,19 @@ class Regions:
         """Prose counts fully for the nearest element that groups blocks, and half for the next.
 
         Reader comments can be longer than the article, but the headline is not among them. So the
-        paragraphs that follow a headline as its siblings count several times.
+        container of a headline counts several times, if it has more than a site's slogan to offer.
         """
         counts, containers = self._totals((block.element, 1) for block in blocks), {}
         for element in self._page.elements:
             groups = element.tag in _CONTAINER_TAGS and counts[element] > 1
             containers[element] = element if groups else containers.get(element.parent, element)
-        scores, headed = Counter(), set()
+        scores = Counter()
         for block in blocks:
             container = containers[block.box]
-            if block.box.tag == "h1":
-                headed.add(block.box.parent)
-            beside_headline = block.box.tag not in _CONTAINER_TAGS and block.box.parent in headed
-            scores[container] += _prose(block) * (_HEADLINE_BONUS if beside_headline else 1)
+            scores[container] += _prose(block)
             if container.parent:
                 scores[containers[container.parent]] += _prose(block) / 2
+        for container in {containers[block.box] for block in blocks if block.box.tag == "h1"}:
+            if scores[container] > _LONG_SLOGAN and counts[container] < counts[self._root]:
+                scores[container] *= _HEADLINE_BONUS
         return self._within(element for element, _ in scores.most_common(1))

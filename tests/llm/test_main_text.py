@@ -33,6 +33,10 @@ LAYOUTS = {
         <div><b>Reader</b>{COMMENT}</div></div></div><div>© Site. All rights reserved.</div>""",
     "long unmarked comments": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{COMMENT * 6}</div>",
     "announced comments": f"<div>{ARTICLE}</div><div><h3>31 comments</h3>{COMMENT * 31}</div>",
+    "comments within": f"<article>{ARTICLE}<h2>Comments (2)</h2>{COMMENT * 2}</article>",
+    "comments as articles": f"<article>{ARTICLE}</article><article>{COMMENT * 2}</article>",
+    "named site header": f"""<div class="main-header"><h1>Site</h1>{MENU}</div>
+        <div id="main">{ARTICLE}</div>""",
     "run-together names": f"""<div class="mainmenu">{NOTICE}</div>
         <div class="main with-sidebar">{ARTICLE}</div><ol id="commentlist">{COMMENT * 40}</ol>""",
     "wrapped paragraphs": "<div>{}</div><div>{}</div>".format(
