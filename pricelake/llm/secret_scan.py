@@ -1,6 +1,7 @@
 """Finding and redacting credentials, with all rules combined into one automaton."""
 
 import functools
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,13 +20,15 @@ class Rule:
     """A secret is `lead` followed by `value`, where the value has at least `min_length` characters.
 
     Matches of one rule are leftmost, longest and do not overlap. The lead takes as much of a match
-    as it can. A match whose value is too short is dropped, but still uses up its text.
+    as it can. A match whose value is too short is dropped, but still uses up its text. The
+    literal `closer`, if any, has to follow the value and is no part of the secret.
     """
 
     kind: str
     value: str
     lead: str = ""
     min_length: int = 1
+    closer: str = ""
 
 
 # Shapes that credentials take whoever issued them.
@@ -50,7 +53,7 @@ FORMAT_RULES = (
     Rule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
     Rule("service_token", r"(gh[pousr]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]+", min_length=24),
     Rule("bearer", lead=r"Bearer +", value=r"[A-Za-z0-9+/_.=-]+", min_length=24),
-    Rule("url_password", lead=r"://[\w.%-]+:", value=r"[^\s/@]+@", min_length=4),
+    Rule("url_password", lead=r"://[\w.%-]+:", value=r"[^\s/@]+", min_length=3, closer="@"),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
@@ -62,7 +65,8 @@ class _Locator:
     """Turns the places where matches of one rule end into that rule's spans."""
 
     def __init__(self, rule: Rule):
-        self.pattern, self.min_length = f"(?:{rule.lead})(?:{rule.value})", rule.min_length
+        self.pattern = f"(?:{rule.lead})(?:{rule.value}){re.escape(rule.closer)}"
+        self.min_length, self.closer_bytes = rule.min_length, len(rule.closer.encode())
         self.backward = compile_patterns([self.pattern], backwards=True)
         self.forward = compile_patterns([self.pattern], anchored=True)
         self.lead = compile_patterns([rule.lead], anchored=True)
@@ -72,9 +76,10 @@ class _Locator:
         for start in self.backward.match_starts(data, ends):
             if start >= end:
                 end = self.forward.longest_match(data, start, len(data))
-                value_start = self.lead.longest_match(data, start, end)
-                if len(data[value_start:end].decode()) >= self.min_length:
-                    yield start, end, value_start
+                value_end = end - self.closer_bytes
+                value_start = self.lead.longest_match(data, start, value_end)
+                if len(data[value_start:value_end].decode()) >= self.min_length:
+                    yield start, value_end, value_start
 
 
 class _Scanner:

@@ -82,9 +82,9 @@ def test_known_formats_add_spans_and_prose_has_none(spark):
         "web_token": "eyJmadeUp.eyJmadeUp.not-signed",
         "service_token": "ghp_" + "MadeUp" * 6,
         "bearer": "Bearer " + "made-up." * 4,
-        "url_password": "://user:made-up@",
+        "url_password": "://user:made-up",
     }
-    texts = [f"é {secret} end" for secret in made_up.values()]
+    texts = [f"é {secret}@end" for secret in made_up.values()]
     found = values(find_secrets(documents(spark, [*texts, prose(1, 5000)])), "secrets")
     assert [[tuple(secret)[:3] for secret in secrets] for secrets in found] == [
         *[[(kind, 2, 2 + len(secret))] for kind, secret in made_up.items()],
@@ -96,6 +96,7 @@ def test_redaction_masks_values_once_and_leaves_the_rest(spark):
     cases = {
         'é token = "' + "ab" * 20 + '" é': 'é token = "[REDACTED]" é',
         "AKIA" + "X" * 16 + " and " + "0" * 24: "[REDACTED] and [REDACTED]",
+        "ftp://user:made-up@host.example": "ftp://user:[REDACTED]@host.example",
         "password=short": "password=short",
         **{text: text for text in ODD_TEXTS},
     }
