@@ -36,10 +36,10 @@ def _shingle_hashes(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     text_ends = words.bounds[1:][owners]
     firsts = np.flatnonzero((places + size <= text_ends) | (places == words.bounds[owners]))
     afters = np.minimum(firsts + size, text_ends[firsts])
-    starts, ends = (spelled[firsts] + firsts).tolist(), (spelled[afters] + afters - 1).tolist()
-    shingles = [joined[start:end] for start, end in zip(starts, ends, strict=True)]
+    starts, ends = spelled[firsts] + firsts, spelled[afters] + afters - 1
+    shingles = (joined[start:end] for start, end in zip(starts.data, ends.data, strict=True))
     hashes = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(SEED))
-    return np.fromiter(hashes, "<u8", len(shingles)), owners[firsts]
+    return np.fromiter(hashes, "<u8", len(firsts)), owners[firsts]
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
