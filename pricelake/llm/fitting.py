@@ -10,6 +10,11 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 _REMEMBERED_STEPS = 6
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The dot product on one thread. BLAS would start a pool, which stalls on a busy machine."""
+    return float(np.einsum("i,i", left, right))
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
@@ -23,15 +28,15 @@ def log_loss(margins: np.ndarray, targets: np.ndarray, weights=1.0) -> tuple[flo
 def _descent(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The quasi-Newton direction, from earlier steps and the changes of gradient they caused."""
     if not history:
-        return -gradient / np.linalg.norm(gradient)
+        return -gradient / np.sqrt(dot(gradient, gradient))
     direction, shares = -gradient, []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= dot(step, change) / dot(change, change)
     for (step, change), share in zip(history, reversed(shares), strict=True):
-        direction += (share - change @ direction / (step @ change)) * step
+        direction += (share - dot(change, direction) / dot(step, change)) * step
     return direction
 
 
@@ -42,17 +47,17 @@ def minimise(
     point, history = np.array(start, float), deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)
     for _ in range(max_steps):
-        if np.linalg.norm(gradient) < 1e-12:
+        if dot(gradient, gradient) < 1e-24:
             break
         step = _descent(gradient, history)
         for _ in range(40):
             next_loss, next_gradient = objective(point + step)
-            if next_loss <= loss + 1e-4 * (gradient @ step):
+            if next_loss <= loss + 1e-4 * dot(gradient, step):
                 break
             step /= 2
         else:
             break
-        if step @ (next_gradient - gradient) > 0:
+        if dot(step, next_gradient - gradient) > 0:
             history.append((step, next_gradient - gradient))
         else:
             history.clear()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.columns import SLICE_BYTES, add_text_columns, free_names
-from pricelake.llm.fitting import fit_logistic, log_loss, minimise, sigmoid
+from pricelake.llm.fitting import dot, fit_logistic, log_loss, minimise, sigmoid
 from pricelake.llm.sampling import labelled_sample
 from pricelake.llm.texts import (
     Runs,
@@ -121,7 +121,7 @@ class _Frequencies:
                 owners, columns = np.divmod(cells, _BUCKETS)
                 shares = (counts / np.diff(bounds)[owners]).astype(np.float32)
                 row_bounds = np.searchsorted(owners, np.arange(len(part) + 1))
-                self.parts.append((rows, row_bounds, columns.astype(np.int32), shares))
+                self.parts.append((rows, row_bounds, columns, shares))
             first = rows.stop
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -171,7 +171,7 @@ def fit_quality_model(
         weights, bias = point[:-1], point[-1]
         loss, slopes = log_loss(frequencies.times(weights) + bias, targets, ~held_out)
         gradient = frequencies.transposed_times(slopes) + ridge * weights
-        return loss + ridge * (weights @ weights) / 2, np.append(gradient, slopes.sum())
+        return loss + ridge * dot(weights, weights) / 2, np.append(gradient, slopes.sum())
 
     fitted = minimise(objective, np.zeros(_BUCKETS + 1), max_steps=60, tolerance=1e-4)
     weights, bias, (slope, intercept) = fitted[:-1], fitted[-1], (1.0, 0.0)
