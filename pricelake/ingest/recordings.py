@@ -31,7 +31,7 @@ def _player() -> Transport:
     """A transport for requests that carry their `answers`. As a closure it is shipped by value."""
 
     def play_back(request, try_number):
-        if try_number > len(request["answers"] or ()):
+        if try_number > len(request["answers"]):
             return None
         answer = request["answers"][try_number - 1]
         return Reply(*(answer[name] for name in Reply._fields))
@@ -49,7 +49,8 @@ def replay_policy(spark: SparkSession) -> FetchPolicy:
 class Recording:
     """A transport that answers planned requests with the responses equal in the `matched` columns.
 
-    A request that was recorded twice is made twice, and one that was never recorded fails.
+    A request that was recorded twice is made twice, and one that was never recorded is not made,
+    so it stays unanswered.
     """
 
     responses: DataFrame
@@ -57,14 +58,9 @@ class Recording:
 
     def bind(self, requests: DataFrame, most_tries: int) -> tuple[DataFrame, Transport]:
         keys = [f"match_{place}" for place in range(len(self.matched))]
-        planned = requests.select("*", *self._keyed(keys))
-        wanted = self.responses.select("*", *self._keyed(keys)).join(planned, keys, "left_semi")
-        recorded = recorded_requests(wanted, most_tries).select(
-            *self._keyed(keys), F.col("request_id").alias("recorded_id"), "answers"
-        )
-        answered = planned.join(recorded, keys, "left")
-        request_id = F.coalesce("recorded_id", "request_id").alias("request_id")
-        return answered.select(request_id, *_REQUEST, "answers"), _player()
+        planned = requests.select(*_REQUEST, *self._keyed(keys))
+        answers = self.responses.select("request_id", "attempt", *Reply._fields, *self._keyed(keys))
+        return recorded_requests(answers.join(planned, keys), most_tries), _player()
 
     def _keyed(self, keys: Sequence[str]) -> list[Column]:
         return [F.col(column).alias(key) for column, key in zip(self.matched, keys, strict=True)]
