@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             # Small memory pages and no local checksum files suit many tiny jobs.
             "spark.buffer.pageSize": "2m",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "2g",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
