@@ -172,14 +172,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`, with its columns unchanged.
 
-    That is the row with the smallest `doc_id`, null counting as largest. A tie goes to the smaller
-    hash of the text, and of rows equal in both, any one stays.
+    That is the row with the smallest `doc_id`, null counting as largest. A hash of the text settles
+    a tie, and of rows equal in both, any one stays. The texts are shuffled once, by a key that
+    serves both to collapse repeated rows and to find those that stay.
     """
     (identity,) = free_names(docs, "identity")
-    parts = F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")
-    identified = docs.withColumn(identity, F.struct(*parts))
-    prints = add_fingerprints(identified.select(identity, "text"), shingle_words)
-    first = F.min(identity).alias(identity)
-    rooted = _with_roots(prints.groupBy("fingerprint").agg(first), radius, max_bucket)
-    keepers = rooted.groupBy("root").agg(first).select(identity)
+    identified = docs.withColumn(identity, F.concat_ws(":", F.xxhash64("text"), "doc_id"))
+    prints = add_fingerprints(identified.select("doc_id", identity, "text"), shingle_words)
+    standing = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", identity)
+    distinct = prints.groupBy("fingerprint").agg(F.min(standing).alias("first"))
+    groups = _with_roots(distinct, radius, max_bucket).groupBy("root")
+    keepers = groups.agg(F.min("first")[identity].alias(identity)).drop("root")
     return identified.dropDuplicates([identity]).join(keepers, identity).drop(identity)
