@@ -53,7 +53,7 @@ FORMAT_RULES = (
     Rule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
     Rule("service_token", r"(gh[pousr]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]+", min_length=24),
     Rule("bearer", lead=r"Bearer +", value=r"[A-Za-z0-9+/_.=-]+", min_length=24),
-    Rule("url_password", lead=r"://[\w.%-]+:", value=r"[^\s/@]+", min_length=3, closer="@"),
+    Rule("url_password", lead=r"://[\w.%-]+:", value=r"[^\s/@\[\]]+", min_length=3, closer="@"),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
