@@ -64,8 +64,7 @@ def test_documents_survive_the_way_through_a_folder_tree(spark, lake, data_root,
     cli.main(["export-documents", lake.root, tree])
     cli.main(["import-documents", other.root, tree])
     for feed in ("api-10", "api-17"):
-        # Spark does not list empty files, which hold no document anyway.
-        assert_same_rows(other.raw.scan(feed), lake.raw.scan(feed).where("payload != ''"))
+        assert_same_rows(other.raw.scan(feed), lake.raw.scan(feed))
 
     dimensions = read_tables(spark, export, "region_names", "product_dim")
     load_market_days(lake, DocumentTree(spark, tree), *dimensions)
