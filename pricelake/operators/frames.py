@@ -95,7 +95,8 @@ def join_grid(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> Da
     """Each left row with each right row of equal keys, for plans that are a grid by their nature.
 
     A join on so few keys would leave the whole grid to as few tasks. Each side is therefore cut
-    into stripes by its content, and every crossing of two stripes is a join key of its own.
+    into stripes by its content, and every crossing of two stripes is a join key of its own. The
+    number of tasks is fixed, as Spark would size them by the small inputs and not by their product.
     """
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes = math.isqrt(4 * partitions)
@@ -106,7 +107,8 @@ def join_grid(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> Da
         return rows.select("*", stripe.alias(own), crossed.alias(other))
 
     tile = ["_left_stripe", "_right_stripe"]
-    return striped(left, *tile).join(striped(right, *tile[::-1]), [*keys, *tile]).drop(*tile)
+    spread = striped(left, *tile).repartition(partitions, *keys, *tile)
+    return spread.join(striped(right, *tile[::-1]), [*keys, *tile]).drop(*tile)
 
 
 def decode_codes(
