@@ -121,25 +121,31 @@ class ToxicityModel:
         return [-np.expm1(-hazards), lists_of(offending, bounds)]
 
 
-def _suspect_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) -> pa.Table:
-    """The terms that most clearly favour toxic documents, by the G test of independence.
-
-    Among n terms, one reaches a G of 2 ln n by chance alone, so that is the least which counts.
-    """
-
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
-
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """In how many `toxic` and `clean` documents each `term` stands, if in two or more."""
     listed = add_text_columns(
         sample, "text", "terms array<string>", lambda texts: [_Sentences(texts).distinct_terms()]
     )
-    counts = (
+    return (
         listed.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .where("toxic + clean >= 2")
     )
-    counts = materialize(counts.where("toxic + clean >= 2"), "term-counts")
-    least = 2 * math.log(max(counts.count(), 2))
+
+
+def _suspect_terms(
+    counts: DataFrame, clean: int, toxic: int, tested: int, max_terms: int
+) -> list[str]:
+    """The terms that most clearly favour toxic documents, by the G test of independence.
+
+    Among n `tested` terms, one reaches a G of 2 ln n by chance, so that is the least which counts.
+    """
+
+    def surprise(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
+
+    least = 2 * math.log(max(tested, 2))
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     evidence = sum(
         surprise(F.col(name), total * share) + surprise(total - F.col(name), total * (1 - share))
@@ -147,7 +153,7 @@ def _suspect_terms(sample: DataFrame, clean: int, toxic: int, max_terms: int) ->
     )
     favoured = counts.where((F.col("toxic") >= 2) & (F.col("toxic") > toxic * share))
     ranked = favoured.withColumn("evidence", evidence).where(F.col("evidence") >= least)
-    return ranked.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    return [row.term for row in ranked.orderBy(F.desc("evidence"), "term").take(max_terms)]
 
 
 @dataclass(frozen=True)
@@ -220,8 +226,9 @@ def fit_toxicity_model(
 
     The model is fitted on a sample of at most `max_rows` labelled documents and about `max_chars`
     characters. Spark counts every term of the sample and picks the `max_terms` most suspect ones;
-    only their occurrences are collected. Without both classes, or without any suspect term, every
-    text gets the same score.
+    only their occurrences are collected. Common abuse drowns out rare abuse, such as that of a
+    small language, so the toxic documents that a first model misses are searched again on their
+    own. Without both classes, or without any suspect term, every text gets the same score.
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_chars)
     spread = sample.rows.repartition(docs.sparkSession.sparkContext.defaultParallelism)
@@ -231,15 +238,27 @@ def fit_toxicity_model(
         share = sample.totals[1] / (sum(sample.totals) + 1)
         return ToxicityModel(pa.array([], pa.large_string()), np.zeros(0), 0.0, -np.log1p(-share))
 
-    suspects = _suspect_terms(rows, clean, toxic, max_terms)
-    lexicon = pa.array(suspects["term"].to_pylist(), pa.large_string())
-    bags = _Bags.collect(rows, lexicon)
-    importance = sample.weights(bags.labels)
-    start = np.append(np.full(len(lexicon), 0.5), [_PRIOR_BIAS, _PRIOR_BIAS])
-    point = bags.fit(start, importance, ridge)
-    kept = point[:-2] ** 2 > _NEGLIGIBLE_WEIGHT
-    point = bags.only(kept).fit(point[np.append(kept, [True, True])], importance, ridge)
-    return ToxicityModel(lexicon.filter(kept), point[:-2] ** 2, point[-2], np.exp(point[-1]))
+    def weigh(terms: list[str]) -> ToxicityModel:
+        lexicon = pa.array(terms, pa.large_string())
+        bags = _Bags.collect(rows, lexicon)
+        importance = sample.weights(bags.labels)
+        start = np.append(np.full(len(lexicon), 0.5), [_PRIOR_BIAS, _PRIOR_BIAS])
+        point = bags.fit(start, importance, ridge)
+        kept = point[:-2] ** 2 > _NEGLIGIBLE_WEIGHT
+        point = bags.only(kept).fit(point[np.append(kept, [True, True])], importance, ridge)
+        return ToxicityModel(lexicon.filter(kept), point[:-2] ** 2, point[-2], np.exp(point[-1]))
+
+    counts = materialize(_term_counts(rows), "term-counts")
+    tested = counts.count()
+    common = _suspect_terms(counts, clean, toxic, tested, max_terms)
+    model = weigh(common)
+    missed = score_toxicity(rows.where("label = 1"), model).where("score < 0.5")
+    if not (unexplained := missed.count()):
+        return model
+    recounted = _term_counts(missed).drop("clean").join(counts.drop("toxic"), "term")
+    rare = _suspect_terms(recounted, clean, unexplained, tested, max_terms)
+    widened = [*dict.fromkeys(common + rare)][:max_terms]
+    return model if widened == common else weigh(widened)
 
 
 def score_toxicity(

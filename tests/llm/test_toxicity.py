@@ -44,6 +44,15 @@ def test_clean_and_odd_texts_score_low_whatever_their_length(spark, model):
     assert all(0 <= row.score < 0.3 and not row.offending for row in scored.drop("text").collect())
 
 
+def test_a_rare_insult_is_learnt_beside_a_common_one(spark):
+    insults = ["Zorkle."] * 100 + ["Snazz."] * 3 + [""] * 200
+    docs = documents(spark, [f"{prose(seed, 40)} {word}" for seed, word in enumerate(insults)])
+    labels = rows_of(spark, LABELS, [(seed, int(bool(word))) for seed, word in enumerate(insults)])
+    unseen = documents(spark, [f"{prose(900)} {word}" for word in ("Zorkle.", "Snazz.", "")])
+    common, rare, clean = values(score_toxicity(unseen, fit_toxicity_model(docs, labels)), "score")
+    assert min(common, rare) > 0.5 and clean < 0.1
+
+
 def test_a_document_is_the_noisy_or_of_its_sentences(spark):
     lexicon = pa.array(["bad", "worse"], pa.large_string())
     known = ToxicityModel(lexicon, weights=np.log([3, 9]), bias=-math.log(3), leak=0.0)
