@@ -6,6 +6,7 @@ rejected. The test is that of Gao and Long, "High-Dimensional Approximate Neares
 with Reliable and Efficient Distance Comparison Operations" (2023).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ import numpy as np
 _VALUES_PER_PASS = 1 << 22
 # The error that single precision leaves in a rotated vector, relative to its length.
 _ROUNDING = 1e-5
+# Gathering one pair costs about as much as this many pairs of a matrix product.
+_GATHER_COST = 16
 
 
 class Vectors(NamedTuple):
@@ -50,6 +53,15 @@ def exact_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt((gaps * gaps).sum(axis=-1))
 
 
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """From each left row to each right row. Double precision keeps the cancellation harmless."""
+    left, right = left.astype(np.float64), right.astype(np.float64)
+    squares = -2 * left @ right.T
+    squares += (left * left).sum(axis=1)[:, None]
+    squares += (right * right).sum(axis=1)
+    return squares
+
+
 @dataclass(frozen=True)
 class DimensionScan:
     """Dimensions are read in blocks of `width`. A larger `margin` makes the test reject later."""
@@ -57,25 +69,40 @@ class DimensionScan:
     width: int = 16
     margin: float = 2.1
 
-    def _column_blocks(self, rotated: np.ndarray) -> list[np.ndarray]:
-        firsts = range(0, rotated.shape[1], self.width)
-        return [np.ascontiguousarray(rotated[:, first : first + self.width]) for first in firsts]
+    def _column_blocks(
+        self, queries: np.ndarray, bounds: np.ndarray, candidates: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Both sides' next dimensions, and each query's limit on the squared distance so far."""
+        lengths, dimensions = np.linalg.norm(queries.astype(np.float64), axis=1), queries.shape[1]
+        limits = (bounds + _ROUNDING * (bounds + lengths)) ** 2
+        for first in range(0, dimensions, self.width):
+            seen = min(first + self.width, dimensions)
+            share = min(seen / dimensions * (1 + self.margin / np.sqrt(seen)) ** 2, 1.0)
+            yield queries[:, first:seen].copy(), candidates[:, first:seen].copy(), limits * share
 
     def survivors(
         self, queries: np.ndarray, bounds: np.ndarray, candidates: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The pairs of rotated vectors that no test rejects, and how many values were compared."""
-        query, candidate = np.indices((len(queries), len(candidates)), np.int32).reshape(2, -1)
-        lengths = np.linalg.norm(queries.astype(np.float64), axis=1)
-        limits = (bounds + _ROUNDING * (bounds + lengths)) ** 2
-        partial, seen, compared = np.zeros(len(query)), 0, 0
-        for left, right in zip(*map(self._column_blocks, (queries, candidates)), strict=True):
+        """The pairs of rotated vectors that no test rejects, and how many values were compared.
+
+        While many pairs are alive, a block is one matrix product. The last few go on one by one.
+        """
+        blocks = self._column_blocks(queries, bounds, candidates)
+        partial, compared = np.zeros((len(queries), len(candidates))), 0
+        alive = np.ones(partial.shape, bool)
+        for left, right, limits in blocks:
+            partial += _squared_distances(left, right)
+            compared += len(left) * right.size
+            alive &= ~(partial > limits[:, None])
+            if _GATHER_COST * np.count_nonzero(alive) < alive.size:
+                break
+        (query, candidate), partial = np.nonzero(alive), partial[alive]
+        for left, right, limits in blocks:
             gaps = left.take(query, axis=0) - right.take(candidate, axis=0)
             partial += np.einsum("ij,ij->i", gaps, gaps, dtype=np.float64)
-            seen, compared = seen + left.shape[1], compared + gaps.size
-            share = min(seen / queries.shape[1] * (1 + self.margin / np.sqrt(seen)) ** 2, 1.0)
-            alive = np.flatnonzero(~(partial > (limits * share).take(query)))
-            query, candidate, partial = query[alive], candidate[alive], partial[alive]
+            compared += gaps.size
+            passed = np.flatnonzero(~(partial > limits.take(query)))
+            query, candidate, partial = query[passed], candidate[passed], partial[passed]
         return query, candidate, compared
 
     def nearest(self, queries: Vectors, bounds: np.ndarray, candidates: Vectors, k: int) -> Found:

@@ -61,6 +61,19 @@ def test_the_scan_abandons_most_candidates_early_but_no_near_one():
     assert compared < 0.1 * len(queries) * candidates.size
 
 
+@pytest.mark.parametrize("bound", [0.0, 4.0, 8.0, 12.0, math.inf])
+@pytest.mark.parametrize("offset", [0, 1000])
+def test_the_survivors_are_the_pairs_that_pass_the_test_after_every_block(bound, offset):
+    candidates = (offset + np.random.default_rng(3).normal(size=(200, 70))).astype(np.float32)
+    queries, seen = candidates[:30], np.array([16, 32, 48, 64, 70])
+    partial = ((queries[:, None].astype(float) - candidates) ** 2).cumsum(axis=2)[..., seen - 1]
+    limits = (bound + 1e-5 * (bound + np.linalg.norm(queries.astype(float), axis=1))) ** 2
+    shares = np.minimum(seen / 70 * (1 + 2.1 / np.sqrt(seen)) ** 2, 1)
+    expected = np.nonzero((partial <= limits[:, None, None] * shares).all(axis=2))
+    *pairs, _ = DimensionScan().survivors(queries, np.full(30, bound), candidates)
+    assert np.array_equal(pairs, expected)
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (1, [1, 1]), (2, [1, -1]), (2, [1, -1]), (3, [3e38, -3e38])]
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1], [1, 2, 3]]
