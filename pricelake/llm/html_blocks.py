@@ -62,10 +62,11 @@ class Block:
 
 @dataclass
 class Page:
-    """Elements with parents before children, and blocks in reading order."""
+    """Elements with parents before children, blocks in reading order, and the window's title."""
 
     elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
 
 
 @functools.lru_cache(maxsize=4096)
@@ -101,6 +102,11 @@ class _Builder:
             self.linked_size += size * self.current.linked
             self.after_break = False
 
+    def title(self, text: str) -> None:
+        """The first title counts, unless it is that of a drawing."""
+        if not (self.page.title or self.current.hidden):
+            self.page.title = " ".join(_decode_references(text).split())
+
     def end_block(self) -> None:
         if self.holder:
             text, share = " ".join("".join(self.parts).split()), self.linked_size / self.size
@@ -171,6 +177,8 @@ def parse_page(source: str) -> Page:
         elif tag in RAW_TEXT_TAGS:
             if not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
                 end = _RAW_TEXT_ENDS[tag].search(source, at)
+                if end and tag == "title":
+                    builder.title(source[at : end.start()])
                 at = end.end() if end else len(source)
         elif tag:
             builder.start(tag, attributes)

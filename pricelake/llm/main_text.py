@@ -55,7 +55,7 @@ def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
             math.sqrt(min(size / _LONG_BLOCK, 1.0)),
             block.text.endswith((".", "!", "?", "。", '."', ".”")),
             block.link_share**2,
-            block.box.tag == "h1",
+            block.box in regions.headlines,
             block.element in regions.densest,
             block.element not in regions.densest,
             size < _LONG_BLOCK and bool(_LEGAL_NOTICE.search(block.text.lower())),

@@ -36,6 +36,8 @@ _CONTAINER_TAGS = frozenset("article body div main section td".split())
 _HEADLINE_BONUS = 10
 # Sizes in characters.
 _LONG_SLOGAN, _SHORT_ARTICLE = 100, 200
+# A window's title may add the site and the section to the headline.
+_TITLE_PER_HEADLINE = 3
 
 
 def _prose(block: Block) -> float:
@@ -51,16 +53,38 @@ def _names_boilerplate(names: frozenset[str]) -> bool:
     return not names.isdisjoint(BOILERPLATE_NAMES) or any(map(BOILERPLATE_STEMS.search, names))
 
 
+def _headlines(page: Page) -> set[Element]:
+    """Every h1, and the block that spells out the most of the window's title.
+
+    That block must fill its element. Where the page has an h1 it must also be a heading, since a
+    title that names only the site would otherwise promote the logo.
+    """
+    marked, title = {e for e in page.elements if e.tag == "h1"}, page.title.casefold()
+    shared = Counter(block.box for block in page.blocks)
+    echoes = [
+        block
+        for block in page.blocks
+        if len(title) <= _TITLE_PER_HEADLINE * _prose(block)
+        and block.text.casefold() in title
+        and shared[block.box] == 1
+        and (not marked or block.box in marked or block.box.tag in _SUBHEADING_TAGS)
+    ]
+    fullest = max(echoes, key=lambda block: (len(block.text), block.box in marked), default=None)
+    return marked | {fullest.box} if fullest else marked
+
+
 class Regions:
-    """Three sets of elements, each of which may be empty.
+    """Four sets of elements, each of which may be empty.
 
-    `boilerplate` and `article` are what the page itself marks as such, and `densest` is the inside
-    of the container that looks most like an article by its text alone.
+    `headlines`, `boilerplate` and `article` are what the page itself marks as such, and `densest`
+    is the inside of the container that looks most like an article by its text alone.
     """
 
     def __init__(self, page: Page):
         self._page, self._root = page, page.elements[0]
-        self._headed = self._totals((e, 1) for e in page.elements if e.tag in ("h1", "main")).keys()
+        self.headlines = _headlines(page)
+        leading = (e for e in page.elements if e.tag == "main" or e in self.headlines)
+        self._headed = self._totals((element, 1) for element in leading).keys()
         self.boilerplate = self._within([*self._marked_boilerplate(), *self._afterwords()])
         unmarked = [block for block in page.blocks if block.element not in self.boilerplate]
         self.article = self._marked_article(unmarked)
@@ -135,7 +159,8 @@ class Regions:
         ):
             longest = max((sizes[box] for box in marked), default=0)
             if marked and (marked[0].tag == "article" or 5 * longest > sizes[self._root]):
-                return self._within(b for b in marked if 3 * sizes[b] > longest or b.tag == "h1")
+                kept = (box for box in marked if 3 * sizes[box] > longest or box in self.headlines)
+                return self._within(kept)
         return set()
 
     def _densest_container(self, blocks: list[Block]) -> set[Element]:
@@ -154,7 +179,7 @@ class Regions:
             scores[container] += _prose(block)
             if container.parent:
                 scores[containers[container.parent]] += _prose(block) / 2
-        for container in {containers[block.box] for block in blocks if block.box.tag == "h1"}:
+        for container in {containers[block.box] for block in blocks if block.box in self.headlines}:
             if scores[container] > _LONG_SLOGAN and counts[container] < counts[self._root]:
                 scores[container] *= _HEADLINE_BONUS
         return self._within(element for element, _ in scores.most_common(1))

@@ -80,6 +80,19 @@ def test_the_article_is_found_in_any_layout(classifier, layout):
     assert classifier.main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["h2", "div"])
+@pytest.mark.parametrize("layout", ["unmarked", "long unmarked comments", "comments as articles"])
+def test_the_title_reveals_a_headline_that_is_no_h1(classifier, layout, tag):
+    body = LAYOUTS[layout].replace("h1>", f"{tag}>")
+    page = f"<svg><title>Icon</title></svg><title>A Title &ndash; Site</title>{body}"
+    assert classifier.main_text(page).split("\n\n") == BLOCKS
+
+
+def test_a_title_that_names_only_the_site_does_not_promote_the_logo(classifier):
+    page = f"<title>The Site</title><div><div>The Site</div>{MENU}</div><div>{ARTICLE}</div>"
+    assert classifier.main_text(page).split("\n\n") == BLOCKS
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful = '<p>For more of it see <a href="/x">the long report on this matter</a></p>'
     within = f"<div><p>{prose(1)}</p>{doubtful}<p>{prose(2)}</p></div>"
