@@ -12,9 +12,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pricelake.llm.columns import add_text_columns, whole_text
+from pricelake.llm.columns import add_text_columns
 from pricelake.llm.fitting import fit_logistic
 from pricelake.llm.html_blocks import Block, Element, Page, parse_page
 from pricelake.llm.min_cut import source_side
@@ -108,23 +109,38 @@ class BlockClassifier:
         return "\n\n".join(block.text for block in itertools.compress(page.blocks, labels))
 
 
+def _examples(source: str, max_blocks: int) -> np.ndarray:
+    """The features and label of evenly spaced blocks, in a row; none unless an article is marked."""
+    features, markup = _describe(parse_page(source))
+    if not (markup > 0).any():
+        return np.zeros(0)
+    return np.column_stack([features, markup > 0])[:: math.ceil(len(markup) / max_blocks)].ravel()
+
+
 def fit_block_classifier(
-    pages: DataFrame, max_pages: int = 500, pull: float = 0.05, column: str = "html"
+    pages: DataFrame,
+    max_pages: int = 500,
+    pull: float = 0.05,
+    column: str = "html",
+    max_blocks: int = 500,
 ) -> BlockClassifier:
-    """Fit the classifier on a sample of at most `max_pages` pages, drawn by `page_id`.
+    """Fit the classifier on at most `max_blocks` blocks of `max_pages` pages, drawn by `page_id`.
 
     Pages that mark up their article label their own blocks, and so teach the classifier what
     content looks like on pages that do not. Without any such page it keeps the prior weights.
+    Only features are collected, so a huge page neither fills memory nor outweighs all the others.
     """
+
+    def examples(sources: Texts) -> list[list[np.ndarray]]:
+        return [[_examples(source, max_blocks) for source in sources.to_arrow().to_pylist()]]
+
     sample = bounded_sample(pages.select("page_id", column), "page_id", max_pages, pages.count())
-    sources = sample.select(whole_text(column)).collect()
-    described = [_describe(parse_page(source)) for (source,) in sources]
-    teaching = [(features, markup) for features, markup in described if (markup > 0).any()]
-    if not teaching:
+    described = add_text_columns(sample, column, "examples array<double>", examples)
+    values = pc.list_flatten(described.select("examples").toArrow()["examples"]).to_numpy()
+    if not len(values):
         return BlockClassifier()
-    features, markup = (np.concatenate(parts) for parts in zip(*teaching, strict=True))
-    prior = np.array(BlockClassifier().weights)
-    return BlockClassifier(tuple(fit_logistic(features, markup > 0, prior, pull).tolist()))
+    blocks, prior = values.reshape(-1, len(PRIOR_WEIGHTS) + 1), np.array(BlockClassifier().weights)
+    return BlockClassifier(tuple(fit_logistic(blocks[:, :-1], blocks[:, -1], prior, pull).tolist()))
 
 
 def extract_main_text(

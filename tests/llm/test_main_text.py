@@ -139,6 +139,15 @@ def test_odd_and_very_long_pages(spark):
     assert extract_main_text(pages.limit(0), fit_block_classifier(pages.limit(0))).isEmpty()
 
 
+def test_one_huge_page_weighs_no_more_than_its_bound_of_blocks(spark):
+    def weights(paragraphs: int) -> tuple[float, ...]:
+        sources = [LAYOUTS["semantic"], "<article>" + "<p>Some words here.</p>" * paragraphs]
+        pages = rows_of(spark, "page_id long, html string", enumerate(sources))
+        return fit_block_classifier(pages, max_blocks=50).weights
+
+    assert weights(5000) == pytest.approx(weights(50)) != BlockClassifier().weights
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, data_root):
     export = str(data_root / "sf0.1")
     sources = dict(values(read_corpus_table(spark, export, "pages"), "page_id", "html"))
