@@ -8,13 +8,18 @@ system A b = c in the region effects b, where for each region
 
 and c is the sum over its products of its log price less the product's mean. The matrix is dense,
 because a staple links all regions, so it is never formed. Conjugate gradients only need A times a
-vector, which is two joins and two groupings of the sparse table; the vectors stay tables too.
+vector, which is two joins and two groupings of the sparse table; the vectors stay tables too. The
+sparse table is partitioned once for each of the joins, so that an iteration only moves vectors.
 """
 
+import contextlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricelake.operators.frames import join_groups, priced
+from pricelake.operators.frames import cached, join_groups, priced
 from pricelake.sources.scratch import materialize, supersede
 from pricelake.trends.series import REGION_SERIES
 
@@ -23,6 +28,33 @@ class NotConvergedError(RuntimeError):
     """The fit did not reach its tolerance within the allowed number of iterations."""
 
 
+@dataclass(frozen=True)
+class Striped:
+    """Pairs that lie partitioned by `key`, a frequent key in stripes of about `stripe_rows`."""
+
+    pairs: DataFrame
+    key: str
+    stripe_rows: int
+
+    @classmethod
+    @contextlib.contextmanager
+    def of(cls, pairs: DataFrame, key: str, stripe_rows: int) -> Iterator["Striped"]:
+        """Partition the pairs, and keep them cached within a block."""
+        partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sized = join_groups(pairs, pairs.groupBy(key).count(), [key])
+        stripe = F.pmod(F.xxhash64(*REGION_SERIES), F.ceil(F.col("count") / stripe_rows))
+        striped = sized.select(*REGION_SERIES, stripe.alias("stripe"))
+        spread = striped.repartition(partitions, key, "stripe").sortWithinPartitions(key, "stripe")
+        with cached(spread):
+            yield cls(spread, key, stripe_rows)
+
+    def join(self, vector: DataFrame, size: str) -> DataFrame:
+        """Give each pair its key's row of the vector, whose column `size` counts the key's pairs."""
+        stripes = F.sequence(F.lit(0), F.ceil(F.col(size) / self.stripe_rows) - 1)
+        repeated = vector.withColumn("stripe", F.explode(stripes))
+        return self.pairs.join(repeated, [self.key, "stripe"])
+
+
 def _starting_state(pairs: DataFrame) -> DataFrame:
     """One row per region: effect 0, so that the residual is c, and the diagonal of A."""
     products = pairs.groupBy("product_no").agg(
@@ -44,14 +76,18 @@ def _scaled_residual() -> Column:
     return F.col("residual") / F.col("diagonal")
 
 
-def _multiply(state: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Observation]:
+def _multiply(
+    state: DataFrame, by_region: Striped, by_product: Striped
+) -> tuple[DataFrame, Observation]:
     """The state with `a_scaled`, A times the scaled residual, measured as it is being stored."""
     scaled = _scaled_residual()
     product_means = (
-        pairs.join(state, "country_cd").groupBy("product_no").agg(F.avg(scaled).alias("mean"))
+        by_region.join(state, "product_count")
+        .groupBy("product_no")
+        .agg(F.avg(scaled).alias("mean"), F.count("*").alias("region_count"))
     )
     pulls = (
-        join_groups(pairs, product_means, ["product_no"])
+        by_product.join(product_means, "region_count")
         .groupBy("country_cd")
         .agg(F.sum("mean").alias("pull"))
     )
@@ -71,21 +107,14 @@ def _multiply(state: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Observatio
     return multiplied, measures
 
 
-def fit_price_levels(
-    market_prices: DataFrame, tolerance: float = 1e-8, max_iterations: int = 500
+def _solve(
+    start: DataFrame, by_region: Striped, by_product: Striped, tolerance: float, max_iterations: int
 ) -> DataFrame:
-    """Each region's `price_level`; above 1 is dear.
-
-    Every row of A sums to 1 and is negative off the diagonal, so no log level is further from its
-    exact value than the largest residual, which is brought below `tolerance`. The iteration is the
-    Chronopoulos-Gear form of conjugate gradients, which takes one Spark action per step.
-    """
-    means = priced(market_prices, *REGION_SERIES).groupBy(*REGION_SERIES)
-    pairs = materialize(means.agg(F.avg(F.log("price")).alias("log_price")), "pairs")
-    state = stored = materialize(_starting_state(pairs), "price-levels")
+    """The Chronopoulos-Gear form of conjugate gradients, which takes one Spark action per step."""
+    state = stored = materialize(start, "price-levels")
     step, last_norm = 1.0, float("inf")
     for _ in range(max_iterations):
-        multiplied, measures = _multiply(state, pairs)
+        multiplied, measures = _multiply(state, by_region, by_product)
         state = stored = supersede(stored, multiplied, "price-levels")
         measured = measures.get
         if measured["largest_residual"] <= tolerance:
@@ -106,3 +135,24 @@ def fit_price_levels(
     raise NotConvergedError(
         f"Price levels were not within {tolerance} after {max_iterations} iterations"
     )
+
+
+def fit_price_levels(
+    market_prices: DataFrame,
+    tolerance: float = 1e-8,
+    max_iterations: int = 500,
+    stripe_rows: int = 1_000_000,
+) -> DataFrame:
+    """Each region's `price_level`; above 1 is dear.
+
+    Every row of A sums to 1 and is negative off the diagonal, so no log level is further from its
+    exact value than the largest residual, which is brought below `tolerance`. A region or product
+    with more than `stripe_rows` pairs is spread over several tasks.
+    """
+    means = priced(market_prices, *REGION_SERIES).groupBy(*REGION_SERIES)
+    pairs = materialize(means.agg(F.avg(F.log("price")).alias("log_price")), "pairs")
+    with (
+        Striped.of(pairs, "country_cd", stripe_rows) as by_region,
+        Striped.of(pairs, "product_no", stripe_rows) as by_product,
+    ):
+        return _solve(_starting_state(pairs), by_region, by_product, tolerance, max_iterations)

@@ -174,7 +174,8 @@ def test_a_direction_never_seen_before_keeps_a_chance(spark, dates):
     assert min(chances) > 0 and sum(chances) == pytest.approx(1)
 
 
-def test_price_levels_equal_the_direct_least_squares_solution(spark):
+@pytest.mark.parametrize("stripe_rows", [1_000_000, 2])
+def test_price_levels_equal_the_direct_least_squares_solution(spark, stripe_rows):
     chance = random.Random(3)
     products, regions = 25, 12
     pairs = [(0, region) for region in range(regions - 1)] + [(products - 1, regions - 1)]
@@ -193,7 +194,8 @@ def test_price_levels_equal_the_direct_least_squares_solution(spark):
         for factor in (2, 0.5)
     ]
     prices = table(spark, "market_prices", rows + ODD_PRICES)
-    levels = values(fit_price_levels(prices).sort("country_cd"), "price_level")
+    fitted = fit_price_levels(prices, stripe_rows=stripe_rows)
+    levels = values(fitted.sort("country_cd"), "price_level")
     assert np.log(levels) == pytest.approx(effects, abs=1e-8)
     with pytest.raises(NotConvergedError):
         fit_price_levels(prices, max_iterations=2)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricelake.cli import find_queries
 from pricelake.gold.snapshots import latest_snapshot
 from pricelake.ingest import landing
+from pricelake.models.price_levels import Striped
 from pricelake.operators.frames import join_groups
 from pricelake.silver.market import clean_market_prices
 from pricelake.silver.products import enrich_by_product_key
@@ -92,6 +93,18 @@ def test_a_hot_day_is_written_by_several_tasks(lake, hot_rows):
     assert len(lake.read("market_prices").inputFiles()) > 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_striped_pairs_spread_a_staple_and_are_joined_where_they_lie(hot_rows):
+    pairs = hot_rows.selectExpr("key AS product_no", "string(price) AS country_cd").checkpoint()
+    with Striped.of(pairs, "product_no", 500) as striped:
+        sizes = striped.pairs.groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] < 6000
+        joined = striped.join(pairs.groupBy("product_no").count().checkpoint(), "count")
+        assert joined.count() == 60_000
+        above_the_pairs = plan_of(joined).partition("InMemoryTableScan")[0]
+    assert "Join" in above_the_pairs and "Exchange" not in above_the_pairs
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, export):
     assert "row_number(), 3, Partial" in plan_of(QUERIES["top_movers_history"](spark, export))
 
