@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.frames import join_groups
-from pricelake.operators.ranking import running_total
+from pricelake.operators.ranking import middle_rows
 from pricelake.sources.scratch import materialize
 
 
 def _median(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Count along the distributed sort order, and average the one or two values at the middle."""
-    ranked = running_total(counts, keys, [F.col("value")], "count", "up_to")
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
-    up_to, size = F.col("up_to"), F.col("size")
-    touches_middle = (2 * (up_to - F.col("count")) <= size) & (size <= 2 * up_to)
-    middle = join_groups(ranked, sizes, keys).where(touches_middle)
+    middle = middle_rows(counts, keys, [F.col("value")], "count")
     return middle.groupBy(*keys).agg(F.avg("value").alias(name))
 
 

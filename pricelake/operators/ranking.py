@@ -76,12 +76,22 @@ def number_rows(
     return shifted.select(*rows.columns, number.cast("int").alias(name))
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: str, name: str
+def middle_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: str
 ) -> DataFrame:
-    """Add the sum of `weight` over each row and those before it in its group, range by range."""
-    ranged, part = _sorted_ranges(rows, keys, order), [*keys, "_range"]
-    parts = ranged.groupBy(part).agg(F.sum(weight).alias("total"))
-    offsets = parts.select(*part, _before_range(keys, F.col("total")).alias("_offset"))
-    total = F.col("_offset") + F.sum(weight).over(Window.partitionBy(part).orderBy("_index"))
-    return join_groups(ranged, offsets, part).select(*rows.columns, total.alias(name))
+    """The one or two rows of each group that touch the middle of its positive `weight`s.
+
+    The totals of the ranges tell where the middle lies, and only those ranges are counted through.
+    """
+
+    def touches_middle(before: Column, amount: Column) -> Column:
+        return F.col("_size").between(2 * before, 2 * (before + amount))
+
+    ranged, part, total = _sorted_ranges(rows, keys, order), [*keys, "_range"], F.col("_total")
+    parts = ranged.groupBy(part).agg(F.sum(weight).alias("_total"))
+    size = F.sum(total).over(Window.partitionBy(*keys))
+    placed = parts.withColumns({"_before": _before_range(keys, total), "_size": size})
+    central = join_groups(ranged, placed.where(touches_middle(F.col("_before"), total)), part)
+    earlier = F.sum(weight).over(Window.partitionBy(part).orderBy("_index")) - F.col(weight)
+    counted = central.withColumn("_before", F.col("_before") + earlier)
+    return counted.where(touches_middle(F.col("_before"), F.col(weight))).select(rows.columns)
