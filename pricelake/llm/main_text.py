@@ -110,7 +110,7 @@ class BlockClassifier:
 
 
 def _examples(source: str, max_blocks: int) -> np.ndarray:
-    """The features and label of evenly spaced blocks, in a row; none unless an article is marked."""
+    """Features and labels of evenly spaced blocks, in a row; none unless an article is marked."""
     features, markup = _describe(parse_page(source))
     if not (markup > 0).any():
         return np.zeros(0)
