@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,7 +101,7 @@ class Ledger:
         unseen = current.withColumn("version", F.col("copy.version")).join(
             seen, ["object_key", "version"], "left_anti"
         )
-        folder = f"{self._folder}/unseen"
-        table = ParquetTable(self._lake.spark, folder, current.schema, ("raw_dt",))
-        days = table.replace_partitions(unseen)
-        return table.read_partitions(days), [raw_dt for (raw_dt,) in days]
+        table = ParquetTable(self._lake.spark, f"{self._folder}/unseen-keys", current.schema)
+        noted = Observation()
+        table.overwrite(unseen.observe(noted, F.collect_set("raw_dt").alias("days")))
+        return table.read(), sorted(noted.get["days"])
