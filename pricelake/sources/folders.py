@@ -3,6 +3,7 @@
 import contextlib
 import json
 import re
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,9 +12,14 @@ from pyspark.sql import SparkSession
 _BOOKKEEPING = r"_.*|\..*\.crc|\.spark-staging-.*"
 
 
+def _path_class(spark: SparkSession):
+    """Asked for by its whole name, since each step of a dotted one searches the class path."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def existing_paths(spark: SparkSession, root: str, paths: Iterable[str]) -> list[str]:
+    """Those of some paths below `root` that exist."""
+    (filesystem, _), as_path = locate(spark, root), _path_class(spark)
+    return [path for path in paths if filesystem.exists(as_path(path))]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly within a folder; none if it does not exist."""
     filesystem, location = locate(spark, folder)

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelake.schemas import EXPORT_ONLY, TABLES
-from pricelake.sources.folders import path_exists, require_replaceable
+from pricelake.sources.folders import existing_paths, path_exists, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ class ParquetTable:
         return "/".join([self.path, *steps])
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        present = [folder for folder in folders if path_exists(self.spark, folder)]
+        present = existing_paths(self.spark, self.path, folders)
         if not present:
             return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
