@@ -49,7 +49,7 @@ class Striped:
             yield cls(spread, key, stripe_rows)
 
     def join(self, vector: DataFrame, size: str) -> DataFrame:
-        """Give each pair its key's row of the vector, whose column `size` counts the key's pairs."""
+        """Give each pair its key's row of the vector, whose `size` counts the key's pairs."""
         stripes = F.sequence(F.lit(0), F.ceil(F.col(size) / self.stripe_rows) - 1)
         repeated = vector.withColumn("stripe", F.explode(stripes))
         return self.pairs.join(repeated, [self.key, "stripe"])
