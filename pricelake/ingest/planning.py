@@ -60,11 +60,21 @@ def distinct_leaves(product_tree: DataFrame, grades: str = "retail_codes") -> Da
     return product_leaves(product_tree, grades).select(*LEAF_CODES).distinct()
 
 
-def for_each_city(rows: DataFrame, region_names: DataFrame, cities: Cities) -> DataFrame:
-    """Repeat the rows for every `country_cd` that goes by one of the city names, or for all."""
+def for_each_city(
+    rows: DataFrame, region_names: DataFrame, cities: Cities, among: DataFrame | None = None
+) -> DataFrame:
+    """Repeat the rows for every `country_cd` that goes by one of the city names, or for all.
+
+    With `among`, the result is the part of that grid which occurs in that table. It is found by
+    matching each side of the grid on its own, so the rest is never formed.
+    """
     if cities is not None:
         region_names = region_names.where(F.col("country_nm").isin(sorted(cities)))
-    return join_grid(rows, region_names.select("country_cd"))
+    regions = region_names.select("country_cd")
+    if among is None:
+        return join_grid(rows, regions)
+    cells = among.select(*rows.columns, "country_cd").distinct()
+    return cells.join(rows, rows.columns).join(regions, "country_cd").select(cells.columns)
 
 
 def request_targets(

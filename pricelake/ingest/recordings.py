@@ -62,6 +62,11 @@ class Recording:
         answers = self.responses.select("request_id", "attempt", *Reply._fields, *self._keyed(keys))
         return recorded_requests(answers.join(planned, keys), most_tries), _player()
 
+    def recorded_values(self, fields: Sequence[str]) -> DataFrame | None:
+        """The values that these request fields must have to be answered; None if one is free."""
+        columns = [f"request.{field}" for field in fields]
+        return self.responses.select(columns) if set(columns) <= set(self.matched) else None
+
     def _keyed(self, keys: Sequence[str]) -> list[Column]:
         return [F.col(column).alias(key) for column, key in zip(self.matched, keys, strict=True)]
 

@@ -27,6 +27,7 @@ from pricelake.ingest.landing import (
     land_responses,
     landing_audit,
 )
+from pricelake.ingest.recordings import Recording
 from pricelake.ingest.validation import accepted_responses
 from pricelake.lake import Lake
 from pricelake.operators.frames import union_batches
@@ -74,6 +75,18 @@ def _requests_for(
     return planning.as_requests(grid, run_mode)
 
 
+def _market_requests(
+    lake: Lake,
+    run_date: datetime.date,
+    days: DayRange,
+    cities: planning.Cities,
+    among: DataFrame | None = None,
+) -> DataFrame:
+    regions, tree = lake.dimensions("region_names", "product_tree")
+    targets = planning.for_each_city(planning.distinct_leaves(tree), regions, cities, among)
+    return _requests_for(targets, MARKET_FEED, run_date, days, BACKFILL)
+
+
 def _add_up(parts: list[DataFrame], *keys: str) -> DataFrame:
     """Sum the columns of all parts by the keys, now, before a later run changes what they read.
 
@@ -137,13 +150,15 @@ def run_backfill(
     of whatever goes unanswered, and sets prices dated outside its days aside for review.
     """
     if feed == MARKET_FEED:
-        regions, tree = lake.dimensions("region_names", "product_tree")
-        targets = planning.for_each_city(planning.distinct_leaves(tree), regions, cities)
-        requests = _requests_for(targets, feed, run_date, days, BACKFILL)
+        planned = requests = _market_requests(lake, run_date, days, cities)
+        if isinstance(transport, Recording):
+            # A recording makes no other requests, and can find its own without the whole grid.
+            recorded = transport.recorded_values(["country_cd", *planning.LEAF_CODES])
+            requests = _market_requests(lake, run_date, days, cities, recorded)
     elif feed == CATEGORY_FEED:
         columns = schema_of("run_date feed start_day end_day")
         ranges = literal_table(lake.spark, [(run_date, feed, *days)], columns)
-        requests = _requests(lake, planning.backfill_schedule(ranges), BACKFILL, cities)
+        planned = requests = _requests(lake, planning.backfill_schedule(ranges), BACKFILL, cities)
     else:
         raise ValueError(f"Feed {feed} only answers with its newest prices")
     fetch_and_store(lake.table("fetch_outcomes"), requests, transport, policy)
@@ -153,7 +168,7 @@ def run_backfill(
         patch_market_days(lake, lake.raw, *dimensions, day_range(*days))
     else:
         clean_feed(lake, feed, day_range(*days))
-    return requests
+    return planned
 
 
 def run_market_backfill(
@@ -170,15 +185,16 @@ def run_market_backfill(
     is resumed on another day still finds them.
     """
     lake, (first, last) = Lake(spark, root), days
-    planned = run_backfill(lake, last, MARKET_FEED, days, transport, policy)
+    run_backfill(lake, last, MARKET_FEED, days, transport, policy)
     build_marts(lake, ["mart_channel_daily", "mart_region_daily"])
     outcomes = _of_run(_fetched_on(lake, last), last, BACKFILL)
     of_range = outcomes.where(F.col("request.start_day") == str(first))
     accepted = accepted_responses(of_range, MARKET_FEED)
     set_aside = lake.table("set_aside_prices").read_partitions(zip(day_numbers(day_range(*days))))
+    regions, tree = lake.dimensions("region_names", "product_tree")
+    per_region = F.lit(planning.distinct_leaves(tree).count())
     parts = [
-        lake.read("region_names").select("country_cd"),
-        planned.selectExpr("request.country_cd", "1 AS planned_count"),
+        regions.select("country_cd", per_region.alias("planned_count")),
         accepted.select("request.*").distinct().selectExpr("country_cd", "1 AS answered_count"),
         set_aside.selectExpr("country_cd", "1 AS set_aside_count"),
         lake.read("market_prices").selectExpr("country_cd", "1 AS row_count", "price AS price_sum"),
