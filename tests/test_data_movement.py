@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from pricelake.ingest import planning
 from pricelake.ingest.recordings import Recording, replay_policy
 from pricelake.plans.runs import run_market_backfill
 from pricelake.schemas import REQUEST_FIELDS
@@ -78,3 +79,14 @@ def test_a_recorded_backfill_does_not_move_every_region_and_product(spark, wide_
 def test_a_recording_that_answers_any_region_does_not_narrow_the_plan(spark):
     recording = Recording(backfill_responses(spark, {}), ["request.item_cd"])
     assert recording.recorded_values(["country_cd", "item_cd"]) is None
+
+
+def test_a_backfill_plan_is_written_without_shuffling_it(spark, wide_lake, shuffled, tmp_path):
+    dimensions = wide_lake.dimensions("code_names", "region_names", "product_tree")
+    schedule = planning.backfill_schedule(planning.backfill_ranges(backfill_responses(spark, {})))
+    grid = planning.request_grid(schedule, planning.request_targets(*dimensions, cities=None))
+    grid.write.parquet(str(tmp_path / "plan"))
+    assert 0 < shuffled() < REGIONS * PRODUCTS / 10
+    plan = spark.read.parquet(str(tmp_path / "plan"))
+    assert plan.count() == plan.distinct().count() == REGIONS * PRODUCTS
+    assert len(plan.inputFiles()) > 4
