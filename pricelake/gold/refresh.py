@@ -21,9 +21,13 @@ def _snapshot(read: TableReader) -> DataFrame:
     return snapshots.latest_snapshot(read("region_prices"))
 
 
+def _shelf_prices(read: TableReader) -> DataFrame:
+    return statistics.by_day_and_product(read("market_prices"))
+
+
 MARTS: dict[str, Callable[[TableReader], DataFrame]] = {
-    "mart_channel_daily": lambda read: statistics.channel_daily_stats(read("market_prices")),
-    "mart_region_daily": lambda read: statistics.region_daily_stats(read("market_prices")),
+    "mart_channel_daily": lambda read: statistics.channel_daily_stats(_shelf_prices(read)),
+    "mart_region_daily": lambda read: statistics.region_daily_stats(_shelf_prices(read)),
     "mart_eco_stats": lambda read: statistics.eco_price_stats(read("eco_prices")),
     "mart_item_record_counts": lambda read: statistics.item_record_counts(read("category_prices")),
     "mart_latest_prices": _snapshot,

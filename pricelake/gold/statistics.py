@@ -1,7 +1,7 @@
 """Marts of price statistics per day: by sales channel, by region and by kind of outlet.
 
-Each is a plain grouping, so tasks combine their own rows before the shuffle and a product that
-holds a large share of the rows does not overload any one of them.
+Each is a plain grouping, so tasks combine their own rows before the shuffle. The exact count of
+markets defeats that, so whoever needs it passes the prices through `by_day_and_product` first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pricelake.domain import SUPERMARKET, TRADITIONAL
 from pricelake.operators.frames import not_null
 from pricelake.operators.ranking import ascending
+from pricelake.operators.sizing import task_count
 
 _CALENDAR = ("res_dt", "year", "month", "week_of_year", "weekday_nm", "weekend_yn")
-_PRODUCT = ("category_nm", "item_nm", "kind_nm", "rank_nm")
 
-CHANNEL_DAILY_KEY = (*_CALENDAR, "channel_type", *_PRODUCT)
-REGION_DAILY_KEY = (*_CALENDAR, "country_cd", "country_nm", *_PRODUCT)
+PRODUCT_NAMES = ("category_nm", "item_nm", "kind_nm", "rank_nm")
+CHANNEL_DAILY_KEY = (*_CALENDAR, "channel_type", *PRODUCT_NAMES)
+REGION_DAILY_KEY = (*_CALENDAR, "country_cd", "country_nm", *PRODUCT_NAMES)
 
 
 def tag_channel(prices: DataFrame) -> DataFrame:
@@ -45,6 +46,16 @@ def record_count() -> Column:
     return F.count("*").alias("record_count")
 
 
+def by_day_and_product(market_prices: DataFrame) -> DataFrame:
+    """The same rows, dealt out so that the daily statistics need no further shuffle.
+
+    Spark would count markets by shuffling a total per market and then one per group, and each time
+    move nearly every row. A market quotes a product about once a day, so even a staple or a busy
+    day is spread over many tasks.
+    """
+    return market_prices.repartition(task_count(market_prices), "res_dt", *PRODUCT_NAMES)
+
+
 def _daily_stats(prices: DataFrame, key: tuple[str, ...]) -> DataFrame:
     market_count = F.count_distinct("market_nm").alias("market_count")
     return prices.groupBy(*key).agg(*price_measures(), record_count(), market_count)

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.domain import FEEDS
 from pricelake.operators.frames import stack_labelled
 from pricelake.schemas import CLEANED_TABLES, TABLES
-from pricelake.session import run_concurrently
+from pricelake.session import configured, run_concurrently
 from pricelake.sources.catalog import create_namespace, refresh_definition, register_table
 from pricelake.sources.folders import read_note, write_note
 from pricelake.sources.parquet import ParquetTable, read_table
 from pricelake.sources.raw_store import RawStore
 from pricelake.sources.scratch import materialize, scratch_path
 
+# A task sorts what it copies by partition, and prices take thirty times their file size in memory.
+_COPYING = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -65,9 +68,10 @@ class Lake:
             if name in FEEDS:
                 self.raw.land(name, read_table(self.spark, data_dir, "raw_documents"))
             elif not self.table(name).exists() or self.read(name).isEmpty():
-                self.table(name).overwrite(read_table(self.spark, data_dir, name))
+                self.table(name).copy_from(read_table(self.spark, data_dir, name))
 
-        run_concurrently(self.spark, copy, names)
+        with configured(self.spark, _COPYING):
+            run_concurrently(self.spark, copy, names)
         return self
 
     def replace_dimension(self, name: str, rows: DataFrame) -> None:

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 Partition = tuple[int | str | datetime.date | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FEW_PARTITIONS = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +44,11 @@ def day_partition(dt: int) -> Partition:
     return dt // 10000, dt // 100 % 100, dt
 
 
+def worth_rebalancing(partitions_per_task: float) -> bool:
+    """Whether tasks hold so many partitions that writing in place would leave many small files."""
+    return partitions_per_task > _FEW_PARTITIONS
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder. Every way of writing it can be repeated, except `append`."""
@@ -64,30 +70,42 @@ class ParquetTable:
         """Some partitions, given by their leading values. The other folders are not even listed."""
         return self._read_folders({self._folder(partition) for partition in partitions})
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make the rows the whole table."""
         content = f"{self.partitions[0]}=.*" if self.partitions else r"part-.*\.parquet"
         require_replaceable(self.spark, self.path, content)
-        self._write(self._arrange(rows), "overwrite", "static")
+        self._write(self._arrange(rows, rebalance), "overwrite", "static")
         log.info("Rewrote %s", self.path)
 
+    def copy_from(self, stored: DataFrame) -> None:
+        """Make stored rows the whole table. They are shuffled only if their partitions lie mixed.
+
+        That is found out from the partition columns alone.
+        """
+        per_task = 0
+        if self.partitions:
+            files = stored.select(*self.partitions).withColumn("task", F.spark_partition_id())
+            per_task = files.distinct().groupBy("task").count().agg(F.avg("count")).first()[0] or 0
+        self.overwrite(stored, worth_rebalancing(per_task))
+
     def clear(self) -> None:
         """Make it a table without rows."""
         self.overwrite(literal_table(self.spark, [], self.schema))
 
     def append(self, rows: DataFrame) -> list[Partition]:
         """Add the rows to the table, and list the partitions that got any."""
-        return self._write_and_list(rows, "append")
+        return self._write_and_list(self._arrange(rows), "append")
 
     def replace_partitions(
-        self, rows: DataFrame, rebuilt: Iterable[Partition] = ()
+        self, rows: DataFrame, rebuilt: Iterable[Partition] = (), rebalance: bool = True
     ) -> list[Partition]:
         """Replace the partitions that occur in the rows, keep the others, and list the former.
 
         `rebuilt` names partitions whose whole new content the rows are known to be. Those that
-        turn out to have no rows are replaced as well, by an empty file.
+        turn out to have no rows are replaced as well, by an empty file. Without `rebalance` the
+        rows are written where they lie, each task making a file for each partition that it holds.
         """
-        written = self._write_and_list(rows, "overwrite")
+        written = self._write_and_list(self._arrange(rows, rebalance), "overwrite")
         in_files = StructType([field for field in self.schema if field.name not in self.partitions])
         for partition in set(rebuilt).difference(written):
             emptied = ParquetTable(self.spark, self._folder(partition), in_files)
@@ -107,17 +125,17 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*present).selectExpr(*self.schema.names)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         declared = rows.selectExpr(*self.schema.names)
-        if not self.partitions:
+        if not (self.partitions and rebalance):
             return declared
         return declared.hint("rebalance", *self.partitions, *self.sort_by)
 
     def _write_and_list(self, rows: DataFrame, mode: str) -> list[Partition]:
         seen = Observation()
         partitions = F.sort_array(F.collect_set(F.struct(*self.partitions))).alias("partitions")
-        self._write(self._arrange(rows).observe(seen, partitions), mode, "dynamic")
+        self._write(rows.observe(seen, partitions), mode, "dynamic")
         written = [tuple(partition) for partition in seen.get["partitions"]]
         log.info("Wrote %d partitions of %s (%s)", len(written), self.path, mode)
         return written

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from pricelake.gold import refresh
 from pricelake.ingest import planning
 from pricelake.ingest.recordings import Recording, replay_policy
 from pricelake.plans.runs import run_market_backfill
@@ -11,7 +12,7 @@ from pricelake.schemas import REQUEST_FIELDS
 from tests import builders
 from tests.builders import bag, day, table
 
-REGIONS, PRODUCTS = 500, 400
+REGIONS, PRODUCTS, PRICES = 500, 400, 20_000
 BACKFILL_REQUEST = {
     "start_day": "2026-01-02",
     "end_day": "2026-01-03",
@@ -90,3 +91,47 @@ def test_a_backfill_plan_is_written_without_shuffling_it(spark, wide_lake, shuff
     plan = spark.read.parquet(str(tmp_path / "plan"))
     assert plan.count() == plan.distinct().count() == REGIONS * PRODUCTS
     assert len(plan.inputFiles()) > 4
+
+
+@pytest.fixture
+def export_prices(spark, lake, tmp_path):
+    """Writes an export in which 10 products have a price at many markets; gives its folder."""
+
+    def write(days: int) -> str:
+        rows = spark.range(0, PRICES, numPartitions=4).selectExpr(
+            f"make_date(2026, 1, int(id div 10 % {days}) + 1) AS res_dt",
+            "2026 AS year",
+            "1 AS month",
+            "20260100 + day(res_dt) AS dt",
+            "'North' AS country_nm",
+            "string(id % 10) AS item_cd",
+            "item_cd AS item_nm",
+            "string(id div 10) AS market_nm",
+            "5D AS price",
+        )
+        prices = lake.read("market_prices").unionByName(rows, allowMissingColumns=True)
+        prices.write.parquet(f"{tmp_path}/export/market_prices.parquet")
+        return f"{tmp_path}/export"
+
+    return write
+
+
+def test_history_that_lies_by_day_is_adopted_in_place(spark, lake, export_prices, shuffled):
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    lake.adopt(export_prices(days=2), "market_prices")
+    assert shuffled() < PRICES / 100
+    assert bag(lake.read("market_prices"), "dt") == {20260101: PRICES / 2, 20260102: PRICES / 2}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_history_of_mixed_days_is_adopted_as_one_file_per_day(lake, export_prices):
+    lake.adopt(export_prices(days=20), "market_prices")
+    assert len(lake.read("market_prices").inputFiles()) == 20
+
+
+@pytest.mark.parametrize("name", ["mart_channel_daily", "mart_region_daily"])
+def test_a_daily_mart_moves_each_price_once(lake, export_prices, shuffled, name):
+    mart = refresh.MARTS[name](lake.adopt(export_prices(days=2), "market_prices").read)
+    shuffled()
+    assert bag(mart, "record_count", "market_count") == {(1000, 1000): 20}
+    assert shuffled() == PRICES
