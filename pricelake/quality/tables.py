@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelake.domain import NATIONWIDE_CODE, PRODUCT_CODES
 from pricelake.functions.numbers import direction_of, percentage, settle
 from pricelake.operators.frames import distinct_values, not_null, on_days_of, stack_labelled
+from pricelake.operators.sizing import task_count
 from pricelake.quality.checks import check_not_null, check_unique
 from pricelake.silver.products import restore_zeros
 from pricelake.sources.scratch import materialize
@@ -47,10 +48,11 @@ def duplicate_quotes(market_prices: DataFrame) -> DataFrame:
     """Shelf price keys that occur more than once. A `price_count` above 1 marks a conflict.
 
     The key is nearly unique, so one shuffle by it serves both the counts and the distinct prices.
+    A task holds all of its keys in memory, so the number of tasks grows with the table.
     """
     key = ["res_dt", "country_cd", "market_nm", *PRODUCT_CODES]
     return check_unique(
-        market_prices.repartition(*key),
+        market_prices.repartition(task_count(market_prices), *key),
         key,
         F.count_distinct("price").alias("price_count"),
         F.min("price").alias("min_price"),

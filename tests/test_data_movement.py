@@ -3,12 +3,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.gold import refresh
 from pricelake.ingest import planning
 from pricelake.ingest.recordings import Recording, replay_policy
 from pricelake.plans.runs import run_market_backfill
+from pricelake.quality.tables import duplicate_quotes
 from pricelake.schemas import REQUEST_FIELDS
+from pricelake.sources.parquet import read_table
 from tests import builders
 from tests.builders import bag, day, table
 
@@ -135,3 +138,13 @@ def test_a_daily_mart_moves_each_price_once(lake, export_prices, shuffled, name)
     shuffled()
     assert bag(mart, "record_count", "market_count") == {(1000, 1000): 20}
     assert shuffled() == PRICES
+
+
+def test_the_search_for_duplicates_takes_more_tasks_for_more_rows(
+    spark, export_prices, monkeypatch
+):
+    monkeypatch.setattr("pricelake.operators.sizing.ROWS_PER_TASK", 1000)
+    prices = read_table(spark, export_prices(days=2), "market_prices")
+    duplicates = duplicate_quotes(prices.union(prices))
+    keys_per_task = bag(duplicates.withColumn("task", F.spark_partition_id()), "task")
+    assert keys_per_task.total() == PRICES and max(keys_per_task.values()) < 1000
