@@ -1,7 +1,7 @@
 """Running a stream batch by batch."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pricelake.functions.documents import allow_repeated_fields
 from pricelake.lake import Lake
 from pricelake.operators.frames import cached
+from pricelake.operators.sizing import task_count
 from pricelake.sources.scratch import scratch_path
 from pricelake.streaming.state import State
 
@@ -25,17 +26,27 @@ class StreamJob:
         return f"{self.lake.root}/streams/{self.name}"
 
     def accumulate(
-        self, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame], *periods: str
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        merge: Callable[[DataFrame], DataFrame],
+        *periods: str,
+        keys: Sequence[str] = (),
     ) -> DataFrame:
         """Merge a batch's rows into those kept so far, and return the periods that it touches.
 
         The state notes the last batch that it took in, so a replayed batch doubles nothing.
+        `keys` are columns that `merge` groups by besides the periods. Given those, one shuffle into
+        ranges serves both the merge and the writing of the periods' folders.
         """
         state = State(self.lake.spark, f"{self.folder}/state", rows.schema, *periods)
         with cached(rows):
             touched = rows.select(*periods).distinct().collect()
             if touched and state.notes.get("batch_id") != batch_id:
-                state.stage(merge(state.read(touched).unionByName(rows)))
+                both = state.read(touched).unionByName(rows)
+                if keys:
+                    both = both.repartitionByRange(task_count(both), *periods, *keys)
+                state.stage(merge(both), rebalance=not keys)
                 state.commit(batch_id=batch_id)
         return state.read(touched)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import direction_of
 from pricelake.gold.refresh import stamped
-from pricelake.gold.statistics import CHANNEL_DAILY_KEY, channel_prices, record_count
+from pricelake.gold.statistics import CHANNEL_DAILY_KEY, PRODUCT_NAMES, channel_prices
 from pricelake.lake import Lake
 from pricelake.operators.frames import cached
 from pricelake.schemas import BY_SURVEY_DAY
@@ -22,15 +22,14 @@ _HOUR_SECONDS, _DAY_SECONDS = 3600, 86400
 
 
 def _market_totals(market_prices: DataFrame) -> DataFrame:
-    return (
-        channel_prices(market_prices)
-        .groupBy(*CHANNEL_DAILY_KEY, "market_nm")
-        .agg(
-            F.sum("price").alias("price_sum"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            record_count(),
-        )
+    """Each price as a total of its own. Too few share a market for a grouping to pay here."""
+    return channel_prices(market_prices).selectExpr(
+        *CHANNEL_DAILY_KEY,
+        "market_nm",
+        "price AS price_sum",
+        "price AS min_price",
+        "price AS max_price",
+        "1L AS record_count",
     )
 
 
@@ -62,7 +61,9 @@ def follow_channel_daily(lake: Lake, market_prices: DataFrame) -> None:
     job = StreamJob(lake, "channel-daily")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = job.accumulate(_market_totals(batch), batch_id, _merged_totals, *BY_SURVEY_DAY)
+        totals = job.accumulate(
+            _market_totals(batch), batch_id, _merged_totals, *BY_SURVEY_DAY, keys=PRODUCT_NAMES
+        )
         lake.table("live_channel_daily").replace_partitions(stamped(_channel_daily(totals)))
 
     job.drain(market_prices.select(*CHANNEL_INPUT), apply_batch)

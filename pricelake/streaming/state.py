@@ -40,12 +40,13 @@ class State:
         folders = [(*partition, self._slots[_label(partition)]) for partition in known]
         return self._table.read_partitions(folders).drop("slot")
 
-    def stage(self, rows: DataFrame) -> list[Partition]:
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> list[Partition]:
         """Write the new content of the partitions that occur in the rows, once between commits."""
         values = [F.expr(f"nvl(string({name}), 'None')") for name in self._table.partitions[:-1]]
         in_first = [label for label, slot in self._slots.items() if slot == 0]
         other_slot = F.concat_ws("/", *values).isin(in_first).cast("int")
-        written = self._table.replace_partitions(rows.withColumn("slot", other_slot))
+        slotted = rows.withColumn("slot", other_slot)
+        written = self._table.replace_partitions(slotted, rebalance=rebalance)
         self._slots |= {_label(partition): slot for *partition, slot in written}
         return [tuple(partition) for *partition, _ in written]
 

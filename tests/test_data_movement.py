@@ -12,6 +12,8 @@ from pricelake.plans.runs import run_market_backfill
 from pricelake.quality.tables import duplicate_quotes
 from pricelake.schemas import REQUEST_FIELDS
 from pricelake.sources.parquet import read_table
+from pricelake.streaming.batches import replay
+from pricelake.streaming.marts import follow_channel_daily
 from tests import builders
 from tests.builders import bag, day, table
 
@@ -148,3 +150,10 @@ def test_the_search_for_duplicates_takes_more_tasks_for_more_rows(
     duplicates = duplicate_quotes(prices.union(prices))
     keys_per_task = bag(duplicates.withColumn("task", F.spark_partition_id()), "task")
     assert keys_per_task.total() == PRICES and max(keys_per_task.values()) < 1000
+
+
+def test_the_channel_stream_moves_a_batch_once(spark, lake, export_prices, shuffled):
+    prices = read_table(spark, export_prices(days=2), "market_prices")
+    follow_channel_daily(lake, replay(prices, batches=1))
+    assert PRICES <= shuffled() < 1.1 * PRICES
+    assert bag(lake.read("live_channel_daily"), "avg_price", "market_count") == {(5, 1000): 20}
