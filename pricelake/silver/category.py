@@ -19,7 +19,7 @@ from pricelake.lake import Lake
 from pricelake.operators.cleaning import add_calendar, clean_prices, file_under, trim_text
 from pricelake.operators.frames import decode_codes
 from pricelake.schemas import CATEGORY_PRICES
-from pricelake.sources.documents import Days, DocumentSource, path_columns
+from pricelake.sources.documents import Days, DocumentSource, origin_columns, path_columns
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def flatten_category_prices(documents: DataFrame) -> DataFrame:
     """One row of text per item, with the codes of its key. Broken and empty answers give none."""
     fields = TEXT_FIELDS | PRICE_FIELDS
     items = DOCUMENT["data"]["item"].one_or_many(struct_of(fields))
-    from_key = ("object_key", "raw_dt", "product_cls_cd", "category_cd", "country_cd")
+    from_key = (*origin_columns(documents), "product_cls_cd", "category_cd", "country_cd")
     return (
         with_document(path_columns(documents, CATEGORY_FEED), "payload")
         .withColumn("item", F.explode(items))

@@ -21,7 +21,13 @@ from pricelake.operators.frames import (
 )
 from pricelake.schemas import TRACED_MARKET_PRICES
 from pricelake.silver.products import enrich_by_product_key
-from pricelake.sources.documents import Days, DocumentSource, day_numbers, path_columns
+from pricelake.sources.documents import (
+    Days,
+    DocumentSource,
+    day_numbers,
+    origin_columns,
+    path_columns,
+)
 from pricelake.sources.parquet import day_partition, literal_table
 
 log = logging.getLogger(__name__)
@@ -49,7 +55,7 @@ def flatten_market_prices(documents: DataFrame, *fields: str) -> DataFrame:
         with_document(path_columns(documents, MARKET_FEED), "payload")
         .withColumn("element", F.explode(market_elements(*fields)))
         .where(F.col("element").isNotNull())
-        .select("object_key", "raw_dt", "country_cd", *PRODUCT_CODES, "element.*")
+        .select(*origin_columns(documents), "country_cd", *PRODUCT_CODES, "element.*")
     )
 
 
@@ -105,6 +111,7 @@ def rewrite_market_days(
     raw_days: Collection[int],
     replaced: Collection[int],
     joined: Collection[int],
+    rebalance: bool = True,
 ) -> None:
     """Write all that some raw days have for the `replaced` and the `joined` days.
 
@@ -114,7 +121,8 @@ def rewrite_market_days(
     table = lake.table("traced_market_prices")
     stored = table.read_partitions(map(day_partition, joined))
     kept = stored.where(F.col("raw_dt").isNull() | ~F.col("raw_dt").isin(*raw_days))
-    table.replace_partitions(rows.unionByName(kept), map(day_partition, [*replaced, *joined]))
+    rebuilt = map(day_partition, [*replaced, *joined])
+    table.replace_partitions(rows.unionByName(kept), rebuilt, rebalance)
 
 
 def _remember_spillover(lake: Lake, filings: set[tuple[int, int]]) -> set[tuple[int, int]]:

@@ -19,7 +19,7 @@ from pricelake.operators.cleaning import (
 )
 from pricelake.schemas import BRANCH_TABLES, REGION_BRANCHES
 from pricelake.silver.products import enrich_by_product_no
-from pricelake.sources.documents import DocumentSource
+from pricelake.sources.documents import DocumentSource, origin_columns
 
 MAIN_BRANCH = "main"
 
@@ -73,9 +73,9 @@ def flatten_region_prices(documents: DataFrame, fields: dict[str, str] = FIELDS)
     is_retail = F.col("object_key").rlike(f"^raw/[^/]*/[^/]*/product_cls={RETAIL}/")
     return (
         with_document(documents.where(is_retail), "payload")
-        .select("object_key", "raw_dt", F.inline(both_ways))
+        .select(*origin_columns(documents), F.inline(both_ways))
         .where(F.col("plain").isNotNull())
-        .selectExpr("object_key", "raw_dt", *unwrapped)
+        .selectExpr(*origin_columns(documents), *unwrapped)
     )
 
 

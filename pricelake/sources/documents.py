@@ -60,6 +60,11 @@ def without_strays(documents: DataFrame, feed: str, *extra: str) -> DataFrame:
     return kept.select("object_key", "raw_dt", "payload", *extra)
 
 
+def origin_columns(documents: DataFrame) -> list[str]:
+    """The columns that parsed rows keep of their document: its key, raw day and any `version`."""
+    return [name for name in ("object_key", "raw_dt", "version") if name in documents.columns]
+
+
 def path_columns(documents: DataFrame, feed: str) -> DataFrame:
     """Add the six code columns that keys carry, as text with their leading zeros.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pricelake.lake import Lake
 from pricelake.operators.frames import union_batches
 from pricelake.sources.documents import without_strays
-from pricelake.sources.parquet import ParquetTable
+from pricelake.sources.parquet import ParquetTable, worth_rebalancing
 from pricelake.sources.raw_store import stored_copy, version
 from pricelake.streaming.state import State
 
@@ -27,7 +27,7 @@ class Share(NamedTuple):
     digest: int
 
 
-# Turns scanned documents into rows that keep their `object_key` and `raw_dt`.
+# Turns scanned documents into rows that keep their `object_key`, `raw_dt` and `version`.
 Parser = Callable[[DataFrame], DataFrame]
 # Groups parsed rows into the columns of Share, given the aggregate for the digest.
 Sharer = Callable[[DataFrame, Column], DataFrame]
@@ -80,10 +80,11 @@ class Ledger:
         if not changed_days:
             return
         markers = unseen.select("object_key", "raw_dt", "copy.version")
-        parsed = self._parse(copies.join(unseen, ["object_key", "copy"], "left_semi"))
+        documents = copies.join(unseen, ["object_key", "copy"], "left_semi")
+        fresh = self._parse(documents.withColumn("version", F.col("copy.version")))
         kept = self._state.read(zip(changed_days)).join(unseen, "object_key", "left_anti")
-        fresh = parsed.join(markers.drop("raw_dt"), "object_key")
-        self._state.stage(union_batches([kept, _marked(fresh, False), _marked(markers, True)]))
+        rows = union_batches([kept, _marked(fresh, False), _marked(markers, True)])
+        self._state.stage(rows, worth_rebalancing(len(changed_days)))
         digest = F.xxhash64(F.sum(F.xxhash64("object_key", "version").cast("decimal(38)")))
         renewed = self._share_out(self.rows(changed_days), digest.alias("digest"))
         shares = {Share(*row) for row in renewed.select(*Share._fields).collect()}

@@ -21,7 +21,7 @@ from pricelake.schemas import BRANCH_TABLES, schema_of
 from pricelake.session import run_concurrently
 from pricelake.silver import category, market, region
 from pricelake.sources.documents import DocumentTable
-from pricelake.sources.parquet import day_partition, literal_table
+from pricelake.sources.parquet import day_partition, literal_table, worth_rebalancing
 from pricelake.streaming.batches import StreamJob
 from pricelake.streaming.ledger import Ledger
 
@@ -68,7 +68,9 @@ def _category_cleaner(lake: Lake, code_names: DataFrame, region_names: DataFrame
     def write() -> None:
         days = {share.dt for share in ledger.unwritten}
         rows = category.describe_category_prices(ledger.rows(days), code_names, region_names)
-        lake.table("category_prices").replace_partitions(rows, map(day_partition, days))
+        lake.table("category_prices").replace_partitions(
+            rows, map(day_partition, days), worth_rebalancing(len(days))
+        )
         lake.sync_catalog("category_prices")
 
     return _Cleaner(lake, CATEGORY_FEED, ledger, write)
@@ -84,7 +86,8 @@ def _market_cleaner(lake: Lake, region_names: DataFrame, product_dim: DataFrame)
         replaced = days & {share.dt for share in ledger.shares if share.dt == share.raw_dt}
         quotes = ledger.rows(sources).where(F.col("dt").isin(days))
         rows = market.describe_market_prices(quotes, region_names, product_dim)
-        market.rewrite_market_days(lake, rows, sources, replaced, days - replaced)
+        joined, rebalance = days - replaced, worth_rebalancing(len(days))
+        market.rewrite_market_days(lake, rows, sources, replaced, joined, rebalance)
         lake.sync_catalog("market_prices")
 
     return _Cleaner(lake, MARKET_FEED, ledger, write)
@@ -116,6 +119,7 @@ def _region_cleaner(lake: Lake, product_dim: DataFrame) -> _Cleaner:
         lake.table("region_branches").replace_partitions(
             region.describe_region_prices(routed, snapshots, product_dim),
             [(branch, *day_partition(dt)) for branch, dt in outdated],
+            worth_rebalancing(len(outdated)),
         )
         lake.sync_catalog(*BRANCH_TABLES)
 

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.gold import refresh
+from pricelake.gold.queries import refresh_gold
 from pricelake.ingest import planning
 from pricelake.ingest.recordings import Recording, replay_policy
 from pricelake.plans.runs import run_market_backfill
 from pricelake.quality.tables import duplicate_quotes
+from pricelake.reports.queries import reports_from_marts
 from pricelake.schemas import REQUEST_FIELDS
 from pricelake.sources.parquet import read_table
 from pricelake.streaming.batches import replay
 from pricelake.streaming.marts import follow_channel_daily
+from pricelake.streaming.silver import refresh_silver
 from tests import builders
 from tests.builders import bag, day, table
 
@@ -157,3 +160,12 @@ def test_the_channel_stream_moves_a_batch_once(spark, lake, export_prices, shuff
     follow_channel_daily(lake, replay(prices, batches=1))
     assert PRICES <= shuffled() < 1.1 * PRICES
     assert bag(lake.read("live_channel_daily"), "avg_price", "market_count") == {(5, 1000): 20}
+
+
+def test_a_refresh_of_a_few_days_does_not_shuffle_the_parsed_rows(spark, stocked, shuffled):
+    elements = [builders.market_element("1/5", 5)] * 2000
+    documents = [builders.document(builders.market_key("2026-01-05"), elements)]
+    stocked.raw.land("api-17", table(spark, "raw_documents", documents))
+    refresh_silver(stocked)
+    assert shuffled() < len(elements) / 10
+    assert bag(stocked.read("market_prices"), "price") == {5: len(elements)}
