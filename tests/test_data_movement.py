@@ -162,6 +162,25 @@ def test_the_channel_stream_moves_a_batch_once(spark, lake, export_prices, shuff
     assert bag(lake.read("live_channel_daily"), "avg_price", "market_count") == {(5, 1000): 20}
 
 
+@pytest.fixture
+def thin_export(spark, export_prices, tmp_path) -> str:
+    """An export with only eight prices, of eight markets, in each group of the daily marts."""
+    prices = read_table(spark, export_prices(days=2), "market_prices")
+    prices = prices.withColumn("kind_nm", F.expr("string(int(market_nm) div 16)"))
+    prices.write.parquet(f"{tmp_path}/thin/market_prices.parquet")
+    cleaned = ("region_prices", "category_prices", "eco_prices")
+    dimensions = ("region_coords", "product_seasons", "region_names", "product_dim")
+    for name in (*cleaned, *dimensions):
+        table(spark, name, []).write.parquet(f"{tmp_path}/thin/{name}.parquet")
+    return f"{tmp_path}/thin"
+
+
+def test_refreshing_all_marts_moves_the_prices_once_per_daily_mart(spark, thin_export, shuffled):
+    sizes = dict(builders.values(refresh_gold(spark, thin_export), "mart", "row_count"))
+    assert sizes["mart_channel_daily"] == sizes["mart_region_daily"] == PRICES / 8
+    assert shuffled() < 2 * 1.2 * PRICES
+
+
 def test_a_refresh_of_a_few_days_does_not_shuffle_the_parsed_rows(spark, stocked, shuffled):
     elements = [builders.market_element("1/5", 5)] * 2000
     documents = [builders.document(builders.market_key("2026-01-05"), elements)]
