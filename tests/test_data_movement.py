@@ -181,6 +181,14 @@ def test_refreshing_all_marts_moves_the_prices_once_per_daily_mart(spark, thin_e
     assert shuffled() < 2 * 1.2 * PRICES
 
 
+def test_updating_a_month_of_a_mart_moves_its_prices_once(lake, thin_export, shuffled):
+    lake.adopt(thin_export, "market_prices")
+    shuffled()
+    refresh.update_daily_mart(lake, "mart_region_daily", [20260101])
+    assert shuffled() < 1.2 * PRICES
+    assert bag(lake.read("mart_region_daily"), "market_count") == {8: PRICES / 8}
+
+
 def test_a_refresh_of_a_few_days_does_not_shuffle_the_parsed_rows(spark, stocked, shuffled):
     elements = [builders.market_element("1/5", 5)] * 2000
     documents = [builders.document(builders.market_key("2026-01-05"), elements)]
