@@ -189,6 +189,12 @@ def test_updating_a_month_of_a_mart_moves_its_prices_once(lake, thin_export, shu
     assert bag(lake.read("mart_region_daily"), "market_count") == {8: PRICES / 8}
 
 
+def test_publishing_the_marts_moves_the_prices_once_per_daily_mart(spark, thin_export, shuffled):
+    reports = reports_from_marts(spark, thin_export, day="2026-01-01", category=None)
+    assert shuffled() < 2 * 1.2 * PRICES
+    assert bag(reports.where("report = 'regions'"), "record_count") == {8: PRICES / 16}
+
+
 def test_a_refresh_of_a_few_days_does_not_shuffle_the_parsed_rows(spark, stocked, shuffled):
     elements = [builders.market_element("1/5", 5)] * 2000
     documents = [builders.document(builders.market_key("2026-01-05"), elements)]
