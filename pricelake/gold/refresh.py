@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pricelake.gold import snapshots, statistics
 from pricelake.gold.checks import mart_checks
 from pricelake.lake import Lake
+from pricelake.operators.sizing import SMALL_SPLITS
 from pricelake.quality.checks import count_violations
-from pricelake.session import run_concurrently
+from pricelake.session import configured, run_concurrently
 from pricelake.sources.parquet import day_partition
 
 # Gives the cleaned table or dimension of a name, as it stands at the time of the call.
@@ -21,13 +22,18 @@ def _snapshot(read: TableReader) -> DataFrame:
     return snapshots.latest_snapshot(read("region_prices"))
 
 
-def _shelf_prices(read: TableReader) -> DataFrame:
-    return statistics.by_day_and_product(read("market_prices"))
+def _channel_daily(read: TableReader) -> DataFrame:
+    return statistics.channel_daily_stats(statistics.by_day_and_product(read("market_prices")))
+
+
+def _region_daily(read: TableReader) -> DataFrame:
+    prices = statistics.by_day_and_product(read("market_prices"), "country_cd", "country_nm")
+    return statistics.region_daily_stats(prices)
 
 
 MARTS: dict[str, Callable[[TableReader], DataFrame]] = {
-    "mart_channel_daily": lambda read: statistics.channel_daily_stats(_shelf_prices(read)),
-    "mart_region_daily": lambda read: statistics.region_daily_stats(_shelf_prices(read)),
+    "mart_channel_daily": _channel_daily,
+    "mart_region_daily": _region_daily,
     "mart_eco_stats": lambda read: statistics.eco_price_stats(read("eco_prices")),
     "mart_item_record_counts": lambda read: statistics.item_record_counts(read("category_prices")),
     "mart_latest_prices": _snapshot,
@@ -38,6 +44,9 @@ MARTS: dict[str, Callable[[TableReader], DataFrame]] = {
     ),
 }
 
+# These come out in the order of their months, so each task stores the rows that it has computed.
+_WRITTEN_IN_PLACE = ("mart_channel_daily", "mart_region_daily")
+
 
 def stamped(rows: DataFrame) -> DataFrame:
     """Add `created_at`. It is stored by the marts that declare it: the four aggregates."""
@@ -52,7 +61,12 @@ def build_marts(lake: Lake, names: Iterable[str] = MARTS, read: TableReader | No
     """
     read_once = functools.cache(read or lake.read)
     marts = {name: stamped(MARTS[name](read_once)) for name in names}
-    run_concurrently(lake.spark, lambda name: lake.table(name).overwrite(marts[name]), marts)
+
+    def store(name: str) -> None:
+        lake.table(name).overwrite(marts[name], rebalance=name not in _WRITTEN_IN_PLACE)
+
+    with configured(lake.spark, SMALL_SPLITS):
+        run_concurrently(lake.spark, store, marts)
     lake.sync_catalog(*marts)
 
 

@@ -46,14 +46,15 @@ def record_count() -> Column:
     return F.count("*").alias("record_count")
 
 
-def by_day_and_product(market_prices: DataFrame) -> DataFrame:
-    """The same rows, dealt out so that the daily statistics need no further shuffle.
+def by_day_and_product(market_prices: DataFrame, *finer: str) -> DataFrame:
+    """The same rows, in ranges that can be summed up and stored by month with no further shuffle.
 
     Spark would count markets by shuffling a total per market and then one per group, and each time
     move nearly every row. A market quotes a product about once a day, so even a staple or a busy
-    day is spread over many tasks.
+    day is spread over many tasks. `finer` names more grouping columns to split a staple's day by.
     """
-    return market_prices.repartition(task_count(market_prices), "res_dt", *PRODUCT_NAMES)
+    order = ("year", "month", "res_dt", *PRODUCT_NAMES, *finer)
+    return market_prices.repartitionByRange(task_count(market_prices), *order)
 
 
 def _daily_stats(prices: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.domain import FEEDS
 from pricelake.operators.frames import stack_labelled
+from pricelake.operators.sizing import SMALL_SPLITS
 from pricelake.schemas import CLEANED_TABLES, TABLES
 from pricelake.session import configured, run_concurrently
 from pricelake.sources.catalog import create_namespace, refresh_definition, register_table
@@ -16,9 +17,6 @@ from pricelake.sources.parquet import ParquetTable, read_table
 from pricelake.sources.raw_store import RawStore
 from pricelake.sources.scratch import materialize, scratch_path
 
-# A task sorts what it copies by partition, and prices take thirty times their file size in memory.
-_COPYING = {"spark.sql.files.maxPartitionBytes": "8m"}
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -70,7 +68,7 @@ class Lake:
             elif not self.table(name).exists() or self.read(name).isEmpty():
                 self.table(name).copy_from(read_table(self.spark, data_dir, name))
 
-        with configured(self.spark, _COPYING):
+        with configured(self.spark, SMALL_SPLITS):
             run_concurrently(self.spark, copy, names)
         return self
 

@@ -1,4 +1,4 @@
-"""Sizing a shuffle by its rows."""
+"""Sizing tasks so that their rows fit in memory."""
 
 import math
 
@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 # Grouping so many rows takes about 200 MB, even if each of them is a group of its own.
 ROWS_PER_TASK = 250_000
 
+# A task that sorts or shuffles what it reads holds all of it, and spills it if it does not fit.
+# Prices take up to thirty times their file size in memory.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks it takes to group the rows in bounded memory. The rows are counted now.

@@ -33,22 +33,28 @@ BACKFILL_REQUEST = {
 
 
 @pytest.fixture
-def shuffled(spark):
-    """Gives the number of rows written to shuffles since it was last called."""
+def stages(spark):
+    """Gives the figures of each stage that has run since it was last called."""
     context = spark.sparkContext._jsc.sc()
     store, scheduler = context.statusStore(), context.dagScheduler()
     next_stage = int(str(scheduler.nextStageId()))
 
-    def since_last_call() -> int:
+    def since_last_call() -> list:
         nonlocal next_stage
         context.listenerBus().waitUntilEmpty()
         first, next_stage = next_stage, int(str(scheduler.nextStageId()))
-        stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage))
-        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage))
+        return [store.lastStageAttempt(stage) for stage in known]
 
     return since_last_call
 
 
+@pytest.fixture
+def shuffled(stages):
+    """Gives the number of rows written to shuffles since it was last called."""
+    return lambda: sum(stage.shuffleWriteRecords() for stage in stages())
+
+
 @pytest.fixture
 def wide_lake(spark, stocked, configure):
     """A lake of many regions and products, on a session where no table fits a broadcast."""
@@ -181,6 +187,34 @@ def test_refreshing_all_marts_moves_the_prices_once_per_daily_mart(spark, thin_e
     assert shuffled() < 2 * 1.2 * PRICES
 
 
+def test_refreshing_all_marts_does_not_move_the_daily_statistics(spark, thin_export, shuffled):
+    refresh_gold(spark, thin_export)
+    assert 2 * PRICES <= shuffled() < 2.01 * PRICES
+
+
+@pytest.mark.parametrize("name", ["mart_channel_daily", "mart_region_daily"])
+def test_a_task_stores_a_run_of_days_in_one_file(lake, export_prices, monkeypatch, name):
+    monkeypatch.setattr("pricelake.gold.statistics.task_count", lambda rows: 10)
+    refresh.build_marts(lake.adopt(export_prices(days=20), "market_prices"), [name])
+    files = lake.read(name).groupBy(F.input_file_name())
+    spans = bag(files.agg(F.expr("datediff(max(res_dt), min(res_dt)) AS span")), "span")
+    assert spans.total() == 10 and max(spans) <= 4
+
+
+def test_a_large_price_file_is_shuffled_in_small_parts(spark, lake, configure, stages):
+    # As if there were enough files to keep every core busy, so that Spark itself would split none.
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    rows = spark.range(0, 20 * PRICES, numPartitions=1).selectExpr(
+        "'North' AS country_nm", "sha2(string(id), 256) AS market_nm", "5D AS price"
+    )
+    writer = rows.write.option("parquet.block.size", 2**20).option("compression", "none")
+    writer.parquet(f"{lake.table('market_prices').path}/year=2026/month=1/dt=20260101")
+    refresh.build_marts(lake, ["mart_region_daily"])
+    (scan,) = [s for s in stages() if s.inputRecords() == s.shuffleWriteRecords() == 20 * PRICES]
+    assert scan.numTasks() >= 3
+    assert bag(lake.read("mart_region_daily"), "market_count") == {20 * PRICES: 1}
+
+
 def test_updating_a_month_of_a_mart_moves_its_prices_once(lake, thin_export, shuffled):
     lake.adopt(thin_export, "market_prices")
     shuffled()
