@@ -91,5 +91,8 @@ def update_daily_mart(lake: Lake, name: str, loaded_days: Iterable[int]) -> None
     """
     months = {day_partition(dt)[:2] for dt in loaded_days}
     rows = MARTS[name](lambda table: lake.table(table).read_partitions(months))
-    lake.table(name).replace_partitions(stamped(rows), rebuilt=months)
+    with configured(lake.spark, SMALL_SPLITS):
+        lake.table(name).replace_partitions(
+            stamped(rows), rebuilt=months, rebalance=name not in _WRITTEN_IN_PLACE
+        )
     lake.sync_catalog(name)

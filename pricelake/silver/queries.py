@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.lake import Lake
+from pricelake.operators.sizing import SMALL_SPLITS
+from pricelake.session import configured
 from pricelake.silver.category import CategoryLoad, load_category_days
 from pricelake.silver.eco import load_eco_days
 from pricelake.silver.market import Misdated, load_market_days
@@ -17,7 +19,8 @@ def load_exported_market_days(lake: Lake, data_dir: str) -> list[int]:
     """Clean all market documents of an export into the lake, replacing every day that they name."""
     dimensions = read_tables(lake.spark, data_dir, "region_names", "product_dim")
     documents = exported_documents(lake.spark, data_dir)
-    return load_market_days(lake, documents, *dimensions, misdated=Misdated.REPLACE)
+    with configured(lake.spark, SMALL_SPLITS):
+        return load_market_days(lake, documents, *dimensions, misdated=Misdated.REPLACE)
 
 
 def load_exported_category_days(lake: Lake, data_dir: str) -> CategoryLoad:

@@ -13,6 +13,7 @@ from pricelake.plans.runs import run_market_backfill
 from pricelake.quality.tables import duplicate_quotes
 from pricelake.reports.queries import reports_from_marts
 from pricelake.schemas import REQUEST_FIELDS
+from pricelake.silver.queries import load_exported_market_days
 from pricelake.sources.parquet import read_table
 from pricelake.streaming.batches import replay
 from pricelake.streaming.marts import follow_channel_daily
@@ -223,6 +224,39 @@ def test_updating_a_month_of_a_mart_moves_its_prices_once(lake, thin_export, shu
     assert bag(lake.read("mart_region_daily"), "market_count") == {8: PRICES / 8}
 
 
+def test_updating_a_month_does_not_move_its_statistics(lake, thin_export, shuffled):
+    lake.adopt(thin_export, "market_prices")
+    shuffled()
+    refresh.update_daily_mart(lake, "mart_region_daily", [20260101])
+    assert PRICES <= shuffled() < 1.01 * PRICES
+
+
+def test_an_update_without_prices_empties_only_the_loaded_months(lake, thin_export):
+    refresh.build_marts(lake.adopt(thin_export, "market_prices"), ["mart_region_daily"])
+    unpriced = read_table(lake.spark, thin_export, "market_prices").replace(5, None, "price")
+    lake.table("market_prices").overwrite(unpriced)
+    for days, left in ([], PRICES / 8), ([20251201], PRICES / 8), ([20260101], 0):
+        refresh.update_daily_mart(lake, "mart_region_daily", days)
+        assert lake.read("mart_region_daily").count() == left
+
+
+def test_a_large_file_of_documents_is_loaded_in_small_parts(lake, thin_export, configure, stages):
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    payload = json.dumps([builders.market_element("1/5", 5)]).ljust(1500)
+    documents = lake.spark.range(0, PRICES, numPartitions=1).select(
+        F.lit(builders.market_key("2026-01-05")).alias("object_key"),
+        F.current_timestamp().alias("landed_at"),
+        F.lit(payload).alias("payload"),
+    )
+    layout = {"parquet.block.size": 2**20, "parquet.enable.dictionary": False}
+    writer = documents.write.options(compression="none", **layout)
+    writer.parquet(f"{thin_export}/raw_documents.parquet")
+    stages()
+    assert load_exported_market_days(lake, thin_export) == [20260105]
+    (scan,) = [s for s in stages() if s.inputRecords() == s.shuffleWriteRecords() == PRICES]
+    assert scan.numTasks() >= 3
+
+
 def test_publishing_the_marts_moves_the_prices_once_per_daily_mart(spark, thin_export, shuffled):
     reports = reports_from_marts(spark, thin_export, day="2026-01-01", category=None)
     assert shuffled() < 2 * 1.2 * PRICES
