@@ -263,6 +263,13 @@ def test_publishing_the_marts_moves_the_prices_once_per_daily_mart(spark, thin_e
     assert bag(reports.where("report = 'regions'"), "record_count") == {8: PRICES / 16}
 
 
+def test_publishing_the_marts_does_not_move_the_daily_statistics(spark, thin_export, shuffled):
+    reports = reports_from_marts(spark, thin_export, day="2026-01-02", category=None)
+    assert 2 * PRICES <= shuffled() < 2.01 * PRICES
+    regions = reports.where("report = 'regions'")
+    assert bag(regions, "price", "record_count") == {(5, 8): PRICES / 16}
+
+
 def test_a_refresh_of_a_few_days_does_not_shuffle_the_parsed_rows(spark, stocked, shuffled):
     elements = [builders.market_element("1/5", 5)] * 2000
     documents = [builders.document(builders.market_key("2026-01-05"), elements)]
