@@ -1,7 +1,8 @@
 """Building, storing and testing the marts."""
 
+import contextlib
 import functools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +48,28 @@ MARTS: dict[str, Callable[[TableReader], DataFrame]] = {
 # These come out in the order of their months, so each task stores the rows that it has computed.
 _WRITTEN_IN_PLACE = ("mart_channel_daily", "mart_region_daily")
 
+# Spark first looks a key up in a small table of groups. The daily marts overflow that table, so
+# their long keys would be hashed twice.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+
 
 def stamped(rows: DataFrame) -> DataFrame:
     """Add `created_at`. It is stored by the marts that declare it: the four aggregates."""
     return rows.withColumn("created_at", F.current_timestamp())
 
 
+@contextlib.contextmanager
+def _mart_rows(names: Sequence[str], read: TableReader) -> Iterator[dict[str, DataFrame]]:
+    """The rows of each named mart. Named together, the daily marts share one shuffle."""
+    with contextlib.ExitStack() as held:
+        daily = {}
+        if "mart_channel_daily" in names and "mart_region_daily" in names:
+            prices = held.enter_context(statistics.shared_by_day_and_product(read("market_prices")))
+            daily["mart_channel_daily"] = statistics.channel_daily_stats(prices)
+            daily["mart_region_daily"] = statistics.region_daily_stats(prices)
+        yield {name: stamped(daily[name] if name in daily else MARTS[name](read)) for name in names}
+
+
 def build_marts(lake: Lake, names: Iterable[str] = MARTS, read: TableReader | None = None) -> None:
     """Rebuild marts in full, side by side, from the lake's cleaned tables or those of `read`.
 
@@ -60,13 +77,13 @@ def build_marts(lake: Lake, names: Iterable[str] = MARTS, read: TableReader | No
     and only once, so all marts see the same files.
     """
     read_once = functools.cache(read or lake.read)
-    marts = {name: stamped(MARTS[name](read_once)) for name in names}
+    settings = SMALL_SPLITS | _MANY_GROUPS
 
-    def store(name: str) -> None:
-        lake.table(name).overwrite(marts[name], rebalance=name not in _WRITTEN_IN_PLACE)
+    def store(name: str, rows: DataFrame) -> None:
+        lake.table(name).overwrite(rows, rebalance=name not in _WRITTEN_IN_PLACE)
 
-    with configured(lake.spark, SMALL_SPLITS):
-        run_concurrently(lake.spark, store, marts)
+    with configured(lake.spark, settings), _mart_rows(list(names), read_once) as marts:
+        run_concurrently(lake.spark, lambda name: store(name, marts[name]), marts)
     lake.sync_catalog(*marts)
 
 

@@ -4,6 +4,10 @@ Each is a plain grouping, so tasks combine their own rows before the shuffle. Th
 markets defeats that, so whoever needs it passes the prices through `by_day_and_product` first.
 """
 
+import contextlib
+from collections.abc import Iterator
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +61,24 @@ def by_day_and_product(market_prices: DataFrame, *finer: str) -> DataFrame:
     return market_prices.repartitionByRange(task_count(market_prices), *order)
 
 
+@contextlib.contextmanager
+def shared_by_day_and_product(market_prices: DataFrame) -> Iterator[DataFrame]:
+    """What the channel and region statistics need of the prices, shuffled once for both.
+
+    The ranges stay in memory within the block, as far as they fit. The others are read from the
+    same shuffle again, so no price is shuffled or put on disk a second time.
+    """
+    # The columns that change from row to row come last, where the shuffle compresses them best.
+    needed = market_prices.select(*REGION_DAILY_KEY, "price", "market_nm")
+    ranges = by_day_and_product(needed).where(not_null("price")).persist(StorageLevel.MEMORY_ONLY)
+    try:
+        # Run the shuffle now, so that jobs started side by side all find it done.
+        ranges.isEmpty()
+        yield ranges
+    finally:
+        ranges.unpersist()
+
+
 def _daily_stats(prices: DataFrame, key: tuple[str, ...]) -> DataFrame:
     market_count = F.count_distinct("market_nm").alias("market_count")
     return prices.groupBy(*key).agg(*price_measures(), record_count(), market_count)

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.gold import refresh
+from pricelake.gold import refresh, statistics
 from pricelake.gold.queries import refresh_gold
 from pricelake.ingest import planning
 from pricelake.ingest.recordings import Recording, replay_policy
@@ -22,6 +22,7 @@ from tests import builders
 from tests.builders import bag, day, table
 
 REGIONS, PRODUCTS, PRICES = 500, 400, 20_000
+DAILY_MARTS = ["mart_channel_daily", "mart_region_daily"]
 BACKFILL_REQUEST = {
     "start_day": "2026-01-02",
     "end_day": "2026-01-03",
@@ -190,7 +191,7 @@ def test_refreshing_all_marts_moves_the_prices_once_per_daily_mart(spark, thin_e
 
 def test_refreshing_all_marts_does_not_move_the_daily_statistics(spark, thin_export, shuffled):
     refresh_gold(spark, thin_export)
-    assert 2 * PRICES <= shuffled() < 2.01 * PRICES
+    assert PRICES <= shuffled() < 1.005 * PRICES
 
 
 @pytest.mark.parametrize("name", ["mart_channel_daily", "mart_region_daily"])
@@ -265,11 +266,58 @@ def test_publishing_the_marts_moves_the_prices_once_per_daily_mart(spark, thin_e
 
 def test_publishing_the_marts_does_not_move_the_daily_statistics(spark, thin_export, shuffled):
     reports = reports_from_marts(spark, thin_export, day="2026-01-02", category=None)
-    assert 2 * PRICES <= shuffled() < 2.01 * PRICES
+    assert PRICES <= shuffled() < 1.005 * PRICES
     regions = reports.where("report = 'regions'")
     assert bag(regions, "price", "record_count") == {(5, 8): PRICES / 16}
 
 
+def held_in_memory(spark) -> set[int]:
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
+def test_daily_marts_share_one_shuffle_and_then_let_it_go(spark, lake, thin_export, shuffled):
+    held = held_in_memory(spark)
+    refresh.build_marts(lake, DAILY_MARTS, lambda name: read_table(spark, thin_export, name))
+    assert PRICES <= shuffled() < 1.005 * PRICES
+    assert held_in_memory(spark) <= held
+    for name in DAILY_MARTS:
+        assert bag(lake.read(name), "record_count", "market_count") == {(8, 8): PRICES / 8}
+
+
+def test_shared_prices_that_leave_the_memory_are_not_shuffled_again(spark, thin_export, shuffled):
+    held, prices = held_in_memory(spark), read_table(spark, thin_export, "market_prices")
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+    with statistics.shared_by_day_and_product(prices) as shared:
+        (ranges,) = held_in_memory(spark) - held
+        shuffled()
+        for stats in statistics.channel_daily_stats, statistics.region_daily_stats:
+            blocks.removeRdd(ranges, True)
+            assert bag(stats(shared), "market_count") == {8: PRICES / 8}
+        assert shuffled() == 0
+
+
+def test_daily_marts_that_share_the_prices_each_keep_their_own_rows(spark, lake):
+    quotes = [
+        ("North", "Chain", 10.0),
+        ("North", "Chain", 10.0),
+        ("South", "Chain", 40.0),
+        ("North", None, 70.0),
+        (None, "Stall", 20.0),
+        ("South", "Kiosk", None),
+    ]
+    rows = [
+        {"year": 2026, "month": 1, "country_nm": region, "market_nm": market, "price": price}
+        for region, market, price in quotes
+    ]
+    refresh.build_marts(lake, iter(DAILY_MARTS), lambda name: table(spark, name, rows))
+    measures = "avg_price", "record_count", "market_count"
+    assert bag(lake.read("mart_channel_daily"), *measures) == {(20, 4, 2): 1}
+    assert bag(lake.read("mart_region_daily"), "country_nm", *measures) == {
+        ("North", 30, 3, 1): 1,
+        ("South", 40, 1, 1): 1,
+    }
+
+
 def test_a_refresh_of_a_few_days_does_not_shuffle_the_parsed_rows(spark, stocked, shuffled):
     elements = [builders.market_element("1/5", 5)] * 2000
     documents = [builders.document(builders.market_key("2026-01-05"), elements)]
